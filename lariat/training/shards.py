@@ -1,0 +1,219 @@
+"""The training matrix packed into row shards of bounded size, which stay in place while training."""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from lariat.functions.numeric import ColumnOrName, as_column
+from lariat.limits import Limits
+from lariat.operators.joins import lookup
+from lariat.operators.matrix import LabeledMatrix
+from lariat.operators.numbering import with_total_before
+from lariat.training.arrays import offsets_of, sum_by, to_lists, to_payload, to_table
+from lariat.workspace import pin, session_settings, ship_package
+
+_FEWEST_SHARDS = 4
+_CELLS_WORTH_A_CORE = 250_000
+_MODELS_PER_CELL_BUDGET = 4
+_FREQUENT_FEATURES_PER_TASK = 64
+
+_PACKED = pa.schema(
+    {
+        "shard": pa.int32(),
+        "sample": pa.int32(),
+        "feature_ids": pa.list_(pa.int64()),
+        "counts": pa.list_(pa.int64()),
+        "sq_norms": pa.list_(pa.float64()),
+        "payload": pa.binary(),
+    }
+)
+
+
+@dataclass(frozen=True)
+class Shard:
+    """Some whole examples, stored feature by feature, as one task sees them.
+
+    A sample is a set of examples that is fitted on its own. Its `width` shards are numbered from
+    `sample` upwards, and `fold_sizes` counts its examples in each fold. `counts` and `sq_norms`
+    follow `feature_ids`; `rows` and `values` list the cells of one feature after another.
+    """
+
+    shard: int
+    sample: int
+    width: int
+    fold_sizes: np.ndarray
+    labels: np.ndarray
+    folds: np.ndarray
+    feature_ids: np.ndarray
+    counts: np.ndarray
+    sq_norms: np.ndarray
+    rows: np.ndarray
+    values: np.ndarray
+
+    def per_cell(self, by_feature: np.ndarray) -> np.ndarray:
+        """Each feature's entry, repeated for each of its cells."""
+        return np.repeat(by_feature, self.counts)
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """Each example's product with the weights."""
+        return sum_by(self.rows, self.values * self.per_cell(weights), len(self.labels))
+
+    def column_sums(self, cell_factors: np.ndarray) -> np.ndarray:
+        """Per feature, the sum of its cells, each times its factor."""
+        return np.add.reduceat(self.values * cell_factors, offsets_of(self.counts)[:-1])
+
+
+@dataclass(frozen=True)
+class ShardedMatrix:
+    """A checkpointed and cached table of shards. Use it in a `with` block to release the cache.
+
+    Attributes:
+        shards: one row per `Shard`, which is its `payload`, partitioned by `shard`.
+        samples: if the examples were grouped, each `sample` and its `group`.
+        n_samples: the number of samples.
+        width: the most shards that a sample can have.
+        num_partitions: the number of partitions of `shards`.
+    """
+
+    shards: DataFrame
+    samples: DataFrame | None
+    n_samples: int
+    width: int
+    num_partitions: int
+
+    @classmethod
+    def pack(
+        cls, matrix: LabeledMatrix, n_folds: int = 1, group_by: str | None = None, n_models: int = 1
+    ) -> "ShardedMatrix":
+        """Spread the examples evenly over shards by a hash of `row_id`.
+
+        With several folds, the labels need a `fold` column counting from 0. With `group_by`, each
+        value of that label column becomes a sample, with shards in proportion to its size.
+        """
+        spark = matrix.labels.sparkSession
+        width = _shard_count(spark, matrix.terms.count(), n_models)
+        labels = matrix.labels if n_folds > 1 else matrix.labels.withColumn("fold", F.lit(0))
+        fold_sizes = F.array(*[F.count_if(F.col("fold") == fold) for fold in range(n_folds)]).alias("fold_sizes")
+        if group_by is None:
+            sizes = F.lit(labels.agg(fold_sizes).first().fold_sizes)
+            samples, n_samples = None, 1
+            labels = labels.withColumns({"sample": F.lit(0), "width": F.lit(width), "fold_sizes": sizes})
+            cells = matrix.summed_terms().withColumn("shard", _shard_of_row(F.lit(0), F.lit(width)))
+        else:
+            labels = labels.withColumn("group", F.struct(group_by))
+            samples = _number_samples(labels, fold_sizes, width)
+            n_samples = samples.count()
+            labels = lookup(labels.select("row_id", "label", "fold", "group"), samples, ["group"], rows=n_samples * n_folds)
+            cells = matrix.summed_terms().join(labels.select("row_id", _shard_of_row("sample", "width")), "row_id")
+        labels = labels.select(_shard_of_row("sample", "width"), "sample", "width", "fold_sizes", "row_id", "label", "fold")
+
+        ship_package(spark)
+        num_partitions = partition_count(spark, width + 2 * (n_samples - 1), width)
+        with fixed_partitions(spark):
+            packed = (
+                by_id(with_new_identities(labels), "shard", num_partitions)
+                .groupBy("shard")
+                .cogroup(by_id(with_new_identities(cells), "shard", num_partitions).groupBy("shard"))
+                .applyInArrow(_pack_shard, from_arrow_schema(_PACKED))
+            )
+            shards = pin(by_id(packed, "shard", num_partitions).sortWithinPartitions("shard")).persist()
+        return cls(shards, samples, n_samples, width, num_partitions)
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session that holds the shards."""
+        return self.shards.sparkSession
+
+    @property
+    def frequent_from(self) -> int:
+        """The number of cells from which a feature is too long to be handed to a task cell by cell."""
+        return max(2, Limits.of(self.spark).cells_per_task // _FREQUENT_FEATURES_PER_TASK)
+
+    def features(self) -> DataFrame:
+        """Per `sample` and `feature_id` with a cell: `n_cells`, `sq_norm` and `n_shards`."""
+        return (
+            self.shards.select("sample", F.inline(F.arrays_zip("feature_ids", "counts", "sq_norms")))
+            .groupBy("sample", F.col("feature_ids").alias("feature_id"))
+            .agg(F.sum("counts").alias("n_cells"), F.sum("sq_norms").alias("sq_norm"), F.count("*").alias("n_shards"))
+        )
+
+    def __enter__(self) -> "ShardedMatrix":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.shards.unpersist()
+
+
+def fixed_partitions(spark: SparkSession):
+    """Turn off adaptive planning, which hides a checkpoint's partitioning and re-plans after each shuffle."""
+    return session_settings(spark, {"spark.sql.adaptive.enabled": False})
+
+
+def by_id(table: DataFrame, key: str, num_partitions: int) -> DataFrame:
+    """Deal consecutive ids out to partitions in turn; a hash would leave some empty and crowd others."""
+    return table.repartitionById(num_partitions, key)
+
+
+def with_new_identities(table: DataFrame) -> DataFrame:
+    """The same columns, told apart from those of a related table on the other side of a cogroup."""
+    return table.toDF(*table.columns)
+
+
+def partition_count(spark: SparkSession, n_ids: int, n_shards: int) -> int:
+    """Partitions for `n_ids` groups: one each, up to the cores or, for large data, the shuffle width."""
+    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(n_ids, max(spark.sparkContext.defaultParallelism, min(n_shards, shuffle_width))))
+
+
+def _shard_count(spark: SparkSession, n_cells: int, n_models: int) -> int:
+    """Enough shards to bound each task's memory, and to use every core that has work worth a task."""
+    load = n_cells * math.ceil(n_models / _MODELS_PER_CELL_BUDGET)
+    for_memory = math.ceil(load / Limits.of(spark).cells_per_task)
+    for_speed = min(spark.sparkContext.defaultParallelism, load // _CELLS_WORTH_A_CORE)
+    return max(_FEWEST_SHARDS, for_memory, for_speed)
+
+
+def _shard_of_row(sample: ColumnOrName, width: ColumnOrName) -> Column:
+    place = F.pmod(F.xxhash64(F.col("row_id").cast("long")), width)
+    return (as_column(sample) + place).cast("int").alias("shard")
+
+
+def _number_samples(labels: DataFrame, fold_sizes: Column, width: int) -> DataFrame:
+    """Give each group its share of the shards, and a range of ids with one to spare for its core part."""
+    share = F.ceil(F.count("*") / max(1, labels.count()) * width).cast("int").alias("width")
+    sized = labels.groupBy("group").agg(share, fold_sizes)
+    numbered = with_total_before(sized, F.col("width") + 1, ["group"], "sample")
+    return pin(numbered.withColumn("sample", F.col("sample").cast("int")))
+
+
+def _pack_shard(labels: pa.Table, cells: pa.Table) -> pa.Table:
+    """Sort one shard's cells by feature and row, dropping those of rows without a label."""
+    if not labels.num_rows:
+        return _PACKED.empty_table()
+    labels = labels.sort_by("row_id")
+    row_ids, cell_row_ids = labels["row_id"].to_numpy(), cells["row_id"].to_numpy()
+    rows = np.minimum(np.searchsorted(row_ids, cell_row_ids), len(row_ids) - 1)
+    has_label = row_ids[rows] == cell_row_ids
+    rows, values = rows[has_label], cells["value"].to_numpy()[has_label].astype(np.float64)
+    feature_ids, columns, counts = np.unique(
+        cells["feature_id"].to_numpy()[has_label], return_inverse=True, return_counts=True
+    )
+    order = np.argsort(columns * len(row_ids) + rows)
+    shard = Shard(
+        **{name: labels[name][0].as_py() for name in ("shard", "sample", "width")},
+        fold_sizes=np.array(labels["fold_sizes"][0].as_py()),
+        labels=labels["label"].to_numpy().astype(np.float64),
+        folds=labels["fold"].to_numpy().astype(np.int32),
+        feature_ids=feature_ids.astype(np.int64),
+        counts=counts.astype(np.int32),
+        sq_norms=sum_by(columns, np.square(values), len(feature_ids)),
+        rows=rows[order].astype(np.int32),
+        values=values[order],
+    )
+    listed = {name: to_lists(getattr(shard, name), [len(counts)]) for name in ("feature_ids", "counts", "sq_norms")}
+    return to_table(_PACKED, {"shard": [shard.shard], "sample": [shard.sample], "payload": to_payload(shard), **listed})
