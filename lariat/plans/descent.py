@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lariat.operators.blocks import default_block_count
 from lariat.sources.tables import Tables
 from lariat.training import descent, tuning
-from lariat.training.estimators import fit
 from lariat.training.local_solvers import LocalSolver, proximal_gradient
 from lariat.training.penalties import ElasticNet
 from lariat.training.runs import RunSettings, train
@@ -61,8 +60,8 @@ def local_steps_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_solver_by_wall_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which block count and local fraction bring the lasso within 5% of its optimum soonest on this cluster."""
+    """Which block count and local fraction make 95% of a lasso's possible progress soonest on this cluster."""
     matrix = Tables(spark, data_dir).matrix()
-    target = 1.05 * fit(matrix, LASSO, tolerance=0.01).settings.get("objective", 0.0)
+    target = tuning.target_objective(matrix, LASSO, progress=0.95)
     fewest = default_block_count(matrix)
     return tuning.tune_by_wall_time(matrix, LASSO, target, [fewest, 2 * fewest], local_fractions=[3.0, 1.0])

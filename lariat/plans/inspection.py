@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lariat.operators import collinearity, diagnostics, models
+from lariat.operators.blocks import default_block_count
 from lariat.plans.sql import ERRORS, MATRIX, MODELS, PENALTIES
 from lariat.sources.tables import Tables
+from lariat.training.spectral import block_curvatures
 from lariat.workspace import new_folder, save
 
 ELASTIC_NET_PENALTY_SQL = f"WITH {MODELS}, {PENALTIES} SELECT * FROM penalties"
@@ -154,3 +156,9 @@ def safe_feature_screening(spark: SparkSession, data_dir: str, output: str | Non
     verdicts, kept_cells = diagnostics.screen_features(Tables(spark, data_dir).matrix(), share_of_max=0.1)
     save(kept_cells, output or new_folder(spark, "screened-cells"))
     return verdicts
+
+
+def block_spectral_norms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature block's largest curvature, whose inverse is a safe step size for gradient methods."""
+    matrix = Tables(spark, data_dir).matrix()
+    return block_curvatures(matrix, default_block_count(matrix))

@@ -6,8 +6,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lariat.functions.numeric import or_zero, square
 from lariat.operators.matrix import LabeledMatrix
 from lariat.training.descent import FeatureBlocks, objectives
+from lariat.training.estimators import fit
 from lariat.training.penalties import ElasticNet
 from lariat.training.schedule import ONE_SWEEP, Schedule
 from lariat.training.shards import ShardedMatrix
@@ -36,6 +38,13 @@ def schedule_sweep(
     return objectives(snapshots, penalty)
 
 
+def target_objective(matrix: LabeledMatrix, penalty: ElasticNet, progress: float) -> float:
+    """The objective that lies a share `progress` of the way from the empty model's to the minimum."""
+    empty = matrix.labels.agg(or_zero(F.avg(square("label")) / 2)).first()[0]
+    least = fit(matrix, penalty, tolerance=(1 - progress) / 5).settings.get("objective", empty)
+    return empty - progress * (empty - least)
+
+
 def tune_by_wall_time(
     matrix: LabeledMatrix,
     penalty: ElasticNet,
