@@ -18,7 +18,6 @@ from lariat.operators.joins import lookup
 from lariat.workspace import hadoop_path, small_table, union_all
 
 _WHOLE, _CHANGES = "whole", "changes"
-_CHANGES_BETWEEN_REWRITES = 16
 
 
 class Version(NamedTuple):
@@ -43,6 +42,7 @@ class VersionedTable:
     schema: str
     keys: Sequence[str]
     partition_by: Sequence[str] = ()
+    rewrite_after: int = 16
 
     def latest(self) -> int | None:
         """The number of the newest complete version, if any."""
@@ -78,14 +78,14 @@ class VersionedTable:
     def merge(self, rows: DataFrame, version: int, delete: DataFrame | None = None) -> None:
         """Publish a version in which the keys of `rows` and of `delete` have only the given rows.
 
-        Only the changes are written, except that the table is rewritten now and then to keep reads short.
+        Only the changes are written, until `rewrite_after` such versions have piled up for readers to merge.
         """
         if self.has(version):
             return
         whole, changes = self._needed(None)
         if not whole:
             self.replace(rows, version)
-        elif len(changes) >= _CHANGES_BETWEEN_REWRITES:
+        elif len(changes) >= self.rewrite_after:
             keys = union_all(table.select(*self.keys) for table in (rows, delete) if table is not None)
             self.replace(rows.unionByName(lookup(self.read(), keys.distinct(), self.keys, "anti")), version)
         else:
