@@ -1 +1,31 @@
 """Sparse linear regression on wide data with PySpark."""
+
+from lariat.operators.matrix import LabeledMatrix
+from lariat.operators.models import ModelSet
+from lariat.operators.scoring import predict, residuals
+from lariat.sources.libsvm import read_libsvm, write_libsvm
+from lariat.sources.model_store import load_model
+from lariat.training.estimators import Fit, fit, fit_elastic_net, fit_lasso, fit_ridge
+from lariat.training.penalties import ElasticNet, GroupLasso
+from lariat.training.runs import RunSettings, train
+from lariat.training.schedule import Schedule
+
+__all__ = [
+    "ElasticNet",
+    "Fit",
+    "GroupLasso",
+    "LabeledMatrix",
+    "ModelSet",
+    "RunSettings",
+    "Schedule",
+    "fit",
+    "fit_elastic_net",
+    "fit_lasso",
+    "fit_ridge",
+    "load_model",
+    "predict",
+    "read_libsvm",
+    "residuals",
+    "train",
+    "write_libsvm",
+]

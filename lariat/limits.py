@@ -1,6 +1,6 @@
 """Size limits that decide what is broadcast and how much data one task holds.
 
-No limit changes a result. Beyond each one the library takes another route to the same answer.
+No limit drops or caps data. Beyond each one the library takes another route that does all the work.
 """
 
 from dataclasses import dataclass
@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    "broadcast_values": "spark.lariat.broadcastValues",
+    "broadcast_bytes": "spark.lariat.broadcastBytes",
     "cells_per_task": "spark.lariat.cellsPerTask",
     "core_features": "spark.lariat.coreFeatures",
     "models_per_pass": "spark.lariat.modelsPerPass",
@@ -20,13 +20,13 @@ class Limits:
     """The limits in force; each can be overridden by the session setting named in `SETTINGS`.
 
     Attributes:
-        broadcast_values: most values (rows times columns) in a table that is broadcast.
+        broadcast_bytes: the largest table that is broadcast, judged by its counted rows and their width.
         cells_per_task: matrix cells that one task works on at a time.
         core_features: features that the optimizer solves for jointly, through their Gram matrix.
         models_per_pass: models that share one pass over the data.
     """
 
-    broadcast_values: int = 4_000_000
+    broadcast_bytes: int = 128 * 2**20
     cells_per_task: int = 4_000_000
     core_features: int = 512
     models_per_pass: int = 20

@@ -27,7 +27,7 @@ def assign_blocks(matrix: LabeledMatrix, num_blocks: int, path: str) -> DataFram
 
     Returns each feature's `block_id`, its `slot` among the block's features, and its `n_cells`.
     """
-    stored = write_blocks(matrix.cells().select("*", block_of_feature(num_blocks)), path)
+    stored = write_blocks(matrix.cells().select("*", block_of_feature(num_blocks)), num_blocks, path)
     features = stored.groupBy("block_id", "feature_id").agg(F.count("*").alias("n_cells"))
     return with_slot(features, ["block_id"], ["feature_id"]).select("feature_id", "block_id", "slot", "n_cells")
 
@@ -50,12 +50,13 @@ def balance_blocks(matrix: LabeledMatrix, num_blocks: int, path: str) -> DataFra
             break
         own_blocks.append(feature.feature_id)
         set_apart += feature.n_cells
-    stretch = floor_divide((F.col("cells_before") - set_apart) * (num_blocks - len(own_blocks)), max(1, total - set_apart))
+    n_shared = num_blocks - len(own_blocks)
+    stretch = floor_divide((F.col("cells_before") - set_apart) * n_shared, max(1, total - set_apart))
     own_block = F.array_position(F.lit(own_blocks).cast("array<long>"), F.col("feature_id")) - 1
     block = F.when(F.col("cells_before") < set_apart, own_block).otherwise(len(own_blocks) + stretch)
 
     assignment = pin(features.select("feature_id", "n_cells", block.cast("int").alias("block_id")))
-    write_blocks(lookup(cells, assignment.drop("n_cells"), ["feature_id"]), path)
+    write_blocks(lookup(cells, assignment.drop("n_cells"), ["feature_id"]), num_blocks, path)
     return assignment
 
 
@@ -102,7 +103,8 @@ def dataset_shape(matrix: LabeledMatrix, requests: DataFrame) -> DataFrame:
         .agg(or_zero(F.sum("count")), F.count("*"), or_zero(F.max("feature_id") + 1))
         .first()
     )
-    shape = {"n_examples": matrix.labels.count(), "n_cells": n_cells, "n_observed": n_observed, "num_features": num_features}
+    n_examples = matrix.labels.count()
+    shape = {"n_examples": n_examples, "n_cells": n_cells, "n_observed": n_observed, "num_features": num_features}
     fraction, num_blocks = F.coalesce("local_fraction", F.lit(1.0)), F.coalesce("num_blocks", F.lit(1))
     steps = F.greatest(F.try_divide(fraction * float(num_features), num_blocks), F.lit(1.0))
     is_defined = (num_blocks >= 1) & is_finite(fraction) & (steps < 2.0**63)

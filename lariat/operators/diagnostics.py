@@ -87,7 +87,8 @@ def optimality_check(matrix: LabeledMatrix, models: ModelSet, tolerance: float =
     catalog = models.catalog.where(is_finite("reg_param") & is_finite("l1_ratio"))
     weight, l1 = F.col("coefficient"), F.col("reg_param") * F.col("l1_ratio")
     pull = F.col("dot") / max(1, matrix.labels.count()) - F.col("reg_param") * (1 - F.col("l1_ratio")) * weight
-    violation = F.when(weight != 0, F.abs(pull - l1 * F.signum(weight))).otherwise(F.greatest(F.abs(pull) - l1, F.lit(0.0)))
+    excess = F.greatest(F.abs(pull) - l1, F.lit(0.0))
+    violation = F.when(weight != 0, F.abs(pull - l1 * F.signum(weight))).otherwise(excess)
     findings = {
         "max_violation": F.max(violation),
         "n_wrong_weight": F.count_if((violation > tolerance) & (weight != 0)),
@@ -98,7 +99,8 @@ def optimality_check(matrix: LabeledMatrix, models: ModelSet, tolerance: float =
         .groupBy("model_id")
         .agg(*[value.alias(name) for name, value in findings.items()])
     )
-    return catalog.join(by_model, "model_id", "left").select("model_id", *[or_zero(name).alias(name) for name in findings])
+    every_model = catalog.join(by_model, "model_id", "left")
+    return every_model.select("model_id", *[or_zero(name).alias(name) for name in findings])
 
 
 def duality_gap(matrix: LabeledMatrix, models: ModelSet, reg_param: float) -> DataFrame:

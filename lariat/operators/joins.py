@@ -1,4 +1,7 @@
-"""Joins that stay balanced when one key, such as a constant feature, holds much of a table."""
+"""Joins that stay balanced when one key, such as a constant feature, holds much of a table.
+
+Samples are used to find frequent keys. They only steer where rows go: every row is joined either way.
+"""
 
 from collections.abc import Sequence
 
@@ -8,14 +11,19 @@ from pyspark.sql import functions as F
 from lariat.limits import Limits
 from lariat.workspace import pin
 
-_SAMPLED_ROWS_PER_SALT = 100
-_MOST_HOT_KEYS = 1_000_000
+_ROW_OVERHEAD_BYTES, _NUMBER_BYTES, _TEXT_BYTES = 40, 8, 256
+_SAMPLED_ROWS_PER_TASK = 4000
+
+
+def broadcast_rows(table: DataFrame) -> int:
+    """How many rows with a table's columns may be broadcast."""
+    row_bytes = sum(_TEXT_BYTES if "string" in kind else _NUMBER_BYTES for _, kind in table.dtypes)
+    return Limits.of(table.sparkSession).broadcast_bytes // (_ROW_OVERHEAD_BYTES + row_bytes)
 
 
 def fits_broadcast(table: DataFrame, rows: int | None = None) -> bool:
-    """Whether a table of scalars is small enough to broadcast; it is counted unless `rows` bounds it."""
-    rows = table.count() if rows is None else rows
-    return rows * len(table.columns) <= Limits.of(table.sparkSession).broadcast_values
+    """Whether a table is small enough to broadcast; it is counted unless `rows` bounds its size."""
+    return (table.count() if rows is None else rows) <= broadcast_rows(table)
 
 
 def lookup(
@@ -23,7 +31,8 @@ def lookup(
 ) -> DataFrame:
     """Join `facts` to a table with one row per key: by broadcast if it is small, otherwise salted.
 
-    `how` is an inner, left, semi or anti join. `rows` is a known bound on the table's size.
+    `how` is an inner, left, semi or anti join. `rows` is a known bound on the table's size; a table
+    with lists must give one that counts their elements.
     """
     if fits_broadcast(table, rows):
         return facts.join(F.broadcast(table), list(keys), how)
@@ -31,27 +40,39 @@ def lookup(
 
 
 def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that spreads each frequent key of `facts` over as many tasks as its rows need.
-
-    A sample finds the frequent keys. It only steers placement: every row is joined either way.
-    """
-    keys = list(keys)
-    rows_per_salt = Limits.of(facts.sparkSession).cells_per_task
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
-    hot_keys = pin(
-        facts.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (fraction * rows_per_salt)).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(_MOST_HOT_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-    spread = facts.join(F.broadcast(hot_keys), keys, "left").select(
+    """A shuffle join that spreads each frequent key of `facts` over as many tasks as its rows need."""
+    keys, loads = list(keys), _key_loads(facts, keys)
+    hot_keys = F.broadcast(_heaviest(loads.where("_load > 1"), broadcast_rows(loads)))
+    salts = F.coalesce(F.ceil("_load"), F.lit(1))
+    spread = facts.join(hot_keys, keys, "left").select(
         *facts.columns, F.pmod(F.xxhash64(*facts.columns), salts).alias("_salt")
     )
-    copies = table.join(F.broadcast(hot_keys), keys, "left").select(
+    copies = table.join(hot_keys, keys, "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def split_join(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that broadcasts the rows of a large table for the frequent keys and shuffles only the rest.
+
+    Where a few keys hold most facts this moves far less data than `salted_join`, but it reads both
+    sides twice, so it suits sides that are plain scans.
+    """
+    keys = list(keys)
+    frequent = F.broadcast(_heaviest(_key_loads(facts, keys), broadcast_rows(table)))
+    in_place = facts.join(F.broadcast(table.join(frequent, keys, "semi")), keys)
+    return in_place.union(facts.join(frequent, keys, "anti").join(table, keys))
+
+
+def _key_loads(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys in a sample of the facts, with `_load`: about how many tasks each would fill."""
+    rows_per_task = Limits.of(facts.sparkSession).cells_per_task
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
+    sample = facts.select(*keys).sample(fraction, seed=0)
+    return sample.groupBy(*keys).agg((F.count("*") / (fraction * rows_per_task)).alias("_load"))
+
+
+def _heaviest(loads: DataFrame, count: int) -> DataFrame:
+    """At most `count` keys, pinned so that both sides of a join see the same ones."""
+    return pin(loads.orderBy(F.desc("_load")).limit(count))

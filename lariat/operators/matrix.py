@@ -90,8 +90,10 @@ def to_entries(examples: DataFrame, *columns: str) -> DataFrame:
 
 def to_examples(matrix: LabeledMatrix) -> DataFrame:
     """Assemble row-form examples. One without cells gets an empty vector."""
+    # Once repeats are summed, building partial lists ahead of the shuffle would save nothing.
     vectors = (
         matrix.summed_terms()
+        .repartition("row_id")
         .groupBy("row_id")
         .agg(F.sort_array(F.collect_list(F.struct("feature_id", "value"))).alias("features"))
     )

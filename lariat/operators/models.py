@@ -1,6 +1,6 @@
 """Collections of linear models, and what can be said about them without any examples."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import batched, combinations
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lariat.functions.numeric import is_finite, or_zero, square
 from lariat.limits import Limits
+from lariat.operators.joins import fits_broadcast
 from lariat.workspace import small_table
 
 DEFAULT_REG_PARAM = 0.01
@@ -21,21 +22,34 @@ class SideBySide:
     """A few models as one table with a row per feature and a column per model.
 
     Joining the data to this table once scores all of them without multiplying its rows.
+
+    Attributes:
+        model_ids: the models.
+        weights: the table.
+        stacked: the same weights, one per row.
     """
 
     model_ids: Sequence[int]
     weights: DataFrame
+    stacked: DataFrame
 
     @property
     def columns(self) -> list[str]:
         """The weight columns, in the order of `model_ids`."""
         return [name for name in self.weights.columns if name != "feature_id"]
 
-    def unpivot(self, **values: Sequence[Column]) -> Column:
-        """A generator of one row per model: `model_id` and each named value, given one per model."""
-        ids = F.array(*[F.lit(model_id) for model_id in self.model_ids]).cast("array<long>")
-        lists = [F.array(*columns).cast("array<double>").alias(name) for name, columns in values.items()]
-        return F.inline(F.arrays_zip(ids.alias("model_id"), *lists))
+    @cached_property
+    def size_bound(self) -> int:
+        """A bound on the table's rows: the number of weights, or the exact count if that is too loose."""
+        n_weights = self.stacked.count()
+        return n_weights if fits_broadcast(self.weights, n_weights) else self.weights.count()
+
+    def unpivot(self, **templates: str) -> Column:
+        """A generator of one row per model: `model_id`, and each SQL template applied to the model's column."""
+        fields = {"model_id": f"CAST(array({', '.join(map(str, self.model_ids))}) AS array<bigint>)"}
+        for name, template in templates.items():
+            fields[name] = f"CAST(array({', '.join(map(template.format, self.columns))}) AS array<double>)"
+        return F.inline(F.arrays_zip(*map(F.expr, fields.values()))).alias(*fields)
 
 
 @dataclass(frozen=True)
@@ -68,18 +82,18 @@ class ModelSet:
     def side_by_side(self, model_ids: Sequence[int]) -> SideBySide:
         """The given models in wide form, with 0 for a feature that a model lacks."""
         columns = [
-            or_zero(F.max(F.when(F.col("model_id") == model_id, F.col("coefficient")))).alias(f"model_{at}")
-            for at, model_id in enumerate(model_ids)
+            F.expr(f"coalesce(max(coefficient) FILTER (WHERE model_id = {model_id}), 0) AS model_{place}")
+            for place, model_id in enumerate(model_ids)
         ]
         chosen = self.weights.where(F.col("model_id").isin(list(model_ids)))
         wide = chosen.groupBy("feature_id").agg(*columns) if columns else chosen.select("feature_id")
-        return SideBySide(model_ids, wide)
+        return SideBySide(model_ids, wide, chosen)
 
-    def passes(self) -> Iterator[SideBySide]:
+    @cached_property
+    def passes(self) -> list[SideBySide]:
         """All models, in one or more groups that each share a pass over the data."""
         per_pass = Limits.of(self.catalog.sparkSession).models_per_pass
-        for model_ids in list(batched(self.model_ids, per_pass)) or [()]:
-            yield self.side_by_side(model_ids)
+        return [self.side_by_side(ids) for ids in list(batched(self.model_ids, per_pass)) or [()]]
 
 
 def with_default_penalty(settings: DataFrame) -> DataFrame:
@@ -109,13 +123,9 @@ def compare_models(models: ModelSet) -> DataFrame:
     """Per pair of models: the overlap of the features they select and the distance of their weights."""
     ids = models.model_ids
     wide = models.side_by_side(ids)
-    places = list(combinations(range(len(ids)), 2))
-    pairs = small_table(
-        models.catalog.sparkSession,
-        [(pair, ids[a], ids[b]) for pair, (a, b) in enumerate(places)],
-        "pair int, model_a long, model_b long",
-    )
-    sides = F.array(*[F.array(wide.columns[a], wide.columns[b]) for a, b in places])
+    numbered = [(number, *pair) for number, pair in enumerate(combinations(ids, 2))]
+    pairs = small_table(models.catalog.sparkSession, numbered, "pair int, model_a long, model_b long")
+    sides = F.array(*[F.expr(f"array({a}, {b})") for a, b in combinations(wide.columns, 2)])
     a, b = F.col("sides")[0], F.col("sides")[1]
     totals = (
         wide.weights.select(F.posexplode(sides.cast("array<array<double>>")).alias("pair", "sides"))

@@ -37,9 +37,9 @@ def frequent_features(cells: DataFrame, min_share: float) -> DataFrame:
     A frequent-items sketch of `2 / min_share` counters names the candidates, and only they are
     counted, so the many rare features are never shuffled.
     """
-    candidates = cells.freqItems(["feature_id"], min_share / 2).first()[0]
+    sketch = cells.freqItems(["feature_id"], min_share / 2).toDF("candidates")
     return (
-        cells.where(F.col("feature_id").isin(candidates))
+        cells.join(F.broadcast(sketch.select(F.explode("candidates").alias("feature_id"))), "feature_id")
         .groupBy("feature_id")
         .agg(F.count("*").alias("n_rows"))
         .where(F.col("n_rows") >= math.floor(min_share * cells.count()))

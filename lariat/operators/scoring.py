@@ -7,11 +7,10 @@ are a `LabeledMatrix`, or a row-form table whose columns other than `features` i
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lariat.functions.numeric import or_zero
-from lariat.operators.joins import fits_broadcast, lookup, salted_join
+from lariat.operators.joins import fits_broadcast, lookup, split_join
 from lariat.operators.matrix import LabeledMatrix, to_entries
 from lariat.operators.models import ModelSet
-from lariat.workspace import union_all
+from lariat.workspace import pin, union_all
 
 Examples = LabeledMatrix | DataFrame
 
@@ -29,10 +28,9 @@ def residuals(examples: Examples, coefficients: DataFrame) -> DataFrame:
 def residuals_by_model(examples: Examples, models: ModelSet) -> DataFrame:
     """Like `residuals`, with one row per example and `model_id`."""
     tables = []
-    for wide in models.passes():
-        scores = _scores(examples, wide.weights)
-        predictions = wide.unpivot(prediction=[F.col(name) for name in wide.columns])
-        tables.append(scores.select(*scores.drop(*wide.columns).columns, predictions))
+    for wide in models.passes:
+        scores = _scores(examples, wide.weights, wide.size_bound)
+        tables.append(scores.select("*", wide.unpivot(prediction="{}")).drop(*wide.columns))
     return _with_residual(union_all(tables))
 
 
@@ -51,19 +49,16 @@ def feature_residual_dot(matrix: LabeledMatrix, coefficients: DataFrame) -> Data
 def feature_residual_dot_by_model(matrix: LabeledMatrix, models: ModelSet) -> DataFrame:
     """`model_id`, `feature_id`, `dot` and `coefficient` for every feature with a cell or a weight."""
     tables = []
-    for wide in models.passes():
-        dots = [F.sum(F.col("value") * (F.col("label") - F.col(name))).alias(f"dot_{name}") for name in wide.columns]
+    for wide in models.passes:
+        dots = [F.expr(f"sum(value * (label - {name})) AS dot_{name}") for name in wide.columns]
         by_feature = (
             matrix.summed_terms()
-            .join(_scores(matrix, wide.weights), "row_id")
+            .join(_scores(matrix, wide.weights, wide.size_bound), "row_id")
             .groupBy("feature_id")
             .agg(F.count("*"), *dots)
             .join(wide.weights, "feature_id", "full")
         )
-        per_model = wide.unpivot(
-            dot=[or_zero(f"dot_{name}") for name in wide.columns],
-            coefficient=[or_zero(name) for name in wide.columns],
-        )
+        per_model = wide.unpivot(dot="coalesce(dot_{}, 0)", coefficient="coalesce({}, 0)")
         tables.append(by_feature.select("feature_id", per_model))
     return union_all(tables)
 
@@ -85,20 +80,22 @@ def _with_residual(predictions: DataFrame) -> DataFrame:
     return predictions.withColumn("residual", F.col("label") - F.col("prediction"))
 
 
-def _scores(examples: Examples, weights: DataFrame) -> DataFrame:
+def _scores(examples: Examples, weights: DataFrame, n_weights: int | None = None) -> DataFrame:
     """Each example's own columns and, under the name of each weight column, its product with it."""
     names = [name for name in weights.columns if name != "feature_id"]
-    sums = [F.count("*"), *[F.sum(F.col("value") * F.col(name)).alias(name) for name in names]]
+    sums = [F.count("*"), *[F.expr(f"sum(value * {name}) AS {name}") for name in names]]
     if isinstance(examples, LabeledMatrix):
         own = examples.labels.columns
-        # A score is linear in the terms, so repeats need adding up only ahead of a shuffle.
-        if fits_broadcast(weights):
+        # A score is linear in the terms, so their repeats need not be added up first.
+        if fits_broadcast(weights, n_weights):
             weighted = examples.terms.join(F.broadcast(weights), "feature_id")
         else:
-            weighted = salted_join(examples.summed_terms(), weights, ["feature_id"])
+            weighted = split_join(examples.terms, pin(weights), ["feature_id"])
         scored = examples.labels.join(weighted.groupBy("row_id").agg(*sums), "row_id", "left")
     else:
         own = examples.drop("features").columns
-        cells = examples.select(*own, F.inline_outer("features"))
-        scored = lookup(cells, weights, ["feature_id"], "left").groupBy(*own).agg(*sums)
-    return scored.select(*own, *[or_zero(name).alias(name) for name in names])
+        # An example without cells gets a valueless one on an arbitrary feature, as null keys would pile up.
+        some_feature = F.coalesce("feature_id", F.xxhash64(*own))
+        cells = examples.select(*own, F.inline_outer("features")).withColumn("feature_id", some_feature)
+        scored = lookup(cells, weights, ["feature_id"], "left", n_weights).groupBy(*own).agg(*sums)
+    return scored.select(*own, *[F.expr(f"coalesce({name}, 0) AS {name}") for name in names])

@@ -36,7 +36,8 @@ def merge_coefficient_updates(coefficients: DataFrame, reports: DataFrame) -> Da
     changes = usable_reports(reports).groupBy("feature_id").agg(F.sum("delta").alias("delta"))
     old = or_zero("coefficient")
     new = zero_below(old + or_zero("delta"), ROUNDING_RESIDUE)
-    action = F.when(old == 0, "insert").when(new == 0, "delete").when(F.col("delta").isNull(), "keep").otherwise("update")
+    is_untouched = F.col("delta").isNull()
+    action = F.when(old == 0, "insert").when(new == 0, "delete").when(is_untouched, "keep").otherwise("update")
     return (
         coefficients.join(changes, "feature_id", "full")
         .where((old != 0) | (new != 0))
@@ -116,17 +117,19 @@ def replay_update_log(log: DataFrame, train: Examples, test: Examples, reg_param
         elastic_net_penalty(models)
         .join(objective(train, models), "model_id")
         .join(rmse(test, models), "model_id")
-        .select(F.col("model_id").cast("int").alias("round_no"), "n_nonzero", "objective", F.col("rmse").alias("test_rmse"))
+        .selectExpr("int(model_id) AS round_no", "n_nonzero", "objective", "rmse AS test_rmse")
     )
 
 
-def residual_drift(matrix: LabeledMatrix, weight_log: DataFrame, residual_log: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+def residual_drift(
+    matrix: LabeledMatrix, weight_log: DataFrame, residual_log: DataFrame, tolerance: float = 1e-6
+) -> DataFrame:
     """The examples whose `maintained` residual differs from the one `recomputed` from the logged weights."""
     changes = usable_reports(residual_log).groupBy("row_id").agg(F.sum("delta").alias("delta"))
     return (
         residuals(matrix, _model_of(weight_log, smallest=0.0))
         .join(changes, "row_id", "left")
-        .select("row_id", (F.col("label") + or_zero("delta")).alias("maintained"), F.col("residual").alias("recomputed"))
+        .selectExpr("row_id", "label + coalesce(delta, 0) AS maintained", "residual AS recomputed")
         .where(F.abs(F.col("maintained") - F.col("recomputed")) > tolerance)
     )
 

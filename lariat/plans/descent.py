@@ -54,11 +54,18 @@ def block_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def local_steps_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The progress per round that local work buys, at 10, 100 and 300 percent of one step per feature."""
     matrix = Tables(spark, data_dir).matrix()
-    schedules = {percent: Schedule(Fraction(percent, 100), "cyclic") for percent in (10, 100, 300)}
-    sweep = tuning.schedule_sweep(matrix, LASSO, default_block_count(matrix), schedules, rounds=5)
+    runs = {percent: (LASSO, Schedule(Fraction(percent, 100), "cyclic")) for percent in (10, 100, 300)}
+    sweep = tuning.compare_runs(matrix, default_block_count(matrix), runs, rounds=5)
     return sweep.withColumnRenamed("run", "local_percent")
 
 
+def l1_ratio_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quickly block descent settles for ridge, elastic net and lasso, to budget the rounds of each."""
+    matrix = Tables(spark, data_dir).matrix()
+    runs = {l1_ratio: (ElasticNet(0.01, l1_ratio), ONE_SWEEP) for l1_ratio in (0.0, 0.5, 1.0)}
+    return tuning.compare_runs(matrix, default_block_count(matrix), runs, rounds=5).withColumnRenamed("run", "l1_ratio")
+
+
 def tune_solver_by_wall_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which block count and local fraction make 95% of a lasso's possible progress soonest on this cluster."""
     matrix = Tables(spark, data_dir).matrix()

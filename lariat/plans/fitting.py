@@ -99,4 +99,5 @@ def fit_per_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_requested_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Reject the training requests with a bad penalty, train the others and store their models."""
     tables, folder = Tables(spark, data_dir), output or new_folder(spark, "runs")
-    return requests.fit_requested_runs(tables.matrix(), tables.read("run_requests"), folder, tolerance=0.01).drop("reason")
+    runs = requests.fit_requested_runs(tables.matrix(), tables.read("run_requests"), folder, tolerance=0.01)
+    return runs.drop("reason")

@@ -5,20 +5,25 @@ from pyspark.sql import functions as F
 
 from lariat.workspace import save
 
+_FILES_PER_TASK = 16
 
-def block_of_feature(num_blocks: int | Column) -> Column:
+
+def block_of_feature(num_blocks: int) -> Column:
     """`block_id`: the block that `feature_id` falls in when features are dealt out in turn."""
     return F.pmod("feature_id", F.lit(num_blocks)).cast("int").alias("block_id")
 
 
-def grouped_by_block(cells: DataFrame) -> DataFrame:
-    """Bring each block's cells together for writing. Spark splits a large block over several tasks."""
-    return cells.hint("rebalance", "block_id").sortWithinPartitions("block_id", "feature_id")
+def grouped_by_block(cells: DataFrame, num_blocks: int) -> DataFrame:
+    """Prepare cells for writing. Unless every task can write to every block, bring each block's together.
+
+    Spark splits a large block over several tasks when it rebalances.
+    """
+    return cells if num_blocks <= _FILES_PER_TASK else cells.hint("rebalance", "block_id")
 
 
-def write_blocks(cells: DataFrame, path: str) -> DataFrame:
+def write_blocks(cells: DataFrame, num_blocks: int, path: str) -> DataFrame:
     """Write cells that have a `block_id`, and return the written table."""
-    return save(grouped_by_block(cells), path, partition_by=["block_id"])
+    return save(grouped_by_block(cells, num_blocks), path, partition_by=["block_id"])
 
 
 def read_block(spark: SparkSession, path: str, block_id: int) -> DataFrame:

@@ -47,7 +47,7 @@ class ExampleStore:
         cells = matrix.cells().select(
             F.lit("cell").alias("kind"), "row_id", "feature_id", "value", block_of_feature(self.num_blocks)
         )
-        return grouped_by_block(cells).unionByName(labels, allowMissingColumns=True)
+        return grouped_by_block(cells, self.num_blocks).unionByName(labels, allowMissingColumns=True)
 
     @property
     def _table(self) -> VersionedTable:
@@ -91,7 +91,8 @@ class LabelStore:
         rejected = lookup(late.distinct(), known, ["row_id"], "left").select(*late.columns, reason.alias("reason"))
         save(rejected.where(F.col("reason").isNotNull()), f"{self.folder}/quarantine")
 
-        newest = late.where(is_finite("label")).groupBy("row_id").agg(F.max(F.struct("labeled_at", "label")).alias("late"))
+        latest = F.max(F.struct("labeled_at", "label")).alias("late")
+        newest = late.where(is_finite("label")).groupBy("row_id").agg(latest)
         # An own label has a null time, which sorts before any other.
         winners = newest.join(stored, "row_id").where(F.col("late") > F.col("stored"))
         self._table.merge(winners.select("row_id", "late.*", F.lit("late").alias("source")), self._table.next_version())

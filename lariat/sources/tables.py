@@ -8,7 +8,9 @@ from lariat.functions.libsvm import libsvm_examples
 from lariat.functions.vectors import VECTOR_TYPE
 from lariat.operators.matrix import LabeledMatrix, labeled, tidy_examples
 from lariat.operators.models import ModelSet
+from lariat.workspace import hadoop_path
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 _LINES = "line_id long, file_name string, line string"
 
 SCHEMAS = {
@@ -40,11 +42,14 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """A table as stored, under its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def lines(self, name: str) -> DataFrame:
-        """A table of text lines, ready to be parsed on all cores."""
-        return self._read_on_all_cores(name, "line_id")
+        """A table of text lines. Parsing is costly, so one too small to be split is spread over all cores."""
+        table, cores = self.read(name), self.spark.sparkContext.defaultParallelism
+        location, files = hadoop_path(self.spark, self._path(name))
+        is_small = files.getContentSummary(location).getLength() < cores * _SMALLEST_SPLIT_BYTES
+        return table.repartition(cores, "line_id") if is_small else table
 
     def line_examples(self, name: str) -> DataFrame:
         """The usable lines of a table: `line_id`, `file_name`, `label` and `features`."""
@@ -52,8 +57,7 @@ class Tables:
 
     def matrix(self) -> LabeledMatrix:
         """The training matrix with its labels and cohorts."""
-        cells = self._read_on_all_cores("matrix_cells", "row_id")
-        return LabeledMatrix.from_tables(self.read("row_labels"), cells)
+        return LabeledMatrix.from_tables(self.read("row_labels"), self.read("matrix_cells"))
 
     def dense_matrix(self) -> LabeledMatrix:
         """The dense vectors as a matrix whose features are the vector positions."""
@@ -71,7 +75,5 @@ class Tables:
         """The stored models."""
         return ModelSet.from_tables(self.read("stored_models"), self.read("model_weights"))
 
-    def _read_on_all_cores(self, name: str, key: str) -> DataFrame:
-        """Spread out a table so small that it has fewer splits than there are cores; leave others alone."""
-        table, cores = self.read(name), self.spark.sparkContext.defaultParallelism
-        return table.repartition(cores, key) if 2 * table.rdd.getNumPartitions() < cores else table
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

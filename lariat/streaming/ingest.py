@@ -18,7 +18,8 @@ class LibsvmIngest:
         cell_schema = "line_id long, feature_id long, block_id int, value double"
         self.cells = AppendedTable(spark, f"{folder}/cells", cell_schema, partition_by=["block_id"])
         self.labels = AppendedTable(spark, f"{folder}/labels", "line_id long, label double")
-        self.quarantine = AppendedTable(spark, f"{folder}/quarantine", "line_id long, file_name string, reason string, line string")
+        line_schema = "line_id long, file_name string, reason string, line string"
+        self.quarantine = AppendedTable(spark, f"{folder}/quarantine", line_schema)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of `line_id`, `file_name` and `line`."""
@@ -32,6 +33,6 @@ class LibsvmIngest:
     def _append(self, parsed: DataFrame, batch_id: int) -> None:
         examples = parsed.where(F.col("status") == OK)
         cells = to_entries(examples, "line_id").select("*", block_of_feature(self.num_blocks))
-        self.cells.append(grouped_by_block(cells), batch_id)
+        self.cells.append(grouped_by_block(cells, self.num_blocks), batch_id)
         self.labels.append(examples, batch_id)
         self.quarantine.append(parsed.where(F.col("status") == MALFORMED), batch_id)

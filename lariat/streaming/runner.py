@@ -23,7 +23,11 @@ def read_feed(spark: SparkSession, folder: str, schema: str, bytes_per_batch: in
 
 
 def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, every: str | None, mode: str = "append"
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    every: str | None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Call `handle` with each batch and its id, at an interval such as "1 minute", or else until drained.
 
@@ -42,7 +46,8 @@ def start_batches(
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     unset = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
     with session_settings(spark, unset):
-        return stream.writeStream.outputMode(mode).foreachBatch(run).trigger(**trigger).start(checkpointLocation=checkpoint)
+        writer = stream.writeStream.outputMode(mode).foreachBatch(run).trigger(**trigger)
+        return writer.start(checkpointLocation=checkpoint)
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,8 @@ class PredictionStream:
 
     def __init__(self, spark: SparkSession, folder: str, coefficients: DataFrame):
         self.folder, self.coefficients = folder, coefficients
-        self.predictions = AppendedTable(spark, f"{folder}/predictions", "row_id long, event_time timestamp, prediction double")
+        schema = "row_id long, event_time timestamp, prediction double"
+        self.predictions = AppendedTable(spark, f"{folder}/predictions", schema)
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of raw row-form examples with an `event_time`."""

@@ -41,7 +41,11 @@ class ModelUpdateStream:
         totals = (
             usable_reports(log)
             .groupBy("feature_id")
-            .agg(F.sum("delta").alias("coefficient"), F.count("*").alias("n_updates"), F.max("round_no").alias("last_round"))
+            .agg(
+                F.sum("delta").alias("coefficient"),
+                F.count("*").alias("n_updates"),
+                F.max("round_no").alias("last_round"),
+            )
         )
         return start_batches(totals, self._upsert, f"{self.folder}/checkpoint", every, mode="update")
 

@@ -5,7 +5,7 @@ only tasks read therefore travel as raw 64-bit values; lists are kept for what S
 """
 
 import pickle
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,9 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
 
 
 def sum_by(keys: np.ndarray, values: np.ndarray, size: int = 0) -> np.ndarray:
-    """The sum of the values at each key from 0, for at least `size` keys."""
+    """The sum of the values, or rows of values, at each key from 0, for at least `size` keys."""
+    if values.ndim == 2:
+        return np.array([sum_by(keys, column, size) for column in values.T]).T
     return np.bincount(keys, values, size).astype(np.float64, copy=False)
 
 
@@ -33,9 +35,10 @@ def ranks(keys: np.ndarray) -> np.ndarray:
     return np.unique(keys, return_inverse=True)[1]
 
 
-def to_lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    """Cut an array along its first axis into consecutive lists of 64-bit values."""
-    offsets = offsets_of(sizes) * int(np.prod(values.shape[1:]))
+def to_lists(values: np.ndarray, sizes: np.ndarray | None = None) -> pa.ListArray:
+    """Cut an array along its first axis into lists of 64-bit values: of `sizes` rows each, or else of one."""
+    rows = np.arange(len(values) + 1) if sizes is None else offsets_of(sizes)
+    offsets = rows * int(np.prod(values.shape[1:]))
     wide = values.astype(np.float64 if values.dtype.kind == "f" else np.int64, copy=False)
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), wide.ravel())
 
@@ -57,9 +60,10 @@ def to_table(schema: pa.Schema, columns: Mapping[str, object]) -> pa.Table:
     return pa.table(encoded, schema=schema)
 
 
-def floats(table: pa.Table, name: str) -> np.ndarray:
-    """All doubles in a list or binary column, end to end."""
-    return _flatten(table[name], np.float64)
+def floats(table: pa.Table, name: str, width: int | None = None) -> np.ndarray:
+    """All doubles in a list or binary column, end to end or in rows of `width`."""
+    values = _flatten(table[name], np.float64)
+    return values if width is None else values.reshape(-1, width)
 
 
 def ints(table: pa.Table, name: str) -> np.ndarray:
@@ -72,9 +76,9 @@ def to_payload(record: object) -> list[bytes]:
     return [pickle.dumps(record, pickle.HIGHEST_PROTOCOL)]
 
 
-def from_payload(table: pa.Table):
-    """The record in a one-row table's `payload`."""
-    return pickle.loads(table["payload"][0].as_buffer())
+def from_payloads(table: pa.Table) -> Iterator:
+    """The records in a table's `payload` column."""
+    return (pickle.loads(payload.as_buffer()) for payload in table["payload"])
 
 
 def _flatten(column: pa.ChunkedArray, dtype: type) -> np.ndarray:

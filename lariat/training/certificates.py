@@ -1,4 +1,8 @@
-"""The optimizer's report after a stage: how far each model is from optimal, and which features to move."""
+"""The check after each stage of the optimizer: how far each model is from optimal, and which features to move.
+
+Every shard reports the gradient of all its features. Tasks that each own a share of the features add
+these up and judge them, so the check is complete although no task sees a whole model.
+"""
 
 from collections.abc import Sequence
 
@@ -7,62 +11,79 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lariat.training.arrays import divide, ranks, sum_by, to_lists
-from lariat.training.exchange import TOTALS, DataFit, State
+from lariat.training.arrays import divide, floats, in_one_list, ints, ranks, sum_by, to_lists, to_table
 from lariat.training.losses import Loss
-from lariat.training.parts import Part
 from lariat.training.penalties import Penalty
+from lariat.training.shard import TOTALS, DataFit, Destinations, Shard
 
 _NEARLY_MOVING = 0.6
 _ROUNDING = 1e-12
 
+_ARRAYS = ["fold_sizes", "totals", "feature_ids", "counts", "sq_norms", "pulls", "kept_ids", "kept_weights"]
+_SAMPLE = {"sample": pa.int32(), "width": pa.int32()}
+GRADIENTS = pa.schema({"part": pa.int32(), "shard": pa.int32(), **_SAMPLE, **dict.fromkeys(_ARRAYS, pa.binary())})
+
 _SUMS = (*TOTALS, "penalty", "conjugate", "unpenalised_gain")
 _MEASURES = pa.struct(
     {"slot": pa.int32(), "n_train": pa.int64(), "n_test": pa.int64(), "overshoot": pa.float64()}
     | dict.fromkeys(_SUMS, pa.float64())
 )
 _CANDIDATE = pa.struct(
-    {
-        "feature_id": pa.int64(),
-        "n_cells": pa.int64(),
-        "weights": pa.list_(pa.float64()),
-        "priorities": pa.list_(pa.float64()),
-    }
+    dict.fromkeys(["feature_id", "n_cells"], pa.int64())
+    | dict.fromkeys(["weights", "priorities"], pa.list_(pa.float64()))
 )
+REPORT = pa.schema({**_SAMPLE, "measures": pa.list_(_MEASURES), "candidates": pa.list_(_CANDIDATE)})
 
-REPORT = pa.schema({"sample": pa.int32(), "measures": pa.list_(_MEASURES), "candidates": pa.list_(_CANDIDATE)})
+
+def send_gradients(fit: DataFit, group_size: int, shard: Shard, weights: np.ndarray) -> pa.Table:
+    """A shard's `GRADIENTS` rows at the given weights, one for each part that its features hash to."""
+    destinations = Destinations.of(shard, shard.hashed_parts(group_size))
+    pulls, totals = fit.evaluate(shard, weights)
+    ids, sq_norms, kept = shard.feature_ids, shard.column_sums(shard.values), np.flatnonzero(weights.any(axis=1))
+    columns = {
+        **destinations.addresses(),
+        **destinations.to_all(sample=shard.sample, width=shard.width, fold_sizes=shard.fold_sizes),
+        "totals": in_one_list(totals, shard.shard, len(destinations.parts)),
+        **destinations.split(slice(None), feature_ids=ids, counts=shard.counts, sq_norms=sq_norms, pulls=pulls),
+        **destinations.split(kept, kept_ids=ids[kept], kept_weights=weights[kept]),
+    }
+    return to_table(GRADIENTS, columns)
 
 
-def report_part(fit: DataFit, penalties: Sequence[Penalty], part: Part, state: State) -> pa.Table:
+def judge_features(fit: DataFit, penalties: Sequence[Penalty], inbox: pa.Table) -> pa.Table:
     """One part's `REPORT` row: its share of each model's measures, and its features that may move."""
-    ids, curvature = part.feature_ids, part.sq_norms / part.fold_sizes.sum()
-    measures, priorities = [], np.empty(state.weights.shape)
-    for slot, (penalty, weights, pull) in enumerate(zip(penalties, state.weights, state.pulls, strict=True)):
+    inbox = inbox.sort_by("shard")
+    fold_sizes = ints(inbox.slice(0, 1), "fold_sizes")
+    ids, places = np.unique(ints(inbox, "feature_ids"), return_inverse=True)
+    curvature = sum_by(places, floats(inbox, "sq_norms")) / fold_sizes.sum()
+    pulls = sum_by(places, floats(inbox, "pulls", fit.n_models))
+    weights, priorities = np.zeros_like(pulls), np.empty_like(pulls)
+    weights[np.searchsorted(ids, ints(inbox, "kept_ids"))] = floats(inbox, "kept_weights", fit.n_models)
+    totals = floats(inbox, "totals").reshape(-1, fit.n_models, len(TOTALS)).sum(axis=0)
+
+    measures = []
+    for slot, (penalty, model, pull) in enumerate(zip(penalties, weights.T, pulls.T, strict=True)):
         overshoot, conjugate = penalty.dual_terms(ids, pull)
         measures.append(
             dict(
-                zip(TOTALS, state.totals[slot], strict=True),
+                zip(TOTALS, totals[slot], strict=True),
                 slot=slot,
-                n_train=part.fold_sizes @ fit.uses_fold[slot],
-                n_test=part.fold_sizes @ fit.tests_fold[slot],
-                penalty=penalty.value(ids, weights),
+                n_train=fold_sizes @ fit.uses_fold[slot],
+                n_test=fold_sizes @ fit.tests_fold[slot],
+                penalty=penalty.value(ids, model),
                 overshoot=overshoot,
                 conjugate=conjugate,
                 unpenalised_gain=divide(np.square(pull), 2 * curvature) @ penalty.unpenalised(ids),
             )
         )
-        priorities[slot] = _priorities(penalty, ids, curvature, weights, pull)
-
-    chosen = np.flatnonzero(priorities.any(axis=0))
-    one_each = np.ones(len(chosen), int)
-    fields = [
-        pa.array(ids[chosen]),
-        pa.array(part.n_cells[chosen]),
-        to_lists(state.weights.T[chosen], one_each),
-        to_lists(priorities.T[chosen], one_each),
-    ]
+        priorities[:, slot] = _priorities(penalty, ids, curvature, model, pull)
+
+    chosen = np.flatnonzero(priorities.any(axis=1))
+    n_cells = sum_by(places, ints(inbox, "counts")).astype(np.int64)
+    fields = [ids[chosen], n_cells[chosen], to_lists(weights[chosen]), to_lists(priorities[chosen])]
     candidates = pa.ListArray.from_arrays([0, len(chosen)], pa.StructArray.from_arrays(fields, fields=list(_CANDIDATE)))
-    return pa.table({"sample": [part.sample], "measures": [measures], "candidates": candidates}, schema=REPORT)
+    sample = {name: inbox[name][:1] for name in _SAMPLE}
+    return pa.table({**sample, "measures": [measures], "candidates": candidates}, schema=REPORT)
 
 
 def summarize(report: DataFrame, loss: Loss, tolerance: float) -> DataFrame:
@@ -71,27 +92,22 @@ def summarize(report: DataFrame, loss: Loss, tolerance: float) -> DataFrame:
     The dual point is the residual vector, scaled down until the penalty's conjugate is finite. The
     dual objective is strongly concave, which bounds its value there; for squared error, exactly.
     """
-    totals = (
-        report.select("sample", F.inline("measures"))
+    sums = [F.expr(f"sum({name}) AS {name}") for name in _SUMS]
+    concavity = f"sq_residual / {2 * loss.smoothness}d"
+    gap_is_small = f"objective - dual_bound <= {tolerance}d * dual_bound + {_ROUNDING}d * null_loss"
+    is_stationary = f"unpenalised_gain <= {(tolerance / 10) ** 2}d * objective + {_ROUNDING**2}d * null_loss"
+    return (
+        report.selectExpr("sample", "inline(measures)")
         .groupBy("sample", "slot", "n_train", "n_test")
-        .agg(F.max("overshoot").alias("overshoot"), *[F.sum(name).alias(name) for name in _SUMS])
-    )
-    objective = F.col("loss") + F.col("penalty")
-    scale = 1 / F.greatest("overshoot", F.lit(1.0))
-    concavity = F.col("sq_residual") / (2 * loss.smoothness)
-    bound = scale * (F.col("loss") + F.col("score_dot") + (1 - scale) * concavity) - F.col("conjugate")
-    noise = _ROUNDING * F.col("null_loss")
-    gap_is_small = objective - bound <= tolerance * bound + noise
-    is_stationary = F.col("unpenalised_gain") <= (tolerance / 10) ** 2 * objective + _ROUNDING * noise
-    return totals.select(
-        "sample",
-        "slot",
-        "n_train",
-        "n_test",
-        objective.alias("objective"),
-        bound.alias("dual_bound"),
-        F.sqrt(F.try_divide("test_sq_error", "n_test")).alias("test_rmse"),
-        (gap_is_small & is_stationary).alias("converged"),
+        .agg(F.expr("1 / greatest(max(overshoot), 1) AS scale"), *sums)
+        .selectExpr(
+            "*",
+            "loss + penalty AS objective",
+            f"scale * (loss + score_dot + (1 - scale) * {concavity}) - conjugate AS dual_bound",
+            "sqrt(try_divide(test_sq_error, n_test)) AS test_rmse",
+        )
+        .selectExpr("*", f"{gap_is_small} AND {is_stationary} AND objective < double('inf') AS converged")
+        .drop("scale", *_SUMS)
     )
 
 
@@ -103,8 +119,9 @@ def _priorities(
     Those with a weight rank above 2 and those about to get one above 1, both by their effect on the
     scores. Those that nearly move rank below 1, and all others have 0.
     """
-    groups = ranks(ids // penalty.group_size)
+    groups = np.arange(len(ids)) if penalty.group_size == 1 else ranks(ids // penalty.group_size)
     proposed = penalty.proximal_step(ids, curvature)(weights, pull)
     effect = np.sqrt(sum_by(groups, curvature * (np.square(weights) + np.square(proposed))))[groups]
     has_weight, pressure = sum_by(groups, weights != 0)[groups] > 0, penalty.pressure(ids, pull)
-    return np.where(has_weight | (effect > 0), 1 + has_weight + effect / (1 + effect), pressure.clip(max=1) * (pressure > _NEARLY_MOVING))
+    at_rest = np.where(pressure > _NEARLY_MOVING, pressure.clip(max=1), 0.0)
+    return np.where(has_weight | (effect > 0), 1 + has_weight + effect / (1 + effect), at_rest)

@@ -11,7 +11,9 @@ from functools import cached_property
 
 import numpy as np
 
-from lariat.training.arrays import divide, sum_by
+from lariat.training.arrays import divide, ranks, sum_by
+
+_CHUNK_VALUES = 2**20
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,13 @@ class Curvature:
     frequent: np.ndarray
     gram: np.ndarray
 
+    @classmethod
+    def from_matrix(cls, matrix: np.ndarray) -> "Curvature":
+        """Wrap a dense symmetric matrix."""
+        size, diagonal = len(matrix), matrix.diagonal().copy()
+        no_cells = (np.zeros(size, np.intp), np.empty(0, np.intp), np.empty(0), 0)
+        return cls(diagonal, *no_cells, np.arange(size), matrix - np.diag(diagonal))
+
     @property
     def size(self) -> int:
         """The number of features."""
@@ -65,3 +74,17 @@ class Curvature:
         norms = np.sqrt(self.sq_norms)
         magnitudes = replace(self, values=np.abs(self.values), gram=np.abs(self.gram))
         return norms * magnitudes.times(divide(1.0, norms))
+
+
+def gram_matrix(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_columns: int) -> np.ndarray:
+    """`A'A` for the cells of a few columns, multiplied out in dense chunks of bounded size."""
+    order = np.argsort(rows)
+    rows, columns, values = ranks(rows[order]), columns[order], values[order]
+    gram, n_rows = np.zeros((n_columns, n_columns)), rows.max(initial=-1) + 1
+    height = max(1, _CHUNK_VALUES // max(1, n_columns))
+    for top in range(0, n_rows, height):
+        cells = slice(*np.searchsorted(rows, [top, top + height]))
+        chunk = np.zeros((min(height, n_rows - top), n_columns))
+        chunk[rows[cells] - top, columns[cells]] = values[cells]
+        gram += chunk.T @ chunk
+    return gram

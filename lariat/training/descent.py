@@ -8,6 +8,7 @@ A block too large for one task is cut into parts that take turns within the roun
 changes of the block's earlier parts. This keeps the method exact at the cost of more exchanges.
 """
 
+import logging
 import time
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lariat.functions.numeric import floor_divide, or_zero, square
+from lariat.functions.numeric import floor_divide, or_zero
 from lariat.limits import Limits
 from lariat.operators.joins import lookup
 from lariat.operators.matrix import LabeledMatrix
@@ -28,18 +29,22 @@ from lariat.operators.numbering import with_total_before
 from lariat.operators.scoring import Examples
 from lariat.sources.block_store import block_of_feature
 from lariat.training.arrays import ranks, sum_by
-from lariat.training.exchange import TOTALS, DataFit, Exchange, Layout, State
+from lariat.training.exchange import STEPS_PER_JOB, Exchange, Routing, State
 from lariat.training.local_solvers import LocalSolver, Subproblem, coordinate_descent
 from lariat.training.losses import SQUARED
-from lariat.training.parts import FREQUENT, SPARSE, Part
+from lariat.training.packing import ShardedMatrix
+from lariat.training.parts import Part
 from lariat.training.penalties import ElasticNet
 from lariat.training.schedule import ONE_SWEEP, Schedule, Span
-from lariat.training.shards import Shard, ShardedMatrix
+from lariat.training.shard import TOTALS, DataFit, Shard
+from lariat.training.shuffles import run_chain
 from lariat.workspace import pin, small_table, union_all
 
-ALL_EXAMPLES = np.array([True])
+logger = logging.getLogger(__name__)
 
-_STEPS_PER_JOB = 10
+RunName = int | float | str
+
+_ONE_MODEL = DataFit(SQUARED, uses_fold=np.array([[True]]), tests_fold=np.array([[False]]))
 
 
 @dataclass(frozen=True)
@@ -49,11 +54,13 @@ class Snapshot:
     Attributes:
         round_no: the rounds finished.
         elapsed_ms: the time spent on them, without whatever the caller did between snapshots.
-        messages: the run's state.
+        penalty: the run's penalty.
+        messages: its state.
     """
 
     round_no: int
     elapsed_ms: float
+    penalty: ElasticNet
     messages: DataFrame
 
     @property
@@ -64,6 +71,14 @@ class Snapshot:
         # Before the first step, every shard that has a feature reports its starting weight.
         return rows if self.elapsed_ms else rows.distinct()
 
+    @property
+    def objective_shares(self) -> DataFrame:
+        """Rows whose `share`s add up to the objective. Shards report their loss, so the matrix is not read."""
+        l1, l2 = self.penalty.l1_strength, self.penalty.l2_strength
+        loss = f"coalesce(get(totals, {TOTALS.index('loss')}), 0)"
+        cost = f"aggregate(kept_weights, 0d, (total, w) -> total + {l1}d * abs(w) + {l2}d * w * w / 2)"
+        return self.messages.selectExpr(f"{loss} + {cost} AS share")
+
 
 class FeatureBlocks:
     """A matrix arranged in feature blocks, from which any number of runs can start.
@@ -82,22 +97,14 @@ class FeatureBlocks:
         if num_blocks < 1:
             raise ValueError(f"num_blocks must be at least 1, got {num_blocks}")
         self.num_blocks = num_blocks
-        is_frequent = F.col("n_cells") >= matrix.frequent_from
-        load = F.least("n_cells", F.lit(matrix.frequent_from)) + F.when(is_frequent, F.col("n_shards")).otherwise(0)
-        features = matrix.features().withColumns({"block_id": block_of_feature(num_blocks), "load": load})
-        if start is None:
-            features = features.withColumn("coefficient", F.lit(0.0))
-        else:
-            features = features.join(start.select("feature_id", "coefficient"), "feature_id", "left")
-        features = pin(features.withColumn("is_listed", is_frequent | (or_zero("coefficient") != 0)))
+        features = pin(_describe_features(matrix, num_blocks, start))
         self.features = features.select("feature_id")
-
         blocks = features.groupBy("block_id").agg(
             F.count("*").alias("size"), F.sum("load").alias("load"), F.count_if("is_listed").alias("n_listed")
         )
-        self.n_features, largest_load, n_listed = blocks.agg(
-            or_zero(F.sum("size")), or_zero(F.max("load")), or_zero(F.sum("n_listed"))
-        ).first()
+        totals = blocks.selectExpr("sum(size)", "max(load)", "sum(n_listed)").first()
+        self.n_features, largest_load, n_listed = (total or 0 for total in totals)
+
         capacity = Limits.of(matrix.spark).cells_per_task
         self.tiers, self._smallest_cut_block, spans = 1, None, None
         if largest_load > capacity:
@@ -106,19 +113,15 @@ class FeatureBlocks:
                 F.coalesce(F.max("span.tiers"), F.lit(1)), F.min("span.block_size")
             ).first()
             n_listed = self.n_features
+            logger.warning("blocks are cut into up to %d parts that take turns; more blocks may be faster", self.tiers)
         else:
             features = features.withColumn("tier", F.lit(0))
 
-        listed = features.where(F.col("is_listed") | (F.col("tier") > 0)).select(
-            "sample",
-            "feature_id",
-            "tier",
-            F.when(is_frequent, FREQUENT).otherwise(SPARSE).alias("role"),
-            F.array(or_zero("coefficient")).alias("weights"),
+        listed = features.where("is_listed OR tier > 0").select(
+            "sample", "feature_id", "tier", "is_frequent", F.array(or_zero("coefficient")).alias("weights")
         )
-        part_of = partial(_part_of, num_blocks)
-        layout = Layout(listed, n_listed, SPARSE, part_of, num_blocks * self.tiers, spans=spans)
-        self.exchange = Exchange(matrix, layout, DataFit(SQUARED, ALL_EXAMPLES[None], ~ALL_EXAMPLES[None]))
+        routing = Routing(partial(_part_of, num_blocks), n_parts=num_blocks * self.tiers)
+        self.exchange = Exchange(matrix, _ONE_MODEL, routing, listed, n_listed, spans)
 
     def descend(
         self,
@@ -135,39 +138,33 @@ class FeatureBlocks:
         messages, elapsed = self.exchange.opening, 0.0
         for stop in stops:
             began = time.perf_counter()
-            for job in batched(product(range(rounds_done + 1, stop + 1), range(turns)), _STEPS_PER_JOB):
+            for job in batched(product(range(rounds_done + 1, stop + 1), range(turns)), STEPS_PER_JOB):
                 for round_no, turn in job:
                     correction = None if turn == turns - 1 else rule.own_block_pull
                     messages = self.exchange.step(messages, partial(rule.update, round_no, turn), correction)
-                messages = self.exchange.run(messages)
+                messages = run_chain(messages)
             if stop > rounds_done:
                 rounds_done, elapsed = stop, elapsed + time.perf_counter() - began
-            yield Snapshot(rounds_done, 1000 * elapsed, messages)
+            yield Snapshot(rounds_done, 1000 * elapsed, penalty, messages)
 
     def __enter__(self) -> "FeatureBlocks":
         return self
 
     def __exit__(self, *error) -> None:
-        self.exchange.close()
-
+        self.exchange.parts.release()
 
-def objectives(runs: Mapping[int | str, Sequence[Snapshot]], penalty: ElasticNet) -> DataFrame:
-    """`run`, `round` and `objective` of snapshots taken after at least one round of some named runs.
 
-    Shards report their loss along with every gradient, so this does not read the matrix.
-    """
-    tagged = union_all(
-        each.messages.withColumns({"run": F.lit(name), "round": F.lit(each.round_no)})
+def objectives(runs: Mapping[RunName, Sequence[Snapshot]]) -> DataFrame:
+    """`run`, `round` and `objective` of snapshots taken after at least one round of some named runs."""
+    shares = union_all(
+        each.objective_shares.withColumns({"run": F.lit(name), "round": F.lit(each.round_no)})
         for name, snapshots in runs.items()
         for each in snapshots
     )
-    l1, l2 = penalty.reg_param * penalty.l1_ratio, penalty.reg_param * (1 - penalty.l1_ratio)
-    cost = F.aggregate("kept_weights", F.lit(0.0), lambda total, weight: total + l1 * F.abs(weight) + l2 * square(weight) / 2)
-    loss = or_zero(F.get("totals", TOTALS.index("loss")))
-    return tagged.groupBy("run", "round").agg(F.sum(loss + cost).alias("objective"))
+    return shares.groupBy("run", "round").agg(F.sum("share").alias("objective"))
 
 
-def trace(snapshots: Sequence[Snapshot], penalty: ElasticNet, test: Examples | None = None) -> DataFrame:
+def trace(snapshots: Sequence[Snapshot], test: Examples | None = None) -> DataFrame:
     """`round`, `objective`, `test_rmse` and `elapsed_ms` of some snapshots, which share their passes over `test`."""
     times = [(each.round_no, each.elapsed_ms) for each in snapshots]
     rounds = small_table(snapshots[0].messages.sparkSession, times, "round int, elapsed_ms double")
@@ -177,7 +174,7 @@ def trace(snapshots: Sequence[Snapshot], penalty: ElasticNet, test: Examples | N
         models = ModelSet(rounds.select(F.col("round").alias("model_id")), pin(weights.hint("rebalance")))
         errors = rmse(test, models).select(F.col("model_id").alias("round"), F.col("rmse").alias("test_rmse"))
     return (
-        rounds.join(objectives({0: snapshots}, penalty), "round", "left")
+        rounds.join(objectives({"traced": snapshots}), "round", "left")
         .join(errors, "round")
         .select("round", "objective", "test_rmse", "elapsed_ms")
     )
@@ -228,9 +225,10 @@ class _BlockRule:
         span = Span(block=part.part % self.num_blocks, size=size, tier=part.tier, **place)
         visits, weights = self.schedule.visits(span, self.steps, round_no, turn), state.weights
         if len(visits):
-            curvature = part.curvature(ALL_EXAMPLES, self.num_blocks)
-            problem = Subproblem(part.feature_ids, weights[0], state.pulls[0], curvature, self.penalty, visits)
-            weights = np.asarray(self.solver(problem), dtype=np.float64)[None]
+            curvature = part.curvature(self.num_blocks / part.fold_sizes)
+            start, pull = weights.flatten(), state.pulls.flatten()
+            problem = Subproblem(part.feature_ids, start, pull, curvature, self.penalty, visits)
+            weights = np.asarray(self.solver(problem), dtype=np.float64)[..., None]
             if weights.shape != state.weights.shape or not np.isfinite(weights).all():
                 raise ValueError("a local solver must return one finite weight per feature")
         return weights, weights if turn == self.turns - 1 else state.probes
@@ -247,6 +245,21 @@ def _part_of(num_blocks: int, shard: Shard, tiers: np.ndarray) -> np.ndarray:
     return shard.feature_ids % num_blocks + num_blocks * tiers
 
 
+def _describe_features(matrix: ShardedMatrix, num_blocks: int, start: DataFrame | None) -> DataFrame:
+    """Each feature with its block, its starting weight, the `load` it puts on a task, and whether it is special."""
+    if start is None:
+        features = matrix.features().withColumn("coefficient", F.lit(0.0))
+    else:
+        features = matrix.features().join(start.select("feature_id", "coefficient"), "feature_id", "left")
+    limit = matrix.frequent_from
+    return features.withColumn("block_id", block_of_feature(num_blocks)).selectExpr(
+        "*",
+        f"n_cells >= {limit} AS is_frequent",
+        f"if(n_cells >= {limit}, {limit} + n_shards, n_cells) AS load",
+        f"n_cells >= {limit} OR coefficient != 0 AS is_listed",
+    )
+
+
 def _cut_blocks(features: DataFrame, num_blocks: int, capacity: int) -> tuple[DataFrame, DataFrame]:
     """Give each feature the `tier` of its part, and describe the parts of the blocks that have several."""
     running = with_total_before(features, F.col("load"), ["feature_id"], "load_before", within=["block_id"])

@@ -3,7 +3,6 @@
 Unless stated otherwise a model has no intercept, and neither features nor labels are scaled.
 """
 
-import math
 from dataclasses import asdict, dataclass, is_dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -64,7 +63,9 @@ def fit(
     return Fit(solved.weights.drop("model"), solved.features, settings)
 
 
-def fit_elastic_net(matrix: LabeledMatrix, reg_param: float = DEFAULT_REG_PARAM, l1_ratio: float = 0.5, **options) -> Fit:
+def fit_elastic_net(
+    matrix: LabeledMatrix, reg_param: float = DEFAULT_REG_PARAM, l1_ratio: float = 0.5, **options
+) -> Fit:
     """Least squares with a mixed L1 and L2 penalty, which selects correlated features together."""
     return fit(matrix, ElasticNet(reg_param, l1_ratio), **options)
 
@@ -110,9 +111,10 @@ def fit_scaled_lasso(matrix: LabeledMatrix, reg_param: float, tolerance: float =
         "row_id", "feature_id", (F.col("value") / F.col("std_dev")).alias("value")
     )
     ones = matrix.labels.select("row_id", F.lit(INTERCEPT).alias("feature_id"), F.lit(1.0).alias("value"))
-    model = fit_lasso(LabeledMatrix(matrix.labels, scaled.union(ones), has_repeats=False), reg_param, tolerance=tolerance)
+    with_intercept = LabeledMatrix(matrix.labels, scaled.union(ones), has_repeats=False)
+    model = fit_lasso(with_intercept, reg_param, tolerance=tolerance)
 
-    intercept = math.fsum(row.coefficient for row in model.coefficients.where(F.col("feature_id") == INTERCEPT).collect())
+    intercept = model.coefficients.where(F.col("feature_id") == INTERCEPT).agg(or_zero(F.sum("coefficient"))).first()[0]
     own_units = model.coefficients.join(features, "feature_id").select(
         "feature_id", (F.col("coefficient") / F.col("std_dev")).alias("coefficient")
     )
@@ -123,7 +125,8 @@ def refit_selected(matrix: LabeledMatrix, selection: Fit, tolerance: float = DEF
     """Undo a penalty's shrinkage: fit the features that a model selected again, without any penalty."""
     terms = lookup(matrix.summed_terms(), selection.coefficients.select("feature_id"), ["feature_id"], "semi")
     reduced = LabeledMatrix(matrix.labels, terms, has_repeats=False)
-    return replace(fit_least_squares(reduced, tolerance=tolerance, start=selection.coefficients), features=selection.features)
+    refit = fit_least_squares(reduced, tolerance=tolerance, start=selection.coefficients)
+    return replace(refit, features=selection.features)
 
 
 def coefficient_moves(start: DataFrame, model: Fit) -> DataFrame:
@@ -132,11 +135,15 @@ def coefficient_moves(start: DataFrame, model: Fit) -> DataFrame:
     return initial.join(model.all_coefficients(), "feature_id", "full").fillna(0.0, ["initial", "coefficient"])
 
 
-def fit_per_group(matrix: LabeledMatrix, group: str, penalty: Penalty, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
+def fit_per_group(
+    matrix: LabeledMatrix, group: str, penalty: Penalty, tolerance: float = DEFAULT_TOLERANCE
+) -> DataFrame:
     """Fit one model for each value of a label column, all in the same jobs, however uneven the groups.
 
     Returns the group, `feature_id` and `coefficient` of every feature with a cell in that group.
     """
     solved = minimize(matrix, [Problem(penalty)], tolerance=tolerance, group_by=group)
     zeros = solved.features.withColumn("coefficient", F.lit(0.0))
-    return zeros.unionByName(solved.weights.drop("model")).groupBy(group, "feature_id").agg(F.sum("coefficient").alias("coefficient"))
+    # Grouping, unlike an ordinary join, treats a null group like any other.
+    stacked = zeros.unionByName(solved.weights.drop("model"))
+    return stacked.groupBy(group, "feature_id").agg(F.sum("coefficient").alias("coefficient"))

@@ -14,18 +14,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from lariat.limits import Limits
 from lariat.operators.joins import lookup
-from lariat.training.arrays import floats, from_payload, in_one_list, ints, sum_by, to_lists, to_table
-from lariat.training.losses import Loss
-from lariat.training.parts import PART, PIECE, Destinations, Part, cut_pieces, merge_pieces
-from lariat.training.shards import Shard, ShardedMatrix, by_id, fixed_partitions, partition_count, with_new_identities
+from lariat.training.arrays import floats, in_one_list, ints, sum_by, to_lists, to_table
+from lariat.training.packing import ShardedMatrix
+from lariat.training.parts import PAIR_KEYS, PART, PIECE, Part, cut_pieces, merge_pieces
+from lariat.training.shard import DataFit, Destinations, Shard
+from lariat.training.shuffles import Residents, gather, partition_count
 from lariat.workspace import pin
 
+# Longer chains take longer to plan, and to redo if an executor is lost.
+STEPS_PER_JOB = 10
+
 # Each shard puts its `totals` on one of its messages, and each part its `kept` state on one of its own.
-MESSAGE = pa.schema(
+_MESSAGE = pa.schema(
     {
         "part": pa.int32(),
         "shard": pa.int32(),
@@ -38,83 +41,40 @@ MESSAGE = pa.schema(
         "kept_probes": pa.binary(),
     }
 )
-_OPENING = pa.schema([*MESSAGE, *PIECE])
-
-# Per model: means over its training examples, then the summed squared error of its test examples.
-TOTALS = ("loss", "null_loss", "score_dot", "sq_residual", "test_sq_error")
-
-
-@dataclass(frozen=True)
-class DataFit:
-    """The loss of some models and, by model and fold, which examples they are trained and tested on."""
-
-    loss: Loss
-    uses_fold: np.ndarray
-    tests_fold: np.ndarray
-
-    @property
-    def n_models(self) -> int:
-        """The number of models."""
-        return len(self.uses_fold)
-
-    def evaluate(self, shard: Shard, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A shard's share of the pulls, by feature and model, and of the `TOTALS`, by model."""
-        pulls, totals = np.empty(weights.shape), np.empty((self.n_models, len(TOTALS)))
-        for model, uses_fold in enumerate(self.uses_fold):
-            trains, n_train = uses_fold[shard.folds], max(1, shard.fold_sizes @ uses_fold)
-            scores = shard.scores(weights[:, model])
-            residuals = self.loss.residuals(shard.labels, scores) * trains
-            pulls[:, model] = shard.column_sums(residuals.take(shard.rows)) / n_train
-            labels = shard.labels[trains]
-            totals[model] = (
-                self.loss.total(labels, scores[trains]) / n_train,
-                self.loss.total(labels, np.zeros(len(labels))) / n_train,
-                scores @ residuals / n_train,
-                residuals @ residuals / n_train,
-                np.square(shard.labels - scores) @ self.tests_fold[model, shard.folds],
-            )
-        return pulls, totals
+_OPENING = pa.schema([*_MESSAGE, *PIECE])
 
 
 @dataclass(frozen=True)
-class Layout:
-    """How features are assigned to parts, and where their weights start.
+class Routing:
+    """The rules by which a shard assigns its features to parts.
 
     Attributes:
-        listed: `sample`, `feature_id`, `tier`, `role` and `weights` (one per model) of some features.
-            All others have tier 0, the `default_role` and zero weights.
-        n_listed: a bound on the number of listed features.
-        default_role: the role of features that are not listed.
         part_of: maps a shard and the tiers of its features to their parts.
         n_parts: a bound on the part ids.
+        listed_only: whether features that are not listed are left out, which fixes their weights at 0.
+            Otherwise they take part with tier 0, starting from 0.
         shares_rows: whether parts of tier 0 weigh each row by the number of them that touch it.
-        spans: optionally, a `span` for some `part`s.
     """
 
-    listed: DataFrame
-    n_listed: int
-    default_role: int
     part_of: Callable[[Shard, np.ndarray], np.ndarray]
     n_parts: int
+    listed_only: bool = False
     shares_rows: bool = False
-    spans: DataFrame | None = None
 
 
 @dataclass(frozen=True)
 class State:
-    """What a part knows at a step. The first three arrays are indexed by model and feature.
+    """What a part knows at a step, by feature and model.
 
     Attributes:
         weights: the current models.
         probes: the weights that the shards were last asked about.
         pulls: minus the gradient of the mean loss, as the shards answered.
-        totals: by model, this part's share of the `TOTALS` at the probes.
     """
 
     weights: np.ndarray
     probes: np.ndarray
     pulls: np.ndarray
-    totals: np.ndarray
 
 
 Update = Callable[[Part, State], tuple[np.ndarray, np.ndarray]]
@@ -125,28 +85,37 @@ class Exchange:
     """Shards and parts set up to exchange messages. Use it in a `with` block to release the parts.
 
     Attributes:
-        opening: the messages that await the parts at the start, for the layout's weights.
+        parts: the table of parts, whose payloads are `Part`s.
+        opening: the messages that await the parts at the start.
     """
 
-    def __init__(self, matrix: ShardedMatrix, layout: Layout, fit: DataFit):
+    def __init__(
+        self,
+        matrix: ShardedMatrix,
+        fit: DataFit,
+        routing: Routing,
+        listed: DataFrame,
+        n_listed: int,
+        spans: DataFrame | None = None,
+    ):
+        """Build the parts.
+
+        Args:
+            matrix: the shards.
+            fit: the loss and the models.
+            routing: how features are assigned to parts.
+            listed: `sample`, `feature_id`, `tier`, `is_frequent` and starting `weights` of some features.
+            n_listed: a bound on their number.
+            spans: a `span` for some `part`s.
+        """
         self._matrix, self._fit = matrix, fit
-        self._shards = matrix.shards.select("shard", "payload")
-        self._num_partitions = partition_count(matrix.spark, layout.n_parts, matrix.width)
-        links = matrix.shards.select("sample", "shard", F.explode("feature_ids").alias("feature_id"))
-        opener = partial(_open, layout.default_role, layout.part_of, layout.shares_rows, fit)
-        with fixed_partitions(matrix.spark):
-            listed = lookup(links, layout.listed, ["sample", "feature_id"], rows=layout.n_listed * fit.n_models)
-            opened = pin(self._at_shards(with_new_identities(listed), opener, _OPENING))
-            pieces = self._with_few_pairs(opened.select("part", "shard", "feature_ids", *PIECE.names))
-            if layout.spans is not None:
-                pieces = lookup(pieces, layout.spans, ["part"], "left")
-            parts = (
-                by_id(pieces, "part", self._num_partitions)
-                .groupBy("part")
-                .applyInArrow(merge_pieces, from_arrow_schema(PART))
-            )
-            self._parts = by_id(parts, "part", self._num_partitions).sortWithinPartitions("part").persist()
-        self.opening = opened.select(*MESSAGE.names)
+        opened = pin(matrix.with_features(listed, n_listed * fit.n_models, partial(_open, routing, fit), _OPENING))
+        pieces = self._with_few_pairs(opened.select("part", "shard", "feature_ids", *PIECE.names))
+        if spans is not None:
+            pieces = lookup(pieces, spans, ["part"], "left")
+        num_partitions = partition_count(matrix.spark, routing.n_parts, matrix.width)
+        self.parts = Residents(gather(pieces, "part", num_partitions, merge_pieces, PART), "part", num_partitions)
+        self.opening = opened.select(*_MESSAGE.names)
 
     def step(self, messages: DataFrame, update: Update, correction: Correction | None = None) -> DataFrame:
         """Lazily, the messages after each part has chosen new weights and probes with `update`.
@@ -154,39 +123,26 @@ class Exchange:
         A `correction` maps a shard and the difference of weights and probes to an extra pull.
         """
         sender = partial(_send_weights, update, self._fit.n_models, correction is not None)
-        requests = self._at_parts(messages, sender, MESSAGE)
-        return self._at_shards(requests, partial(_send_pulls, self._fit, correction), MESSAGE)
+        requests = self.parts.deliver(messages, sender, _MESSAGE)
+        return self._matrix.shards.deliver(requests, partial(_send_pulls, self._fit, correction), _MESSAGE)
 
-    def inspect(self, messages: DataFrame, report: Callable[[Part, State], pa.Table], schema: pa.Schema) -> DataFrame:
-        """Lazily, the rows that `report` gives for each part."""
+    def last_step(
+        self, messages: DataFrame, update: Update, task: Callable[[Shard, np.ndarray], pa.Table], schema: pa.Schema
+    ) -> DataFrame:
+        """Like `step`, but the shards run a task on the probes of all their features instead of answering."""
         n_models = self._fit.n_models
 
-        def visit(record: pa.Table, inbox: pa.Table) -> pa.Table:
-            part = from_payload(record)
-            return report(part, _read_inbox(part, inbox.sort_by("shard"), n_models)[0])
-
-        return self._at_parts(messages, visit, schema)
-
-    def run(self, steps: DataFrame) -> DataFrame:
-        """Carry out a chain of steps as one job and checkpoint its result."""
-        with fixed_partitions(self._matrix.spark):
-            return pin(steps)
+        def with_probes(shard: Shard, inbox: pa.Table) -> pa.Table:
+            return task(shard, shard.spread(ints(inbox, "feature_ids"), floats(inbox, "vectors", n_models)))
 
-    def close(self) -> None:
-        """Release the cached parts."""
-        self._parts.unpersist()
+        requests = self.parts.deliver(messages, partial(_send_weights, update, n_models, False), _MESSAGE)
+        return self._matrix.shards.deliver(requests, with_probes, schema)
 
     def __enter__(self) -> "Exchange":
         return self
 
     def __exit__(self, *error) -> None:
-        self.close()
-
-    def _at_shards(self, rows: DataFrame, task: Callable, schema: pa.Schema) -> DataFrame:
-        return _deliver(rows, self._shards, "shard", self._matrix.num_partitions, task, schema)
-
-    def _at_parts(self, rows: DataFrame, task: Callable, schema: pa.Schema) -> DataFrame:
-        return _deliver(rows, self._parts, "part", self._num_partitions, task, schema)
+        self.parts.release()
 
     def _with_few_pairs(self, pieces: DataFrame) -> DataFrame:
         """Where a Gram matrix from every shard could swamp a task, add them up with an aggregation first."""
@@ -194,100 +150,73 @@ class Exchange:
         most_pairs = self._matrix.width * self._fit.uses_fold.shape[1] * limits.core_features**2 // 2
         if most_pairs <= 2 * limits.cells_per_task:
             return pieces
-        keys = ["pair_left", "pair_right", "pair_folds"]
-        lists = [*keys, "pair_values"]
+        lists = [*PAIR_KEYS, "pair_values"]
         summed = (
             pieces.select("part", F.inline(F.arrays_zip(*lists)))
-            .groupBy("part", *keys)
+            .groupBy("part", *PAIR_KEYS)
             .agg(F.sum("pair_values").alias("pair_values"))
             .select("part", *[F.array(name).alias(name) for name in lists])
         )
-        return pieces.drop(*lists).unionByName(summed, allowMissingColumns=True)
+        return pieces.drop(*lists).unionByName(pin(summed), allowMissingColumns=True)
 
 
-def _deliver(
-    rows: DataFrame, residents: DataFrame, key: str, num_partitions: int, task: Callable, schema: pa.Schema
-) -> DataFrame:
-    """Shuffle rows to the cached shard or part with their key, and run a task on the two."""
-    arrivals = by_id(rows, key, num_partitions).groupBy(key)
-    return residents.groupBy(key).cogroup(arrivals).applyInArrow(
-        lambda record, inbox: task(record, inbox), from_arrow_schema(schema)
-    )
-
-
-def _open(
-    default_role: int, part_of: Callable, shares_rows: bool, fit: DataFit, record: pa.Table, listed: pa.Table
-) -> pa.Table:
+def _open(routing: Routing, fit: DataFit, shard: Shard, listed: pa.Table) -> pa.Table:
     """A shard's first message and its piece for each of its parts."""
-    shard = from_payload(record)
-    ids = shard.feature_ids
-    places = np.searchsorted(ids, listed["feature_id"].to_numpy())
-    tiers, roles, weights = np.zeros(len(ids), int), np.full(len(ids), default_role), np.zeros((len(ids), fit.n_models))
-    tiers[places], roles[places] = listed["tier"].to_numpy(), listed["role"].to_numpy()
-    weights[places] = floats(listed, "weights").reshape(-1, fit.n_models)
-
-    destinations = Destinations.of(shard, part_of(shard, tiers))
+    listed_ids = listed["feature_id"].to_numpy()
+    shard = shard.only(listed_ids) if routing.listed_only else shard
+    tiers, is_frequent = (shard.spread(listed_ids, listed[name].to_numpy()) for name in ("tier", "is_frequent"))
+    weights = shard.spread(listed_ids, floats(listed, "weights", fit.n_models))
+
+    destinations = Destinations.of(shard, routing.part_of(shard, tiers.astype(np.int64)))
     pulls, totals = fit.evaluate(shard, weights)
-    kept, n_parts = np.flatnonzero(weights.any(axis=1)), len(destinations.parts)
+    ids, kept, n_parts = shard.feature_ids, np.flatnonzero(weights.any(axis=1)), len(destinations.parts)
     columns = {
-        "part": destinations.parts,
-        "shard": np.full(n_parts, shard.shard),
+        **destinations.addresses(),
         "size": np.bincount(destinations.of_feature, minlength=n_parts),
         "totals": in_one_list(totals, shard.shard, n_parts),
-        **destinations.split(np.arange(len(ids)), feature_ids=ids, vectors=pulls),
+        **destinations.split(slice(None), feature_ids=ids, vectors=pulls),
         **destinations.split(kept, kept_ids=ids[kept], kept_weights=weights[kept], kept_probes=weights[kept]),
-        **cut_pieces(shard, destinations, tiers, roles, shares_rows & (tiers == 0)),
+        **cut_pieces(shard, destinations, tiers, is_frequent, routing.shares_rows & (tiers == 0)),
     }
     return to_table(_OPENING, columns)
 
 
-def _read_inbox(part: Part, inbox: pa.Table, n_models: int) -> tuple[State, np.ndarray]:
-    """A part's state, and the place of each feature that its messages name."""
-    size = len(part.feature_ids)
-    places = np.searchsorted(part.feature_ids, ints(inbox, "feature_ids"))
-    pulls = np.array([sum_by(places, shares, size) for shares in floats(inbox, "vectors").reshape(-1, n_models).T])
-    weights, probes = np.zeros((n_models, size)), np.zeros((n_models, size))
-    kept = np.searchsorted(part.feature_ids, ints(inbox, "kept_ids"))
-    weights[:, kept] = floats(inbox, "kept_weights").reshape(-1, n_models).T
-    probes[:, kept] = floats(inbox, "kept_probes").reshape(-1, n_models).T
-    totals = floats(inbox, "totals").reshape(-1, n_models, len(TOTALS)).sum(axis=0)
-    return State(weights, probes, pulls, totals), places
-
-
-def _send_weights(update: Update, n_models: int, with_leads: bool, record: pa.Table, inbox: pa.Table) -> pa.Table:
+def _send_weights(update: Update, n_models: int, with_leads: bool, part: Part, inbox: pa.Table) -> pa.Table:
     """Update a part and answer each shard with the probes of its features."""
-    part, inbox = from_payload(record), inbox.sort_by("shard")
-    state, places = _read_inbox(part, inbox, n_models)
-    weights, probes = update(part, state)
-    vectors = np.vstack([probes, weights - probes]) if with_leads else probes
-    kept = np.flatnonzero(weights.any(axis=0) | probes.any(axis=0))
+    inbox, ids = inbox.sort_by("shard"), part.feature_ids
+    places, kept = np.searchsorted(ids, ints(inbox, "feature_ids")), np.searchsorted(ids, ints(inbox, "kept_ids"))
+    weights, probes = np.zeros((2, len(ids), n_models))
+    weights[kept], probes[kept] = floats(inbox, "kept_weights", n_models), floats(inbox, "kept_probes", n_models)
+    pulls = sum_by(places, floats(inbox, "vectors", n_models))
+
+    weights, probes = update(part, State(weights, probes, pulls))
+    vectors = np.hstack([probes, weights - probes]) if with_leads else probes
+    kept = np.flatnonzero(weights.any(axis=1) | probes.any(axis=1))
     once = partial(in_one_list, place=part.part, count=inbox.num_rows)
     return _answer(
         inbox,
-        vectors=to_lists(vectors.T[places], inbox["size"].to_numpy()),
+        vectors[places],
         totals=once(np.empty(0)),
-        kept_ids=once(part.feature_ids[kept]),
-        kept_weights=once(weights.T[kept]),
-        kept_probes=once(probes.T[kept]),
+        kept_ids=once(ids[kept]),
+        kept_weights=once(weights[kept]),
+        kept_probes=once(probes[kept]),
     )
 
 
-def _send_pulls(fit: DataFit, correction: Correction | None, record: pa.Table, inbox: pa.Table) -> pa.Table:
+def _send_pulls(fit: DataFit, correction: Correction | None, shard: Shard, inbox: pa.Table) -> pa.Table:
     """Score a shard's examples and answer each part with the pulls on its features."""
-    shard = from_payload(record)
-    places = np.searchsorted(shard.feature_ids, ints(inbox, "feature_ids"))
-    vectors = np.empty((len(places), fit.n_models * (2 if correction else 1)))
-    vectors[places] = floats(inbox, "vectors").reshape(vectors.shape)
+    ids = ints(inbox, "feature_ids")
+    shard = shard.only(ids)
+    places = np.searchsorted(shard.feature_ids, ids)
+    vectors = np.empty((len(ids), fit.n_models * (2 if correction else 1)))
+    vectors[places] = floats(inbox, "vectors", vectors.shape[1])
     pulls, totals = fit.evaluate(shard, vectors[:, : fit.n_models])
     for model, lead in enumerate(vectors[:, fit.n_models :].T):
         pulls[:, model] += correction(shard, lead)
-    return _answer(
-        inbox,
-        vectors=to_lists(pulls[places], inbox["size"].to_numpy()),
-        totals=in_one_list(totals, shard.shard, inbox.num_rows),
-    )
+    return _answer(inbox, pulls[places], totals=in_one_list(totals, shard.shard, inbox.num_rows))
 
 
-def _answer(inbox: pa.Table, **changed: pa.Array) -> pa.Table:
-    """The same messages with some columns replaced."""
-    return to_table(MESSAGE, {name: changed.get(name, inbox[name]) for name in MESSAGE.names})
+def _answer(inbox: pa.Table, vectors: np.ndarray, **changed: pa.Array) -> pa.Table:
+    """The same messages with new vectors, and some other columns replaced."""
+    changed["vectors"] = to_lists(vectors, inbox["size"].to_numpy())
+    return to_table(_MESSAGE, {name: changed.get(name, inbox[name]) for name in _MESSAGE.names})

@@ -5,16 +5,17 @@ objective never rises as long as the solver does not raise `Subproblem.value`.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
 
 from lariat.training.arrays import divide, offsets_of, sum_by
 from lariat.training.curvature import Curvature
-from lariat.training.penalties import Penalty
+from lariat.training.penalties import ElasticNet, Penalty
 
 _ROUNDING = 1e-14
+_MOST_ITERATIONS = 5000
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,20 @@ class Subproblem:
 LocalSolver = Callable[[Subproblem], np.ndarray]
 
 
+def solve_each_model(
+    solver: LocalSolver,
+    feature_ids: np.ndarray,
+    weights: np.ndarray,
+    pulls: np.ndarray,
+    curvatures: Iterable[Curvature],
+    penalties: Iterable[Penalty],
+) -> np.ndarray:
+    """Solve the subproblems of several models on the same features; arrays are by feature and model."""
+    visits = np.arange(len(feature_ids))
+    models = zip(weights.T.copy(), pulls.T.copy(), curvatures, penalties, strict=True)
+    return np.array([solver(Subproblem(feature_ids, *model, visits)) for model in models]).T
+
+
 def coordinate_descent(problem: Subproblem) -> np.ndarray:
     """Minimise exactly along each visited feature in turn. Needs an `ElasticNet` penalty."""
     curvature, start = problem.curvature, problem.weights
@@ -72,8 +87,9 @@ def coordinate_descent(problem: Subproblem) -> np.ndarray:
         rows, values = curvature.rows[cells], curvature.values[cells]
         moves = row_moves[rows]
         target = pull[place] - values @ moves + sq_norms[place] * weights[place]
-        excess = abs(target) - l1[place]
-        best = math.copysign(excess, target) / (sq_norms[place] + l2[place]) if excess > 0 < sq_norms[place] else 0.0
+        best = 0.0
+        if abs(target) > l1[place] and sq_norms[place] > 0:
+            best = (target - math.copysign(l1[place], target)) / (sq_norms[place] + l2[place])
         change = best - weights[place]
         if change:
             weights[place] = best
@@ -118,3 +134,10 @@ def normal_equations(problem: Subproblem) -> np.ndarray:
     scale = divide(1.0, np.sqrt(hessian.diagonal()))
     change = np.linalg.lstsq(hessian * np.outer(scale, scale), (problem.pull - l2 * problem.weights) * scale)[0]
     return np.where(curvature.sq_norms > 0, problem.weights + change * scale, 0.0)
+
+
+def solve_precisely(problem: Subproblem, tolerance: float) -> np.ndarray:
+    """Solve a small subproblem directly where the penalty is smooth, and else by many gradient steps."""
+    if isinstance(problem.penalty, ElasticNet) and not problem.penalty.is_sparse:
+        return normal_equations(problem)
+    return proximal_gradient(problem, _MOST_ITERATIONS, tolerance)

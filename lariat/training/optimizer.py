@@ -1,51 +1,54 @@
 """Minimise penalised losses to a proven accuracy, for many models in shared passes over the data.
 
-Plain block descent slows down as blocks multiply, so this optimizer works in stages:
-
-1. The features that matter most form the core, a part of bounded size whose Gram matrix the shards
-   compute. Features that are 0 and far from moving are fixed for the stage.
-2. If the other features that may move are too many for the core, all parts take accelerated rounds.
-   Each row's curvature is inflated only by the number of parts that touch it, not by all of them.
-3. The core is solved exactly.
-4. A dual bound over all features, fixed ones included, tells which models are done. The gradient
-   behind it picks the next core, so no feature is ever ruled out without proof.
+Plain block descent slows down as blocks multiply, so this optimizer works in stages. Each moves only a
+working set: the features that have a weight or are close to getting one.
+
+- While the models are sparse, the best of these form a core of bounded size that is solved exactly.
+- Otherwise all of them take accelerated rounds, the core among them. A row's curvature is inflated
+  only by the number of parts that touch it, not by the number of all parts.
+
+After each stage a dual bound over all features tells which models are done. The gradient behind it
+gives the next working set, so no feature is ever ruled out without proof.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lariat.functions.numeric import floor_divide, or_zero
+from lariat.functions.numeric import or_zero
 from lariat.limits import Limits
 from lariat.operators.joins import lookup
 from lariat.operators.matrix import LabeledMatrix
-from lariat.training.certificates import REPORT, report_part, summarize
-from lariat.training.exchange import DataFit, Exchange, Layout, State
-from lariat.training.local_solvers import Subproblem, normal_equations, proximal_gradient
+from lariat.training.certificates import GRADIENTS, REPORT, judge_features, send_gradients, summarize
+from lariat.training.core import apply_core, solve_core
+from lariat.training.exchange import STEPS_PER_JOB, Exchange, Routing, State
+from lariat.training.local_solvers import LocalSolver, proximal_gradient, solve_each_model, solve_precisely
 from lariat.training.losses import SQUARED, Loss
-from lariat.training.parts import FIXED, FREQUENT, SPARSE, Part
-from lariat.training.penalties import INTERCEPT, ElasticNet, Penalty
-from lariat.training.shards import Shard, ShardedMatrix
-from lariat.workspace import pin, union_all
+from lariat.training.packing import ShardedMatrix
+from lariat.training.parts import Part
+from lariat.training.penalties import Penalty
+from lariat.training.shard import DataFit, Shard
+from lariat.training.shuffles import gather, run_chain
+from lariat.training.working_set import WorkingSet
+from lariat.workspace import pin, session_settings, small_table, union_all
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_TOLERANCE = 1e-3
 
 _CORE_TIER = 1
-_CROWDED_CORE = 0.7
 _FIRST_ROUNDS, _MOST_ROUNDS = 8, 64
-_STEPS_PER_JOB = 10
-_CORE_ITERATIONS = 5000
+# The core is solved this much more precisely than the whole, so that it is not what keeps the gap open.
 _CORE_PRECISION = 1e-3
-_GOLDEN_RATIO_64 = np.uint64(0x9E3779B97F4A7C15)
+# A task can take in this many doubles for each matrix cell that it could hold.
+_VALUES_PER_CELL = 8
 
 
 @dataclass(frozen=True)
@@ -98,195 +101,153 @@ def minimize(
     """
     if len({problem.penalty.group_size for problem in problems}) != 1:
         raise ValueError("give at least one problem, and penalties that share a group size")
+    if not 0 < tolerance < 1 or max_stages < 1:
+        raise ValueError("tolerance must lie between 0 and 1, and max_stages must be at least 1")
     per_pass = min(len(problems), Limits.of(matrix.labels.sparkSession).models_per_pass)
+    finished = []
     with ShardedMatrix.pack(matrix, n_folds, group_by, per_pass) as shards:
-        search = _Search(shards, loss, tolerance, n_folds, problems[0].penalty.group_size)
-        for batch in batched(enumerate(problems), per_pass):
-            search.solve(dict(batch), start, max_stages)
-
-    tables = [union_all(search.weights), union_all(search.summaries), search.features.select("sample", "feature_id")]
+        # Sparse models that start from 0 need only enough candidates for a first core.
+        starts_small = start is None and all(problem.penalty.is_sparse for problem in problems)
+        features = shards.features() if starts_small else pin(shards.features())
+        first = shards.features(leading_only=True) if starts_small else features
+        for numbers in batched(range(len(problems)), per_pass):
+            batch = _Batch.of({number: problems[number] for number in numbers}, loss, n_folds, tolerance)
+            finished += _run_stages(shards, batch, WorkingSet.initial(first, batch.penalties, start), max_stages)
+
+    tables = [*map(union_all, zip(*finished, strict=True)), features.select("sample", "feature_id")]
     if group_by is not None:
         groups = shards.samples.select("sample", "group.*")
         tables = [lookup(table, groups, ["sample"], rows=shards.n_samples) for table in tables]
     return Solutions(*[table.drop("sample") for table in tables])
 
 
-class _Search:
-    """Runs the stages, collecting the tables of finished models in `weights` and `summaries`.
+@dataclass(frozen=True)
+class _Batch:
+    """The models that share a stage, each in a slot of its arrays, and what parts do for them."""
 
-    Candidates for a stage have `sample`, `feature_id`, `n_cells`, `weights` (one per open model),
-    `is_active` (it has or will surely get a weight) and the `priority` for a place in the core.
-    """
+    numbers: Sequence[int]
+    penalties: Sequence[Penalty]
+    fit: DataFit
+    tolerance: float
 
-    def __init__(self, shards: ShardedMatrix, loss: Loss, tolerance: float, n_folds: int, group_size: int):
-        self._shards, self._loss, self._tolerance = shards, loss, tolerance
-        self._n_folds, self._group_size = n_folds, group_size
-        self._group = floor_divide("feature_id", group_size)
-        self.features = pin(shards.features())
-        self.weights: list[DataFrame] = []
-        self.summaries: list[DataFrame] = []
-
-    def solve(self, problems: dict[int, Problem], start: DataFrame | None, max_stages: int) -> None:
-        """Fit some numbered problems together, setting each aside as soon as it is done."""
-        all_sparse = all(problem.penalty.is_sparse for problem in problems.values())
-        candidates = self._first_candidates(start, len(problems), all_sparse)
-        has_active = start is not None or not all_sparse
-        rounds_used, next_rounds = 0, _FIRST_ROUNDS
-        for stage in range(1, max_stages + 1):
-            layout = self._layout(candidates, len(problems), has_active)
-            rounds = 0
-            if layout.shares_rows or not self._loss.is_quadratic:
-                rounds, next_rounds = next_rounds, min(_MOST_ROUNDS, next_rounds * 3 // 2)
-            report = self._run_stage(layout, list(problems.values()), rounds)
-            rounds_used += rounds + 1
-
-            summary = summarize(report, self._loss, self._tolerance).withColumn("rounds", F.lit(rounds_used))
-            unfinished = sorted(row.slot for row in summary.where(~F.col("converged")).select("slot").distinct().collect())
-            if unfinished and stage == max_stages:
-                logger.warning("%d models have not converged after %d stages", len(unfinished), stage)
-                unfinished = []
-            numbers = list(problems)
-            self._set_aside(report, summary, {slot: n for slot, n in enumerate(numbers) if slot not in unfinished})
-            if not unfinished:
-                return
-            problems = {numbers[slot]: problems[numbers[slot]] for slot in unfinished}
-            candidates, has_active = _next_candidates(report, unfinished), True
-
-    def _first_candidates(self, start: DataFrame | None, n_models: int, all_sparse: bool) -> DataFrame:
-        """Without a gradient to go by, prefer features that have a weight, then long columns."""
-        features, weight = self.features.where(F.col("sq_norm") > 0), F.lit(0.0)
-        if start is not None:
-            features = lookup(features, start.select("feature_id", "coefficient"), ["feature_id"], "left")
-            weight = or_zero("coefficient")
-        is_active = (weight != 0) | (F.col("feature_id") == INTERCEPT) | F.lit(not all_sparse)
-        priority = F.when(is_active, F.col("sq_norm")).otherwise(-1 / F.col("sq_norm"))
-        if self._group_size > 1:
-            priority = F.max(priority).over(Window.partitionBy("sample", self._group))
-        return features.select(
-            "sample",
-            "feature_id",
-            "n_cells",
-            F.array_repeat(weight, n_models).alias("weights"),
-            is_active.alias("is_active"),
-            priority.alias("priority"),
-        )
-
-    def _layout(self, candidates: DataFrame, n_models: int, has_active: bool) -> Layout:
-        """Put the best candidates in the core. The others move too if the core has no room to spare."""
-        shards, limits = self._shards, Limits.of(self._shards.spark)
-        # The core hears from every shard, so it shrinks where shards are very many.
-        core_features = min(limits.core_features, 8 * limits.cells_per_task // (shards.width * n_models))
-        core_groups = max(1, core_features // self._group_size)
-        n_listed, is_crowded = shards.n_samples * core_groups * self._group_size, False
-        if has_active:
-            per_sample = candidates.groupBy("sample").agg(
-                F.count("*").alias("n_features"),
-                F.count_distinct(self._group).alias("n_groups"),
-                F.count_distinct(F.when(F.col("is_active"), self._group)).alias("n_active"),
-            )
-            lacks_room = (F.col("n_groups") > core_groups) & (F.col("n_active") > _CROWDED_CORE * core_groups)
-            n_candidates, is_crowded = per_sample.agg(F.sum("n_features"), F.count_if(lacks_room) > 0).first()
-            n_listed = n_candidates if is_crowded else n_listed
-
-        rank = F.dense_rank().over(Window.partitionBy("sample").orderBy(F.desc("priority"), self._group))
-        listed = candidates.withColumn("rank", rank).where(F.col("rank") <= core_groups)
-        if is_crowded:
-            core = listed.select("sample", "feature_id", "rank")
-            core_bound = shards.n_samples * core_groups * self._group_size
-            listed = lookup(candidates, core, ["sample", "feature_id"], "left", rows=core_bound)
-        in_core = F.col("rank").isNotNull()
-        listed = listed.select(
-            "sample",
-            "feature_id",
-            F.when(in_core, _CORE_TIER).otherwise(0).alias("tier"),
-            F.when(in_core | (F.col("n_cells") >= shards.frequent_from), FREQUENT).otherwise(SPARSE).alias("role"),
-            "weights",
-        )
-        return Layout(listed, n_listed, FIXED, partial(_part_of, self._group_size), shards.width + 2 * shards.n_samples - 1, is_crowded)
-
-    def _run_stage(self, layout: Layout, problems: Sequence[Problem], rounds: int) -> DataFrame:
-        """Take the accelerated rounds, solve the core and return the checkpointed report."""
-        every_fold = range(self._n_folds)
-        uses_fold = np.array([np.isin(every_fold, every_fold if each.folds is None else each.folds) for each in problems])
-        tests_fold = np.array([np.isin(every_fold, each.test_folds) for each in problems])
-        fit, penalties = DataFit(self._loss, uses_fold, tests_fold), [problem.penalty for problem in problems]
-        rule = _StageRule(fit, penalties, self._tolerance * _CORE_PRECISION)
-        with Exchange(self._shards, layout, fit) as exchange:
-            messages = exchange.opening
-            for done in range(rounds):
-                momentum = 0.0 if done == rounds - 1 else done / (done + 3)
-                messages = exchange.step(messages, partial(rule.advance, 2 if layout.shares_rows else 1, momentum))
-                if (done + 1) % _STEPS_PER_JOB == 0:
-                    messages = exchange.run(messages)
-            messages = exchange.step(messages, rule.solve_core)
-            return exchange.run(exchange.inspect(messages, partial(report_part, fit, penalties), REPORT))
-
-    def _set_aside(self, report: DataFrame, summary: DataFrame, numbers: dict[int, int]) -> None:
-        """Keep the results of the models in some slots of a stage under their numbers."""
-        if not numbers:
-            return
-        by_slot = F.create_map(*[F.lit(each) for pair in numbers.items() for each in pair])
-        model = F.try_element_at(by_slot, F.col("slot")).alias("model")
-        weights = report.select("sample", F.inline("candidates")).select(
-            "sample", "feature_id", F.posexplode("weights").alias("slot", "coefficient")
-        )
-        for tables, table in ((self.weights, weights.where(F.col("coefficient") != 0)), (self.summaries, summary)):
-            tables.append(table.select(model, "*").where(F.col("model").isNotNull()).drop("slot"))
+    @classmethod
+    def of(cls, problems: dict[int, Problem], loss: Loss, n_folds: int, tolerance: float) -> "_Batch":
+        folds = range(n_folds)
+        uses = np.array([np.isin(folds, folds if each.folds is None else each.folds) for each in problems.values()])
+        tests = np.array([np.isin(folds, each.test_folds) for each in problems.values()])
+        return cls(list(problems), [each.penalty for each in problems.values()], DataFit(loss, uses, tests), tolerance)
 
+    @property
+    def group_size(self) -> int:
+        return self.penalties[0].group_size
 
-@dataclass(frozen=True)
-class _StageRule:
-    """What parts do in the steps of a stage."""
+    @property
+    def core_solver(self) -> LocalSolver:
+        return partial(solve_precisely, tolerance=self.tolerance * _CORE_PRECISION)
 
-    fit: DataFit
-    penalties: Sequence[Penalty]
-    core_tolerance: float
+    def only(self, slots: list[int]) -> "_Batch":
+        fit = DataFit(self.fit.loss, self.fit.uses_fold[slots], self.fit.tests_fold[slots])
+        numbers, penalties = ([items[slot] for slot in slots] for items in (self.numbers, self.penalties))
+        return _Batch(numbers, penalties, fit, self.tolerance)
+
+    def part_of(self, shard: Shard, tiers: np.ndarray) -> np.ndarray:
+        """A sample's core is the part after its hashed ones."""
+        return np.where(tiers == _CORE_TIER, shard.sample + shard.width, shard.hashed_parts(self.group_size))
+
+    def send_gradients(self, shard: Shard, weights: np.ndarray) -> pa.Table:
+        return send_gradients(self.fit, self.group_size, shard, weights)
 
     def advance(self, n_movers: int, momentum: float, part: Part, state: State) -> tuple[np.ndarray, np.ndarray]:
         """One accelerated round. `n_movers` is 2 if the other parts move along with the core."""
         weights = self._solve(part, state, n_movers, proximal_gradient)
         return weights, weights + momentum * (weights - state.weights)
 
-    def solve_core(self, part: Part, state: State) -> tuple[np.ndarray, np.ndarray]:
+    def settle_core(self, part: Part, state: State) -> tuple[np.ndarray, np.ndarray]:
         """Solve for the core precisely while all other weights stay as they are."""
-        weights = self._solve(part, state, 1, self._precisely) if part.tier == _CORE_TIER else state.weights
+        weights = self._solve(part, state, 1, self.core_solver) if part.tier == _CORE_TIER else state.weights
         return weights, weights
 
-    def _precisely(self, problem: Subproblem) -> np.ndarray:
-        if isinstance(problem.penalty, ElasticNet) and not problem.penalty.is_sparse:
-            return normal_equations(problem)
-        return proximal_gradient(problem, _CORE_ITERATIONS, self.core_tolerance)
-
-    def _solve(self, part: Part, state: State, n_movers: int, solver) -> np.ndarray:
-        weights, moving = state.probes.copy(), part.moving
-        if len(moving):
-            ids, visits = part.feature_ids[moving], np.arange(len(moving))
-            for model, (penalty, uses_fold) in enumerate(zip(self.penalties, self.fit.uses_fold, strict=True)):
-                curvature = part.curvature(uses_fold, n_movers * self.fit.loss.smoothness)
-                problem = Subproblem(ids, weights[model, moving], state.pulls[model, moving], curvature, penalty, visits)
-                weights[model, moving] = solver(problem)
-        return weights
-
-
-def _part_of(group_size: int, shard: Shard, tiers: np.ndarray) -> np.ndarray:
-    """Hash feature groups over as many parts as the sample has shards; its core comes after those."""
-    hashes = ((shard.feature_ids // group_size).astype(np.uint64) * _GOLDEN_RATIO_64 >> np.uint64(32)).astype(np.int64)
-    return shard.sample + np.where(tiers == _CORE_TIER, shard.width, hashes % shard.width)
-
-
-def _next_candidates(report: DataFrame, slots: Sequence[int]) -> DataFrame:
-    """The features that a report marks as worth moving for any of the models in `slots`."""
-    weights = F.array(*[F.col("weights")[slot] for slot in slots])
-    priority = F.array_max(F.array(*[F.col("priorities")[slot] for slot in slots]))
-    return (
-        report.select("sample", F.inline("candidates"))
-        .where(priority > 0)
-        .select(
-            "sample",
-            "feature_id",
-            "n_cells",
-            weights.alias("weights"),
-            F.exists(weights, lambda weight: weight != 0).alias("is_active"),
-            priority.alias("priority"),
-        )
+    def _solve(self, part: Part, state: State, n_movers: int, solver: LocalSolver) -> np.ndarray:
+        curvatures = map(part.curvature, n_movers * self.fit.fold_factors(part.fold_sizes))
+        return solve_each_model(solver, part.feature_ids, state.probes, state.pulls, curvatures, self.penalties)
+
+
+def _run_stages(
+    shards: ShardedMatrix, batch: _Batch, working_set: WorkingSet, max_stages: int
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Fit a batch, giving the weights and the summary of its models as soon as some are done."""
+    core_size = Limits.of(shards.spark).core_features
+    rounds_used, next_rounds = 0, _FIRST_ROUNDS
+    for stage in range(1, max_stages + 1):
+        if batch.fit.loss.is_quadratic and working_set.fits(core_size):
+            report, rounds_used = _core_stage(shards, batch, working_set, core_size), rounds_used + 1
+        else:
+            report = _round_stage(shards, batch, working_set, next_rounds)
+            rounds_used, next_rounds = rounds_used + next_rounds + 1, min(_MOST_ROUNDS, next_rounds * 3 // 2)
+
+        summary = summarize(report, batch.fit.loss, batch.tolerance).withColumn("rounds", F.lit(rounds_used))
+        if shards.n_samples == 1:
+            summary = small_table(shards.spark, summary.collect(), summary.schema.toDDL())
+            verdicts = summary
+        else:
+            verdicts = summary.select("slot", "converged").distinct()
+        unfinished = sorted(row.slot for row in verdicts.collect() if not row.converged)
+        logger.info("stage %d: %d rounds used, %d models unfinished", stage, rounds_used, len(unfinished))
+        if unfinished and stage == max_stages:
+            logger.warning("%d models have not converged after %d stages", len(unfinished), stage)
+            unfinished = []
+        if done := {slot: number for slot, number in enumerate(batch.numbers) if slot not in unfinished}:
+            yield _results(report, summary, done)
+        if not unfinished:
+            return
+        batch, working_set = batch.only(unfinished), WorkingSet.from_report(report, unfinished, batch.group_size)
+
+
+def _core_stage(shards: ShardedMatrix, batch: _Batch, working_set: WorkingSet, core_size: int) -> DataFrame:
+    """Solve for the core alone, and return the report on the result."""
+    solved = solve_core(shards, working_set.core(core_size), batch.fit, batch.penalties, batch.core_solver)
+    return _report(shards, batch, apply_core(shards, solved, batch.fit.n_models, batch.send_gradients, GRADIENTS))
+
+
+def _round_stage(shards: ShardedMatrix, batch: _Batch, working_set: WorkingSet, rounds: int) -> DataFrame:
+    """Take accelerated rounds, settle the core, and return the report on the result."""
+    limits = Limits.of(shards.spark)
+    # In a round the core hears from every shard, so it shrinks where shards are very many.
+    affordable = _VALUES_PER_CELL * limits.cells_per_task // (shards.width * batch.fit.n_models)
+    core_size = min(limits.core_features, affordable)
+    n_listed, core_suffices = shards.n_samples * max(core_size, batch.group_size), working_set.fits(core_size)
+    listed = working_set.core(core_size).drop("width").selectExpr("*", f"{_CORE_TIER} AS tier", "true AS is_frequent")
+    if not core_suffices:
+        marked = lookup(working_set.candidates, listed.drop("weights"), ["sample", "feature_id"], "left", n_listed)
+        is_frequent = F.coalesce("is_frequent", F.col("n_cells") >= shards.frequent_from)
+        listed = marked.withColumns({"tier": or_zero("tier"), "is_frequent": is_frequent}).select(*listed.columns)
+        n_listed = working_set.size
+
+    routing = Routing(batch.part_of, shards.width + 2 * shards.n_samples - 1, listed_only=True, shares_rows=True)
+    with Exchange(shards, batch.fit, routing, listed, n_listed) as exchange:
+        messages = exchange.opening
+        for done in range(rounds):
+            momentum = 0.0 if done == rounds - 1 else done / (done + 3)
+            messages = exchange.step(messages, partial(batch.advance, 1 if core_suffices else 2, momentum))
+            if (done + 1) % STEPS_PER_JOB == 0:
+                messages = run_chain(messages)
+        return _report(shards, batch, exchange.last_step(messages, batch.settle_core, batch.send_gradients, GRADIENTS))
+
+
+def _report(shards: ShardedMatrix, batch: _Batch, gradients: DataFrame) -> DataFrame:
+    """Run the chain that ends in some gradients, and judge them."""
+    judge, num_partitions = partial(judge_features, batch.fit, batch.penalties), shards.shards.num_partitions
+    with session_settings(shards.spark, {"spark.sql.shuffle.partitions": num_partitions}):
+        return run_chain(gather(gradients, "part", num_partitions, judge, REPORT))
+
+
+def _results(report: DataFrame, summary: DataFrame, numbers: dict[int, int]) -> tuple[DataFrame, DataFrame]:
+    """The non-zero weights and the summary of the models in some slots, under their numbers."""
+    by_slot = " ".join(f"WHEN {slot} THEN {number}" for slot, number in numbers.items())
+    weights = report.selectExpr("sample", "inline(candidates)").selectExpr(
+        "sample", "feature_id", "posexplode(weights) AS (slot, coefficient)"
+    )
+    return tuple(
+        table.selectExpr(f"CASE slot {by_slot} END AS model", "*").where("model IS NOT NULL").drop("slot")
+        for table in (weights.where("coefficient != 0"), summary)
     )

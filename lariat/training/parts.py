@@ -8,22 +8,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from lariat.training.arrays import floats, ints, offsets_of, ranks, sum_by, to_lists, to_payload, to_table
-from lariat.training.curvature import Curvature
-from lariat.training.shards import Shard
+from lariat.training.arrays import floats, ints, offsets_of, sum_by, to_payload, to_table
+from lariat.training.curvature import Curvature, gram_matrix
+from lariat.training.shard import Destinations, Shard
 
-# Roles of a feature: its weight stays as it is, it moves, or it moves and goes in the Gram matrix.
-FIXED, SPARSE, FREQUENT = 0, 1, 2
-
-_GRAM_CHUNK_VALUES = 2**20
+PAIR_KEYS = ["pair_left", "pair_right", "pair_folds"]
 
 PIECE = pa.schema(
     {
-        "sample": pa.int32(),
         "tier": pa.int32(),
-        **dict.fromkeys(["fold_sizes", "n_cells", "sq_norms", "moving_ids", "diagonal"], pa.binary()),
+        **dict.fromkeys(["fold_sizes", "diagonal"], pa.binary()),
         **dict.fromkeys(["cell_features", "cell_rows", "cell_folds", "cell_values"], pa.binary()),
-        **dict.fromkeys(["pair_left", "pair_right", "pair_folds"], pa.list_(pa.int64())),
+        **dict.fromkeys(PAIR_KEYS, pa.list_(pa.int64())),
         "pair_values": pa.list_(pa.float64()),
     }
 )
@@ -35,102 +31,60 @@ PART = pa.schema({"part": pa.int32(), "payload": pa.binary()})
 class Part:
     """A group of features of one sample, as one task sees it.
 
-    `n_cells` and `sq_norms` follow `feature_ids`. `moving` lists the places of the features that are
-    not fixed; the fields after it hold their `Curvature`, fold by fold. `span` is set by callers that
-    cut a larger block into several parts.
+    Attributes:
+        part: the part's id.
+        tier: its tier in the layout.
+        fold_sizes: the number of the sample's examples in each fold.
+        feature_ids: its features, ascending.
+        by_fold: their curvature, with one `diagonal` and one `gram` per fold.
+        row_folds: the fold of each row in that curvature.
+        span: where the part lies in a block that was cut up.
     """
 
     part: int
-    sample: int
     tier: int
     fold_sizes: np.ndarray
     feature_ids: np.ndarray
-    n_cells: np.ndarray
-    sq_norms: np.ndarray
-    moving: np.ndarray
-    diagonal: np.ndarray
-    counts: np.ndarray
-    rows: np.ndarray
-    values: np.ndarray
+    by_fold: Curvature
     row_folds: np.ndarray
-    frequent: np.ndarray
-    gram: np.ndarray
     span: dict | None = None
 
-    def curvature(self, uses_fold: np.ndarray, factor: float) -> Curvature:
-        """`factor * A'A / n` of the moving features, over the `n` examples of the chosen folds."""
-        by_fold = uses_fold * factor / max(1, self.fold_sizes @ uses_fold)
-        rows = self.rows.astype(np.intp)
-        return Curvature(
-            diagonal=self.diagonal @ by_fold,
-            counts=self.counts,
-            rows=rows,
-            values=self.values * np.sqrt(by_fold)[self.row_folds][rows],
-            n_rows=len(self.row_folds),
-            frequent=self.frequent,
-            gram=np.tensordot(by_fold, self.gram, 1),
-        )
-
-
-@dataclass(frozen=True)
-class Destinations:
-    """The parts that a shard's features belong to.
-
-    Attributes:
-        parts: the distinct parts, ascending. A shard without cells still reports to one.
-        of_feature: for each feature of the shard, the place of its part in `parts`.
-    """
-
-    parts: np.ndarray
-    of_feature: np.ndarray
-
-    @classmethod
-    def of(cls, shard: Shard, part_of_feature: np.ndarray) -> "Destinations":
-        """Group a shard's features by their parts."""
-        parts, of_feature = np.unique(part_of_feature, return_inverse=True)
-        return cls(parts if len(parts) else np.array([shard.sample]), of_feature)
-
-    def split(self, features: np.ndarray, **fields: np.ndarray) -> dict[str, pa.ListArray]:
-        """Sort items, each belonging to one of the shard's `features`, into one list per part."""
-        targets = self.of_feature[features]
-        order, sizes = np.argsort(targets, kind="stable"), np.bincount(targets, minlength=len(self.parts))
-        return {name: to_lists(values[order], sizes) for name, values in fields.items()}
+    def curvature(self, fold_factors: np.ndarray) -> Curvature:
+        """The sum of each fold's `A'A` times its factor."""
+        stored, rows = self.by_fold, self.by_fold.rows.astype(np.intp)
+        values = stored.values * np.sqrt(fold_factors)[self.row_folds][rows]
+        diagonal, gram = fold_factors @ stored.diagonal, np.tensordot(fold_factors, stored.gram, 1)
+        return Curvature(diagonal, stored.counts, rows, values, stored.n_rows, stored.frequent, gram)
 
 
 def cut_pieces(
-    shard: Shard, destinations: Destinations, tiers: np.ndarray, roles: np.ndarray, shares_rows: np.ndarray
+    shard: Shard, destinations: Destinations, tiers: np.ndarray, is_frequent: np.ndarray, shares_rows: np.ndarray
 ) -> dict[str, pa.Array]:
-    """The `PIECE` columns that a shard sends to its parts.
+    """The `PIECE` columns that a shard sends to its parts, given three properties of each feature.
 
     Parts whose features have `shares_rows` set may move at the same time: a row that `k` of them
     touch counts `k` times in the curvature of each, which makes it safe to add their changes.
     """
-    n_rows, n_features, n_folds = len(shard.labels), len(shard.feature_ids), len(shard.fold_sizes)
-    features, moving = np.arange(n_features), np.flatnonzero(roles != FIXED)
-    counted = shard.per_cell(roles != FIXED) & (shard.values != 0)
-    columns, rows, values = shard.per_cell(features)[counted], shard.rows[counted], shard.values[counted]
+    ids, n_rows, n_folds = shard.feature_ids, len(shard.labels), len(shard.fold_sizes)
+    rows, columns = shard.rows, shard.per_cell(np.arange(len(ids)))
     targets, folds = destinations.of_feature[columns], shard.folds[rows]
 
     # A meeting is the set of cells that one row has in one part.
-    _, first_cell, meeting, n_met = np.unique(targets * n_rows + rows, True, True, True)
-    sharers = sum_by(rows[first_cell], shares_rows[columns[first_cell]], n_rows)
-    values = np.where(shares_rows[columns], values * np.sqrt(sharers)[rows], values)
-    has_sparse = sum_by(meeting, roles[columns] == SPARSE, len(n_met)) > 0
-    sent, paired = ((n_met > 1) & has_sparse)[meeting], ((n_met > 1) & ~has_sparse)[meeting]
-
-    diagonal = sum_by(columns * n_folds + folds, np.square(values) * ~sent, n_features * n_folds)
-    left, right, batch, products = _pair_products(
-        (targets * n_folds + folds)[paired], rows[paired], columns[paired], values[paired]
-    )
-    n_parts, ids = len(destinations.parts), shard.feature_ids
-    tier_of_part = np.zeros(n_parts, np.int32)
+    keys, meeting, n_met = np.unique(targets * n_rows + rows, return_inverse=True, return_counts=True)
+    sharers = sum_by(keys % n_rows, sum_by(meeting, shares_rows[columns]) > 0, n_rows)
+    values = np.where(shares_rows[columns], shard.values * np.sqrt(sharers)[rows], shard.values)
+    all_frequent = sum_by(meeting, is_frequent[columns]) == n_met
+    sent, paired = ((n_met > 1) & ~all_frequent)[meeting], ((n_met > 1) & all_frequent)[meeting]
+
+    diagonal = sum_by(columns * n_folds + folds, np.square(values) * ~sent, len(ids) * n_folds)
+    batches = targets[paired] * n_folds + folds[paired]
+    left, right, batch, products = _pair_products(batches, rows[paired], columns[paired], values[paired])
+    tier_of_part = np.zeros(len(destinations.parts), np.int32)
     tier_of_part[destinations.of_feature] = tiers
     return {
-        "sample": np.full(n_parts, shard.sample),
         "tier": tier_of_part,
-        "fold_sizes": to_lists(np.tile(shard.fold_sizes, n_parts), np.full(n_parts, n_folds)),
-        **destinations.split(features, n_cells=shard.counts, sq_norms=shard.sq_norms),
-        **destinations.split(moving, moving_ids=ids[moving], diagonal=diagonal.reshape(-1, n_folds)[moving]),
+        **destinations.to_all(fold_sizes=shard.fold_sizes),
+        **destinations.split(slice(None), diagonal=diagonal.reshape(-1, n_folds)),
         **destinations.split(
             columns[sent],
             cell_features=ids[columns[sent]],
@@ -149,34 +103,29 @@ def merge_pieces(pieces: pa.Table) -> pa.Table:
     pieces = pieces.sort_by("shard")
     fold_sizes = ints(pieces.slice(0, 1), "fold_sizes")
     n_folds = len(fold_sizes)
-    feature_ids, places = np.unique(ints(pieces, "feature_ids"), return_inverse=True)
-    moving_ids, moving_places = np.unique(ints(pieces, "moving_ids"), return_inverse=True)
-    diagonal_places = (moving_places[:, None] * n_folds + np.arange(n_folds)).ravel()
-
-    columns = np.searchsorted(moving_ids, ints(pieces, "cell_features"))
-    _, first_cell, rows = np.unique(ints(pieces, "cell_rows"), return_index=True, return_inverse=True)
-    by_column = np.argsort(columns, kind="stable")
-
-    pair_ids = np.stack([ints(pieces, "pair_left"), ints(pieces, "pair_right")])
-    frequent_ids = np.unique(pair_ids)
-    upper = np.zeros((n_folds, len(frequent_ids), len(frequent_ids)))
-    entries = (ints(pieces, "pair_folds"), *np.searchsorted(frequent_ids, pair_ids))
-    np.add.at(upper, entries, floats(pieces, "pair_values"))
-    part = Part(
-        **{name: pieces[name][0].as_py() for name in ("part", "sample", "tier", "span") if name in pieces.schema.names},
-        fold_sizes=fold_sizes,
-        feature_ids=feature_ids,
-        n_cells=sum_by(places, ints(pieces, "n_cells")).astype(np.int64),
-        sq_norms=sum_by(places, floats(pieces, "sq_norms")),
-        moving=np.searchsorted(feature_ids, moving_ids).astype(np.int32),
-        diagonal=sum_by(diagonal_places, floats(pieces, "diagonal")).reshape(-1, n_folds),
-        counts=np.bincount(columns, minlength=len(moving_ids)).astype(np.int32),
+    ids, places = np.unique(ints(pieces, "feature_ids"), return_inverse=True)
+
+    columns = np.searchsorted(ids, ints(pieces, "cell_features"))
+    row_keys, rows = np.unique(ints(pieces, "cell_rows"), return_inverse=True)
+    by_column, row_folds = np.argsort(columns, kind="stable"), np.empty(len(row_keys), np.int32)
+    row_folds[rows] = ints(pieces, "cell_folds")
+
+    pairs = np.searchsorted(ids, [ints(pieces, "pair_left"), ints(pieces, "pair_right")])
+    frequent = np.flatnonzero(np.bincount(pairs.ravel()))
+    upper = np.zeros((n_folds, len(frequent), len(frequent)))
+    np.add.at(upper, (ints(pieces, "pair_folds"), *np.searchsorted(frequent, pairs)), floats(pieces, "pair_values"))
+
+    by_fold = Curvature(
+        diagonal=sum_by(places, floats(pieces, "diagonal", n_folds)).T,
+        counts=np.bincount(columns, minlength=len(ids)).astype(np.int32),
         rows=rows[by_column].astype(np.int32),
         values=floats(pieces, "cell_values")[by_column],
-        row_folds=ints(pieces, "cell_folds")[first_cell].astype(np.int32),
-        frequent=np.searchsorted(moving_ids, frequent_ids),
+        n_rows=len(row_keys),
+        frequent=frequent,
         gram=upper + upper.transpose(0, 2, 1),
     )
+    header = {name: pieces[name][0].as_py() for name in ("part", "tier", "span") if name in pieces.schema.names}
+    part = Part(fold_sizes=fold_sizes, feature_ids=ids, by_fold=by_fold, row_folds=row_folds, **header)
     return to_table(PART, {"part": [part.part], "payload": to_payload(part)})
 
 
@@ -186,24 +135,12 @@ def _pair_products(
     """The non-zero entries above the diagonal of each batch's Gram matrix: left, right, batch and value."""
     nothing = np.empty(0, np.intp)
     entries = [(nothing, nothing, nothing, np.empty(0))]
-    order = np.lexsort((rows, batches))
+    order = np.argsort(batches, kind="stable")
     numbers, sizes = np.unique(batches, return_counts=True)
     for number, start, size in zip(numbers, offsets_of(sizes)[:-1], sizes, strict=True):
         cells = order[start : start + size]
         features, places = np.unique(columns[cells], return_inverse=True)
-        gram = _gram(ranks(rows[cells]), places, values[cells], len(features))
+        gram = gram_matrix(rows[cells], places, values[cells], len(features))
         left, right = np.nonzero(np.triu(gram, 1))
         entries.append((features[left], features[right], np.full(len(left), number), gram[left, right]))
     return tuple(np.concatenate(field) for field in zip(*entries, strict=True))
-
-
-def _gram(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_columns: int) -> np.ndarray:
-    """`A'A` of cells sorted by row, multiplied out in dense chunks of bounded size."""
-    gram, n_rows = np.zeros((n_columns, n_columns)), rows[-1] + 1
-    height = max(1, _GRAM_CHUNK_VALUES // n_columns)
-    for top in range(0, n_rows, height):
-        cells = slice(*np.searchsorted(rows, [top, top + height]))
-        chunk = np.zeros((min(height, n_rows - top), n_columns))
-        chunk[rows[cells] - top, columns[cells]] = values[cells]
-        gram += chunk.T @ chunk
-    return gram

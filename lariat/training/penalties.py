@@ -58,14 +58,24 @@ class ElasticNet:
         if not 0 <= self.l1_ratio <= 1:
             raise ValueError(f"l1_ratio must lie between 0 and 1, got {self.l1_ratio}")
 
+    @property
+    def l1_strength(self) -> float:
+        """The factor on `sum|w|`."""
+        return self.reg_param * self.l1_ratio
+
+    @property
+    def l2_strength(self) -> float:
+        """The factor on `sum(w^2) / 2`."""
+        return self.reg_param * (1 - self.l1_ratio)
+
     @property
     def is_sparse(self) -> bool:
-        return self.reg_param * self.l1_ratio > 0
+        return self.l1_strength > 0
 
     def strengths(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each feature's L1 and L2 strength."""
-        strength = np.where(ids == INTERCEPT, 0.0, self.reg_param)
-        return strength * self.l1_ratio, strength * (1 - self.l1_ratio)
+        is_penalised = (ids != INTERCEPT).astype(np.float64)
+        return self.l1_strength * is_penalised, self.l2_strength * is_penalised
 
     def value(self, ids: np.ndarray, weights: np.ndarray) -> float:
         l1, l2 = self.strengths(ids)

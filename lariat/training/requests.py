@@ -40,7 +40,8 @@ def fit_requested_runs(
     """
     spark, checked = requests.sparkSession, check_requests(requests)
     penalties = sorted(checked.where(F.col("reason").isNull()).select(*_PENALTY).distinct().collect())
-    numbers = small_table(spark, [(n, *each) for n, each in enumerate(penalties)], "model int, reg_param double, l1_ratio double")
+    numbered = [(model, *penalty) for model, penalty in enumerate(penalties)]
+    numbers = small_table(spark, numbered, "model int, reg_param double, l1_ratio double")
     runs = checked.join(numbers, _PENALTY, "left")
     weights = small_table(spark, [], f"model int, {COEFFICIENTS_SCHEMA}")
     objectives = small_table(spark, [], "model int, objective double")
@@ -52,4 +53,5 @@ def fit_requested_runs(
     by_run = lookup(weights, runs.select("model", "run_id"), ["model"]).drop("model")
     models.merge(by_run, models.next_version(), delete=checked)
     status = F.when(F.col("reason").isNull(), "trained").otherwise("rejected").alias("status")
-    return save(runs.join(objectives, "model", "left").select("run_id", status, *_PENALTY, "objective", "reason"), f"{output}/runs")
+    report = runs.join(objectives, "model", "left").select("run_id", status, *_PENALTY, "objective", "reason")
+    return save(report, f"{output}/runs")

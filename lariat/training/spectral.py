@@ -1,7 +1,7 @@
 """The largest curvature of each feature block, which sets the step size of a gradient-based local solver."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -13,15 +13,15 @@ from lariat.functions.numeric import or_zero, square
 from lariat.operators.joins import lookup
 from lariat.operators.matrix import LabeledMatrix
 from lariat.sources.block_store import block_of_feature
-from lariat.training.descent import ALL_EXAMPLES, FeatureBlocks
-from lariat.training.exchange import State
-from lariat.training.parts import Part
-from lariat.training.shards import ShardedMatrix
+from lariat.training.arrays import from_payloads
+from lariat.training.curvature import Curvature
+from lariat.training.descent import FeatureBlocks
+from lariat.training.packing import ShardedMatrix
 from lariat.workspace import pin, small_table, union_all
 
 _FEWEST_STEPS, _MOST_STEPS = 24, 200
 _SETTLED = 1e-7
-_CURVATURES = pa.schema({"block_id": pa.int32(), "curvature": pa.float64()})
+_SCHEMA = "block_id int, curvature double"
 
 
 def block_curvatures(matrix: LabeledMatrix, num_blocks: int) -> DataFrame:
@@ -31,12 +31,12 @@ def block_curvatures(matrix: LabeledMatrix, num_blocks: int) -> DataFrame:
     out with joins instead.
     """
     with ShardedMatrix.pack(matrix) as shards, FeatureBlocks(shards, num_blocks) as blocks:
-        exchange = blocks.exchange
-        found = exchange.run(exchange.inspect(exchange.opening, partial(_of_part, num_blocks), _CURVATURES))
+        parts = blocks.exchange.parts.table
+        found = pin(parts.mapInArrow(partial(_of_parts, num_blocks), _SCHEMA))
     too_large = found.where(F.col("curvature").isNull()).distinct().collect() if blocks.tiers > 1 else []
     by_joins = [(row.block_id, _by_joins(matrix, num_blocks, row.block_id)) for row in too_large]
-    zeros = shards.spark.range(num_blocks).select(F.col("id").cast("int").alias("block_id"), F.lit(0.0).alias("curvature"))
-    estimates = union_all([zeros, found, small_table(shards.spark, by_joins, "block_id int, curvature double")])
+    zeros = shards.spark.range(num_blocks).selectExpr("int(id) AS block_id", "0d AS curvature")
+    estimates = union_all([zeros, found, small_table(shards.spark, by_joins, _SCHEMA)])
     return estimates.groupBy("block_id").agg(F.max("curvature").alias("curvature"))
 
 
@@ -57,7 +57,8 @@ def largest_eigenvalue[Vector](
         if len(diagonal) >= _FEWEST_STEPS and estimate - earlier <= _SETTLED * estimate:
             break
         back = -beside[-1] / previous_length if beside else 0.0
-        previous, current = current, combine([(1 / length, image), (-diagonal[-1] / length, current), (back, previous)])
+        terms = [(1 / length, image), (-diagonal[-1] / length, current), (back, previous)]
+        previous, current = current, combine(terms)
         previous_length, length = length, math.sqrt(dot(current, current))
         if length <= _SETTLED**2 * estimate:
             break
@@ -65,14 +66,18 @@ def largest_eigenvalue[Vector](
     return estimate
 
 
-def _of_part(num_blocks: int, part: Part, state: State) -> pa.Table:
-    """A whole block's curvature, or null for a part of a block that was cut up."""
-    value = None
-    if part.span is None:
-        curvature = part.curvature(ALL_EXAMPLES, 1.0)
-        start = np.random.default_rng(0).standard_normal(curvature.size) * np.sqrt(curvature.sq_norms)
-        value = largest_eigenvalue(start, curvature.times, np.dot, lambda terms: sum(c * vector for c, vector in terms))
-    return pa.table({"block_id": [part.part % num_blocks], "curvature": [value]}, schema=_CURVATURES)
+def _of_parts(num_blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each whole block's curvature, and null for each part of a block that was cut up."""
+    for batch in batches:
+        for part in from_payloads(batch):
+            value = None if part.span else _in_memory(part.curvature(1 / part.fold_sizes))
+            columns = [pa.array([part.part % num_blocks], pa.int32()), pa.array([value], pa.float64())]
+            yield pa.record_batch(columns, names=["block_id", "curvature"])
+
+
+def _in_memory(curvature: Curvature) -> float:
+    start = np.random.default_rng(0).standard_normal(curvature.size) * np.sqrt(curvature.sq_norms)
+    return largest_eigenvalue(start, curvature.times, np.dot, lambda terms: sum(c * vector for c, vector in terms))
 
 
 def _by_joins(matrix: LabeledMatrix, num_blocks: int, block_id: int) -> float:

@@ -8,34 +8,35 @@ from pyspark.sql import functions as F
 
 from lariat.functions.numeric import or_zero, square
 from lariat.operators.matrix import LabeledMatrix
-from lariat.training.descent import FeatureBlocks, objectives
+from lariat.training.descent import FeatureBlocks, RunName, objectives
 from lariat.training.estimators import fit
+from lariat.training.packing import ShardedMatrix
 from lariat.training.penalties import ElasticNet
 from lariat.training.schedule import ONE_SWEEP, Schedule
-from lariat.training.shards import ShardedMatrix
 from lariat.workspace import small_table
 
 _TRIALS = "num_blocks int, local_fraction double, rounds int, elapsed_ms double, objective double, reached boolean"
 
 
-def block_count_sweep(matrix: LabeledMatrix, penalty: ElasticNet, block_counts: Sequence[int], rounds: int) -> DataFrame:
+def block_count_sweep(
+    matrix: LabeledMatrix, penalty: ElasticNet, block_counts: Sequence[int], rounds: int
+) -> DataFrame:
     """The `objective` after each `round` for each `num_blocks`, with one visit to every feature per round."""
     snapshots = {}
     with ShardedMatrix.pack(matrix) as shards:
         for num_blocks in block_counts:
             with FeatureBlocks(shards, num_blocks) as blocks:
                 snapshots[num_blocks] = list(blocks.descend(penalty, ONE_SWEEP, range(1, rounds + 1)))
-    return objectives(snapshots, penalty).withColumnRenamed("run", "num_blocks")
+    return objectives(snapshots).withColumnRenamed("run", "num_blocks")
 
 
-def schedule_sweep(
-    matrix: LabeledMatrix, penalty: ElasticNet, num_blocks: int, schedules: Mapping[int | str, Schedule], rounds: int
+def compare_runs(
+    matrix: LabeledMatrix, num_blocks: int, runs: Mapping[RunName, tuple[ElasticNet, Schedule]], rounds: int
 ) -> DataFrame:
-    """The `objective` after each `round` for each named schedule, whose name is in `run`."""
+    """The `objective` after each `round` of each named `run`. The runs share one arrangement of the blocks."""
     with ShardedMatrix.pack(matrix) as shards, FeatureBlocks(shards, num_blocks) as blocks:
         stops = range(1, rounds + 1)
-        snapshots = {name: list(blocks.descend(penalty, schedule, stops)) for name, schedule in schedules.items()}
-    return objectives(snapshots, penalty)
+        return objectives({name: list(blocks.descend(*settings, stops)) for name, settings in runs.items()})
 
 
 def target_objective(matrix: LabeledMatrix, penalty: ElasticNet, progress: float) -> float:
@@ -68,7 +69,7 @@ def tune_by_wall_time(
                 next(blocks.descend(penalty, Schedule(min(local_fractions)), [1]))
                 for fraction in local_fractions:
                     for snapshot in blocks.descend(penalty, Schedule(fraction), stops):
-                        objective = sum(row.objective for row in objectives({0: [snapshot]}, penalty).collect())
+                        objective = sum(row.objective for row in objectives({"trial": [snapshot]}).collect())
                         reached = objective <= target
                         if reached or snapshot.elapsed_ms > best_ms:
                             break

@@ -27,7 +27,14 @@ SCHEMAS = {
     "late_labels": {"row_id": _LONG, "labeled_at": _TIME, "label": _DOUBLE},
     "stored_models": {"model_id": _LONG, "reg_param": _DOUBLE, "l1_ratio": _DOUBLE},
     "model_weights": {"model_id": _LONG, "feature_id": _LONG, "coefficient": _DOUBLE},
-    "run_requests": {"run_id": _LONG, "reg_param": _DOUBLE, "l1_ratio": _DOUBLE, "num_blocks": _INT, "local_fraction": _DOUBLE, "num_rounds": _INT},
+    "run_requests": {
+        "run_id": _LONG,
+        "reg_param": _DOUBLE,
+        "l1_ratio": _DOUBLE,
+        "num_blocks": _INT,
+        "local_fraction": _DOUBLE,
+        "num_rounds": _INT,
+    },
     "weight_deltas": {"round_no": _INT, "block_id": _LONG, "feature_id": _LONG, "delta": _DOUBLE},
     "residual_deltas": {"round_no": _INT, "block_id": _LONG, "row_id": _LONG, "delta": _DOUBLE},
     "embeddings": {"vec_id": _LONG, "embedding": pa.list_(pa.float32()), "label": _INT},
@@ -93,7 +100,7 @@ def _matrix(rng: random.Random) -> dict[str, list[tuple]]:
         if place % 37 != 36:
             cells += [(row_id, feature, value) for feature, value in values.items()]
         if place % 10 == 0:
-            cells += [(row_id, 2001, 0.0), (row_id, 2002, 1.5), (row_id, 2002, -1.5), (row_id, 1, 0.25), (row_id, 1, 0.25)]
+            cells += [(row_id, *cell) for cell in [(2001, 0.0), (2002, 1.5), (2002, -1.5), (1, 0.25), (1, 0.25)]]
             cells += [(row_id, feature, rng.choice(NOT_FINITE)) for feature in (2, 2003)]
     labels.append((FIRST_ROW - 1, 4.0, "no cells"))
     cells += [(FIRST_ROW + 6, 2**40, 2.0**-10)] * 1500
@@ -105,7 +112,9 @@ def _feeds(rng: random.Random) -> dict[str, list[tuple]]:
     for place in range(160):
         row_id = FIRST_ROW + 5 * place
         label, values = _example(rng)
-        features = [*values.items(), *([(1, 0.5), (1, -0.25), None, (None, 1.0), (2004, math.nan), (2005, 0.0)] * (place % 7 == 0))]
+        features = list(values.items())
+        if place % 7 == 0:
+            features += [(1, 0.5), (1, -0.25), None, (None, 1.0), (2004, math.nan), (2005, 0.0)]
         features = {11: None, 12: []}.get(place % 40, rng.sample(features, len(features)))
         at_boundary = MONDAY + timedelta(weeks=1, microseconds=-(place % 2))
         time = at_boundary if place < 4 else MONDAY + timedelta(weeks=rng.choice([0, 1, 3]), hours=rng.uniform(0, 30))
@@ -113,7 +122,8 @@ def _feeds(rng: random.Random) -> dict[str, list[tuple]]:
         row = (row_id, None if place % 31 == 30 else time, arrival, rng.choice([label] * 12 + NOT_FINITE), features)
         live += [row] * (80 if place == 20 else rng.choice([1, 1, 2]))
         for delay in rng.sample([-1e-6, 0, 3600, 3600, 48 * 3600, 48 * 3600 + 1e-6], rng.randint(0, 3)):
-            correction = (row_id + (place % 23 == 0), time + timedelta(seconds=delay), rng.choice([rng.random()] * 12 + NOT_FINITE))
+            late_label = rng.choice([rng.random()] * 12 + NOT_FINITE)
+            correction = (row_id + (place % 23 == 0), time + timedelta(seconds=delay), late_label)
             late += [correction] * rng.choice([1, 2])
     return {"live_examples": live, "late_labels": late}
 
@@ -138,7 +148,8 @@ def _logs(rng: random.Random) -> dict[str, list[tuple]]:
         ]
         return rows + rng.sample(rows, 30) + rows[:1] * 100
 
-    back_to_zero = [(1, 0, 700, 0.1), (2, 0, 700, 0.2), (4, 0, 700, -0.3), (1, 1, 701, 0.5), (2, 1, 701, -0.5), (4, 1, 701, 0.25)]
+    back_to_zero = [(1, 0, 700, 0.1), (2, 0, 700, 0.2), (4, 0, 700, -0.3)]
+    back_to_zero += [(1, 1, 701, 0.5), (2, 1, 701, -0.5), (4, 1, 701, 0.25)]
     return {
         "weight_deltas": [*reports(list(range(90))), *back_to_zero, (5, 0, 1, math.nan)],
         "residual_deltas": reports([FIRST_ROW + place for place in range(300)]),
@@ -153,7 +164,8 @@ def _lines(rng: random.Random, count: int) -> list[tuple]:
         lines += [" ".join(["+1" if label > 1 else "-1", *pairs])] * (2 if place % 20 == 0 else 1)
     rng.shuffle(lines)
     files = ["b.dat"] * 4 + ["B.dat", "a-10.dat", "a-9.dat"]
-    return [(FIRST_ROW + 2 * place, rng.choice(files), line) for place, line in enumerate(lines)] + [(1, "blank.dat", None)]
+    rows = [(FIRST_ROW + 2 * place, rng.choice(files), line) for place, line in enumerate(lines)]
+    return [*rows, (1, "blank.dat", None)]
 
 
 def _embeddings(rng: random.Random) -> list[tuple]:

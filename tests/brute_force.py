@@ -91,9 +91,11 @@ def line_matrix(data_dir: str, dataset: str) -> Data:
 
 
 def dense_matrix(data_dir: str) -> Data:
-    elements = "elements AS (SELECT vec_id, generate_subscripts(embedding, 1) - 1 AS place, unnest(embedding) AS x FROM embeddings)"
+    elements = """elements AS (
+        SELECT vec_id, generate_subscripts(embedding, 1) - 1 AS place, unnest(embedding) AS x FROM embeddings)"""
     labels = "SELECT vec_id, label::DOUBLE, 0 FROM embeddings WHERE label IS NOT NULL"
-    return Data.from_sql(data_dir, elements, labels, "SELECT vec_id, place, if(isfinite(x), x, 0)::DOUBLE FROM elements")
+    cells = "SELECT vec_id, place, if(isfinite(x), x, 0)::DOUBLE FROM elements"
+    return Data.from_sql(data_dir, elements, labels, cells)
 
 
 def current_weights(data_dir: str) -> dict[int, float]:
@@ -105,19 +107,18 @@ def shrink(values, threshold):
     return np.sign(values) * np.maximum(np.abs(values) - threshold, 0)
 
 
-def top_eigenvalue(times, size: int, steps: int = 100) -> float:
-    """Power iteration."""
-    vector = np.random.default_rng(1).normal(size=size)
+def largest_curvature(data: Data, steps: int = 100) -> float:
+    """The largest eigenvalue of `A'A / n`, by power iteration."""
+    vector = np.random.default_rng(1).normal(size=len(data.feature_ids))
     for _ in range(steps):
-        vector = times(vector / max(np.linalg.norm(vector), 1e-300))
+        vector = data.correlate(data.scores(vector / max(np.linalg.norm(vector), 1e-300)))
     return np.linalg.norm(vector)
 
 
 def gradient_method(data: Data, residuals_of, prox, steps: int = 4000) -> np.ndarray:
     """Many accelerated proximal gradient steps on the whole problem, with one step size for all features."""
-    size = len(data.feature_ids)
-    rate = 0.95 / max(top_eigenvalue(lambda v: data.correlate(data.scores(v)), size), 1e-12)
-    weights = ahead = np.zeros(size)
+    rate = 0.95 / max(largest_curvature(data), 1e-12)
+    weights = ahead = np.zeros(len(data.feature_ids))
     for step in range(steps):
         moved = prox(ahead + rate * data.correlate(residuals_of(data.scores(ahead))), rate)
         if np.abs(moved - ahead).max(initial=0) < 1e-8 * rate:
@@ -131,7 +132,11 @@ def elastic_net(data: Data, reg_param: float, l1_ratio: float = 1.0) -> np.ndarr
     scale = 1 / np.sqrt(data.sq_norms() / data.n + 0.05)
     l1, l2 = reg_param * l1_ratio * scale, reg_param * (1 - l1_ratio) * scale**2
     scaled = replace(data, values=data.values * scale[data.columns])
-    return scale * gradient_method(scaled, lambda scores: data.labels - scores, lambda w, rate: shrink(w, rate * l1) / (1 + rate * l2))
+
+    def prox(weights, rate):
+        return shrink(weights, rate * l1) / (1 + rate * l2)
+
+    return scale * gradient_method(scaled, lambda scores: data.labels - scores, prox)
 
 
 def minimum(data: Data, reg_param: float, l1_ratio: float = 1.0) -> float:

@@ -1,12 +1,16 @@
-"""Helpers for comparing tables."""
+"""Helpers for comparing tables and interrupting jobs."""
 
 import math
+from contextlib import contextmanager
 from functools import cache
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from lariat.sources.versioned import VersionedTable
 from tests.awkward_tables import SCHEMAS
 
 
@@ -42,6 +46,14 @@ def plan_of(table: DataFrame, capsys) -> str:
     return capsys.readouterr().out
 
 
+@contextmanager
+def stopped_before_a_version_is_complete():
+    """The enclosed code is interrupted after it has written the files of a table version."""
+    interrupted = mock.patch.object(VersionedTable, "mark_complete", side_effect=InterruptedError)
+    with interrupted, pytest.raises(InterruptedError):
+        yield
+
+
 def assert_matches_sql(table: DataFrame, data_dir: str, sql: str) -> None:
     """The same columns and, in any order, the same rows up to rounding."""
     actual, expected = table.toArrow(), run_sql(data_dir, sql)

@@ -1,6 +1,7 @@
 """Queries whose results are bounded rather than fixed keep their bounds."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -68,6 +69,6 @@ def test_block_spectral_norms(spark, data_dir):
     curvatures = as_dict(inspection.block_spectral_norms(spark, data_dir), "block_id", "curvature")
     assert sorted(curvatures) == [0, 1, 2, 3]
     for block, curvature in curvatures.items():
-        inside = data.feature_ids % 4 == block
-        exact = brute_force.top_eigenvalue(lambda v, keep=inside: keep * data.correlate(data.scores(keep * v)), len(inside), 1000)
+        own = replace(data, values=data.values * (data.feature_ids % 4 == block)[data.columns])
+        exact = brute_force.largest_curvature(own, steps=1000)
         assert curvature == pytest.approx(exact, rel=1e-3)

@@ -27,13 +27,15 @@ def test_defaults():
 def test_train_writes_trace_model_and_quarantine(spark, files, tmp_path):
     solver = ["--reg-param=0.6", "--num-blocks=2", "--rounds=12", "--local-fraction=4", "--trace-every=4"]
     main(["train", "--train", files[0], "--test", files[1], "--output", f"{tmp_path}/out", *solver])
-    rounds, n_train, n_test, objectives, errors, times = zip(*rows_of(spark.read.parquet(f"{tmp_path}/out/trace")), strict=True)
+    trace = rows_of(spark.read.parquet(f"{tmp_path}/out/trace"))
+    rounds, n_train, n_test, objectives, errors, times = zip(*trace, strict=True)
     assert (rounds, n_train, n_test) == ((4, 8, 12), (5,) * 3, (3,) * 3)
     assert list(objectives) == sorted(objectives, reverse=True) and list(times) == sorted(times)
     assert objectives[-1] == pytest.approx(53 / 45, rel=1e-3)
     first, second, third = tiny.dense(load_model(spark, f"{tmp_path}/out/model").coefficients)
     assert errors[-1] == pytest.approx(math.sqrt(((2 - first - second) ** 2 + (1 + 2 * third) ** 2 + 1) / 3))
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine/train"), "file_name", "line") == [("train.dat", "1 0:1")]
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine/train")
+    assert rows_of(quarantine, "file_name", "line") == [("train.dat", "1 0:1")]
 
 
 def test_too_few_declared_features_are_an_error(files, tmp_path):
@@ -46,7 +48,8 @@ def test_fit_then_score_twice(spark, files, tmp_path):
     for _ in range(2):
         main(["score", "--model", f"{tmp_path}/out/model", "--input", files[1], "--output", f"{tmp_path}/scores"])
     predictions = [tuple(row) for row in spark.read.parquet(f"{tmp_path}/scores/predictions").collect()]
-    assert predictions == [("test.dat", 2, 2.0, pytest.approx(8 / 9)), ("test.dat", 3, -1.0, 0.0), ("test.dat", 4, 1.0, 0.0)]
+    expected = [(2, 2.0, pytest.approx(8 / 9)), (3, -1.0, 0.0), (4, 1.0, 0.0)]
+    assert predictions == [("test.dat", *row) for row in expected]
 
 
 def test_validate(spark, files, tmp_path):

@@ -8,9 +8,9 @@ import pytest
 from lariat.plans import descent
 from lariat.sources.tables import Tables
 from lariat.training.descent import FeatureBlocks
+from lariat.training.packing import ShardedMatrix
 from lariat.training.penalties import ElasticNet
 from lariat.training.schedule import Schedule
-from lariat.training.shards import ShardedMatrix
 from tests import brute_force
 from tests.brute_force import Data, first_rounds
 from tests.support import as_dict, rows_of
@@ -27,8 +27,9 @@ def test_one_round_from_the_current_model(spark, training_dir, data):
     expected = {}
     for block in range(4):
         own = moves * (data.feature_ids % 4 == block)
-        for kind, ids, deltas in (("coefficient", data.feature_ids, own), ("residual", data.row_ids, -data.scores(own))):
-            expected |= {(block, kind, key): delta for key, delta in zip(ids.tolist(), deltas, strict=True) if abs(delta) > 1e-9}
+        changes = {"coefficient": (data.feature_ids, own), "residual": (data.row_ids, -data.scores(own))}
+        for kind, (ids, deltas) in changes.items():
+            expected |= {(block, kind, ids[at].item()): deltas[at] for at in np.flatnonzero(np.abs(deltas) > 1e-9)}
     reported = descent.block_descent_round(spark, training_dir).collect()
     assert len(reported) == len(expected)
     assert {row[:3]: row.delta for row in reported} == pytest.approx(expected, rel=1e-8, abs=1e-11)
@@ -60,6 +61,15 @@ def test_local_steps_sweep(spark, training_dir, data):
     np.testing.assert_allclose(rows_of(descent.local_steps_sweep(spark, training_dir)), expected, rtol=1e-9)
 
 
+def test_l1_ratio_sweep(spark, training_dir, data):
+    expected = [
+        (l1_ratio, round_no, data.objective(weights, 0.01, l1_ratio))
+        for l1_ratio in (0.0, 0.5, 1.0)
+        for round_no, weights in enumerate(first_rounds(5, data, 4, 0.01, l1_ratio), 1)
+    ]
+    np.testing.assert_allclose(sorted(rows_of(descent.l1_ratio_sweep(spark, training_dir))), expected, rtol=1e-9)
+
+
 def test_gradient_steps_as_local_solver(spark, training_dir, data):
     weights = data.vector(as_dict(descent.fit_with_custom_local_solver(spark, training_dir)))
     empty, least = data.objective(0 * weights, 0.01), brute_force.minimum(data, 0.01)
@@ -81,7 +91,7 @@ def test_blocks_cut_into_parts_give_the_same_rounds(spark, awkward_dir, limits,
     steps = fraction and int(fraction * len(data.feature_ids) / 2)
     expected = first_rounds(2, data, 2, 0.02, 0.5, steps, brute_force.current_weights(awkward_dir))[-1]
     with (
-        limits(cells_per_task=500, broadcast_values=100),
+        limits(cells_per_task=500, broadcast_bytes=1000),
         ShardedMatrix.pack(tables.matrix()) as shards,
         FeatureBlocks(shards, 2, tables.models().current()) as blocks,
     ):

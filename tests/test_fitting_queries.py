@@ -27,7 +27,9 @@ def weights_of(table, data: Data, column: str = "coefficient") -> np.ndarray:
     return weights
 
 
-@pytest.mark.parametrize(("query", "l1_ratio"), [(fitting.fit_lasso, 1.0), (fitting.fit_elastic_net, 0.5), (fitting.fit_ridge, 0.0)])
+@pytest.mark.parametrize(
+    ("query", "l1_ratio"), [(fitting.fit_lasso, 1.0), (fitting.fit_elastic_net, 0.5), (fitting.fit_ridge, 0.0)]
+)
 def test_penalised_least_squares(spark, training_dir, data, tmp_path, query, l1_ratio):
     weights = weights_of(query(spark, training_dir, str(tmp_path)), data)
     assert data.objective(weights, 0.01, l1_ratio) <= 1.001 * minimum(data, 0.01, l1_ratio)
@@ -72,7 +74,8 @@ def test_certified_gap(spark, training_dir, data, tmp_path):
 
 
 def test_group_lasso(spark, training_dir, data):
-    result, groups = fitting.fit_group_lasso(spark, training_dir), np.unique(data.feature_ids // 8, return_inverse=True)[1]
+    result = fitting.fit_group_lasso(spark, training_dir)
+    groups = np.unique(data.feature_ids // 8, return_inverse=True)[1]
     assert all(group == feature // 8 for feature, group in as_dict(result, value="group_id").items())
 
     def norms(weights):
@@ -99,13 +102,16 @@ def test_scaled_lasso_with_intercept(spark, training_dir, data):
     best = gradient_method(standard, centred_residuals, lambda weights, rate: shrink(weights, 0.05 * rate))
     least = np.mean(centred_residuals(standard.scores(best)) ** 2) / 2 + 0.05 * np.abs(best).sum()
     weights, ((intercept,),) = weights_of(result, data), result.select("intercept").distinct().collect()
-    assert np.mean((data.labels - intercept - data.scores(weights)) ** 2) / 2 + 0.05 * spread @ np.abs(weights) <= 1.01 * least
+    loss = np.mean((data.labels - intercept - data.scores(weights)) ** 2) / 2
+    assert loss + 0.05 * spread @ np.abs(weights) <= 1.01 * least
 
 
 def test_sparse_logistic(spark, training_dir):
     data = brute_force.line_matrix(training_dir, "train")
     signs = np.where(data.labels > 0, 1.0, -1.0)
-    best = gradient_method(data, lambda scores: signs / (1 + np.exp(signs * scores)), lambda w, rate: shrink(w, 0.001 * rate))
+    best = gradient_method(
+        data, lambda scores: signs / (1 + np.exp(signs * scores)), lambda weights, rate: shrink(weights, 0.001 * rate)
+    )
     weights = weights_of(fitting.fit_sparse_logistic(spark, training_dir), data)
     found, least = (np.log1p(np.exp(-signs * data.scores(w))).mean() + 0.001 * np.abs(w).sum() for w in (weights, best))
     assert found <= 1.01 * least
@@ -118,7 +124,8 @@ def test_refit_of_selected_features(spark, training_dir, data):
     assert not refit[lasso == 0].any()
     best = np.zeros(len(lasso))
     best[lasso != 0] = np.linalg.lstsq(data.dense(lasso != 0), data.labels)[0]
-    assert data.objective(refit, 0) <= min(data.objective(lasso, 0), data.objective(best, 0) + 0.001 * data.objective(0 * best, 0))
+    assert data.objective(refit, 0) <= data.objective(lasso, 0)
+    assert data.objective(refit, 0) <= data.objective(best, 0) + 0.001 * data.objective(0 * best, 0)
 
 
 def test_one_model_per_cohort(spark, training_dir, data):
@@ -133,7 +140,8 @@ def test_one_model_per_cohort(spark, training_dir, data):
 
 
 def test_requested_runs(spark, training_dir, data, tmp_path):
-    requests = run_sql(training_dir, "SELECT run_id, coalesce(reg_param, 0.01) a, coalesce(l1_ratio, 1) b FROM run_requests")
+    with_defaults = "SELECT run_id, coalesce(reg_param, 0.01), coalesce(l1_ratio, 1) FROM run_requests"
+    requests = run_sql(training_dir, with_defaults)
     runs = {run.run_id: run for run in fitting.fit_requested_runs(spark, training_dir, str(tmp_path)).collect()}
     stored = requested_models(spark, str(tmp_path)).read().collect()
     reasons = as_dict(spark.read.parquet(f"{tmp_path}/runs"), "run_id", "reason")

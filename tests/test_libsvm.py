@@ -57,7 +57,8 @@ def write_files(folder: Path, files: dict[str, list[str]]) -> str:
 
 
 def test_lines_are_decoded_or_rejected_with_a_reason(spark):
-    parsed = parse_libsvm(small_table(spark, zip([*CASES, None, " ", "# 1 1:1"]), "line string"), num_features=5).collect()
+    lines = small_table(spark, zip([*CASES, None, " ", "# 1 1:1"]), "line string")
+    parsed = parse_libsvm(lines, num_features=5).collect()
     outcomes = {row.line: row.reason or (row.label, row.features) for row in parsed if row.status != "skipped"}
     assert outcomes == CASES
     assert all((row.status == "ok") == (row.features is not None) == (row.label is not None) for row in parsed)
@@ -77,9 +78,10 @@ def test_numbering_follows_names_and_positions_however_files_are_split(spark, tm
     path = write_files(tmp_path / "in", files)
     expected = [(name, n, float(n)) for name in sorted(files) for n, line in enumerate(files[name], 1) if ":" in line]
     for split_bytes in (700, 2**27):
-        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 1}):
-            examples = scan_libsvm(spark, path).examples()
-            assert rows_of(examples, "row_id", "file_name", "line_no", "label") == [(n, *row) for n, row in enumerate(expected)]
+        splitting = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 1}
+        with session_settings(spark, splitting):
+            numbered = rows_of(scan_libsvm(spark, path).examples(), "row_id", "file_name", "line_no", "label")
+        assert numbered == [(row_id, *row) for row_id, row in enumerate(expected)]
 
 
 def test_malformed_lines_need_a_quarantine(spark, tmp_path):

@@ -46,7 +46,8 @@ def test_skipping_features_that_stay_zero_changes_nothing(seed, reg_param, l1_ra
     problem, matrix = random_problem(seed, ElasticNet(reg_param, l1_ratio))
     weights = problem.weights.copy()
     for place in problem.visits:
-        target = problem.pull[place] - matrix[place] @ (weights - problem.weights) + matrix[place, place] * weights[place]
+        pull = problem.pull[place] - matrix[place] @ (weights - problem.weights)
+        target = pull + matrix[place, place] * weights[place]
         shrunk = np.sign(target) * max(abs(target) - reg_param * l1_ratio, 0)
         weights[place] = shrunk / (matrix[place, place] + reg_param * (1 - l1_ratio)) if matrix[place, place] else 0
     np.testing.assert_allclose(coordinate_descent(problem), weights, atol=1e-9)
@@ -72,14 +73,19 @@ def test_normal_equations_leave_no_gradient(seed, reg_param):
 
 
 @examples
-@given(st.lists(st.integers(0, 6), min_size=2, max_size=5).filter(sum), st.none() | st.integers(1, 40), st.integers(1, 5))
+@given(
+    sizes=st.lists(st.integers(0, 6), min_size=2, max_size=5).filter(sum),
+    steps=st.none() | st.integers(1, 40),
+    round_no=st.integers(1, 5),
+)
 def test_parts_of_a_cut_block_share_its_steps(sizes, steps, round_no):
     total = sum(sizes)
     spans = [Span(0, total, sum(sizes[:tier]), size, tier, len(sizes)) for tier, size in enumerate(sizes)]
 
     def visited(schedule: Schedule) -> list[int]:
         turns = range(len(sizes) * schedule.laps(steps, total))
-        return [span.offset + place for turn in turns for span in spans for place in schedule.visits(span, steps, round_no, turn)]
+        runs = [span.offset + schedule.visits(span, steps, round_no, turn) for turn in turns for span in spans]
+        return np.concatenate(runs).tolist()
 
     count = steps or total
     assert visited(Schedule(order="cyclic")) == [((round_no - 1) * count + step) % total for step in range(count)]
@@ -101,7 +107,7 @@ def test_steps_per_round():
     assert Schedule(0.1).steps(n_observed=5, num_blocks=4) == 1
 
 
-@pytest.mark.parametrize("settings", [(-0.1, 1.0), (float("nan"), 1.0), (float("inf"), 1.0), (0.1, 1.5), (0.1, float("nan"))])
+@pytest.mark.parametrize("settings", [(-0.1, 1.0), (np.nan, 1.0), (np.inf, 1.0), (0.1, 1.5), (0.1, np.nan)])
 def test_bad_penalties_are_refused(settings):
     with pytest.raises(ValueError):
         ElasticNet(*settings)

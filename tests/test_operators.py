@@ -11,7 +11,7 @@ from lariat.functions.numeric import floor_divide
 from lariat.functions.vectors import VECTOR_TYPE, tidy_vector
 from lariat.operators.blocks import balance_blocks
 from lariat.operators.collinearity import collinear_features
-from lariat.operators.joins import lookup, salted_join
+from lariat.operators.joins import lookup, salted_join, split_join
 from lariat.operators.matrix import LabeledMatrix
 from lariat.operators.numbering import with_row_index, with_total_before
 from lariat.plans import evaluation, inspection, reshaping
@@ -41,12 +41,20 @@ def test_salted_join_equals_a_plain_join(spark, limits, hot_facts, how):
         assert rows_of(salted_join(hot_facts, table, ["key"], how)) == rows_of(hot_facts.join(table, "key", how))
 
 
+def test_split_join_equals_a_plain_join_and_leaves_hot_keys_in_place(spark, limits, hot_facts):
+    table = spark.range(60).select(F.col("id").alias("key"), (F.col("id") * 2).alias("extra"))
+    with session_settings(spark, NO_AUTOMATIC_HELP), limits(broadcast_bytes=500, cells_per_task=50):
+        joined = split_join(hot_facts.repartition(8), table, ["key"])
+        assert rows_of(joined) == rows_of(hot_facts.join(table, "key"))
+        assert largest_partition_share(joined) < 0.3
+
+
 def test_lookup_broadcasts_only_within_the_limit_and_else_spreads_hot_keys(spark, limits, hot_facts, capsys):
     table = spark.range(100).toDF("key")
     with session_settings(spark, NO_AUTOMATIC_HELP):
-        with limits(broadcast_values=100):
+        with limits(broadcast_bytes=4800):
             assert "SortMergeJoin" not in plan_of(lookup(hot_facts, table, ["key"]), capsys)
-        with limits(broadcast_values=99, cells_per_task=50):
+        with limits(broadcast_bytes=4799, cells_per_task=50):
             joined = lookup(hot_facts, table, ["key"])
             assert "SortMergeJoin" in plan_of(joined, capsys)
             assert largest_partition_share(joined) < 0.3
@@ -62,14 +70,15 @@ def test_row_index_across_many_partitions(spark):
 
 def test_running_totals_of_groups_that_span_partitions(spark):
     rng = random.Random(0)
-    rows = [(rng.choice([None, None, "a", "hot", "hot", "hot", "hot", f"z{n % 9}"]), n, rng.randint(0, 5)) for n in range(600)]
+    rows = [(rng.choice([None, None, "a", *["hot"] * 4, f"z{n % 9}"]), n, rng.randint(0, 5)) for n in range(600)]
     expected = {}
     for group in {row[0] for row in rows}:
         members = [row for row in rows if row[0] == group]
         expected |= zip((row[1] for row in members), accumulate((row[2] for row in members), initial=0), strict=False)
     with session_settings(spark, NO_AUTOMATIC_HELP):
         table = small_table(spark, rows, "name string, n int, amount int")
-        assert as_dict(with_total_before(table, F.col("amount"), ["n"], "total", within=["name"]), "n", "total") == expected
+        totals = with_total_before(table, F.col("amount"), ["n"], "total", within=["name"])
+        assert as_dict(totals, "n", "total") == expected
 
 
 def test_floor_division_is_exact_for_large_and_negative_numbers(spark):
@@ -86,16 +95,19 @@ def test_tidy_vector(spark):
 
 
 def test_fewer_features_than_blocks_get_a_block_each(spark, tmp_path):
-    assert rows_of(balance_blocks(tiny.matrix_of(spark, tiny.TRAIN), 16, str(tmp_path))) == [(0, 3, 0), (1, 3, 1), (2, 3, 2)]
+    assignment = balance_blocks(tiny.matrix_of(spark, tiny.TRAIN), 16, str(tmp_path))
+    assert rows_of(assignment) == [(0, 3, 0), (1, 3, 1), (2, 3, 2)]
 
 
 @pytest.mark.parametrize("short_row", [1, 9, 64])
 def test_no_collinear_pair_is_missed_in_short_or_long_rows(spark, short_row):
     rng = np.random.default_rng(3)
     factors = rng.normal(size=(60, 5)) * (rng.random((60, 5)) < 0.4)
-    columns = factors[:, np.arange(30) % 5] * rng.normal(1, 0.8, (60, 30)) * (rng.random((60, 30)) < 0.7) * rng.choice([-1, 9], 30)
-    cosines, shared = columns.T @ columns / np.outer(*[np.linalg.norm(columns, axis=0)] * 2), (columns.T != 0) * 1 @ (columns != 0)
-    expected = [(a, b, shared[a, b], cosines[a, b]) for a, b in combinations(range(30), 2) if abs(cosines[a, b]) >= 0.5 and shared[a, b] >= 10]
+    noise = rng.normal(1, 0.8, (60, 30)) * (rng.random((60, 30)) < 0.7)
+    columns = factors[:, np.arange(30) % 5] * noise * rng.choice([-1, 9], 30)
+    units, present = columns / np.linalg.norm(columns, axis=0), (columns != 0).astype(int)
+    pairs = [(a, b, present[:, a] @ present[:, b], units[:, a] @ units[:, b]) for a, b in combinations(range(30), 2)]
+    expected = [(a, b, shared, cosine) for a, b, shared, cosine in pairs if abs(cosine) >= 0.5 and shared >= 10]
     cells = [(int(row), int(column), columns[row, column]) for row, column in zip(*np.nonzero(columns), strict=True)]
     labels = spark.range(60).select(F.col("id").alias("row_id"), F.lit(1.0).alias("label"))
     matrix = LabeledMatrix(labels, small_table(spark, cells, "row_id long, feature_id long, value double"))
@@ -105,7 +117,8 @@ def test_no_collinear_pair_is_missed_in_short_or_long_rows(spark, short_row):
 
 
 @pytest.mark.parametrize(
-    "query", [evaluation.objective, evaluation.feature_residual_dot, inspection.duality_gap, reshaping.block_load_report]
+    "query",
+    [evaluation.objective, evaluation.feature_residual_dot, inspection.duality_gap, reshaping.block_load_report],
 )
 def test_plans_prune_columns_push_filters_and_have_no_cross_join(spark, awkward_dir, capsys, query):
     plan = plan_of(query(spark, awkward_dir), capsys)

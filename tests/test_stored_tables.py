@@ -13,7 +13,7 @@ from lariat.sources.tables import Tables
 from lariat.sources.versioned import VersionedTable
 from lariat.workspace import shared_folder, small_table
 from tests import brute_force
-from tests.support import as_dict, assert_matches_sql, rows_of, run_sql
+from tests.support import as_dict, assert_matches_sql, rows_of, run_sql, stopped_before_a_version_is_complete
 
 
 @pytest.fixture
@@ -39,7 +39,7 @@ def test_versions_insert_update_and_delete(spark, weights, tmp_path):
 def test_a_half_written_version_is_ignored_and_can_be_written_again(spark, weights, tmp_path):
     table = model_versions(spark, str(tmp_path))
     table.replace(weights((1, 1.0)), version=0)
-    with mock.patch.object(VersionedTable, "mark_complete", side_effect=InterruptedError), pytest.raises(InterruptedError):
+    with stopped_before_a_version_is_complete():
         table.merge(weights((1, 2.0), (2, 2.0)), version=1)
     assert (table.latest(), as_dict(table.read())) == (0, {1: 1.0})
     table.merge(weights((1, 3.0)), version=1)
@@ -85,7 +85,8 @@ def test_overlapping_residual_logs_count_once(spark, awkward_dir, tmp_path):
 def test_merging_examples_again(spark, awkward_dir, tmp_path):
     for _ in range(2):
         merged = maintenance.upsert_examples(spark, awkward_dir, str(tmp_path))
-    assert_matches_sql(merged.drop("action"), awkward_dir, f"SELECT * EXCLUDE action FROM ({maintenance.UPSERT_EXAMPLES_SQL})")
+    contents = f"SELECT * EXCLUDE action FROM ({maintenance.UPSERT_EXAMPLES_SQL})"
+    assert_matches_sql(merged.drop("action"), awkward_dir, contents)
     block = ExampleStore(spark, str(tmp_path), 4).read().terms.where(F.col("block_id") == 2)
     assert {feature % 4 for (feature,) in rows_of(block, "feature_id")} == {2}
 
@@ -102,7 +103,8 @@ def test_late_labels_in_any_order_and_replayed(spark, awkward_dir, tmp_path):
 
 
 def test_screening_writes_a_matrix_that_keeps_the_lasso_solution(spark, awkward_dir, tmp_path):
-    data, verdicts = brute_force.training_matrix(awkward_dir), inspection.safe_feature_screening(spark, awkward_dir, str(tmp_path))
+    data = brute_force.training_matrix(awkward_dir)
+    verdicts = inspection.safe_feature_screening(spark, awkward_dir, str(tmp_path))
     kept = data.vector(as_dict(verdicts, value="kept")).astype(bool)
     assert not kept.all() and not brute_force.elastic_net(data, verdicts.first().reg_param)[~kept].any()
     assert spark.read.parquet(str(tmp_path)).count() == kept[data.columns].sum()

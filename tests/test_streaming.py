@@ -36,7 +36,8 @@ def replay(spark, awkward_dir, tmp_path):
     def run(job, names: list[str], crash_after: tuple[type, str]) -> None:
         def drain() -> None:
             with session_settings(spark, {"spark.sql.shuffle.partitions": 2}):
-                job.start(*[read_feed(spark, f"{tmp_path}/feeds/{name}", SCHEMAS[name]) for name in names]).awaitTermination()
+                feeds = [read_feed(spark, f"{tmp_path}/feeds/{name}", SCHEMAS[name]) for name in names]
+                job.start(*feeds).awaitTermination()
 
         def write_then_crash(*arguments, write=getattr(*crash_after)) -> None:
             write(*arguments)
@@ -46,7 +47,8 @@ def replay(spark, awkward_dir, tmp_path):
             for name in names:
                 deliver(name, half)
             if half:
-                with mock.patch.object(*crash_after, write_then_crash), pytest.raises(StreamingQueryException, match="made up"):
+                crashing = mock.patch.object(*crash_after, write_then_crash)
+                with crashing, pytest.raises(StreamingQueryException, match="made up"):
                     drain()
             drain()
 
@@ -74,7 +76,8 @@ def test_ingest(spark, awkward_dir, tmp_path, replay):
 def test_predictions(spark, awkward_dir, tmp_path, replay, model):
     job = PredictionStream(spark, f"{tmp_path}/job", model)
     replay(job, ["live_examples"], (AppendedTable, "append"))
-    assert_matches_sql(job.read(), awkward_dir, f"{PREDICTIONS} SELECT row_id, event_time, prediction FROM live_predictions")
+    sql = f"{PREDICTIONS} SELECT row_id, event_time, prediction FROM live_predictions"
+    assert_matches_sql(job.read(), awkward_dir, sql)
 
 
 def test_hourly_errors(spark, awkward_dir, tmp_path, replay, model):

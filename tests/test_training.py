@@ -2,7 +2,6 @@
 
 import pickle
 from dataclasses import replace
-from unittest import mock
 
 import numpy as np
 import pytest
@@ -11,19 +10,18 @@ from pyspark.sql import functions as F
 from lariat.operators.matrix import LabeledMatrix
 from lariat.sources.model_store import COEFFICIENTS_SCHEMA, model_versions
 from lariat.sources.tables import Tables
-from lariat.sources.versioned import VersionedTable
 from lariat.training.descent import FeatureBlocks
 from lariat.training.estimators import fit, fit_lasso, fit_scaled_lasso
 from lariat.training.optimizer import Problem, minimize
+from lariat.training.packing import ShardedMatrix
 from lariat.training.penalties import ElasticNet
 from lariat.training.requests import fit_requested_runs, requested_models
 from lariat.training.runs import RunSettings, train, train_resumable
 from lariat.training.schedule import ONE_SWEEP, Schedule
-from lariat.training.shards import ShardedMatrix
 from lariat.training.spectral import block_curvatures
 from lariat.workspace import small_table
 from tests import brute_force, tiny
-from tests.support import as_dict, rows_of
+from tests.support import as_dict, rows_of, stopped_before_a_version_is_complete
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +68,7 @@ def test_a_resumed_random_run_equals_an_unbroken_one(spark, awkward_dir, tmp_pat
     assert (second, fourth, no_error) == (2, 4, None) and lower < higher
 
     train_resumable(matrix, replace(settings, rounds=2), state)
-    with mock.patch.object(VersionedTable, "mark_complete", side_effect=InterruptedError), pytest.raises(InterruptedError):
+    with stopped_before_a_version_is_complete():
         train_resumable(matrix, settings, state)
     resumed = train_resumable(matrix, settings, state)
     assert as_dict(resumed.coefficients) == pytest.approx(as_dict(unbroken.coefficients), rel=1e-10)
@@ -91,7 +89,7 @@ def test_a_users_own_local_solver_is_run_on_each_block(matrix):
 @pytest.mark.parametrize(("l1_ratio", "tolerance"), [(1.0, 0.001), (0.0, 0.02)])
 def test_a_model_larger_than_the_core_converges(spark, awkward_dir, limits, l1_ratio, tolerance):
     data = brute_force.training_matrix(awkward_dir)
-    with limits(core_features=16, cells_per_task=300, broadcast_values=500):
+    with limits(core_features=16, cells_per_task=300, broadcast_bytes=5000):
         model = fit(Tables(spark, awkward_dir).matrix(), ElasticNet(0.01, l1_ratio), tolerance=tolerance)
     weights, least = data.vector(as_dict(model.coefficients)), brute_force.minimum(data, 0.01, l1_ratio)
     assert np.count_nonzero(weights) > 16
@@ -109,7 +107,8 @@ def test_no_part_grows_with_the_frequent_features(spark, limits):
     """Three features of one block are in every row; a part must not hold their cells."""
     rows = spark.range(20_000).select(F.col("id").alias("row_id"), (F.col("id") % 7 * 1.0).alias("label"))
     ids = F.array(F.lit(0), F.lit(4), F.lit(8), F.when(F.col("row_id") < 50, 12 + F.col("row_id")).otherwise(1))
-    cells = rows.select("row_id", F.explode(ids).alias("feature_id")).withColumn("value", F.cos(F.col("row_id") * F.col("feature_id")))
+    places = rows.select("row_id", F.explode(ids).alias("feature_id"))
+    cells = places.withColumn("value", F.cos(F.col("row_id") * F.col("feature_id")))
 
     def size_in_bytes(problem):
         return np.full(len(problem.weights), len(pickle.dumps(problem)))
@@ -141,7 +140,8 @@ def test_scaled_lasso_ignores_units_and_constant_features(spark):
 
 def test_a_rerun_replaces_the_models_of_its_requests(spark, matrix, tmp_path):
     for requests in ([(1, 0.2, None), (2, 0.2, None), (3, 0.6, None)], [(1, 9.0, None), (2, -1.0, None)]):
-        fit_requested_runs(matrix, small_table(spark, requests, "run_id long, reg_param double, l1_ratio double"), str(tmp_path))
+        table = small_table(spark, requests, "run_id long, reg_param double, l1_ratio double")
+        fit_requested_runs(matrix, table, str(tmp_path))
     assert rows_of(requested_models(spark, str(tmp_path)).read(), "run_id", "feature_id") == [(3, 0), (3, 1)]
 
 
@@ -149,7 +149,7 @@ def test_curvature_of_a_block_too_large_for_one_task(matrix, limits):
     expected = np.linalg.eigvalsh([[6, 3, 3], [3, 6, 2], [3, 2, 3]])[-1] / 5
     with limits(cells_per_task=4):
         assert rows_of(block_curvatures(matrix, 1)) == [(0, pytest.approx(expected))]
-    assert as_dict(block_curvatures(matrix, 4), "block_id", "curvature") == pytest.approx({0: 1.2, 1: 1.2, 2: 0.6, 3: 0})
+    np.testing.assert_allclose(rows_of(block_curvatures(matrix, 4)), [(0, 1.2), (1, 1.2), (2, 0.6), (3, 0)])
 
 
 def test_training_survives_losing_its_caches_and_restores_the_session(spark, matrix):
