@@ -69,6 +69,12 @@ class Curvature:
         product[self.frequent] += self.gram @ vector[self.frequent]
         return product
 
+    def as_matrix(self) -> np.ndarray:
+        """The dense matrix; for few features only."""
+        matrix = np.diag(self.diagonal) + gram_matrix(self.rows, self.columns, self.values, self.size)
+        matrix[np.ix_(self.frequent, self.frequent)] += self.gram
+        return matrix
+
     def diagonal_bound(self) -> np.ndarray:
         """A diagonal that dominates the matrix, whatever the features' units: a safe inverse step size."""
         norms = np.sqrt(self.sq_norms)

@@ -6,7 +6,7 @@ objective never rises as long as the solver does not raise `Subproblem.value`.
 
 import math
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -15,7 +15,8 @@ from lariat.training.curvature import Curvature
 from lariat.training.penalties import ElasticNet, Penalty
 
 _ROUNDING = 1e-14
-_MOST_ITERATIONS = 5000
+_SINGULAR = 1e-12
+_CYCLES, _GRADIENT_STEPS_PER_CYCLE, _NEWTON_STEPS_PER_CYCLE = 50, 100, 10
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,10 @@ class Subproblem:
         """Minus the gradient of the smooth terms at other weights."""
         return self.pull - self.curvature.times(weights - self.weights)
 
+    def moved_to(self, weights: np.ndarray) -> "Subproblem":
+        """The same subproblem, starting from other weights."""
+        return replace(self, weights=weights, pull=self.pull_at(weights))
+
     def value(self, weights: np.ndarray) -> float:
         """The subproblem's objective."""
         smooth = -(weights - self.weights) @ (self.pull + self.pull_at(weights)) / 2
@@ -126,18 +131,50 @@ def proximal_gradient(problem: Subproblem, iterations: int = 50, tolerance: floa
 
 def normal_equations(problem: Subproblem) -> np.ndarray:
     """Solve directly, for few features and an `ElasticNet` without L1. Dependent features are allowed."""
-    curvature = problem.curvature
     l2 = problem.penalty.strengths(problem.feature_ids)[1]
-    hessian = np.diag(l2)
-    for place, unit in enumerate(np.eye(curvature.size)):
-        hessian[place] += curvature.times(unit)
-    scale = divide(1.0, np.sqrt(hessian.diagonal()))
-    change = np.linalg.lstsq(hessian * np.outer(scale, scale), (problem.pull - l2 * problem.weights) * scale)[0]
-    return np.where(curvature.sq_norms > 0, problem.weights + change * scale, 0.0)
+    change = _solve_symmetric(problem.curvature.as_matrix() + np.diag(l2), problem.pull - l2 * problem.weights)
+    return np.where(problem.curvature.sq_norms > 0, problem.weights + change, 0.0)
 
 
 def solve_precisely(problem: Subproblem, tolerance: float) -> np.ndarray:
-    """Solve a small subproblem directly where the penalty is smooth, and else by many gradient steps."""
-    if isinstance(problem.penalty, ElasticNet) and not problem.penalty.is_sparse:
+    """Solve a subproblem with few features until a gradient step is `tolerance` times as long as at first.
+
+    For an elastic net, gradient steps find the signs of the weights and Newton steps their sizes, so
+    that nearly collinear features do not hold the solver up.
+    """
+    if not isinstance(problem.penalty, ElasticNet):
+        return proximal_gradient(problem, _CYCLES * _GRADIENT_STEPS_PER_CYCLE, tolerance)
+    if not problem.penalty.is_sparse:
         return normal_equations(problem)
-    return proximal_gradient(problem, _MOST_ITERATIONS, tolerance)
+    matrix, bound = problem.curvature.as_matrix(), problem.curvature.diagonal_bound()
+    step = problem.penalty.proximal_step(problem.feature_ids, bound)
+    enough = tolerance**2 * bound @ np.square(step(problem.weights, problem.pull) - problem.weights)
+    for _ in range(_CYCLES):
+        problem = problem.moved_to(proximal_gradient(problem, _GRADIENT_STEPS_PER_CYCLE, tolerance))
+        problem = problem.moved_to(_newton_steps(problem, matrix))
+        stride = step(problem.weights, problem.pull) - problem.weights
+        if bound @ np.square(stride) <= enough + bound @ np.square(_ROUNDING * problem.weights):
+            break
+    return problem.weights
+
+
+def _newton_steps(problem: Subproblem, matrix: np.ndarray) -> np.ndarray:
+    """Minimise over the non-zero weights with their signs held; one that reaches 0 on the way drops out."""
+    l1, l2 = problem.penalty.strengths(problem.feature_ids)
+    weights = problem.weights.copy()
+    for _ in range(_NEWTON_STEPS_PER_CYCLE):
+        used = np.flatnonzero(weights)
+        net_pull = problem.pull_at(weights) - l1 * np.sign(weights) - l2 * weights
+        change = _solve_symmetric(matrix[np.ix_(used, used)] + np.diag(l2[used]), net_pull[used])
+        overshoot = np.where(l1[used] > 0, -change / weights[used], 0.0)
+        furthest = overshoot.max(initial=1.0)
+        weights[used] = np.where(overshoot == furthest, 0.0, weights[used] + change / furthest)
+        if furthest == 1:
+            break
+    return weights if problem.value(weights) <= problem.value(problem.weights) else problem.weights
+
+
+def _solve_symmetric(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """Solve a positive semi-definite system, in units that give it a unit diagonal."""
+    scale = divide(1.0, np.sqrt(matrix.diagonal()))
+    return scale * np.linalg.solve(matrix * np.outer(scale, scale) + _SINGULAR * np.eye(len(scale)), vector * scale)

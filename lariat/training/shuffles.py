@@ -49,11 +49,13 @@ class Residents:
         self._groups = self.table.select(key, "payload").groupBy(key)
 
     def deliver(self, rows: DataFrame, task: Callable[[object, pa.Table], pa.Table], schema: pa.Schema) -> DataFrame:
-        """Shuffle rows to the resident with their id, and run a task on its payload and those rows."""
+        """Run a task on each resident's payload and the rows with its id. Rows for no resident are dropped."""
+
+        def visit(resident: pa.Table, inbox: pa.Table) -> pa.Table:
+            return task(*from_payloads(resident), inbox) if resident.num_rows else schema.empty_table()
+
         arrivals = rows.repartitionById(self.num_partitions, self.key).groupBy(self.key)
-        return self._groups.cogroup(arrivals).applyInArrow(
-            lambda resident, inbox: task(*from_payloads(resident), inbox), from_arrow_schema(schema)
-        )
+        return self._groups.cogroup(arrivals).applyInArrow(visit, from_arrow_schema(schema))
 
     def release(self) -> None:
         """Drop the cache."""

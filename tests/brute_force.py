@@ -32,6 +32,11 @@ class Data:
         rows, groups = np.searchsorted(row_ids, ids[known]), np.array(groups.to_pylist(), dtype=object)
         return cls(row_ids.to_numpy(), targets.to_numpy(), groups, feature_ids, rows, columns, values[known])
 
+    @classmethod
+    def from_dense(cls, matrix: np.ndarray, labels: np.ndarray) -> "Data":
+        row_ids, feature_ids = (np.arange(size) for size in matrix.shape)
+        return cls(row_ids, labels, row_ids, feature_ids, *np.nonzero(matrix), matrix[matrix != 0])
+
     @property
     def n(self) -> int:
         return len(self.labels)

@@ -8,7 +8,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lariat.training.curvature import Curvature
-from lariat.training.local_solvers import Subproblem, coordinate_descent, normal_equations, proximal_gradient
+from lariat.training.local_solvers import (
+    Subproblem,
+    coordinate_descent,
+    normal_equations,
+    proximal_gradient,
+    solve_precisely,
+)
 from lariat.training.penalties import ElasticNet, GroupLasso
 from lariat.training.schedule import Schedule, Span
 
@@ -72,6 +78,21 @@ def test_normal_equations_leave_no_gradient(seed, reg_param):
     assert weights[4] == 0
 
 
+@examples
+@given(seeds, st.sampled_from([8, 200]))
+def test_precise_solver_copes_with_collinear_and_dependent_columns(seed, n_rows):
+    rng = np.random.default_rng(seed)
+    columns = rng.normal(size=(n_rows, 12)) + rng.choice([0, 30, 2000], 12)
+    columns[:, 5] = columns[:, 4]
+    labels = columns @ rng.normal(size=12) + rng.normal(size=n_rows)
+    curvature, places = Curvature.from_matrix(columns.T @ columns / n_rows), np.arange(12)
+    problem = Subproblem(places, np.zeros(12), labels @ columns / n_rows, curvature, ElasticNet(0.1), places)
+    weights = solve_precisely(problem, tolerance=1e-13)
+    pull = problem.pull_at(weights)
+    assert np.abs(pull).max() <= 0.1 + 1e-4
+    np.testing.assert_allclose(pull[weights != 0], 0.1 * np.sign(weights[weights != 0]), atol=1e-4)
+
+
 @examples
 @given(
     sizes=st.lists(st.integers(0, 6), min_size=2, max_size=5).filter(sum),

@@ -1,7 +1,7 @@
 """Both training methods on problems with known answers, and their behaviour at the edges."""
 
 import pickle
-from dataclasses import replace
+from dataclasses import astuple, replace
 
 import numpy as np
 import pytest
@@ -96,6 +96,45 @@ def test_a_model_larger_than_the_core_converges(spark, awkward_dir, limits, l1_r
     assert model.settings["dual_bound"] <= least <= data.objective(weights, 0.01, l1_ratio) <= (1 + tolerance) * least
 
 
+@pytest.mark.parametrize("core_features", [512, 12])
+def test_many_random_problems_are_each_solved_within_their_proof(spark, limits, core_features):
+    rng, labels, cells, problems = np.random.default_rng(5), [], [], []
+    for group in range(25):
+        n_rows, size = rng.choice([1, 2, 9, 60]), rng.choice([1, 4, 25])
+        columns = rng.normal(1, 1, (n_rows, size)) * (rng.random((n_rows, size)) < 0.3) * rng.choice([0.1, 1, 3], size)
+        targets = rng.normal(size=n_rows) * (group % 9 > 0)
+        labels += [(100 * group + row, targets[row], group) for row in range(n_rows)]
+        cells += [(100 * group + row, column - 2, columns[row, column]) for row, column in np.argwhere(columns)]
+        problems.append((columns, targets))
+    matrix = LabeledMatrix(
+        small_table(spark, labels, "row_id long, label double, team int"),
+        small_table(spark, cells, "row_id long, feature_id long, value double"),
+    )
+    penalties = [ElasticNet(0.05), ElasticNet(0.05, 0.5), ElasticNet(0.2, 0.0)]
+    with limits(core_features=core_features):
+        solved = minimize(matrix, [Problem(penalty) for penalty in penalties], tolerance=0.01, group_by="team")
+    weights, summary = solved.weights.collect(), solved.summary.collect()
+    assert len(summary) == 75
+    for outcome in summary:
+        data, penalty = brute_force.Data.from_dense(*problems[outcome.team]), astuple(penalties[outcome.model])
+        own = (row for row in weights if (row.team, row.model) == (outcome.team, outcome.model))
+        reached = data.objective(data.vector((row.feature_id + 2, row.coefficient) for row in own), *penalty)
+        least = brute_force.minimum(data, *penalty)
+        assert outcome.converged and outcome.objective == pytest.approx(reached)
+        assert outcome.dual_bound <= least + 1e-12 and reached <= 1.01 * least + 1e-12
+
+
+def test_fewer_examples_than_shards(spark):
+    assert tiny.dense(fit_lasso(tiny.matrix_of(spark, ["2 1:1"]), 0.5).coefficients) == pytest.approx([1.5, 0, 0])
+
+
+def test_gram_matrices_of_many_shards_are_added_up_in_a_tree(spark, awkward_dir, limits):
+    data = brute_force.training_matrix(awkward_dir)
+    with limits(cells_per_task=15):
+        model = fit_lasso(Tables(spark, awkward_dir).matrix(), 0.05, tolerance=1e-6)
+    assert model.settings["objective"] == pytest.approx(brute_force.minimum(data, 0.05), rel=2e-6)
+
+
 def test_running_out_of_stages_is_reported(spark, awkward_dir, limits, caplog):
     with limits(core_features=2):
         solved = minimize(Tables(spark, awkward_dir).matrix(), [Problem(ElasticNet())], max_stages=1)
