@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lariat.functions.vectors import VECTOR_TYPE
-from lariat.operators.matrix import LabeledMatrix, labeled, tidy_examples, to_entries
+from lariat.operators.matrix import LabeledMatrix, labeled, to_entries
 from lariat.sources.model_store import model_versions
-from lariat.streaming.runner import AppendedTable, start_batches
+from lariat.streaming.runner import AppendedTable, new_examples, start_batches
 from lariat.training.estimators import Fit, describe, fit
 from lariat.training.optimizer import DEFAULT_TOLERANCE
 from lariat.training.penalties import Penalty
@@ -24,7 +24,7 @@ class RefitStream:
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of raw row-form examples; those without a label are ignored."""
-        return start_batches(tidy_examples(labeled(feed)), self._refit, f"{self.folder}/checkpoint", every)
+        return start_batches(new_examples(labeled(feed)), self._refit, f"{self.folder}/checkpoint", every)
 
     def read(self) -> Fit:
         """The newest published model."""

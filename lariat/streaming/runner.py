@@ -1,11 +1,14 @@
 """What all streaming jobs share: file feeds, starting a query, and tables that survive a replayed batch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lariat.operators.matrix import tidy_examples
 from lariat.workspace import hadoop_path, session_settings, small_table
 
 # State without a watermark outgrows the heap, so it goes to disk unless the session says otherwise.
@@ -22,6 +25,27 @@ def read_feed(spark: SparkSession, folder: str, schema: str, bytes_per_batch: in
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
 
 
+def thin_repeats(stream: DataFrame, keys: Sequence[str], *others: str) -> DataFrame:
+    """Keep some columns of a stream, and drop repeats of a key that lie close together.
+
+    Spark deduplicates a stream only after shuffling it, so without this step a row that is sent over
+    and over would land on one task in all its copies.
+    """
+
+    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_place", [np.arange(batch.num_rows)])
+            yield batch.take(numbered.group_by(keys).aggregate([("_place", "min")])["_place_min"].to_numpy())
+
+    narrow = stream.select(*keys, *others)
+    return narrow.mapInArrow(first_of_each_key, narrow.schema)
+
+
+def new_examples(feed: DataFrame, *others: str) -> DataFrame:
+    """Each example of a raw feed once, tidied, with `row_id`, `label`, `features` and some other columns."""
+    return tidy_examples(thin_repeats(feed, ["row_id"], "label", "features", *others))
+
+
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],

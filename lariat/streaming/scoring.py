@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lariat.functions.numeric import floor_divide, is_finite, square
-from lariat.operators.matrix import labeled, tidy_examples
+from lariat.functions.numeric import floor_divide, square
+from lariat.operators.matrix import labeled
 from lariat.operators.scoring import predict, residuals
 from lariat.sources.versioned import VersionedTable
-from lariat.streaming.runner import AppendedTable, start_batches
+from lariat.streaming.runner import AppendedTable, new_examples, start_batches, thin_repeats
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -23,7 +23,7 @@ class PredictionStream:
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of raw row-form examples with an `event_time`."""
-        examples = tidy_examples(feed).select("row_id", "event_time", "features")
+        examples = new_examples(feed, "event_time").drop("label")
         return start_batches(examples, self._append, f"{self.folder}/checkpoint", every)
 
     def read(self) -> DataFrame:
@@ -45,7 +45,7 @@ class HourlyErrorStream:
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of raw row-form examples; those without label or time are ignored."""
         hour = F.timestamp_micros(floor_divide(F.unix_micros("event_time"), _MICROS_PER_HOUR) * _MICROS_PER_HOUR)
-        timed = tidy_examples(labeled(feed).where(F.col("event_time").isNotNull()))
+        timed = new_examples(labeled(feed).where(F.col("event_time").isNotNull()), "event_time")
         examples = timed.select("row_id", hour.alias("window_start"), "label", "features")
         return start_batches(examples, self._upsert, f"{self.folder}/checkpoint", every)
 
@@ -81,8 +81,8 @@ class LateLabelErrorStream:
 
     def start(self, feed: DataFrame, late_labels: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on streams of raw examples and of `row_id`, `labeled_at` and `label`."""
-        examples = tidy_examples(feed.where(F.col("event_time").isNotNull())).select("row_id", "event_time", "features")
-        labels = late_labels.where(is_finite("label")).select("row_id", "labeled_at", "label").dropDuplicates()
+        examples = new_examples(feed.where(F.col("event_time").isNotNull()), "event_time").drop("label")
+        labels = thin_repeats(labeled(late_labels), ["row_id", "labeled_at", "label"]).dropDuplicates()
         delay = F.unix_micros("labeled_at") - F.unix_micros("event_time")
         matches = examples.join(labels, "row_id").where(delay.between(0, self.max_delay_hours * _MICROS_PER_HOUR))
         return start_batches(matches.drop("event_time"), self._append, f"{self.folder}/checkpoint", every)

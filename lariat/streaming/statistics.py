@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lariat.operators.matrix import feature_statistics, labeled, tidy_examples, to_entries
+from lariat.operators.matrix import feature_statistics, labeled, to_entries
 from lariat.operators.updates import ROUNDING_RESIDUE, usable_reports
 from lariat.sources.versioned import VersionedTable
-from lariat.streaming.runner import start_batches
+from lariat.streaming.runner import new_examples, start_batches, thin_repeats
 
 
 class FeatureStatisticsStream:
@@ -20,7 +20,7 @@ class FeatureStatisticsStream:
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of raw row-form examples; those without a label are ignored."""
-        totals = feature_statistics(to_entries(tidy_examples(labeled(feed)), "label"))
+        totals = feature_statistics(to_entries(new_examples(labeled(feed)), "label"))
         return start_batches(totals, self.statistics.merge, f"{self.folder}/checkpoint", every, mode="update")
 
     def read(self) -> DataFrame:
@@ -39,7 +39,7 @@ class ModelUpdateStream:
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of `round_no`, `block_id`, `feature_id` and `delta`, in any order."""
         totals = (
-            usable_reports(log)
+            usable_reports(thin_repeats(log, ["round_no", "block_id", "feature_id"], "delta"))
             .groupBy("feature_id")
             .agg(
                 F.sum("delta").alias("coefficient"),

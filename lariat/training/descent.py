@@ -29,8 +29,9 @@ from lariat.operators.numbering import with_total_before
 from lariat.operators.scoring import Examples
 from lariat.sources.block_store import block_of_feature
 from lariat.training.arrays import ranks, sum_by
+from lariat.training.coordinate_descent import coordinate_descent
 from lariat.training.exchange import STEPS_PER_JOB, Exchange, Routing, State
-from lariat.training.local_solvers import LocalSolver, Subproblem, coordinate_descent
+from lariat.training.local_solvers import LocalSolver, Subproblem
 from lariat.training.losses import SQUARED
 from lariat.training.packing import ShardedMatrix
 from lariat.training.parts import Part

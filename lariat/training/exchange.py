@@ -25,7 +25,7 @@ from lariat.training.shuffles import Residents, gather, partition_count
 from lariat.workspace import pin
 
 # Longer chains take longer to plan, and to redo if an executor is lost.
-STEPS_PER_JOB = 10
+STEPS_PER_JOB = 5
 
 # Each shard puts its `totals` on one of its messages, and each part its `kept` state on one of its own.
 _MESSAGE = pa.schema(

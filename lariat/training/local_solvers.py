@@ -1,16 +1,15 @@
-"""The subproblem that a part solves in a round, and the built-in ways of solving it.
+"""The subproblem that a part solves in a round, and solvers that move all its features at once.
 
 A local solver is any function from a `Subproblem` to new weights. It need not be exact: the
 objective never rises as long as the solver does not raise `Subproblem.value`.
 """
 
-import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 
 import numpy as np
 
-from lariat.training.arrays import divide, offsets_of, sum_by
+from lariat.training.arrays import divide
 from lariat.training.curvature import Curvature
 from lariat.training.penalties import ElasticNet, Penalty
 
@@ -70,43 +69,6 @@ def solve_each_model(
     return np.array([solver(Subproblem(feature_ids, *model, visits)) for model in models]).T
 
 
-def coordinate_descent(problem: Subproblem) -> np.ndarray:
-    """Minimise exactly along each visited feature in turn. Needs an `ElasticNet` penalty."""
-    curvature, start = problem.curvature, problem.weights
-    l1, l2 = problem.penalty.strengths(problem.feature_ids)
-    sq_norms, offsets = curvature.sq_norms, offsets_of(curvature.counts)
-    gram_rows = dict(zip(curvature.frequent.tolist(), curvature.gram, strict=True))
-
-    # A zero weight provably stays zero until some row's score has moved by more than its slack.
-    reach = sum_by(curvature.columns, np.abs(curvature.values), curvature.size)
-    margin = l1 - np.abs(problem.pull)
-    slack = np.where((start == 0) & (margin > 0), divide(margin, reach, otherwise=np.inf), 0.0)
-    slack[curvature.frequent] = 0.0
-
-    weights, pull = start.copy(), problem.pull.copy()
-    row_moves, largest_move = np.zeros(curvature.n_rows), 0.0
-    for place, its_slack in zip(problem.visits.tolist(), slack[problem.visits].tolist(), strict=True):
-        if its_slack > largest_move:
-            continue
-        cells = slice(offsets[place], offsets[place + 1])
-        rows, values = curvature.rows[cells], curvature.values[cells]
-        moves = row_moves[rows]
-        target = pull[place] - values @ moves + sq_norms[place] * weights[place]
-        best = 0.0
-        if abs(target) > l1[place] and sq_norms[place] > 0:
-            best = (target - math.copysign(l1[place], target)) / (sq_norms[place] + l2[place])
-        change = best - weights[place]
-        if change:
-            weights[place] = best
-            pull[place] -= curvature.diagonal[place] * change
-            if place in gram_rows:
-                pull[curvature.frequent] -= gram_rows[place] * change
-            moves += values * change
-            row_moves[rows] = moves
-            largest_move = np.abs(moves).max(initial=largest_move).item()
-    return weights
-
-
 def proximal_gradient(problem: Subproblem, iterations: int = 50, tolerance: float = 0.05) -> np.ndarray:
     """Accelerated proximal gradient steps on all features at once, for any penalty.
 

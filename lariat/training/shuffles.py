@@ -1,6 +1,8 @@
 """Shuffles keyed by consecutive ids, and the session settings under which training plans run."""
 
+import gc
 from collections.abc import Callable
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +30,12 @@ def gather(
     rows: DataFrame, key: str, num_partitions: int, task: Callable[[pa.Table], pa.Table], schema: pa.Schema
 ) -> DataFrame:
     """Run a task on the rows of each id. Ids are dealt to partitions in turn, where a hash would crowd some."""
-    groups = rows.repartitionById(num_partitions, key).groupBy(key)
-    return groups.applyInArrow(lambda table: task(table), from_arrow_schema(schema))
+
+    def visit(inbox: pa.Table) -> pa.Table:
+        _settle_worker()
+        return task(inbox)
+
+    return rows.repartitionById(num_partitions, key).groupBy(key).applyInArrow(visit, from_arrow_schema(schema))
 
 
 def run_chain(steps: DataFrame) -> DataFrame:
@@ -52,6 +58,7 @@ class Residents:
         """Run a task on each resident's payload and the rows with its id. Rows for no resident are dropped."""
 
         def visit(resident: pa.Table, inbox: pa.Table) -> pa.Table:
+            _settle_worker()
             return task(*from_payloads(resident), inbox) if resident.num_rows else schema.empty_table()
 
         arrivals = rows.repartitionById(self.num_partitions, self.key).groupBy(self.key)
@@ -60,3 +67,12 @@ class Residents:
     def release(self) -> None:
         """Drop the cache."""
         self.table.unpersist()
+
+
+@cache
+def _settle_worker() -> None:
+    """Once per Python worker, exempt the loaded libraries from garbage collection.
+
+    A worker collects after every task, and walking those objects takes longer than a step on a small shard.
+    """
+    gc.freeze()

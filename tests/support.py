@@ -2,7 +2,6 @@
 
 import math
 from contextlib import contextmanager
-from functools import cache
 from unittest import mock
 
 import duckdb
@@ -14,18 +13,13 @@ from lariat.sources.versioned import VersionedTable
 from tests.awkward_tables import SCHEMAS
 
 
-@cache
-def _connection(data_dir: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-    return connection
-
-
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
-    return _connection(data_dir).sql(sql).to_arrow_table()
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for name in SCHEMAS:
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:

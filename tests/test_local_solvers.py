@@ -7,14 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lariat.training.coordinate_descent import coordinate_descent
 from lariat.training.curvature import Curvature
-from lariat.training.local_solvers import (
-    Subproblem,
-    coordinate_descent,
-    normal_equations,
-    proximal_gradient,
-    solve_precisely,
-)
+from lariat.training.local_solvers import Subproblem, normal_equations, proximal_gradient, solve_precisely
 from lariat.training.penalties import ElasticNet, GroupLasso
 from lariat.training.schedule import Schedule, Span
 
@@ -22,19 +17,19 @@ examples = settings(max_examples=60, deadline=None, database=None, derandomize=T
 seeds = st.integers(0, 10_000)
 
 
-def random_problem(seed: int, penalty) -> tuple[Subproblem, np.ndarray]:
+def random_problem(seed: int, penalty, size: int = 9) -> tuple[Subproblem, np.ndarray]:
     """A subproblem that uses all three terms of a curvature, and that curvature as a dense matrix."""
-    rng, size = np.random.default_rng(seed), 9
+    rng, n_rows, frequent = np.random.default_rng(seed), size - 3, np.array([0, 2, 7])
     units = rng.choice([0.1, 1.0, 10.0], size) * (np.arange(size) != 4)
-    shared, frequent = rng.normal(size=(6, size)) * (rng.random((6, size)) < 0.4) * units, np.array([0, 2, 7])
+    shared = rng.normal(size=(n_rows, size)) * (rng.random((n_rows, size)) < 2.4 / n_rows) * units
     crowded = rng.normal(size=(12, size)) * np.isin(np.arange(size), frequent) * units
     diagonal, gram = rng.random(size) * units**2, crowded.T @ crowded
     columns, rows = np.nonzero(shared.T)
     off_diagonal = (gram - np.diag(gram.diagonal()))[np.ix_(frequent, frequent)]
-    counts = np.bincount(columns, minlength=size)
-    curvature = Curvature(diagonal + gram.diagonal(), counts, rows, shared[rows, columns], 6, frequent, off_diagonal)
+    counts, values = np.bincount(columns, minlength=size), shared[rows, columns]
+    curvature = Curvature(diagonal + gram.diagonal(), counts, rows, values, n_rows, frequent, off_diagonal)
     weights, pull = rng.normal(size=size) * (rng.random(size) < 0.5), rng.normal(size=size) * units
-    problem = Subproblem(np.arange(size), weights, pull, curvature, penalty, rng.integers(size, size=30))
+    problem = Subproblem(np.arange(size), weights, pull, curvature, penalty, rng.integers(size, size=10 * size // 3))
     return problem, np.diag(diagonal) + gram + shared.T @ shared
 
 
@@ -47,9 +42,9 @@ def test_curvature_multiplies_like_its_matrix_and_is_dominated_by_its_bound(seed
 
 
 @examples
-@given(seeds, st.sampled_from([0.0, 0.3, 3.0]), st.sampled_from([0.0, 0.5, 1.0]))
-def test_skipping_features_that_stay_zero_changes_nothing(seed, reg_param, l1_ratio):
-    problem, matrix = random_problem(seed, ElasticNet(reg_param, l1_ratio))
+@given(seeds, st.sampled_from([0.0, 0.3, 3.0]), st.sampled_from([0.0, 0.5, 1.0]), st.sampled_from([9, 400]))
+def test_skipping_steps_and_taking_them_together_changes_nothing(seed, reg_param, l1_ratio, size):
+    problem, matrix = random_problem(seed, ElasticNet(reg_param, l1_ratio), size)
     weights = problem.weights.copy()
     for place in problem.visits:
         pull = problem.pull[place] - matrix[place] @ (weights - problem.weights)

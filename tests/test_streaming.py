@@ -13,7 +13,7 @@ from lariat.sources.tables import SCHEMAS, Tables
 from lariat.sources.versioned import VersionedTable
 from lariat.streaming.ingest import LibsvmIngest
 from lariat.streaming.refit import RefitStream
-from lariat.streaming.runner import AppendedTable, read_feed
+from lariat.streaming.runner import AppendedTable, read_feed, thin_repeats
 from lariat.streaming.scoring import HourlyErrorStream, LateLabelErrorStream, PredictionStream
 from lariat.streaming.statistics import FeatureStatisticsStream, ModelUpdateStream
 from lariat.training.penalties import ElasticNet
@@ -60,6 +60,12 @@ def model(spark, awkward_dir):
     return Tables(spark, awkward_dir).models().current()
 
 
+def test_copies_are_thinned_out_before_any_shuffle(spark):
+    rows = spark.range(0, 9000, numPartitions=3).selectExpr("if(id % 3 = 0, id, -1) AS key")
+    thinned = thin_repeats(rows, ["key"])
+    assert (thinned.distinct().count(), thinned.where("key = -1").count()) == (3001, 3)
+
+
 def test_ingest(spark, awkward_dir, tmp_path, replay):
     job = LibsvmIngest(spark, f"{tmp_path}/job", num_blocks=3)
     assert job.read().count() == 0
