@@ -41,8 +41,8 @@ def lookup(
 
 def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join that spreads each frequent key of `facts` over as many tasks as its rows need."""
-    keys, loads = list(keys), _key_loads(facts, keys)
-    hot_keys = F.broadcast(_heaviest(loads.where("_load > 1"), broadcast_rows(loads)))
+    keys = list(keys)
+    hot_keys = F.broadcast(_frequent_keys(facts, keys, broadcast_rows(table)).where("_load > 1"))
     salts = F.coalesce(F.ceil("_load"), F.lit(1))
     spread = facts.join(hot_keys, keys, "left").select(
         *facts.columns, F.pmod(F.xxhash64(*facts.columns), salts).alias("_salt")
@@ -60,19 +60,19 @@ def split_join(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     sides twice, so it suits sides that are plain scans.
     """
     keys = list(keys)
-    frequent = F.broadcast(_heaviest(_key_loads(facts, keys), broadcast_rows(table)))
+    frequent = F.broadcast(_frequent_keys(facts, keys, broadcast_rows(table)))
     in_place = facts.join(F.broadcast(table.join(frequent, keys, "semi")), keys)
     return in_place.union(facts.join(frequent, keys, "anti").join(table, keys))
 
 
-def _key_loads(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys in a sample of the facts, with `_load`: about how many tasks each would fill."""
+def _frequent_keys(facts: DataFrame, keys: Sequence[str], most: int) -> DataFrame:
+    """The keys with more than one `most`-th of a sample of the facts, of which there must be fewer than `most`.
+
+    `_load` is about how many tasks a key would fill. The result is pinned, so both sides of a join see the same.
+    """
     rows_per_task = Limits.of(facts.sparkSession).cells_per_task
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
-    sample = facts.select(*keys).sample(fraction, seed=0)
-    return sample.groupBy(*keys).agg((F.count("*") / (fraction * rows_per_task)).alias("_load"))
-
-
-def _heaviest(loads: DataFrame, count: int) -> DataFrame:
-    """At most `count` keys, pinned so that both sides of a join see the same ones."""
-    return pin(loads.orderBy(F.desc("_load")).limit(count))
+    counts = pin(facts.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_count")))
+    n_sampled = counts.agg(F.sum("_count")).first()[0] or 0
+    load = (F.col("_count") / (fraction * rows_per_task)).alias("_load")
+    return counts.where(F.col("_count") * most > n_sampled).select(*keys, load)

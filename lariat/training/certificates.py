@@ -1,7 +1,7 @@
 """The check after each stage of the optimizer: how far each model is from optimal, and which features to move.
 
 Every shard reports the gradient of all its features. Tasks that each own a share of the features add
-these up and judge them, so the check is complete although no task sees a whole model.
+these up and assess them, so the check is complete although no task sees a whole model.
 """
 
 from collections.abc import Sequence
@@ -50,7 +50,7 @@ def send_gradients(fit: DataFit, group_size: int, shard: Shard, weights: np.ndar
     return to_table(GRADIENTS, columns)
 
 
-def judge_features(fit: DataFit, penalties: Sequence[Penalty], inbox: pa.Table) -> pa.Table:
+def assess_features(fit: DataFit, penalties: Sequence[Penalty], inbox: pa.Table) -> pa.Table:
     """One part's `REPORT` row: its share of each model's measures, and its features that may move."""
     inbox = inbox.sort_by("shard")
     fold_sizes = ints(inbox.slice(0, 1), "fold_sizes")

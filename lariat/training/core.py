@@ -53,7 +53,7 @@ def solve_core(
 ) -> DataFrame:
     """Lazily, the core with its best `weights` when all other features weigh 0. The loss must be quadratic."""
     systems = _send_to_shards(matrix, core, partial(_multiply_out, fit), _SYSTEMS)
-    num_partitions, n_senders = matrix.shards.num_partitions, matrix.width
+    num_partitions, n_senders = matrix.num_partitions, matrix.width
     while n_senders > _FAN_IN:
         systems, n_senders = gather(systems, "node", num_partitions, _pass_on, _SYSTEMS), n_senders / _FAN_IN
     num_partitions = 1 if matrix.n_samples == 1 else num_partitions
@@ -72,7 +72,7 @@ def apply_core(matrix: ShardedMatrix, core: DataFrame, n_models: int, task: Call
 def _send_to_shards(matrix: ShardedMatrix, core: DataFrame, task: Callable, schema: pa.Schema) -> DataFrame:
     """Give each shard a copy of its sample's core; where shards are many, several tasks make the copies."""
     if matrix.width > _FAN_IN:
-        core = core.repartition(matrix.shards.num_partitions, "sample", "feature_id")
+        core = core.repartition(matrix.num_partitions, "sample", "feature_id")
     copies = core.selectExpr("explode(sequence(sample, sample + width - 1)) AS shard", "feature_id", "weights")
     return matrix.shards.deliver(copies, task, schema)
 

@@ -57,20 +57,22 @@ class Snapshot:
         elapsed_ms: the time spent on them, without whatever the caller did between snapshots.
         penalty: the run's penalty.
         messages: its state.
+        is_start: whether the run has yet to take a step.
     """
 
     round_no: int
     elapsed_ms: float
     penalty: ElasticNet
     messages: DataFrame
+    is_start: bool
 
     @property
     def coefficients(self) -> DataFrame:
         """The non-zero `feature_id` and `coefficient` rows."""
         pairs = F.inline(F.arrays_zip("kept_ids", "kept_weights")).alias("feature_id", "coefficient")
         rows = self.messages.select(pairs)
-        # Before the first step, every shard that has a feature reports its starting weight.
-        return rows if self.elapsed_ms else rows.distinct()
+        # At the start, every shard that has a feature reports its weight.
+        return rows.distinct() if self.is_start else rows
 
     @property
     def objective_shares(self) -> DataFrame:
@@ -146,7 +148,7 @@ class FeatureBlocks:
                 messages = run_chain(messages)
             if stop > rounds_done:
                 rounds_done, elapsed = stop, elapsed + time.perf_counter() - began
-            yield Snapshot(rounds_done, 1000 * elapsed, penalty, messages)
+            yield Snapshot(rounds_done, 1000 * elapsed, penalty, messages, messages is self.exchange.opening)
 
     def __enter__(self) -> "FeatureBlocks":
         return self
@@ -247,7 +249,10 @@ def _part_of(num_blocks: int, shard: Shard, tiers: np.ndarray) -> np.ndarray:
 
 
 def _describe_features(matrix: ShardedMatrix, num_blocks: int, start: DataFrame | None) -> DataFrame:
-    """Each feature with its block, its starting weight, the `load` it puts on a task, and whether it is special."""
+    """Each feature with its block, its starting weight and the `load` it puts on a task.
+
+    Shards need to be told only about the features that are frequent or have a weight: those with `is_listed`.
+    """
     if start is None:
         features = matrix.features().withColumn("coefficient", F.lit(0.0))
     else:

@@ -26,7 +26,7 @@ from lariat.functions.numeric import or_zero
 from lariat.limits import Limits
 from lariat.operators.joins import lookup
 from lariat.operators.matrix import LabeledMatrix
-from lariat.training.certificates import GRADIENTS, REPORT, judge_features, send_gradients, summarize
+from lariat.training.certificates import GRADIENTS, REPORT, assess_features, send_gradients, summarize
 from lariat.training.core import apply_core, solve_core
 from lariat.training.exchange import STEPS_PER_JOB, Exchange, Routing, State
 from lariat.training.local_solvers import LocalSolver, proximal_gradient, solve_each_model, solve_precisely
@@ -114,7 +114,8 @@ def minimize(
             batch = _Batch.of({number: problems[number] for number in numbers}, loss, n_folds, tolerance)
             finished += _run_stages(shards, batch, WorkingSet.initial(first, batch.penalties, start), max_stages)
 
-    tables = [*map(union_all, zip(*finished, strict=True)), features.select("sample", "feature_id")]
+    weights, summaries = zip(*finished, strict=True)
+    tables = [union_all(weights), union_all(summaries), features.select("sample", "feature_id")]
     if group_by is not None:
         groups = shards.samples.select("sample", "group.*")
         tables = [lookup(table, groups, ["sample"], rows=shards.n_samples) for table in tables]
@@ -180,15 +181,17 @@ def _run_stages(
     rounds_used, next_rounds = 0, _FIRST_ROUNDS
     for stage in range(1, max_stages + 1):
         if batch.fit.loss.is_quadratic and working_set.fits(core_size):
-            report, rounds_used = _core_stage(shards, batch, working_set, core_size), rounds_used + 1
+            report = _core_stage(shards, batch, working_set, core_size)
+            rounds_used += 1
         else:
             report = _round_stage(shards, batch, working_set, next_rounds)
-            rounds_used, next_rounds = rounds_used + next_rounds + 1, min(_MOST_ROUNDS, next_rounds * 3 // 2)
+            rounds_used += next_rounds + 1
+            next_rounds = min(_MOST_ROUNDS, next_rounds * 3 // 2)
 
         summary = summarize(report, batch.fit.loss, batch.tolerance).withColumn("rounds", F.lit(rounds_used))
         if shards.n_samples == 1:
-            summary = small_table(shards.spark, summary.collect(), summary.schema.toDDL())
-            verdicts = summary
+            # One row per model of the batch; keeping them saves a job at every later use.
+            verdicts = summary = small_table(shards.spark, summary.collect(), summary.schema.toDDL())
         else:
             verdicts = summary.select("slot", "converged").distinct()
         unfinished = sorted(row.slot for row in verdicts.collect() if not row.converged)
@@ -215,7 +218,8 @@ def _round_stage(shards: ShardedMatrix, batch: _Batch, working_set: WorkingSet,
     # In a round the core hears from every shard, so it shrinks where shards are very many.
     affordable = _VALUES_PER_CELL * limits.cells_per_task // (shards.width * batch.fit.n_models)
     core_size = min(limits.core_features, affordable)
-    n_listed, core_suffices = shards.n_samples * max(core_size, batch.group_size), working_set.fits(core_size)
+    core_suffices = working_set.fits(core_size)
+    n_listed = shards.n_samples * max(core_size, batch.group_size)
     listed = working_set.core(core_size).drop("width").selectExpr("*", f"{_CORE_TIER} AS tier", "true AS is_frequent")
     if not core_suffices:
         marked = lookup(working_set.candidates, listed.drop("weights"), ["sample", "feature_id"], "left", n_listed)
@@ -223,7 +227,7 @@ def _round_stage(shards: ShardedMatrix, batch: _Batch, working_set: WorkingSet,
         listed = marked.withColumns({"tier": or_zero("tier"), "is_frequent": is_frequent}).select(*listed.columns)
         n_listed = working_set.size
 
-    routing = Routing(batch.part_of, shards.width + 2 * shards.n_samples - 1, listed_only=True, shares_rows=True)
+    routing = Routing(batch.part_of, shards.n_ids, listed_only=True, shares_rows=True)
     with Exchange(shards, batch.fit, routing, listed, n_listed) as exchange:
         messages = exchange.opening
         for done in range(rounds):
@@ -235,10 +239,11 @@ def _round_stage(shards: ShardedMatrix, batch: _Batch, working_set: WorkingSet,
 
 
 def _report(shards: ShardedMatrix, batch: _Batch, gradients: DataFrame) -> DataFrame:
-    """Run the chain that ends in some gradients, and judge them."""
-    judge, num_partitions = partial(judge_features, batch.fit, batch.penalties), shards.shards.num_partitions
+    """Run the chain that ends in some gradients, and assess them."""
+    assess = partial(assess_features, batch.fit, batch.penalties)
+    num_partitions = shards.num_partitions
     with session_settings(shards.spark, {"spark.sql.shuffle.partitions": num_partitions}):
-        return run_chain(gather(gradients, "part", num_partitions, judge, REPORT))
+        return run_chain(gather(gradients, "part", num_partitions, assess, REPORT))
 
 
 def _results(report: DataFrame, summary: DataFrame, numbers: dict[int, int]) -> tuple[DataFrame, DataFrame]:

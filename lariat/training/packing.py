@@ -103,6 +103,16 @@ class ShardedMatrix:
         """The session that holds the shards."""
         return self.shards.table.sparkSession
 
+    @property
+    def num_partitions(self) -> int:
+        """The number of partitions that hold the shards."""
+        return self.shards.num_partitions
+
+    @property
+    def n_ids(self) -> int:
+        """A bound on the ids that the samples span: their shares of the width, rounded up, and one spare each."""
+        return self.width + 2 * self.n_samples - 1
+
     @property
     def frequent_from(self) -> int:
         """The number of cells from which a feature is too long to be handed to a task cell by cell."""

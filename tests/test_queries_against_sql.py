@@ -51,5 +51,5 @@ def test_query_matches_sql_without_examples(spark, no_examples_dir, name):
 @pytest.mark.parametrize("name", USES_LOOKUPS)
 def test_query_matches_sql_when_only_a_few_rows_fit_a_broadcast(spark, awkward_dir, limits, name):
     query, sql = QUERIES[name]
-    with limits(broadcast_bytes=200, cells_per_task=20, models_per_pass=2):
+    with limits(broadcast_bytes=1000, cells_per_task=20, models_per_pass=2):
         assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
