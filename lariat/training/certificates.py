@@ -37,7 +37,7 @@ REPORT = pa.schema({**_SAMPLE, "measures": pa.list_(_MEASURES), "candidates": pa
 
 def send_gradients(fit: DataFit, group_size: int, shard: Shard, weights: np.ndarray) -> pa.Table:
     """A shard's `GRADIENTS` rows at the given weights, one for each part that its features hash to."""
-    destinations = Destinations.of(shard, shard.hashed_parts(group_size))
+    destinations = Destinations.of(shard, shard.hashed_parts(group_size, shard.width))
     pulls, totals = fit.evaluate(shard, weights)
     ids, sq_norms, kept = shard.feature_ids, shard.column_sums(shard.values), np.flatnonzero(weights.any(axis=1))
     columns = {

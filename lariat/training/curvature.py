@@ -14,6 +14,8 @@ import numpy as np
 from lariat.training.arrays import divide, ranks, sum_by
 
 _CHUNK_VALUES = 2**20
+# Roughly how many dense products take as long as one that is scattered by index.
+_DENSE_SPEEDUP = 300
 
 
 @dataclass(frozen=True)
@@ -83,11 +85,29 @@ class Curvature:
 
 
 def gram_matrix(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_columns: int) -> np.ndarray:
-    """`A'A` for the cells of a few columns, multiplied out in dense chunks of bounded size."""
+    """`A'A` for the cells of a few columns, by whichever of two methods is cheaper for their density."""
     order = np.argsort(rows)
     rows, columns, values = ranks(rows[order]), columns[order], values[order]
-    gram, n_rows = np.zeros((n_columns, n_columns)), rows.max(initial=-1) + 1
-    height = max(1, _CHUNK_VALUES // max(1, n_columns))
+    row_sizes = np.bincount(rows)
+    is_sparse = _DENSE_SPEEDUP * (row_sizes @ row_sizes) <= len(row_sizes) * n_columns**2
+    return (_sparse_gram if is_sparse else _dense_gram)(rows, columns, values, n_columns)
+
+
+def _sparse_gram(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_columns: int) -> np.ndarray:
+    """Multiply each cell with the next one of its row, then with the one after that, and so on."""
+    half, cells, distance = np.zeros(n_columns**2), np.arange(len(rows)), 1
+    row_ends = np.cumsum(np.bincount(rows))[rows]
+    while len(cells := cells[cells + distance < row_ends[cells]]):
+        partners = cells + distance
+        np.add.at(half, columns[cells] * n_columns + columns[partners], values[cells] * values[partners])
+        distance += 1
+    half = half.reshape(n_columns, n_columns)
+    return half + half.T + np.diag(sum_by(columns, np.square(values), n_columns))
+
+
+def _dense_gram(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_columns: int) -> np.ndarray:
+    """Multiply out dense chunks of bounded size."""
+    gram, n_rows, height = np.zeros((n_columns, n_columns)), rows[-1] + 1, max(1, _CHUNK_VALUES // n_columns)
     for top in range(0, n_rows, height):
         cells = slice(*np.searchsorted(rows, [top, top + height]))
         chunk = np.zeros((min(height, n_rows - top), n_columns))

@@ -50,7 +50,7 @@ class Routing:
 
     Attributes:
         part_of: maps a shard and the tiers of its features to their parts.
-        n_parts: a bound on the part ids.
+        n_parts: the most partitions that the parts can fill.
         listed_only: whether features that are not listed are left out, which fixes their weights at 0.
             Otherwise they take part with tier 0, starting from 0.
         shares_rows: whether parts of tier 0 weigh each row by the number of them that touch it.

@@ -103,15 +103,17 @@ def minimize(
         raise ValueError("give at least one problem, and penalties that share a group size")
     if not 0 < tolerance < 1 or max_stages < 1:
         raise ValueError("tolerance must lie between 0 and 1, and max_stages must be at least 1")
-    per_pass = min(len(problems), Limits.of(matrix.labels.sparkSession).models_per_pass)
+    passes = _passes(problems, Limits.of(matrix.labels.sparkSession).models_per_pass)
     finished = []
-    with ShardedMatrix.pack(matrix, n_folds, group_by, per_pass) as shards:
-        # Sparse models that start from 0 need only enough candidates for a first core.
-        starts_small = start is None and all(problem.penalty.is_sparse for problem in problems)
-        features = shards.features() if starts_small else pin(shards.features())
-        first = shards.features(leading_only=True) if starts_small else features
-        for numbers in batched(range(len(problems)), per_pass):
-            batch = _Batch.of({number: problems[number] for number in numbers}, loss, n_folds, tolerance)
+    with ShardedMatrix.pack(matrix, n_folds, group_by, n_models=max(map(len, passes))) as shards:
+        features = shards.features()
+        if start is not None or not all(problem.penalty.is_sparse for problem in problems):
+            features = pin(features)
+        for numbered in passes:
+            batch = _Batch.of(numbered, loss, n_folds, tolerance)
+            # Sparse models that start from 0 need only enough candidates for a first core.
+            starts_small = start is None and batch.penalties[0].is_sparse
+            first = shards.features(leading_only=True) if starts_small else features
             finished += _run_stages(shards, batch, WorkingSet.initial(first, batch.penalties, start), max_stages)
 
     weights, summaries = zip(*finished, strict=True)
@@ -122,6 +124,14 @@ def minimize(
     return Solutions(*[table.drop("sample") for table in tables])
 
 
+def _passes(problems: Sequence[Problem], size: int) -> list[dict[int, Problem]]:
+    """Numbered problems that share their stages. Sparse ones stay apart, as they move far fewer features."""
+    kinds = {True: [], False: []}
+    for number, problem in enumerate(problems):
+        kinds[problem.penalty.is_sparse].append((number, problem))
+    return [dict(numbered) for kind in kinds.values() for numbered in batched(kind, size)]
+
+
 @dataclass(frozen=True)
 class _Batch:
     """The models that share a stage, each in a slot of its arrays, and what parts do for them."""
@@ -152,8 +162,9 @@ class _Batch:
         return _Batch(numbers, penalties, fit, self.tolerance)
 
     def part_of(self, shard: Shard, tiers: np.ndarray) -> np.ndarray:
-        """A sample's core is the part after its hashed ones."""
-        return np.where(tiers == _CORE_TIER, shard.sample + shard.width, shard.hashed_parts(self.group_size))
+        """A sample has as many parts as shards, but at least two. The last is its core."""
+        n_hashed = max(1, shard.width - 1)
+        return np.where(tiers == _CORE_TIER, shard.sample + n_hashed, shard.hashed_parts(self.group_size, n_hashed))
 
     def send_gradients(self, shard: Shard, weights: np.ndarray) -> pa.Table:
         return send_gradients(self.fit, self.group_size, shard, weights)
@@ -227,7 +238,7 @@ def _round_stage(shards: ShardedMatrix, batch: _Batch, working_set: WorkingSet,
         listed = marked.withColumns({"tier": or_zero("tier"), "is_frequent": is_frequent}).select(*listed.columns)
         n_listed = working_set.size
 
-    routing = Routing(batch.part_of, shards.n_ids, listed_only=True, shares_rows=True)
+    routing = Routing(batch.part_of, shards.num_partitions, listed_only=True, shares_rows=True)
     with Exchange(shards, batch.fit, routing, listed, n_listed) as exchange:
         messages = exchange.opening
         for done in range(rounds):

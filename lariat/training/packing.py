@@ -108,11 +108,6 @@ class ShardedMatrix:
         """The number of partitions that hold the shards."""
         return self.shards.num_partitions
 
-    @property
-    def n_ids(self) -> int:
-        """A bound on the ids that the samples span: their shares of the width, rounded up, and one spare each."""
-        return self.width + 2 * self.n_samples - 1
-
     @property
     def frequent_from(self) -> int:
         """The number of cells from which a feature is too long to be handed to a task cell by cell."""
@@ -121,13 +116,21 @@ class ShardedMatrix:
     def features(self, leading_only: bool = False) -> DataFrame:
         """Per `sample` (with its `width`) and `feature_id` with a cell: `n_cells`, `n_shards` and `promise`.
 
-        With `leading_only`, each shard reports just the intercept and its most promising features.
+        The intercept, and the features that are among the most promising in some shard, have `is_leading`.
+        With `leading_only`, shards report nothing else.
         """
         lists = "inline(arrays_zip(feature_ids, counts, promises)) AS (feature_id, n_cells, promise)"
         shares = self.packed.selectExpr("sample", "width", "leading_promise", lists)
-        shares = shares.where(f"promise >= leading_promise OR feature_id = {INTERCEPT}") if leading_only else shares
-        return shares.groupBy("sample", "width", "feature_id").agg(
-            F.sum("n_cells").alias("n_cells"), F.count("*").alias("n_shards"), F.sum("promise").alias("promise")
+        is_leading = F.expr(f"promise >= leading_promise OR feature_id = {INTERCEPT}")
+        return (
+            (shares.where(is_leading) if leading_only else shares)
+            .groupBy("sample", "width", "feature_id")
+            .agg(
+                F.sum("n_cells").alias("n_cells"),
+                F.count("*").alias("n_shards"),
+                F.sum("promise").alias("promise"),
+                F.max(is_leading).alias("is_leading"),
+            )
         )
 
     def with_features(
@@ -154,7 +157,7 @@ def _shard_count(n_values: int, n_models: int, cells_per_task: int, cores: int)
 
 
 def _number_samples(labels: DataFrame, fold_sizes: Column, width: int) -> DataFrame:
-    """Give each group its share of the shards, and a range of ids with one to spare for its core part."""
+    """Give each group its share of the shards, and a range of ids with one to spare for a second part."""
     share = F.ceil(F.count("*") / max(1, labels.count()) * width).cast("int").alias("width")
     sized = labels.groupBy("group").agg(share, fold_sizes)
     numbered = with_total_before(sized, F.col("width") + 1, ["group"], "sample")

@@ -70,10 +70,10 @@ class Shard:
         """Per feature, the sum of its cells, each times its factor."""
         return np.add.reduceat(self.values * cell_factors, offsets_of(self.counts)[:-1])
 
-    def hashed_parts(self, group_size: int) -> np.ndarray:
-        """A part for each feature, among as many as the sample has shards. Groups stay together."""
+    def hashed_parts(self, group_size: int, n_parts: int) -> np.ndarray:
+        """A part for each feature, among the sample's first `n_parts` ids. Groups stay together."""
         hashes = (self.feature_ids // group_size).astype(np.uint64) * _GOLDEN_RATIO_64 >> np.uint64(32)
-        return self.sample + hashes.astype(np.int64) % self.width
+        return self.sample + hashes.astype(np.int64) % n_parts
 
 
 @dataclass(frozen=True)

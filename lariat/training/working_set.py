@@ -32,13 +32,17 @@ class WorkingSet:
 
     @classmethod
     def initial(cls, features: DataFrame, penalties: Sequence[Penalty], start: DataFrame | None) -> "WorkingSet":
-        """The given features, less those that are all zero. With no gradient yet, they rank by their promise."""
+        """Choose among `ShardedMatrix.features`. With no gradient to go by yet, they rank by their promise.
+
+        Sparse penalties begin with the leading features and those that have a starting weight.
+        """
         group_size, all_sparse = penalties[0].group_size, all(penalty.is_sparse for penalty in penalties)
         features, weight = features.where("promise > 0"), F.lit(0.0)
         if start is not None:
             features = lookup(features, start.select("feature_id", "coefficient"), ["feature_id"], "left")
             weight = or_zero("coefficient")
         is_active = (weight != 0) | (F.col("feature_id") == INTERCEPT) if all_sparse else F.lit(True)
+        features = features.where(is_active | F.col("is_leading"))
         priority = F.when(is_active, F.col("promise")).otherwise(-1 / F.col("promise"))
         if group_size > 1:
             priority = F.max(priority).over(Window.partitionBy("sample", floor_divide("feature_id", group_size)))

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lariat.training.coordinate_descent import coordinate_descent
-from lariat.training.curvature import Curvature
+from lariat.training.curvature import Curvature, gram_matrix
 from lariat.training.local_solvers import Subproblem, normal_equations, proximal_gradient, solve_precisely
 from lariat.training.penalties import ElasticNet, GroupLasso
 from lariat.training.schedule import Schedule, Span
@@ -33,6 +33,14 @@ def random_problem(seed: int, penalty, size: int = 9) -> tuple[Subproblem, np.nd
     return problem, np.diag(diagonal) + gram + shared.T @ shared
 
 
+@pytest.mark.parametrize("density", [0.0, 0.01, 0.6])
+def test_gram_matrix_of_sparse_and_dense_cells(density):
+    rng = np.random.default_rng(0)
+    matrix = rng.normal(size=(6000, 200)) * (rng.random((6000, 200)) < density)
+    columns, rows = np.nonzero(matrix.T)
+    np.testing.assert_allclose(gram_matrix(rows, columns, matrix[rows, columns], 200), matrix.T @ matrix, atol=1e-9)
+
+
 @examples
 @given(seeds)
 def test_curvature_multiplies_like_its_matrix_and_is_dominated_by_its_bound(seed):
