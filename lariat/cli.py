@@ -48,6 +48,9 @@ def build_parser() -> argparse.ArgumentParser:
         "--local-fraction", type=float, default=defaults.schedule.local_fraction, help="steps per round and feature"
     )
     train.add_argument("--order", choices=["random", "cyclic"], default=defaults.schedule.order, help="order of steps")
+    train.add_argument(
+        "--damping", choices=["blocks", "rows"], default=defaults.damping, help="use rows with very many blocks"
+    )
     train.add_argument("--seed", type=int, default=defaults.schedule.seed, help="seed of the random order")
     train.add_argument("--trace-every", type=int, default=defaults.trace_every, help="trace period; 0 turns it off")
     fit.add_argument("--tolerance", type=float, default=DEFAULT_TOLERANCE, help="relative gap at which to stop")
@@ -71,6 +74,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
         options.rounds,
         Schedule(options.local_fraction, options.order, options.seed, options.num_features),
         options.trace_every,
+        options.damping,
     )
     trace = jobs.train_and_evaluate(spark, options.train, options.output, settings, options.test)
     trace.orderBy("round").show(len(settings.traced_rounds))

@@ -51,6 +51,13 @@ def block_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.block_count_sweep(matrix, LASSO, [fewest, 2 * fewest, 4 * fewest], rounds=5)
 
 
+def row_damping_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How little progress per round 16 times as many blocks cost when steps are damped row by row."""
+    matrix = Tables(spark, data_dir).matrix()
+    fewest = default_block_count(matrix)
+    return tuning.block_count_sweep(matrix, LASSO, [fewest, 16 * fewest], rounds=5, damping="rows")
+
+
 def local_steps_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The progress per round that local work buys, at 10, 100 and 300 percent of one step per feature."""
     matrix = Tables(spark, data_dir).matrix()

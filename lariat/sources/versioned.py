@@ -6,6 +6,7 @@ that already counts does nothing. Nothing is ever deleted: folders older than th
 version can be expired by the storage's own retention rules.
 """
 
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,9 +19,12 @@ from lariat.operators.joins import lookup
 from lariat.workspace import hadoop_path, small_table, union_all
 
 _WHOLE, _CHANGES = "whole", "changes"
+_MARKER = re.compile(rf"/_complete/v_(-?\d+)_({_WHOLE}|{_CHANGES})_(\w+)")
 
 
 class Version(NamedTuple):
+    """One write of a version. Each attempt has a folder of its own, so none ever overwrites another."""
+
     number: int
     kind: str
     attempt: str
@@ -127,5 +131,8 @@ class VersionedTable:
         markers, files = hadoop_path(self.spark, f"{self.path}/_complete")
         if not files.exists(markers):
             return []
-        names = (status.getPath().getName().split("_") for status in files.listStatus(markers))
-        return sorted(Version(int(number), kind, attempt) for _, number, kind, attempt in names)
+        # A long-running stream leaves many markers, so they cross from the JVM as one string.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(markers))
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(Version(int(number), kind, attempt) for number, kind, attempt in _MARKER.findall(listing))

@@ -6,6 +6,10 @@ changes of all blocks, so the objective never rises.
 
 A block too large for one task is cut into parts that take turns within the round, each seeing the
 changes of the block's earlier parts. This keeps the method exact at the cost of more exchanges.
+
+Both slow a run down on very large data: many blocks shrink every step, and few need many turns. Damping
+by `rows` avoids that. It counts each row only as often as there are parts that touch it, which is just
+as safe, and lets all parts move at once.
 """
 
 import logging
@@ -14,6 +18,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, product
+from typing import Literal
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -43,6 +48,7 @@ from lariat.workspace import pin, small_table, union_all
 
 logger = logging.getLogger(__name__)
 
+Damping = Literal["blocks", "rows"]
 RunName = int | float | str
 
 _ONE_MODEL = DataFit(SQUARED, uses_fold=np.array([[True]]), tests_fold=np.array([[False]]))
@@ -96,10 +102,12 @@ class FeatureBlocks:
         tiers: the most parts that a block was cut into.
     """
 
-    def __init__(self, matrix: ShardedMatrix, num_blocks: int, start: DataFrame | None = None):
+    def __init__(
+        self, matrix: ShardedMatrix, num_blocks: int, start: DataFrame | None = None, damping: Damping = "blocks"
+    ):
         if num_blocks < 1:
             raise ValueError(f"num_blocks must be at least 1, got {num_blocks}")
-        self.num_blocks = num_blocks
+        self.num_blocks, self._by_rows = num_blocks, damping == "rows"
         features = pin(_describe_features(matrix, num_blocks, start))
         self.features = features.select("feature_id")
         blocks = features.groupBy("block_id").agg(
@@ -116,14 +124,15 @@ class FeatureBlocks:
                 F.coalesce(F.max("span.tiers"), F.lit(1)), F.min("span.block_size")
             ).first()
             n_listed = self.n_features
-            logger.warning("blocks are cut into up to %d parts that take turns; more blocks may be faster", self.tiers)
         else:
             features = features.withColumn("tier", F.lit(0))
+        if self.tiers > 1 and not self._by_rows:
+            logger.warning("blocks are cut into up to %d parts that take turns; damping by rows needs none", self.tiers)
 
         listed = features.where("is_listed OR tier > 0").select(
             "sample", "feature_id", "tier", "is_frequent", F.array(or_zero("coefficient")).alias("weights")
         )
-        routing = Routing(partial(_part_of, num_blocks), n_parts=num_blocks * self.tiers)
+        routing = Routing(partial(_part_of, num_blocks), num_blocks * self.tiers, shares_rows=self._by_rows)
         self.exchange = Exchange(matrix, _ONE_MODEL, routing, listed, n_listed, spans)
 
     def descend(
@@ -136,8 +145,9 @@ class FeatureBlocks:
     ) -> Iterator[Snapshot]:
         """Run on from round `rounds_done`, giving a snapshot after each of the ascending rounds `stops`."""
         steps = schedule.steps(self.n_features, self.num_blocks)
-        turns = 1 if self.tiers == 1 else self.tiers * schedule.laps(steps, self._smallest_cut_block)
-        rule = _BlockRule(self.num_blocks, penalty, schedule, steps, turns, solver)
+        takes_turns = self.tiers > 1 and not self._by_rows
+        turns = self.tiers * schedule.laps(steps, self._smallest_cut_block) if takes_turns else 1
+        rule = _BlockRule(self.num_blocks, self._by_rows, penalty, schedule, steps, turns, solver)
         messages, elapsed = self.exchange.opening, 0.0
         for stop in stops:
             began = time.perf_counter()
@@ -215,6 +225,7 @@ class _BlockRule:
     """What parts and shards do in the turns of a round."""
 
     num_blocks: int
+    by_rows: bool
     penalty: ElasticNet
     schedule: Schedule
     steps: int | None
@@ -226,9 +237,13 @@ class _BlockRule:
         size = len(part.feature_ids)
         place = part.span or {"block_size": size, "offset": 0, "tiers": 1}
         span = Span(block=part.part % self.num_blocks, size=size, tier=part.tier, **place)
-        visits, weights = self.schedule.visits(span, self.steps, round_no, turn), state.weights
+        if self.by_rows:
+            visits = self.schedule.all_visits(span, self.steps, round_no)
+        else:
+            visits = self.schedule.visits(span, self.steps, round_no, turn)
+        weights = state.weights
         if len(visits):
-            curvature = part.curvature(self.num_blocks / part.fold_sizes)
+            curvature = part.curvature((1 if self.by_rows else self.num_blocks) / part.fold_sizes)
             start, pull = weights.flatten(), state.pulls.flatten()
             problem = Subproblem(part.feature_ids, start, pull, curvature, self.penalty, visits)
             weights = np.asarray(self.solver(problem), dtype=np.float64)[..., None]

@@ -53,13 +53,15 @@ class Routing:
         n_parts: the most partitions that the parts can fill.
         listed_only: whether features that are not listed are left out, which fixes their weights at 0.
             Otherwise they take part with tier 0, starting from 0.
-        shares_rows: whether parts of tier 0 weigh each row by the number of them that touch it.
+        shares_rows: whether parts weigh each row by the number of them that touch it.
+        separate_tier: a tier whose parts stay out of that weighing.
     """
 
     part_of: Callable[[Shard, np.ndarray], np.ndarray]
     n_parts: int
     listed_only: bool = False
     shares_rows: bool = False
+    separate_tier: int = -1
 
 
 @dataclass(frozen=True)
@@ -176,7 +178,7 @@ def _open(routing: Routing, fit: DataFit, shard: Shard, listed: pa.Table) -> pa.
         "totals": in_one_list(totals, shard.shard, n_parts),
         **destinations.split(slice(None), feature_ids=ids, vectors=pulls),
         **destinations.split(kept, kept_ids=ids[kept], kept_weights=weights[kept], kept_probes=weights[kept]),
-        **cut_pieces(shard, destinations, tiers, is_frequent, routing.shares_rows & (tiers == 0)),
+        **cut_pieces(shard, destinations, tiers, is_frequent, routing.shares_rows & (tiers != routing.separate_tier)),
     }
     return to_table(_OPENING, columns)
 

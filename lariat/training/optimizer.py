@@ -238,7 +238,9 @@ def _round_stage(shards: ShardedMatrix, batch: _Batch, working_set: WorkingSet,
         listed = marked.withColumns({"tier": or_zero("tier"), "is_frequent": is_frequent}).select(*listed.columns)
         n_listed = working_set.size
 
-    routing = Routing(batch.part_of, shards.num_partitions, listed_only=True, shares_rows=True)
+    routing = Routing(
+        batch.part_of, shards.num_partitions, listed_only=True, shares_rows=True, separate_tier=_CORE_TIER
+    )
     with Exchange(shards, batch.fit, routing, listed, n_listed) as exchange:
         messages = exchange.opening
         for done in range(rounds):

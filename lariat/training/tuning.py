@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lariat.functions.numeric import or_zero, square
 from lariat.operators.matrix import LabeledMatrix
-from lariat.training.descent import FeatureBlocks, RunName, objectives
+from lariat.training.descent import Damping, FeatureBlocks, RunName, objectives
 from lariat.training.estimators import fit
 from lariat.training.packing import ShardedMatrix
 from lariat.training.penalties import ElasticNet
@@ -19,13 +19,13 @@ _TRIALS = "num_blocks int, local_fraction double, rounds int, elapsed_ms double,
 
 
 def block_count_sweep(
-    matrix: LabeledMatrix, penalty: ElasticNet, block_counts: Sequence[int], rounds: int
+    matrix: LabeledMatrix, penalty: ElasticNet, block_counts: Sequence[int], rounds: int, damping: Damping = "blocks"
 ) -> DataFrame:
     """The `objective` after each `round` for each `num_blocks`, with one visit to every feature per round."""
     snapshots = {}
     with ShardedMatrix.pack(matrix) as shards:
         for num_blocks in block_counts:
-            with FeatureBlocks(shards, num_blocks) as blocks:
+            with FeatureBlocks(shards, num_blocks, damping=damping) as blocks:
                 snapshots[num_blocks] = list(blocks.descend(penalty, ONE_SWEEP, range(1, rounds + 1)))
     return objectives(snapshots).withColumnRenamed("run", "num_blocks")
 

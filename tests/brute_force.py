@@ -149,7 +149,13 @@ def minimum(data: Data, reg_param: float, l1_ratio: float = 1.0) -> float:
 
 
 def block_rounds(
-    data: Data, num_blocks: int, reg_param: float, l1_ratio: float = 1.0, steps: int | None = None, start=()
+    data: Data,
+    num_blocks: int,
+    reg_param: float,
+    l1_ratio: float = 1.0,
+    steps: int | None = None,
+    start=(),
+    by_rows: bool = False,
 ) -> Iterator[np.ndarray]:
     """The weights after each round of cyclic block descent, each block on its own copy of the residuals."""
     weights, by_column = data.vector(start), np.argsort(data.columns, kind="stable")
@@ -158,16 +164,18 @@ def block_rounds(
     blocks = [present[data.feature_ids[present] % num_blocks == block] for block in range(num_blocks)]
     cycles = [itertools.cycle(block) for block in blocks]
     l1, l2 = data.n * reg_param * l1_ratio, data.n * reg_param * (1 - l1_ratio)
+    blocks_in_row = sum(np.bincount(data.rows, np.isin(data.columns, block), data.n) > 0 for block in blocks)
+    damping = blocks_in_row if by_rows else np.full(data.n, num_blocks)
     while True:
         residuals = data.labels - data.scores(weights)
         for block, cycle in zip(blocks, cycles, strict=True):
             own = residuals.copy()
             for feature in itertools.islice(cycle, steps or len(block)):
                 rows, column = data.rows[cells[feature]], data.values[cells[feature]]
-                curvature = num_blocks * column @ column
+                curvature = damping[rows] * column @ column
                 target = column @ own[rows] + curvature * weights[feature]
                 moved = shrink(target, l1) / (curvature + l2) if curvature else 0.0
-                own[rows] -= num_blocks * column * (moved - weights[feature])
+                own[rows] -= damping[rows] * column * (moved - weights[feature])
                 weights[feature] = moved
         yield weights.copy()
 

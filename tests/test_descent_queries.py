@@ -10,6 +10,7 @@ from lariat.sources.tables import Tables
 from lariat.training.descent import FeatureBlocks
 from lariat.training.packing import ShardedMatrix
 from lariat.training.penalties import ElasticNet
+from lariat.training.runs import RunSettings, train
 from lariat.training.schedule import Schedule
 from tests import brute_force
 from tests.brute_force import Data, first_rounds
@@ -53,6 +54,26 @@ def test_block_count_sweep(spark, training_dir, data):
     np.testing.assert_allclose(rows_of(descent.block_count_sweep(spark, training_dir)), expected, rtol=1e-9)
 
 
+def test_row_damping_sweep(spark, training_dir, data):
+    expected = [
+        (num_blocks, round_no, data.objective(weights, 0.01))
+        for num_blocks in (4, 64)
+        for round_no, weights in enumerate(first_rounds(5, data, num_blocks, 0.01, by_rows=True), 1)
+    ]
+    np.testing.assert_allclose(rows_of(descent.row_damping_sweep(spark, training_dir)), expected, rtol=1e-9)
+    assert expected[-1][-1] < data.objective(first_rounds(15, data, 64, 0.01)[-1], 0.01)
+
+
+def test_with_row_damping_the_parts_of_a_cut_block_move_at_once_and_never_lose_ground(spark, awkward_dir, limits):
+    data = brute_force.training_matrix(awkward_dir)
+    settings = RunSettings(rounds=4, schedule=Schedule(2.5, "cyclic"), trace_every=1, damping="rows")
+    with limits(cells_per_task=300):
+        model, trace = train(Tables(spark, awkward_dir).matrix(), settings)
+    objectives = [objective for _, objective in rows_of(trace, "round", "objective")]
+    assert (np.diff([data.objective(data.vector([]), 0.01), *objectives]) < 0).all()
+    assert objectives[-1] == pytest.approx(data.objective(data.vector(as_dict(model.coefficients)), 0.01))
+
+
 def test_local_steps_sweep(spark, training_dir, data):
     expected = []
     for percent in (10, 100, 300):

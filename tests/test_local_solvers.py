@@ -109,6 +109,8 @@ def test_parts_of_a_cut_block_share_its_steps(sizes, steps, round_no):
     def visited(schedule: Schedule) -> list[int]:
         turns = range(len(sizes) * schedule.laps(steps, total))
         runs = [span.offset + schedule.visits(span, steps, round_no, turn) for turn in turns for span in spans]
+        at_once = [span.offset + schedule.all_visits(span, steps, round_no) for span in spans]
+        assert sorted(np.concatenate(at_once)) == sorted(np.concatenate(runs))
         return np.concatenate(runs).tolist()
 
     count = steps or total
