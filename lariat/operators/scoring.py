@@ -83,6 +83,7 @@ def _with_residual(predictions: DataFrame) -> DataFrame:
 def _scores(examples: Examples, weights: DataFrame, n_weights: int | None = None) -> DataFrame:
     """Each example's own columns and, under the name of each weight column, its product with it."""
     names = [name for name in weights.columns if name != "feature_id"]
+    # The count keeps the aggregation valid when there is no model at all.
     sums = [F.count("*"), *[F.expr(f"sum(value * {name}) AS {name}") for name in names]]
     if isinstance(examples, LabeledMatrix):
         own = examples.labels.columns

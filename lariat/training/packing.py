@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from lariat.functions.numeric import or_zero
 from lariat.limits import Limits
 from lariat.operators.joins import lookup
 from lariat.operators.matrix import LabeledMatrix
@@ -23,8 +24,10 @@ from lariat.workspace import pin, ship_package
 
 _FEWEST_SHARDS = 4
 _CELLS_WORTH_A_CORE = 250_000
+# The weights and gradients of this many models take about as much memory as the cells themselves.
 _MODELS_PER_CELL_BUDGET = 4
 _FREQUENT_FEATURES_PER_TASK = 64
+# A typical residual as a share of a typical label; it only steers which features are tried first.
 _LIKELY_RESIDUAL = 0.3
 
 _BUNDLE = pa.schema({"shard": pa.int32(), **dict.fromkeys(["row_ids", "feature_ids", "values"], pa.binary())})
@@ -67,7 +70,7 @@ class ShardedMatrix:
         """Spread the examples evenly over shards by a hash of `row_id`.
 
         With several folds, the labels need a `fold` column counting from 0. With `group_by`, each
-        value of that label column becomes a sample, with shards in proportion to its size.
+        value of that label column becomes a sample, with shards in proportion to its cells.
         """
         spark = matrix.labels.sparkSession
         ship_package(spark)
@@ -84,7 +87,7 @@ class ShardedMatrix:
             terms = matrix.terms.withColumns(only_sample)
         else:
             labels = labels.select("row_id", "label", "fold", F.struct(group_by).alias("group"))
-            samples = _number_samples(labels, fold_sizes, width)
+            samples = _number_samples(labels, matrix.terms, fold_sizes, n_values // width + 1)
             n_samples = samples.count()
             labels = lookup(labels, samples, ["group"], rows=n_samples * n_folds)
             terms = matrix.summed_terms().join(labels.select("row_id", "sample", "width"), "row_id")
@@ -140,6 +143,7 @@ class ShardedMatrix:
 
         The table is keyed by `sample` and `feature_id`, and is no larger than `rows` rows of scalars.
         """
+        # The alias gives the key a new identity, which a cogroup of a table with itself needs.
         links = self.shards.table.selectExpr("sample", "shard AS shard", "explode(feature_ids) AS feature_id")
         return self.shards.deliver(lookup(links, table, ["sample", "feature_id"], rows=rows), task, schema)
 
@@ -156,10 +160,11 @@ def _shard_count(n_values: int, n_models: int, cells_per_task: int, cores: int)
     return max(_FEWEST_SHARDS, math.ceil(load / cells_per_task), min(cores, load // _CELLS_WORTH_A_CORE))
 
 
-def _number_samples(labels: DataFrame, fold_sizes: Column, width: int) -> DataFrame:
+def _number_samples(labels: DataFrame, terms: DataFrame, fold_sizes: Column, values_per_shard: int) -> DataFrame:
     """Give each group its share of the shards, and a range of ids with one to spare for a second part."""
-    share = F.ceil(F.count("*") / max(1, labels.count()) * width).cast("int").alias("width")
-    sized = labels.groupBy("group").agg(share, fold_sizes)
+    n_terms = terms.groupBy("row_id").agg(F.count("*").alias("n_terms"))
+    width = F.ceil(F.sum(1 + or_zero("n_terms")) / values_per_shard).cast("int").alias("width")
+    sized = labels.join(n_terms, "row_id", "left").groupBy("group").agg(width, fold_sizes)
     numbered = with_total_before(sized, F.col("width") + 1, ["group"], "sample")
     return pin(numbered.withColumn("sample", F.col("sample").cast("int")))
 

@@ -124,6 +124,14 @@ def test_many_random_problems_are_each_solved_within_their_proof(spark, limits,
         assert outcome.dual_bound <= least + 1e-12 and reached <= 1.01 * least + 1e-12
 
 
+def test_a_small_group_with_long_rows_gets_the_shards_that_its_cells_need(spark, limits):
+    labels = spark.range(1000).selectExpr("id AS row_id", "1d AS label", "id < 50 AS is_long")
+    cells = labels.selectExpr("row_id", "explode(sequence(1L, if(is_long, 400, 1))) AS feature_id", "1d AS value")
+    with limits(cells_per_task=2000), ShardedMatrix.pack(LabeledMatrix(labels, cells), group_by="is_long") as shards:
+        widths = as_dict(shards.samples, "group.is_long", "width")
+    assert widths[False] <= 2 and 10 <= widths[True] <= shards.width
+
+
 def test_fewer_examples_than_shards(spark):
     assert tiny.dense(fit_lasso(tiny.matrix_of(spark, ["2 1:1"]), 0.5).coefficients) == pytest.approx([1.5, 0, 0])
 
