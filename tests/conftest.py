@@ -1,7 +1,6 @@
 """Fixtures: one local Spark session, the data folders, and limits small enough to force the large-data routes."""
 
 import os
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql import SparkSession
 from lariat.limits import SETTINGS
 from lariat.workspace import session_settings
 from tests.awkward_tables import write_awkward_tables
+from tests.support import given_folder
 
 AWKWARD = "awkward"
 
@@ -20,7 +20,7 @@ def _folder_names(*default: str) -> list[str]:
 
 
 def _locate(name: str, request: pytest.FixtureRequest) -> str:
-    return request.getfixturevalue("awkward_dir") if name == AWKWARD else str(Path(os.environ["TEST_DATA_DIR"], name))
+    return request.getfixturevalue("awkward_dir") if name == AWKWARD else given_folder(name)
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Helpers for comparing tables and interrupting jobs."""
 
 import math
+import os
 from contextlib import contextmanager
 from unittest import mock
 
@@ -13,6 +14,13 @@ from lariat.sources.versioned import VersionedTable
 from tests.awkward_tables import SCHEMAS
 
 
+def given_folder(name: str) -> str:
+    """A data folder such as `sf0.001`, below the one that `TEST_DATA_DIR` names."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
