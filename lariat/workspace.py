@@ -10,6 +10,7 @@ import weakref
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from pathlib import Path
 
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _contexts_with_package = weakref.WeakSet()
+_scoped_folders: ContextVar[list[str]] = ContextVar("scratch folders of the innermost scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,6 +43,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/lariat/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path that is removed when the enclosing `scratch_scope` ends, or else when the application does."""
+    folder = new_folder(spark, purpose)
+    location, files = hadoop_path(spark, folder)
+    files.mkdirs(location)
+    files.deleteOnExit(location)
+    _scoped_folders.get([]).append(folder)
+    return f"{folder}/data"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made in a `with` block at its end. Tables in them cannot be read afterwards."""
+    made = []
+    outer = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in made:
+            location, files = hadoop_path(spark, folder)
+            files.delete(location, True)
+            files.cancelDeleteOnExit(location)
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """A path as Hadoop's `Path`, and the `FileSystem` that holds it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -69,9 +96,9 @@ def pin(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def pin_columns(table: DataFrame, purpose: str) -> DataFrame:
-    """Like `pin`, but as Parquet: for large tables whose readers each need only some columns."""
-    return save(table, new_folder(table.sparkSession, purpose))
+def pin_columns(table: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like `pin`, but as Parquet in a `scratch_folder`: for large tables whose readers each need only a part."""
+    return save(table, scratch_folder(table.sparkSession, purpose), partition_by)
 
 
 def save(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
