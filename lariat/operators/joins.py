@@ -39,9 +39,16 @@ def lookup(
     return salted_join(facts, table, keys, how)
 
 
-def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that spreads each frequent key of `facts` over as many tasks as its rows need."""
+def salted_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", n_facts: int | None = None
+) -> DataFrame:
+    """A shuffle join that spreads each frequent key of `facts` over as many tasks as its rows need.
+
+    `n_facts` is a known bound on their number. If one task could take them all, no key needs a salt.
+    """
     keys = list(keys)
+    if n_facts is not None and n_facts <= Limits.of(facts.sparkSession).cells_per_task:
+        return facts.join(table, keys, how)
     hot_keys = F.broadcast(_frequent_keys(facts, keys, broadcast_rows(table)).where("_load > 1"))
     salts = F.coalesce(F.ceil("_load"), F.lit(1))
     spread = facts.join(hot_keys, keys, "left").select(
