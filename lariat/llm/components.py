@@ -28,11 +28,11 @@ def smallest_reachable(root: np.ndarray, left: np.ndarray, right: np.ndarray) ->
 def with_component_minimum(nodes: DataFrame, links: DataFrame, column: str) -> DataFrame:
     """Replace `column` of each `node` by its minimum over all nodes that `links` (`node`, `other`) connect it to.
 
-    `nodes` has one row per node and is read twice, so it should be pinned.
+    `nodes` has one row per node. Both tables are read more than once, so they should be pinned.
     """
     members = pin(connected_components(links).join(nodes.select("node", column), "node"))
     minima = members.groupBy("component").agg(F.min(column).alias("_minimum"))
-    linked = salted_join(members, minima, ["component"]).select("node", "_minimum")
+    linked = salted_join(members, minima, ["component"], n_facts=members.count()).select("node", "_minimum")
     return nodes.join(linked, "node", "left").withColumn(column, F.coalesce("_minimum", column)).drop("_minimum")
 
 
@@ -45,16 +45,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     most_links = Limits.of(links.sparkSession).cells_per_task // _CELLS_PER_LINK
     links, steps = links.select("node", "other").where("node != other"), []
-    while not steps or links.count() > most_links:
-        steps.append(pin(_leaders(links, seed=len(steps))))
+    while (n_links := links.count()) > (most_links if steps else 0):
+        leaders = pin(_leaders(links, seed=len(steps)))
+        steps.append((leaders, 2 * n_links))
         # A checkpoint would inherit the joins' size estimate, whose digits multiply from step to step.
-        links = pin_columns(_contracted(links, steps[-1]), "links")
+        links = pin_columns(_contracted(links, n_links, leaders), "links")
 
     ship_package(links.sparkSession)
     components = links.coalesce(1).mapInArrow(_finish, "node long, component long")
-    for leaders in reversed(steps):
+    for leaders, most_nodes in reversed(steps):
         of_leaders = components.withColumnRenamed("node", "leader")
-        components = salted_join(leaders, of_leaders, ["leader"], "left")
+        components = salted_join(leaders, of_leaders, ["leader"], "left", most_nodes)
         components = components.select("node", F.coalesce("component", "leader").alias("component"))
     return components
 
@@ -68,9 +69,9 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy(F.col("end").alias("node")).agg(F.min_by("first.node", "first.rank").alias("leader"))
 
 
-def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contracted(links: DataFrame, n_links: int, leaders: DataFrame) -> DataFrame:
     for _ in ("node", "other"):
-        links = salted_join(links, leaders, ["node"]).selectExpr("other AS node", "leader AS other")
+        links = salted_join(links, leaders, ["node"], n_facts=n_links).selectExpr("other AS node", "leader AS other")
     ordered = links.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
     return ordered.distinct()
 

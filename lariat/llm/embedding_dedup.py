@@ -76,7 +76,8 @@ def near_duplicate_vectors(
     groups = with_component_minimum(distinct.drop("scope", "embedding"), links, "component_id")
     groups = groups.join(totals, "node", "left").withColumn("n_links", or_zero("n_links") + F.col("n_copies") - 1)
 
-    linked = salted_join(members.where("usable"), groups, _DIGEST).select("vec_id", "n_links", "component_id")
+    linked = salted_join(members.where("usable"), groups, _DIGEST, n_facts=members.count())
+    linked = linked.select("vec_id", "n_links", "component_id")
     alone = members.where("NOT usable").select("vec_id", F.lit(0), "vec_id")
     return linked.union(alone).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
 

@@ -136,7 +136,8 @@ def _with_group_minimum(members: DataFrame, rank: Column, settings: SimHash) ->
     routed = distinct.select("node", F.explode(F.array(*bands)).alias("bucket"))
     compare = partial(_spanning_links, settings=settings)
     links = meet_in_buckets(routed, n_bands * distinct.count(), settings.slice_rows, compare, "node long, other long")
-    return salted_join(members, with_component_minimum(distinct, pin(links), "minimum"), ["node"])
+    groups = with_component_minimum(distinct, pin(links), "minimum")
+    return salted_join(members, groups, ["node"], n_facts=members.count())
 
 
 def _spanning_links(meeting: Meeting, settings: SimHash) -> pa.Table:
