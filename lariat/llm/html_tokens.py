@@ -136,7 +136,9 @@ def _opening(tag: str, attributes: str) -> str:
     """The token for a start tag. Its signature is the tag and its first class or its id, without any numbers."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)}
+    # The id of a heading repeats its text, and names such as `has-sidebar` or `tag-social` describe the article.
+    purpose = "" if tag in HEADINGS else re.sub(r"\b(?:has|with|no|tag|category)-\S+", "", names)
+    words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", purpose)}
     is_hidden = "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", ""))
     mark = OPEN_FURNITURE if tag in _FURNITURE_TAGS or is_hidden or words & _FURNITURE_WORDS else OPEN
     return ".".join([mark + tag, *(re.sub(r"\d+", "", name) for name in names.split()[:1])])

@@ -11,8 +11,8 @@ _RUNNING_TEXT = HEADINGS | {SLOT, "blockquote", "dd", "dl", "dt", "figcaption",
 # Elements that may frame the whole page, whatever their class says.
 _FRAMES = frozenset(["article", "div", "form", "main", "section", "table", "td", "tr"])
 
-# A text belongs to the template if its slot shows it on this share of its pages, and on at least so many pages.
-_TEMPLATE_SHARE, _TEMPLATE_PAGES, _TEMPLATE_PAGES_IN_ARTICLE = 0.8, 2, 4
+# A text is part of the template if it fills its slot on this share of the pages, and beside so many different stories.
+_TEMPLATE_SHARE, _TEMPLATE_STORIES, _TEMPLATE_STORIES_IN_ARTICLE = 0.8, 2, 4
 # Pages are copies of one another, and tell nothing about the template, if a smaller share of their text varies.
 _LEAST_VARYING_SHARE = 0.2
 
@@ -46,6 +46,7 @@ class Layout:
         self.wrapper = wrapper
         self.parents = {child: node for node in wrapper.walk() for child in node.children}
         slots = list(_open_slots(wrapper))
+        self.stories = _stories(slots)
         self.varying = {slot: self._without_template(slot) for slot in slots}
         all_length = sum(_prose_length(slot.blocks) for slot in slots)
         if sum(map(_prose_length, self.varying.values())) < _LEAST_VARYING_SHARE * all_length:
@@ -68,10 +69,16 @@ class Layout:
 
     def _without_template(self, slot: Node) -> list[Block]:
         in_article = any(node.tag == "article" for node in self._ancestors(slot))
-        fewest = _TEMPLATE_PAGES_IN_ARTICLE if in_article else _TEMPLATE_PAGES
-        needed = max(fewest, _TEMPLATE_SHARE * len(set(slot.pages)))
-        n_pages = Counter(text for text, _ in {(block.text, block.page) for block in slot.blocks})
-        return [block for block in slot.blocks if n_pages[block.text] < needed]
+        fewest_stories = _TEMPLATE_STORIES_IN_ARTICLE if in_article else _TEMPLATE_STORIES
+        fewest_pages, pages_of = _TEMPLATE_SHARE * len(set(slot.pages)), defaultdict(set)
+        for block in slot.blocks:
+            pages_of[block.text].add(block.page)
+        template = {
+            text
+            for text, pages in pages_of.items()
+            if len(pages) >= fewest_pages and len({self.stories.get(page, page) for page in pages}) >= fewest_stories
+        }
+        return [block for block in slot.blocks if block.text not in template]
 
     def _densest(self) -> Node:
         lengths = Counter()
@@ -103,6 +110,15 @@ class Layout:
         return [block for slot in own.children for block in slot.blocks] if own else headlines
 
 
+def _stories(slots: list[Node]) -> dict[int, str]:
+    """What tells a page from others, but not from its copies: its longest text in the most varied slot."""
+    most_varied = max(slots, key=lambda slot: sum(map(len, {block.text for block in slot.blocks})), default=Node(SLOT))
+    uses = Counter(block.text for block in most_varied.blocks)
+    common = _TEMPLATE_SHARE * len(set(most_varied.pages))
+    ranked = sorted(most_varied.blocks, key=lambda block: (uses[block.text] < common, len(block.text)))
+    return {block.page: block.text for block in ranked}
+
+
 def _open_slots(node: Node) -> Iterator[Node]:
     """The slots at or below a node that are not inside furniture."""
     if node.signature == SLOT:
@@ -113,7 +129,7 @@ def _open_slots(node: Node) -> Iterator[Node]:
 
 
 def _frames_the_page(node: Node) -> bool:
-    """Whether an element such as `<div class="with-sidebar">` holds the page's main part or a headline with prose."""
+    """Whether an element such as `<div class="sidebar-left">` holds the page's main part or a headline with prose."""
     if node.tag not in _FRAMES:
         return False
     below = list(node.walk())

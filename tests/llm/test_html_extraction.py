@@ -23,13 +23,14 @@ TEMPLATES = {
         "<aside><p>{advert}</p></aside><form><label>Mail</label><p>{advert}</p></form><footer>{notice}</footer>"
     ),
     "named": (
-        '<div class="page with-sidebar"><div id="mainMenu">{menu}</div><div class="cookie-notice">{notice}</div>'
+        '<div class="page sidebar-left"><div id="mainMenu">{menu}</div><div class="cookie-notice">{notice}</div>'
         '<h1>{title}</h1><div class="post-7">{paragraphs}</div><div class="sidebar"><p>{advert}</p></div>'
         '<div class="comments">{comments}</div></div>'
     ),
     "opaque": (
         '<div class="xa">{menu}</div>{sometimes}<div class="xb"><div class="xc"><h1>{title}</h1>{paragraphs}'
-        '<p class="xd">{notice}</p><ul>{menu}</ul></div><div class="xe">{comments}</div></div><div class="xf">{advert}</div>'
+        '<p class="xd">{notice}</p><ul>{menu}</ul></div><div class="xe">{comments}</div></div>'
+        '<div class="xf">{advert}</div>'
     ),
     "bare": (
         "<div>{menu}</div>{sometimes}<div><h1>{title}</h1>{paragraphs}<p>{notice}</p></div><div>{comments}</div>"
@@ -39,6 +40,7 @@ TEMPLATES = {
         "<table><tr><td>{menu}<td><h1>{title}</h1>{paragraphs}<td><p>{advert}<tr><td colspan=3>{notice}</table>"
     ),
 }
+TAG_SOUP = "<div> </div> <p> </p> <li> <td> <nav> <h1> <article> a b <".split()
 
 
 def line(seed: int, n_words: int) -> str:
@@ -48,6 +50,7 @@ def line(seed: int, n_words: int) -> str:
 def page_and_article(template: str, number: int) -> tuple[str, str]:
     blocks = [line(100 * number + at, 40) for at in range(2 + number % 4)]
     marked = [f"<h2>{block}</h2>" if at == 2 else f"<p>{block}</p>" for at, block in enumerate(blocks)]
+    comments = [f"<div><h4>Reader {at}</h4><p>{line(7_000 + 50 * number + at, 35)}</div>" for at in range(number)]
     page = TEMPLATES[template].format(
         title=f"Story {number}",
         paragraphs="".join(marked),
@@ -55,7 +58,7 @@ def page_and_article(template: str, number: int) -> tuple[str, str]:
         advert=line(-number - 1, 12),
         notice=line(99_999, 60),
         sometimes=f"<div>{line(88_888 + number, 9)}</div>" * (number % 3 == 1),
-        comments="".join(f"<div><h4>Reader {at}</h4><p>{line(7_000 + 50 * number + at, 35)}</div>" for at in range(number)),
+        comments="".join(comments),
     )
     return page, " ".join([f"Story {number}", *blocks])
 
@@ -87,6 +90,13 @@ def test_a_lone_page_and_its_copies_keep_their_article(template):
     assert extracted(*[page] * 6) == [article] * 6
 
 
+def test_what_only_the_copies_of_one_page_share_is_not_template():
+    cases = [page_and_article("semantic", number) for number in range(9)]
+    page, article = cases[0]
+    cases += [(page.replace("</article>", "<blockquote>Quoted</blockquote></article>"), f"{article} Quoted")] * 6
+    assert extracted(*(page for page, _ in cases)) == [article for _, article in cases]
+
+
 def test_a_host_may_use_several_templates():
     cases = [page_and_article(template, number) for number in range(8) for template in ("semantic", "opaque", "table")]
     assert extracted(*(page for page, _ in cases)) == [article for _, article in cases]
@@ -111,6 +121,7 @@ def test_mismatches_become_slots_options_and_repeats():
         ('<script>var t="</p>";</script><style>p{}</style><!-- <p>no --><p title="a>b">yes', "yes"),
         ('<p>See <a href="/x">this</a> page.<button>Like</button><span hidden>no</span></p>', "See this page."),
         ('<p>seen</p><p style="display: none">unseen</p><script>never closed <p>', "seen"),
+        ('<article class="has-comments"><h2 id="related-work">Work</h2><p>done', "Work done"),
         ("<nav>Home</nav><footer>Bye</footer>", ""),
         ("<div>" * 5000 + "deep", "deep"),
         ("&#" + "9" * 5000 + ";", "�"),
@@ -122,13 +133,12 @@ def test_markup_is_read_like_a_browser_would(page, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(re.findall("<[^>]*>|.", "<div></div><p></p><li><td><nav><h1><article>ab<"))), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(TAG_SOUP)), min_size=1))
 def test_every_text_of_any_pages_lands_in_exactly_one_slot(pieces):
     streams = [tokenize("".join(page)) for page in pieces]
     placed = sorted(block[:2] for node in infer_wrapper(enumerate(streams)).walk() for block in node.blocks)
-    assert placed == [
-        (page, at) for page, tokens in enumerate(streams) for at, token in enumerate(tokens) if token[0] in (TEXT, LINK_TEXT)
-    ]
+    marks = [(page, at, token[0]) for page, tokens in enumerate(streams) for at, token in enumerate(tokens)]
+    assert placed == [(page, at) for page, at, mark in marks if mark in (TEXT, LINK_TEXT)]
     assert len(main_texts(streams)) == len(streams)
 
 
