@@ -55,7 +55,7 @@ _PERSON = regex.compile(
 _NAME_WORD = regex.compile(r"\b\p{Lu}(?:['’]\p{Lu})?\p{L}+(?:-\p{Lu}\p{L}+)?\b")
 
 # A cheap pattern that every text with an entity matches.
-TRIGGER = "|".join([r"[0-9@]|[A-Fa-f]{4}:", *(f"{title}[. ]" for title in TITLES), *(f"{name} " for name in NAME_POOLS)])
+TRIGGER = rf"[0-9@]|[A-Fa-f]{{4}}:|({'|'.join([*TITLES, *NAME_POOLS])})\.? "
 
 
 class Entity(NamedTuple):

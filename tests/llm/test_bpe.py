@@ -44,7 +44,8 @@ def test_digests_equal_the_library(spark, corpus_dir):
 
 def test_any_ids_decode_as_in_the_library(spark):
     draw = random.Random(0)
-    lists = [[draw.choice([draw.randrange(300), draw.randrange(50_300), 50_256]) for _ in range(20)] for _ in range(200)]
+    kinds = [range(300), range(50_300), [50_256]]
+    lists = [[draw.choice(draw.choice(kinds)) for _ in range(20)] for _ in range(200)]
     table = small_table(spark, [(ids,) for ids in [*lists, [], None, [None, -1, 64]]], "ids array<int>")
     decoded = [text for (text,) in table.select(bpe.decode("ids", CODEC)).collect()]
     assert decoded == [*(TOKENIZER.decode(ids, skip_special_tokens=False) for ids in lists), "", "", "a"]

@@ -25,7 +25,8 @@ def plain_fingerprint(text: str | None) -> int:
 def plain_groups(docs: list[tuple], radius: int = 2) -> Counter:
     ids, prints = [doc_id for doc_id, _ in docs], [plain_fingerprint(text) for _, text in docs]
     values = np.array(prints, np.uint64)
-    return Counter(zip(ids, prints, smallest_linked(ids, np.bitwise_count(values[:, None] ^ values) <= radius), strict=True))
+    linked = np.bitwise_count(values[:, None] ^ values) <= radius
+    return Counter(zip(ids, prints, smallest_linked(ids, linked), strict=True))
 
 
 def plain_vector_groups(rows: list[tuple], threshold: float = 0.93) -> Counter:
@@ -74,7 +75,8 @@ def test_one_row_of_each_group_stays(spark, odd_dir):
     kept = drop_near_duplicates(docs)
     assert kept.schema == docs.schema
     rows = bag(kept)
-    firsts = {group for group in plain_groups(read_rows(odd_dir, "documents", "doc_id", "text")) if group[0] == group[2]}
+    groups = plain_groups(read_rows(odd_dir, "documents", "doc_id", "text"))
+    firsts = {group for group in groups if group[0] == group[2]}
     assert plain_groups([row[:2] for row in rows.elements()]) == Counter(firsts)
     assert rows <= bag(docs)
 

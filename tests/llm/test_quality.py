@@ -107,7 +107,7 @@ def test_every_document_is_scored_and_held_out_labels_are_predicted(spark, corpu
     for row in scores:
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3)
         assert row.held_out == (row.doc_id is not None and zlib.crc32(str(row.doc_id).encode()) % 5 == 0)
-    labels = {doc_id: label for doc_id, label in read_rows(corpus_dir, "labels", "doc_id", "quality") if label in (0, 1)}
+    labels = dict(row for row in read_rows(corpus_dir, "labels", "doc_id", "quality") if row[1] in (0, 1))
     right = [row.predicted == labels[row.doc_id] for row in scores if row.held_out and row.doc_id in labels]
     assert sum(right) >= 0.93 * len(right)
 

@@ -48,7 +48,7 @@ def test_findings_equal_a_regular_expression_scan(spark, corpus_dir):
 
 def test_dense_overlapping_and_very_long_matches(spark):
     draw = random.Random(0)
-    pieces = ["token", "PassWD", "api_key", "ſecret", "=", ":", " ", "'", '"', "AKIA", "ABCDEFG1", "0a1b2c3d", "é", "\n"]
+    pieces = ["token", "PassWD", "api_key", "ſecret", *"=: '\"", "AKIA", "ABCDEFG1", "0a1b2c3d", "é", "\n"]
     texts = ["".join(draw.choices(pieces, [3, 1, 1, 1, 4, 1, 2, 1, 1, 2, 5, 9, 1, 1], k=200)) for _ in range(300)]
     texts += ["token" + " " * 5000 + "=" + "x" * 3000, "f" * 100_000, "token=", "abcdefgh", "a" * 23, "a" * 23]
     found = as_dict(with_secrets(documents(spark, texts), BASE_RULES), "doc_id", "secrets")
