@@ -29,7 +29,7 @@ def assign_blocks(matrix: LabeledMatrix, num_blocks: int, path: str) -> DataFram
     """
     stored = write_blocks(matrix.cells().select("*", block_of_feature(num_blocks)), num_blocks, path)
     features = stored.groupBy("block_id", "feature_id").agg(F.count("*").alias("n_cells"))
-    return with_slot(features, ["block_id"], ["feature_id"]).select("feature_id", "block_id", "slot", "n_cells")
+    return with_slot(features, "block_id", ["feature_id"]).select("feature_id", "block_id", "slot", "n_cells")
 
 
 def balance_blocks(matrix: LabeledMatrix, num_blocks: int, path: str) -> DataFrame:

@@ -113,7 +113,7 @@ def transpose(matrix: LabeledMatrix) -> DataFrame:
     """
     positions = extract_labels(matrix.labels).select("row_id", "row_index")
     elements = matrix.summed_terms().join(positions, "row_id").drop("row_id")
-    return with_slot(elements, ["feature_id"], ["row_index"]).select("feature_id", "slot", "row_index", "value")
+    return with_slot(elements, "feature_id", ["row_index"]).select("feature_id", "slot", "row_index", "value")
 
 
 def feature_statistics(cells: DataFrame) -> DataFrame:

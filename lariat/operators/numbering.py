@@ -4,13 +4,16 @@ The rows are cut into ranges of the order. Each range is numbered on its own and
 the total of the ranges before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lariat.functions.numeric import or_zero
-from lariat.workspace import pin, small_table
+from lariat.workspace import pin, ship_package, small_table
 
 
 def with_row_index(table: DataFrame, order_by: Sequence[str | Column], name: str = "row_id") -> DataFrame:
@@ -35,8 +38,36 @@ def with_total_before(
     A group may be of any size. `order_by` must leave no ties inside a group.
     """
     ranged = pin(_in_ranges(table.withColumn("_amount", amount), [*within, *order_by]))
+    earlier = Window.partitionBy("_range", *within).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    total = or_zero(F.sum("_amount").over(earlier)) + F.col("_carry")
+    return _with_carry(ranged, F.col("_amount"), within).select(*table.columns, total.alias(name))
+
+
+def with_slot(table: DataFrame, key: str, order_by: Sequence[str | Column]) -> DataFrame:
+    """Add `slot`, each row's position from 0 among those with its integer `key`, however many they are.
+
+    The sorted rows are counted where they lie, so the sort is the only shuffle. Keys must not be null.
+    """
+    ship_package(table.sparkSession)
+    ranged = pin(_in_ranges(table, [key, *order_by]))
+    carried = _with_carry(ranged, F.lit(1), [key]).select(*table.columns, F.col("_carry").alias("slot"))
+    return carried.mapInArrow(partial(_count_runs, key), carried.schema)
+
+
+def _count_runs(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to `slot` the number of earlier rows with the same key in a sorted partition."""
+    open_key, n_open = None, 0
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        earlier = np.arange(len(keys)) - np.searchsorted(keys, keys) + n_open * (keys == open_key)
+        open_key, n_open = keys[-1], earlier[-1] + 1
+        yield batch.set_column(batch.num_columns - 1, batch.field("slot"), batch["slot"].to_numpy() + earlier)
+
+
+def _with_carry(ranged: DataFrame, amount: Column, within: Sequence[str]) -> DataFrame:
+    """Add `_carry`, the sum of `amount` over the rows that each row's group has in earlier ranges."""
     group = F.struct(*within) if within else F.lit(0)
-    totals = ranged.groupBy("_range", group.alias("_group")).agg(F.sum("_amount").alias("_total"))
+    totals = ranged.groupBy("_range", group.alias("_group")).agg(F.sum(amount).alias("_total"))
     # Only a range's first group can have rows in earlier ranges, and only its last in later ones.
     edges = totals.groupBy("_range").agg(F.min("_group"), F.max("_group"), F.max_by("_total", "_group"))
     carries, open_group, open_total = [], None, 0
@@ -45,20 +76,13 @@ def with_total_before(
         carries.append((number, carry, *(first if within else ())))
         open_group, open_total = last, last_total + (carry if first == last else 0)
 
-    key_types = [f"_first_{key} {table.schema[key].dataType.simpleString()}" for key in within]
-    by_range = small_table(table.sparkSession, carries, ", ".join(["_range int, _carry long", *key_types]))
+    key_types = [f"_first_{key} {ranged.schema[key].dataType.simpleString()}" for key in within]
+    by_range = small_table(ranged.sparkSession, carries, ", ".join(["_range int, _carry long", *key_types]))
     carry = F.col("_carry")
     for key in within:
         carry = F.when(F.col(key).eqNullSafe(F.col(f"_first_{key}")), carry)
-    earlier = Window.partitionBy("_range", *within).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-    total = or_zero(F.sum("_amount").over(earlier)) + or_zero(carry)
     # One row per partition, whatever the size of the table.
-    return ranged.join(F.broadcast(by_range), "_range").select(*table.columns, total.alias(name))
-
-
-def with_slot(table: DataFrame, within: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
-    """Add `slot`, each row's position from 0 inside its group, also for groups that span many tasks."""
-    return with_total_before(table, F.lit(1), order_by, "slot", within)
+    return ranged.join(F.broadcast(by_range), "_range").withColumn("_carry", or_zero(carry))
 
 
 def _in_ranges(table: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
