@@ -5,35 +5,35 @@ against the same residuals, with its curvature taken `K` times over. That makes
 changes of all blocks, so the objective never rises.
 
 A block too large for one task is cut into parts that take turns within the round, each seeing the
-changes of the block's earlier parts. This keeps the method exact at the cost of more exchanges.
+changes of the block's earlier parts. Coordinate descent gives the same weights however blocks are cut.
 
-Both slow a run down on very large data: many blocks shrink every step, and few need many turns. Damping
-by `rows` avoids that. It counts each row only as often as there are parts that touch it, which is just
-as safe, and lets all parts move at once.
+Both slow a run down on very large data: many blocks shrink every step, and few need many turns. Many
+blocks with damping by `rows` avoid that. It counts each row only as often as there are blocks that touch
+it, which is just as safe.
 """
 
 import logging
 import time
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched, product
+from functools import cached_property, partial
+from itertools import batched
 from typing import Literal
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lariat.functions.numeric import floor_divide, or_zero
-from lariat.limits import Limits
-from lariat.operators.joins import lookup
+from lariat.limits import SETTINGS, Limits
 from lariat.operators.matrix import LabeledMatrix
 from lariat.operators.metrics import rmse
 from lariat.operators.models import ModelSet
 from lariat.operators.numbering import with_total_before
 from lariat.operators.scoring import Examples
 from lariat.sources.block_store import block_of_feature
-from lariat.training.arrays import ranks, sum_by
+from lariat.training.arrays import sum_by
 from lariat.training.coordinate_descent import coordinate_descent
 from lariat.training.exchange import STEPS_PER_JOB, Exchange, Routing, State
 from lariat.training.local_solvers import LocalSolver, Subproblem
@@ -44,6 +44,7 @@ from lariat.training.penalties import ElasticNet
 from lariat.training.schedule import ONE_SWEEP, Schedule, Span
 from lariat.training.shard import TOTALS, DataFit, Shard
 from lariat.training.shuffles import run_chain
+from lariat.training.turns import Turns
 from lariat.workspace import pin, small_table, union_all
 
 logger = logging.getLogger(__name__)
@@ -51,6 +52,7 @@ logger = logging.getLogger(__name__)
 Damping = Literal["blocks", "rows"]
 RunName = int | float | str
 
+_REPORTS = pa.schema({"block_id": pa.int32(), "id": pa.int64(), "delta": pa.float64()})
 _ONE_MODEL = DataFit(SQUARED, uses_fold=np.array([[True]]), tests_fold=np.array([[False]]))
 
 
@@ -121,19 +123,19 @@ class FeatureBlocks:
         if largest_load > capacity:
             features, spans = _cut_blocks(features, num_blocks, capacity)
             self.tiers, self._smallest_cut_block = spans.agg(
-                F.coalesce(F.max("span.tiers"), F.lit(1)), F.min("span.block_size")
+                F.coalesce(F.max("tiers"), F.lit(1)), F.min("span.block_size")
             ).first()
-            n_listed = self.n_features
+            n_listed, spans = self.n_features, spans.drop("tiers")
         else:
             features = features.withColumn("tier", F.lit(0))
-        if self.tiers > 1 and not self._by_rows:
-            logger.warning("blocks are cut into up to %d parts that take turns; damping by rows needs none", self.tiers)
 
-        listed = features.where("is_listed OR tier > 0").select(
+        self._matrix = matrix
+        self._listed = features.where("is_listed OR tier > 0").select(
             "sample", "feature_id", "tier", "is_frequent", F.array(or_zero("coefficient")).alias("weights")
         )
-        routing = Routing(partial(_part_of, num_blocks), num_blocks * self.tiers, shares_rows=self._by_rows)
-        self.exchange = Exchange(matrix, _ONE_MODEL, routing, listed, n_listed, spans)
+        part_of = partial(_part_of, num_blocks)
+        routing = Routing(part_of, num_blocks * self.tiers, shares_rows=self._by_rows, n_teams=num_blocks)
+        self.exchange = Exchange(matrix, _ONE_MODEL, routing, self._listed, n_listed, spans)
 
     def descend(
         self,
@@ -143,19 +145,20 @@ class FeatureBlocks:
         solver: LocalSolver = coordinate_descent,
         rounds_done: int = 0,
     ) -> Iterator[Snapshot]:
-        """Run on from round `rounds_done`, giving a snapshot after each of the ascending rounds `stops`."""
+        """Run on from round `rounds_done`, giving a snapshot after each of the ascending rounds `stops`.
+
+        Any solver other than coordinate descent needs the subproblem of a whole block, so cut blocks are an error.
+        """
+        if self.tiers > 1 and solver is not coordinate_descent:
+            remedy = f"use more blocks or raise {SETTINGS['cells_per_task']}"
+            raise ValueError(f"a block needs {self.tiers} tasks, but this solver must see it whole; {remedy}")
         steps = schedule.steps(self.n_features, self.num_blocks)
-        takes_turns = self.tiers > 1 and not self._by_rows
-        turns = self.tiers * schedule.laps(steps, self._smallest_cut_block) if takes_turns else 1
-        rule = _BlockRule(self.num_blocks, self._by_rows, penalty, schedule, steps, turns, solver)
+        rule = _BlockRule(self.num_blocks, self._by_rows, penalty, schedule, steps, solver)
         messages, elapsed = self.exchange.opening, 0.0
         for stop in stops:
             began = time.perf_counter()
-            for job in batched(product(range(rounds_done + 1, stop + 1), range(turns)), STEPS_PER_JOB):
-                for round_no, turn in job:
-                    correction = None if turn == turns - 1 else rule.own_block_pull
-                    messages = self.exchange.step(messages, partial(rule.update, round_no, turn), correction)
-                messages = run_chain(messages)
+            for rounds in batched(range(rounds_done + 1, stop + 1), STEPS_PER_JOB):
+                messages = self._after_rounds(messages, rule, rounds)
             if stop > rounds_done:
                 rounds_done, elapsed = stop, elapsed + time.perf_counter() - began
             yield Snapshot(rounds_done, 1000 * elapsed, penalty, messages, messages is self.exchange.opening)
@@ -165,6 +168,23 @@ class FeatureBlocks:
 
     def __exit__(self, *error) -> None:
         self.exchange.parts.release()
+        if "_turns" in vars(self):
+            self._turns.release()
+
+    @cached_property
+    def _turns(self) -> Turns:
+        logger.warning("blocks are cut into up to %d parts that take turns; more blocks would need fewer", self.tiers)
+        return Turns(self._matrix, self.exchange, self._listed, self.num_blocks, self.tiers, self._by_rows)
+
+    def _after_rounds(self, messages: DataFrame, rule: "_BlockRule", rounds: Sequence[int]) -> DataFrame:
+        if self.tiers > 1:
+            laps = rule.schedule.laps(rule.steps, self._smallest_cut_block)
+            for round_no in rounds:
+                messages = self._turns.round(messages, laps, partial(rule.move, round_no))
+            return messages
+        for round_no in rounds:
+            messages = self.exchange.step(messages, partial(rule.update, round_no))
+        return run_chain(messages)
 
 
 def objectives(runs: Mapping[RunName, Sequence[Snapshot]]) -> DataFrame:
@@ -206,41 +226,51 @@ def block_descent_round(
     A `coefficient` row has a feature id, and a `residual` row the id of an example whose residual the
     block changed. Changes no larger than `smallest_change` are left out.
     """
-    with ShardedMatrix.pack(matrix) as shards, FeatureBlocks(shards, num_blocks, coefficients) as blocks:
-        before, after = blocks.descend(penalty, schedule, [0, 1])
-    signed = after.coefficients.unionByName(before.coefficients.withColumn("coefficient", -F.col("coefficient")))
-    moves = pin(signed.groupBy("feature_id").agg(F.sum("coefficient").alias("delta")).where(F.col("delta") != 0))
-    block = block_of_feature(num_blocks)
-    by_feature = moves.select(block, F.lit("coefficient").alias("kind"), F.col("feature_id").alias("id"), "delta")
-    by_row = (
-        lookup(matrix.cells(), moves, ["feature_id"])
-        .groupBy(block, F.lit("residual").alias("kind"), F.col("row_id").alias("id"))
-        .agg(F.sum(-F.col("value") * F.col("delta")).alias("delta"))
-    )
-    return by_feature.unionByName(by_row).where(F.abs("delta") > smallest_change)
+    with ShardedMatrix.pack(matrix, with_row_ids=True) as shards:
+        with FeatureBlocks(shards, num_blocks, coefficients) as blocks:
+            before, after = blocks.descend(penalty, schedule, [0, 1])
+        signed = after.coefficients.unionByName(before.coefficients.withColumn("coefficient", -F.col("coefficient")))
+        moves = pin(signed.groupBy("feature_id").agg(F.sum("coefficient").alias("delta")).where(F.col("delta") != 0))
+        report = partial(_residual_changes, num_blocks)
+        by_row = pin(shards.with_features(moves.withColumn("sample", F.lit(0)), moves.count(), report, _REPORTS))
+    kind = F.lit("coefficient").alias("kind")
+    by_feature = moves.select(block_of_feature(num_blocks), kind, F.col("feature_id").alias("id"), "delta")
+    return by_feature.unionByName(by_row.withColumn("kind", F.lit("residual"))).where(F.abs("delta") > smallest_change)
+
+
+def _residual_changes(num_blocks: int, shard: Shard, moves: pa.Table) -> pa.Table:
+    """What the moves of each block do to the residuals of a shard's examples."""
+    ids, n_rows = moves["feature_id"].to_numpy(), len(shard.labels)
+    moved = shard.only(ids)
+    keys, pair = np.unique(moved.per_cell(moved.feature_ids % num_blocks) * n_rows + moved.rows, return_inverse=True)
+    deltas = sum_by(pair, -moved.values * moved.per_cell(moved.spread(ids, moves["delta"].to_numpy())))
+    return pa.table([keys // n_rows, shard.row_ids[keys % n_rows], deltas], schema=_REPORTS)
 
 
 @dataclass(frozen=True)
 class _BlockRule:
-    """What parts and shards do in the turns of a round."""
+    """What parts do in a round."""
 
     num_blocks: int
     by_rows: bool
     penalty: ElasticNet
     schedule: Schedule
     steps: int | None
-    turns: int
     solver: LocalSolver
 
-    def update(self, round_no: int, turn: int, part: Part, state: State) -> tuple[np.ndarray, np.ndarray]:
-        """Take a part's steps. Other blocks get to see them only after the round's last turn."""
+    def update(self, round_no: int, part: Part, state: State) -> tuple[np.ndarray, np.ndarray]:
+        """The weights and probes of a whole block after a round."""
+        weights = self.move(round_no, 0, part, state)
+        return weights, weights
+
+    def move(self, round_no: int, lap: int, part: Part, state: State) -> np.ndarray:
+        """A part's weights after its steps of a lap. A whole block takes all its steps in the first."""
         size = len(part.feature_ids)
-        place = part.span or {"block_size": size, "offset": 0, "tiers": 1}
-        span = Span(block=part.part % self.num_blocks, size=size, tier=part.tier, **place)
-        if self.by_rows:
-            visits = self.schedule.all_visits(span, self.steps, round_no)
+        span = Span(block=part.part % self.num_blocks, size=size, **(part.span or {"block_size": size, "offset": 0}))
+        if part.span:
+            visits = self.schedule.visits(span, self.steps, round_no, lap)
         else:
-            visits = self.schedule.visits(span, self.steps, round_no, turn)
+            visits = [] if lap else self.schedule.all_visits(span, self.steps, round_no)
         weights = state.weights
         if len(visits):
             curvature = part.curvature((1 if self.by_rows else self.num_blocks) / part.fold_sizes)
@@ -249,14 +279,7 @@ class _BlockRule:
             weights = np.asarray(self.solver(problem), dtype=np.float64)[..., None]
             if weights.shape != state.weights.shape or not np.isfinite(weights).all():
                 raise ValueError("a local solver must return one finite weight per feature")
-        return weights, weights if turn == self.turns - 1 else state.probes
-
-    def own_block_pull(self, shard: Shard, changes: np.ndarray) -> np.ndarray:
-        """How the unfinished round's changes in each feature's own block alter the pull on it."""
-        blocks = shard.per_cell(shard.feature_ids % self.num_blocks)
-        meetings = ranks(blocks * len(shard.labels) + shard.rows)
-        moves = sum_by(meetings, shard.values * shard.per_cell(changes))
-        return -self.num_blocks / shard.fold_sizes.sum() * shard.column_sums(moves[meetings])
+        return weights
 
 
 def _part_of(num_blocks: int, shard: Shard, tiers: np.ndarray) -> np.ndarray:
@@ -289,8 +312,8 @@ def _cut_blocks(features: DataFrame, num_blocks: int, capacity: int) -> tuple[Da
     span = F.struct(
         F.sum("count").over(block).alias("block_size"),
         (F.sum("count").over(block.orderBy("tier")) - F.col("count")).alias("offset"),
-        (F.max("tier").over(block) + 1).alias("tiers"),
     )
+    tiers = (F.max("tier").over(block) + 1).alias("tiers")
     part = (F.col("block_id") + num_blocks * F.col("tier")).alias("part")
-    spans = features.groupBy("block_id", "tier").count().select(part, span.alias("span"))
-    return features, pin(spans.where(F.col("span.tiers") > 1))
+    spans = features.groupBy("block_id", "tier").count().select(part, span.alias("span"), tiers)
+    return features, pin(spans.where("tiers > 1"))

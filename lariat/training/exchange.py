@@ -19,7 +19,7 @@ from lariat.limits import Limits
 from lariat.operators.joins import lookup
 from lariat.training.arrays import floats, in_one_list, ints, sum_by, to_lists, to_table
 from lariat.training.packing import ShardedMatrix
-from lariat.training.parts import PAIR_KEYS, PART, PIECE, Part, cut_pieces, merge_pieces
+from lariat.training.parts import PAIR_KEYS, PART, PIECE, Part, Roles, cut_pieces, merge_pieces
 from lariat.training.shard import DataFit, Destinations, Shard
 from lariat.training.shuffles import Residents, gather, partition_count
 from lariat.workspace import pin
@@ -27,8 +27,8 @@ from lariat.workspace import pin
 # Longer chains take longer to plan, and to redo if an executor is lost.
 STEPS_PER_JOB = 5
 
-# Each shard puts its `totals` on one of its messages, and each part its `kept` state on one of its own.
-_MESSAGE = pa.schema(
+# Each shard puts its `totals` on one of its messages, and each part its `kept` state and `notes` on one of its own.
+MESSAGE = pa.schema(
     {
         "part": pa.int32(),
         "shard": pa.int32(),
@@ -39,9 +39,10 @@ _MESSAGE = pa.schema(
         "kept_ids": pa.list_(pa.int64()),
         "kept_weights": pa.list_(pa.float64()),
         "kept_probes": pa.binary(),
+        "notes": pa.list_(pa.float64()),
     }
 )
-_OPENING = pa.schema([*_MESSAGE, *PIECE])
+_OPENING = pa.schema([*MESSAGE, *PIECE])
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,8 @@ class Routing:
             Otherwise they take part with tier 0, starting from 0.
         shares_rows: whether parts weigh each row by the number of them that touch it.
         separate_tier: a tier whose parts stay out of that weighing.
+        n_teams: if given, parts with equal ids modulo this never move at once, so they count as one in a row.
+        diagonal_only: whether parts outside the separate tier need only the diagonal of their curvature.
     """
 
     part_of: Callable[[Shard, np.ndarray], np.ndarray]
@@ -62,6 +65,8 @@ class Routing:
     listed_only: bool = False
     shares_rows: bool = False
     separate_tier: int = -1
+    n_teams: int | None = None
+    diagonal_only: bool = False
 
 
 @dataclass(frozen=True)
@@ -70,7 +75,7 @@ class State:
 
     Attributes:
         weights: the current models.
-        probes: the weights that the shards were last asked about.
+        probes: the weights that the shards were last asked about. Any further columns stay with the part.
         pulls: minus the gradient of the mean loss, as the shards answered.
     """
 
@@ -79,8 +84,40 @@ class State:
     pulls: np.ndarray
 
 
-Update = Callable[[Part, State], tuple[np.ndarray, np.ndarray]]
-Correction = Callable[[Shard, np.ndarray], np.ndarray]
+# Gives a part's new weights and probes, and optionally numbers to put in the messages' `notes`.
+Update = Callable[[Part, State], tuple[np.ndarray, ...]]
+
+
+class Inbox:
+    """A part's messages, one per shard. `places` locates the features that they list in the part."""
+
+    def __init__(self, part: Part, messages: pa.Table, n_models: int):
+        self._part, self._messages, self._n_models = part, messages.sort_by("shard"), n_models
+        self.places = np.searchsorted(part.feature_ids, ints(self._messages, "feature_ids"))
+
+    def state(self) -> State:
+        """What the messages say, summed over the shards."""
+        ids, kept_probes = self._part.feature_ids, floats(self._messages, "kept_probes")
+        kept = np.searchsorted(ids, ints(self._messages, "kept_ids"))
+        width = len(kept_probes) // len(kept) if len(kept) else self._n_models
+        weights, probes = np.zeros((len(ids), self._n_models)), np.zeros((len(ids), width))
+        weights[kept] = floats(self._messages, "kept_weights", self._n_models)
+        probes[kept] = kept_probes.reshape(-1, width)
+        return State(weights, probes, sum_by(self.places, floats(self._messages, "vectors", self._n_models)))
+
+    def requests(self, weights: np.ndarray, probes: np.ndarray, notes: np.ndarray = np.empty(0)) -> pa.Table:
+        """The messages that keep a new state and tell each shard the probes of its features."""
+        kept = np.flatnonzero(weights.any(axis=1) | probes.any(axis=1))
+        once = partial(in_one_list, place=self._part.part, count=self._messages.num_rows)
+        return _answer(
+            self._messages,
+            probes[self.places, : self._n_models],
+            totals=once(np.empty(0)),
+            kept_ids=once(self._part.feature_ids[kept]),
+            kept_weights=once(weights[kept]),
+            kept_probes=once(probes[kept]),
+            notes=once(notes),
+        )
 
 
 class Exchange:
@@ -117,16 +154,16 @@ class Exchange:
             pieces = lookup(pieces, spans, ["part"], "left")
         num_partitions = partition_count(matrix.spark, routing.n_parts, matrix.width)
         self.parts = Residents(gather(pieces, "part", num_partitions, merge_pieces, PART), "part", num_partitions)
-        self.opening = opened.select(*_MESSAGE.names)
+        self.opening = opened.select(*MESSAGE.names)
 
-    def step(self, messages: DataFrame, update: Update, correction: Correction | None = None) -> DataFrame:
-        """Lazily, the messages after each part has chosen new weights and probes with `update`.
+    def step(self, messages: DataFrame, update: Update, fit: DataFit | None = None) -> DataFrame:
+        """Lazily, the messages after each part has chosen new weights and probes with `update`."""
+        sender = partial(_send_weights, update, self._fit.n_models)
+        return self.answer(self.parts.deliver(messages, sender, MESSAGE), fit)
 
-        A `correction` maps a shard and the difference of weights and probes to an extra pull.
-        """
-        sender = partial(_send_weights, update, self._fit.n_models, correction is not None)
-        requests = self.parts.deliver(messages, sender, _MESSAGE)
-        return self._matrix.shards.deliver(requests, partial(_send_pulls, self._fit, correction), _MESSAGE)
+    def answer(self, requests: DataFrame, fit: DataFit | None = None) -> DataFrame:
+        """Lazily, the pulls at the probes that the parts have sent, under the exchange's own loss or another."""
+        return self._matrix.shards.deliver(requests, partial(_send_pulls, fit or self._fit), MESSAGE)
 
     def last_step(
         self, messages: DataFrame, update: Update, task: Callable[[Shard, np.ndarray], pa.Table], schema: pa.Schema
@@ -137,7 +174,7 @@ class Exchange:
         def with_probes(shard: Shard, inbox: pa.Table) -> pa.Table:
             return task(shard, shard.spread(ints(inbox, "feature_ids"), floats(inbox, "vectors", n_models)))
 
-        requests = self.parts.deliver(messages, partial(_send_weights, update, n_models, False), _MESSAGE)
+        requests = self.parts.deliver(messages, partial(_send_weights, update, n_models), MESSAGE)
         return self._matrix.shards.deliver(requests, with_probes, schema)
 
     def __enter__(self) -> "Exchange":
@@ -172,53 +209,39 @@ def _open(routing: Routing, fit: DataFit, shard: Shard, listed: pa.Table) -> pa.
     destinations = Destinations.of(shard, routing.part_of(shard, tiers.astype(np.int64)))
     pulls, totals = fit.evaluate(shard, weights)
     ids, kept, n_parts = shard.feature_ids, np.flatnonzero(weights.any(axis=1)), len(destinations.parts)
+    is_separate = tiers == routing.separate_tier
+    teams = destinations.parts % routing.n_teams if routing.n_teams else destinations.parts
+    roles = Roles(is_frequent, routing.shares_rows & ~is_separate, routing.diagonal_only & ~is_separate)
     columns = {
         **destinations.addresses(),
+        "notes": in_one_list(np.empty(0), 0, n_parts),
         "size": np.bincount(destinations.of_feature, minlength=n_parts),
         "totals": in_one_list(totals, shard.shard, n_parts),
         **destinations.split(slice(None), feature_ids=ids, vectors=pulls),
         **destinations.split(kept, kept_ids=ids[kept], kept_weights=weights[kept], kept_probes=weights[kept]),
-        **cut_pieces(shard, destinations, tiers, is_frequent, routing.shares_rows & (tiers != routing.separate_tier)),
+        **cut_pieces(shard, destinations, tiers, teams, roles),
     }
     return to_table(_OPENING, columns)
 
 
-def _send_weights(update: Update, n_models: int, with_leads: bool, part: Part, inbox: pa.Table) -> pa.Table:
+def _send_weights(update: Update, n_models: int, part: Part, messages: pa.Table) -> pa.Table:
     """Update a part and answer each shard with the probes of its features."""
-    inbox, ids = inbox.sort_by("shard"), part.feature_ids
-    places, kept = np.searchsorted(ids, ints(inbox, "feature_ids")), np.searchsorted(ids, ints(inbox, "kept_ids"))
-    weights, probes = np.zeros((2, len(ids), n_models))
-    weights[kept], probes[kept] = floats(inbox, "kept_weights", n_models), floats(inbox, "kept_probes", n_models)
-    pulls = sum_by(places, floats(inbox, "vectors", n_models))
-
-    weights, probes = update(part, State(weights, probes, pulls))
-    vectors = np.hstack([probes, weights - probes]) if with_leads else probes
-    kept = np.flatnonzero(weights.any(axis=1) | probes.any(axis=1))
-    once = partial(in_one_list, place=part.part, count=inbox.num_rows)
-    return _answer(
-        inbox,
-        vectors[places],
-        totals=once(np.empty(0)),
-        kept_ids=once(ids[kept]),
-        kept_weights=once(weights[kept]),
-        kept_probes=once(probes[kept]),
-    )
-
-
-def _send_pulls(fit: DataFit, correction: Correction | None, shard: Shard, inbox: pa.Table) -> pa.Table:
+    inbox = Inbox(part, messages, n_models)
+    return inbox.requests(*update(part, inbox.state()))
+
+
+def _send_pulls(fit: DataFit, shard: Shard, inbox: pa.Table) -> pa.Table:
     """Score a shard's examples and answer each part with the pulls on its features."""
     ids = ints(inbox, "feature_ids")
     shard = shard.only(ids)
     places = np.searchsorted(shard.feature_ids, ids)
-    vectors = np.empty((len(ids), fit.n_models * (2 if correction else 1)))
-    vectors[places] = floats(inbox, "vectors", vectors.shape[1])
-    pulls, totals = fit.evaluate(shard, vectors[:, : fit.n_models])
-    for model, lead in enumerate(vectors[:, fit.n_models :].T):
-        pulls[:, model] += correction(shard, lead)
+    probes = np.empty((len(ids), fit.n_models))
+    probes[places] = floats(inbox, "vectors", fit.n_models)
+    pulls, totals = fit.evaluate(shard, probes)
     return _answer(inbox, pulls[places], totals=in_one_list(totals, shard.shard, inbox.num_rows))
 
 
 def _answer(inbox: pa.Table, vectors: np.ndarray, **changed: pa.Array) -> pa.Table:
     """The same messages with new vectors, and some other columns replaced."""
     changed["vectors"] = to_lists(vectors, inbox["size"].to_numpy())
-    return to_table(_MESSAGE, {name: changed.get(name, inbox[name]) for name in _MESSAGE.names})
+    return to_table(MESSAGE, {name: changed.get(name, inbox[name]) for name in MESSAGE.names})

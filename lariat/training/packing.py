@@ -65,7 +65,12 @@ class ShardedMatrix:
 
     @classmethod
     def pack(
-        cls, matrix: LabeledMatrix, n_folds: int = 1, group_by: str | None = None, n_models: int = 1
+        cls,
+        matrix: LabeledMatrix,
+        n_folds: int = 1,
+        group_by: str | None = None,
+        n_models: int = 1,
+        with_row_ids: bool = False,
     ) -> "ShardedMatrix":
         """Spread the examples evenly over shards by a hash of `row_id`.
 
@@ -97,7 +102,7 @@ class ShardedMatrix:
         bundles = terms.select(shard, "row_id", "feature_id", "value").mapInArrow(bundler, from_arrow_schema(_BUNDLE))
         labels = labels.select(shard, "sample", "width", "fold_sizes", "row_id", "label", "fold")
         left, right = (side.repartitionById(num_partitions, "shard").groupBy("shard") for side in (labels, bundles))
-        packer = partial(_pack_shard, limits.core_features)
+        packer = partial(_pack_shard, limits.core_features, with_row_ids)
         packed = pin(left.cogroup(right).applyInArrow(packer, from_arrow_schema(_PACKED)))
         return cls(packed, Residents(packed, "shard", num_partitions), samples, n_samples, width)
 
@@ -201,7 +206,7 @@ def _sum_repeats(major: np.ndarray, minor: np.ndarray, values: np.ndarray) -> tu
     return witness, sums
 
 
-def _pack_shard(n_leading: int, labels: pa.Table, bundles: pa.Table) -> pa.Table:
+def _pack_shard(n_leading: int, with_row_ids: bool, labels: pa.Table, bundles: pa.Table) -> pa.Table:
     """Sort one shard's cells by feature and row, dropping those of rows without a label."""
     if not labels.num_rows:
         return _PACKED.empty_table()
@@ -220,6 +225,7 @@ def _pack_shard(n_leading: int, labels: pa.Table, bundles: pa.Table) -> pa.Table
         counts=np.bincount(columns[cells]).astype(np.int32),
         rows=rows[has_label][cells].astype(np.int32),
         values=values,
+        row_ids=row_ids if with_row_ids else None,
     )
     promises = _promises(shard)
     columns = {name: labels[name][:1] for name in ("shard", "sample", "width")} | {

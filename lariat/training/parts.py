@@ -4,6 +4,7 @@ Every shard summarises its cells into one piece per part, and the pieces of a pa
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -57,24 +58,35 @@ class Part:
         return Curvature(diagonal, stored.counts, rows, values, stored.n_rows, stored.frequent, gram)
 
 
+class Roles(NamedTuple):
+    """Per feature of a shard: whether it is frequent, shares rows with other teams, or needs only its diagonal."""
+
+    is_frequent: np.ndarray
+    shares_rows: np.ndarray
+    diagonal_only: np.ndarray
+
+
 def cut_pieces(
-    shard: Shard, destinations: Destinations, tiers: np.ndarray, is_frequent: np.ndarray, shares_rows: np.ndarray
+    shard: Shard, destinations: Destinations, tiers: np.ndarray, teams: np.ndarray, roles: Roles
 ) -> dict[str, pa.Array]:
-    """The `PIECE` columns that a shard sends to its parts, given three properties of each feature.
+    """The `PIECE` columns that a shard sends to its parts, given each feature's tier and each part's team.
 
-    Parts whose features have `shares_rows` set may move at the same time: a row that `k` of them
-    touch counts `k` times in the curvature of each, which makes it safe to add their changes.
+    Teams whose features share rows may move at the same time: a row that `k` of them touch counts
+    `k` times in the curvature of each, which makes it safe to add their changes.
     """
+    is_frequent, shares_rows, diagonal_only = roles
     ids, n_rows, n_folds = shard.feature_ids, len(shard.labels), len(shard.fold_sizes)
     rows, columns = shard.rows, shard.per_cell(np.arange(len(ids)))
     targets, folds = destinations.of_feature[columns], shard.folds[rows]
 
     # A meeting is the set of cells that one row has in one part.
     keys, meeting, n_met = np.unique(targets * n_rows + rows, return_inverse=True, return_counts=True)
-    sharers = sum_by(keys % n_rows, sum_by(meeting, shares_rows[columns]) > 0, n_rows)
+    sharing = keys[sum_by(meeting, shares_rows[columns]) > 0]
+    sharers = np.bincount(np.unique(teams[sharing // n_rows] * n_rows + sharing % n_rows) % n_rows, minlength=n_rows)
     values = np.where(shares_rows[columns], shard.values * np.sqrt(sharers)[rows], shard.values)
     all_frequent = sum_by(meeting, is_frequent[columns]) == n_met
-    sent, paired = ((n_met > 1) & ~all_frequent)[meeting], ((n_met > 1) & all_frequent)[meeting]
+    interacts = (n_met > 1)[meeting] & ~diagonal_only[columns]
+    sent, paired = interacts & ~all_frequent[meeting], interacts & all_frequent[meeting]
 
     diagonal = sum_by(columns * n_folds + folds, np.square(values) * ~sent, len(ids) * n_folds)
     batches = targets[paired] * n_folds + folds[paired]

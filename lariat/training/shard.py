@@ -30,6 +30,7 @@ class Shard:
         counts: each feature's number of cells.
         rows: the example of each cell, feature by feature.
         values: the value of each cell.
+        row_ids: each example's id, if the shard was packed with them.
     """
 
     shard: int
@@ -42,6 +43,7 @@ class Shard:
     counts: np.ndarray
     rows: np.ndarray
     values: np.ndarray
+    row_ids: np.ndarray | None = None
 
     def only(self, feature_ids: np.ndarray) -> "Shard":
         """The same examples with just some of their features."""

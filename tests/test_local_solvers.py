@@ -104,13 +104,12 @@ def test_precise_solver_copes_with_collinear_and_dependent_columns(seed, n_rows)
 )
 def test_parts_of_a_cut_block_share_its_steps(sizes, steps, round_no):
     total = sum(sizes)
-    spans = [Span(0, total, sum(sizes[:tier]), size, tier, len(sizes)) for tier, size in enumerate(sizes)]
+    spans = [Span(0, total, sum(sizes[:tier]), size) for tier, size in enumerate(sizes)]
 
     def visited(schedule: Schedule) -> list[int]:
-        turns = range(len(sizes) * schedule.laps(steps, total))
-        runs = [span.offset + schedule.visits(span, steps, round_no, turn) for turn in turns for span in spans]
-        at_once = [span.offset + schedule.all_visits(span, steps, round_no) for span in spans]
-        assert sorted(np.concatenate(at_once)) == sorted(np.concatenate(runs))
+        laps = range(schedule.laps(steps, total))
+        runs = [span.offset + schedule.visits(span, steps, round_no, lap) for lap in laps for span in spans]
+        assert np.array_equal(np.concatenate(runs), schedule.all_visits(Span(0, total, 0, total), steps, round_no))
         return np.concatenate(runs).tolist()
 
     count = steps or total
@@ -121,13 +120,20 @@ def test_parts_of_a_cut_block_share_its_steps(sizes, steps, round_no):
 
 def test_random_draws_are_uniform_and_differ_by_seed_round_and_block():
     def draws(seed: int, round_no: int, block: int) -> tuple:
-        return tuple(Schedule(seed=seed).visits(Span(block, 10, 0, 10, 0, 1), 5000, round_no, turn=0))
+        return tuple(Schedule(seed=seed).all_visits(Span(block, 10, 0, 10), 5000, round_no))
 
     assert draws(0, 1, 0) == draws(0, 1, 0)
     assert len({draws(0, 1, 0), draws(1, 1, 0), draws(-1, 1, 0), draws(0, 2, 0), draws(0, 1, 1)}) == 5
     assert all(400 < count < 600 for count in Counter(draws(0, 1, 0)).values())
 
 
+def test_a_part_of_a_huge_block_makes_only_its_own_draws():
+    size, steps = 10**12, 10**11
+    whole = Schedule().visits(Span(0, size, 5 * 10**11, 300_000), steps, 1, lap=0)
+    halves = [at + Schedule().visits(Span(0, size, 5 * 10**11 + at, 150_000), steps, 1, lap=0) for at in (0, 150_000)]
+    assert np.array_equal(whole, np.concatenate(halves)) and len(whole) == pytest.approx(30_000, rel=0.03)
+
+
 def test_steps_per_round():
     assert Schedule(0.1, num_features=9947).steps(n_observed=5, num_blocks=4) == 248
     assert Schedule(0.1).steps(n_observed=5, num_blocks=4) == 1
