@@ -17,13 +17,13 @@ from lariat.training.penalties import Penalty
 from lariat.training.shard import TOTALS, DataFit, Destinations, Shard
 
 _NEARLY_MOVING = 0.6
-_ROUNDING = 1e-12
+ROUNDING = 1e-12
 
 _ARRAYS = ["fold_sizes", "totals", "feature_ids", "counts", "sq_norms", "pulls", "kept_ids", "kept_weights"]
 _SAMPLE = {"sample": pa.int32(), "width": pa.int32()}
 GRADIENTS = pa.schema({"part": pa.int32(), "shard": pa.int32(), **_SAMPLE, **dict.fromkeys(_ARRAYS, pa.binary())})
 
-_SUMS = (*TOTALS, "penalty", "conjugate", "unpenalised_gain")
+_SUMS = (*TOTALS, "penalty", "conjugate", "unpenalised_gain", "n_unpenalised")
 _MEASURES = pa.struct(
     {"slot": pa.int32(), "n_train": pa.int64(), "n_test": pa.int64(), "overshoot": pa.float64()}
     | dict.fromkeys(_SUMS, pa.float64())
@@ -74,6 +74,7 @@ def assess_features(fit: DataFit, penalties: Sequence[Penalty], inbox: pa.Table)
                 overshoot=overshoot,
                 conjugate=conjugate,
                 unpenalised_gain=divide(np.square(pull), 2 * curvature) @ penalty.unpenalised(ids),
+                n_unpenalised=float(penalty.unpenalised(ids).sum()),
             )
         )
         priorities[:, slot] = _priorities(penalty, ids, curvature, model, pull)
@@ -86,16 +87,23 @@ def assess_features(fit: DataFit, penalties: Sequence[Penalty], inbox: pa.Table)
     return pa.table({**sample, "measures": [measures], "candidates": candidates}, schema=REPORT)
 
 
+def stationarity(tolerance: float) -> float:
+    """The share of the objective that single steps on the unpenalised features may still gain in a finished model."""
+    return (tolerance / 10) ** 2
+
+
 def summarize(report: DataFrame, loss: Loss, tolerance: float) -> DataFrame:
     """Per `sample` and `slot`: sizes, `objective`, `dual_bound`, `test_rmse` and whether it `converged`.
 
     The dual point is the residual vector, scaled down until the penalty's conjugate is finite. The
     dual objective is strongly concave, which bounds its value there; for squared error, exactly.
+    That point is feasible only once the gradient of unpenalised features is exactly 0, so with any of those
+    `dual_bound` is null. `shortfall` adds up the gap and that gradient's gain, to tell whether a fit is getting on.
     """
     sums = [F.expr(f"sum({name}) AS {name}") for name in _SUMS]
     concavity = f"sq_residual / {2 * loss.smoothness}d"
-    gap_is_small = f"objective - dual_bound <= {tolerance}d * dual_bound + {_ROUNDING}d * null_loss"
-    is_stationary = f"unpenalised_gain <= {(tolerance / 10) ** 2}d * objective + {_ROUNDING**2}d * null_loss"
+    gap_is_small = f"objective - dual_bound <= {tolerance}d * dual_bound + {ROUNDING}d * null_loss"
+    is_stationary = f"unpenalised_gain <= {stationarity(tolerance)}d * objective + {ROUNDING**2}d * null_loss"
     return (
         report.selectExpr("sample", "inline(measures)")
         .groupBy("sample", "slot", "n_train", "n_test")
@@ -107,6 +115,8 @@ def summarize(report: DataFrame, loss: Loss, tolerance: float) -> DataFrame:
             "sqrt(try_divide(test_sq_error, n_test)) AS test_rmse",
         )
         .selectExpr("*", f"{gap_is_small} AND {is_stationary} AND objective < double('inf') AS converged")
+        .withColumn("shortfall", F.expr("abs(objective - dual_bound) + unpenalised_gain"))
+        .withColumn("dual_bound", F.expr("if(n_unpenalised = 0, dual_bound, NULL)"))
         .drop("scale", *_SUMS)
     )
 

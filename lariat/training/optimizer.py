@@ -4,18 +4,21 @@ Plain block descent slows down as blocks multiply, so this optimizer works in st
 working set: the features that have a weight or are close to getting one.
 
 - While the models are sparse, the best of these form a core of bounded size that is solved exactly.
+- Wider ridge and least-squares models take conjugate-gradient steps on all features.
 - Otherwise all of them take accelerated rounds, the core among them. A row's curvature is inflated
   only by the number of parts that touch it, not by the number of all parts.
 
 After each stage a dual bound over all features tells which models are done. The gradient behind it
-gives the next working set, so no feature is ever ruled out without proof.
+gives the next working set, so no feature is ever ruled out without proof. Stages go on until every
+model is proven; if one stops getting closer, `NotConvergedError` is raised and no model is returned.
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +29,15 @@ from lariat.functions.numeric import or_zero
 from lariat.limits import Limits
 from lariat.operators.joins import lookup
 from lariat.operators.matrix import LabeledMatrix
-from lariat.training.certificates import GRADIENTS, REPORT, assess_features, send_gradients, summarize
+from lariat.training.certificates import GRADIENTS, REPORT, ROUNDING, assess_features, send_gradients, summarize
+from lariat.training.conjugate import ConjugateGradients
 from lariat.training.core import apply_core, solve_core
 from lariat.training.exchange import STEPS_PER_JOB, Exchange, Routing, State
 from lariat.training.local_solvers import LocalSolver, proximal_gradient, solve_each_model, solve_precisely
 from lariat.training.losses import SQUARED, Loss
 from lariat.training.packing import ShardedMatrix
 from lariat.training.parts import Part
-from lariat.training.penalties import Penalty
+from lariat.training.penalties import ElasticNet, Penalty
 from lariat.training.shard import DataFit, Shard
 from lariat.training.shuffles import gather, run_chain
 from lariat.training.working_set import WorkingSet
@@ -49,6 +53,14 @@ _FIRST_ROUNDS, _MOST_ROUNDS = 8, 64
 _CORE_PRECISION = 1e-3
 # A task can take in this many doubles for each matrix cell that it could hold.
 _VALUES_PER_CELL = 8
+# A core may be this many times larger if it then holds all candidates, so that none has to be ranked.
+_WHOLE_CORE_FACTOR = 2
+# A model has stalled if so many stages lowered neither its objective nor, by this share, its shortfall.
+_PATIENCE, _LEAST_PROGRESS = 5, 0.01
+
+
+class NotConvergedError(RuntimeError):
+    """A model stopped improving before its accuracy was proven."""
 
 
 @dataclass(frozen=True)
@@ -67,7 +79,8 @@ class Solutions:
     Attributes:
         weights: `model`, `feature_id` and the non-zero `coefficient`s.
         summary: per model: `n_train`, `n_test`, `objective`, `dual_bound` (no model can have a lower
-            objective), `test_rmse`, the `rounds` used, and whether it `converged`.
+            objective; null with unpenalised features), `test_rmse`, the `rounds` used, and
+            `converged`, which records that the proof holds.
         features: every `feature_id` with a cell.
     """
 
@@ -84,7 +97,6 @@ def minimize(
     start: DataFrame | None = None,
     n_folds: int = 1,
     group_by: str | None = None,
-    max_stages: int = 50,
 ) -> Solutions:
     """Fit each problem until its objective is at most `1 + tolerance` times the minimum.
 
@@ -97,12 +109,14 @@ def minimize(
         start: `feature_id` and `coefficient` for every model to start from.
         n_folds: the number of folds.
         group_by: a label column; every problem is then fitted for each of its values.
-        max_stages: after this many stages a model is returned as it is, marked as not converged.
+
+    Raises:
+        NotConvergedError: if a model stops improving before its accuracy is proven.
     """
     if len({problem.penalty.group_size for problem in problems}) != 1:
         raise ValueError("give at least one problem, and penalties that share a group size")
-    if not 0 < tolerance < 1 or max_stages < 1:
-        raise ValueError("tolerance must lie between 0 and 1, and max_stages must be at least 1")
+    if not 0 < tolerance < 1:
+        raise ValueError("tolerance must lie between 0 and 1")
     passes = _passes(problems, Limits.of(matrix.labels.sparkSession).models_per_pass)
     finished = []
     with ShardedMatrix.pack(matrix, n_folds, group_by, n_models=max(map(len, passes))) as shards:
@@ -114,7 +128,7 @@ def minimize(
             # Sparse models that start from 0 need only enough candidates for a first core.
             starts_small = start is None and batch.penalties[0].is_sparse
             first = shards.features(leading_only=True) if starts_small else features
-            finished += _run_stages(shards, batch, WorkingSet.initial(first, batch.penalties, start), max_stages)
+            finished += _run_stages(shards, batch, WorkingSet.initial(first, batch.penalties, start))
 
     weights, summaries = zip(*finished, strict=True)
     tables = [union_all(weights), union_all(summaries), features.select("sample", "feature_id")]
@@ -156,6 +170,11 @@ class _Batch:
     def core_solver(self) -> LocalSolver:
         return partial(solve_precisely, tolerance=self.tolerance * _CORE_PRECISION)
 
+    @property
+    def is_linear_system(self) -> bool:
+        is_ridge = all(isinstance(penalty, ElasticNet) and not penalty.is_sparse for penalty in self.penalties)
+        return is_ridge and self.fit.loss == SQUARED
+
     def only(self, slots: list[int]) -> "_Batch":
         fit = DataFit(self.fit.loss, self.fit.uses_fold[slots], self.fit.tests_fold[slots])
         numbers, penalties = ([items[slot] for slot in slots] for items in (self.numbers, self.penalties))
@@ -185,15 +204,18 @@ class _Batch:
 
 
 def _run_stages(
-    shards: ShardedMatrix, batch: _Batch, working_set: WorkingSet, max_stages: int
+    shards: ShardedMatrix, batch: _Batch, working_set: WorkingSet
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Fit a batch, giving the weights and the summary of its models as soon as some are done."""
     core_size = Limits.of(shards.spark).core_features
-    rounds_used, next_rounds = 0, _FIRST_ROUNDS
-    for stage in range(1, max_stages + 1):
-        if batch.fit.loss.is_quadratic and working_set.fits(core_size):
-            report = _core_stage(shards, batch, working_set, core_size)
+    rounds_used, next_rounds, history = 0, _FIRST_ROUNDS, defaultdict(list)
+    for stage in count(1):
+        if batch.fit.loss.is_quadratic and (core := _sufficient_core(working_set, core_size)) is not None:
+            report = _core_stage(shards, batch, core)
             rounds_used += 1
+        elif batch.is_linear_system:
+            report, steps = _conjugate_stage(shards, batch, working_set, stage)
+            rounds_used += steps + 1
         else:
             report = _round_stage(shards, batch, working_set, next_rounds)
             rounds_used += next_rounds + 1
@@ -202,29 +224,88 @@ def _run_stages(
         summary = summarize(report, batch.fit.loss, batch.tolerance).withColumn("rounds", F.lit(rounds_used))
         if shards.n_samples == 1:
             # One row per model of the batch; keeping them saves a job at every later use.
-            verdicts = summary = small_table(shards.spark, summary.collect(), summary.schema.toDDL())
+            verdicts = summary.collect()
+            summary = small_table(shards.spark, verdicts, summary.schema.toDDL())
         else:
-            verdicts = summary.select("slot", "converged").distinct()
-        unfinished = sorted(row.slot for row in verdicts.collect() if not row.converged)
+            sums = [F.sum(name).alias(name) for name in ("objective", "shortfall")]
+            verdicts = summary.groupBy("slot").agg(F.every("converged").alias("converged"), *sums).collect()
+        unfinished = sorted(row.slot for row in verdicts if not row.converged)
         logger.info("stage %d: %d rounds used, %d models unfinished", stage, rounds_used, len(unfinished))
-        if unfinished and stage == max_stages:
-            logger.warning("%d models have not converged after %d stages", len(unfinished), stage)
-            unfinished = []
+        for row in verdicts:
+            history[number := batch.numbers[row.slot]].append((row.objective, row.shortfall))
+            if not row.converged and _has_stalled(history[number]):
+                state = f"objective {row.objective}, still {row.shortfall} from a proof"
+                raise NotConvergedError(f"model {number} stopped improving after {stage} stages: {state}")
         if done := {slot: number for slot, number in enumerate(batch.numbers) if slot not in unfinished}:
-            yield _results(report, summary, done)
+            yield _results(report, summary.drop("shortfall"), done)
         if not unfinished:
             return
         batch, working_set = batch.only(unfinished), WorkingSet.from_report(report, unfinished, batch.group_size)
 
 
-def _core_stage(shards: ShardedMatrix, batch: _Batch, working_set: WorkingSet, core_size: int) -> DataFrame:
+def _has_stalled(history: Sequence[tuple[float, float]]) -> bool:
+    """Whether the last stages have beaten neither the best earlier objective nor the best earlier shortfall."""
+    if len(history) <= _PATIENCE:
+        return False
+    earlier, recent = np.min(history[:-_PATIENCE], axis=0), np.min(history[-_PATIENCE:], axis=0)
+    return not (recent < earlier * [1 - ROUNDING, 1 - _LEAST_PROGRESS]).any()
+
+
+def _sufficient_core(working_set: WorkingSet, core_size: int) -> DataFrame | None:
+    """A core of bounded size that holds all active features, if there is one."""
+    if working_set.fits(core_size):
+        return working_set.core(core_size)
+    return working_set.whole() if working_set.fits_whole(_WHOLE_CORE_FACTOR * core_size) else None
+
+
+def _core_stage(shards: ShardedMatrix, batch: _Batch, core: DataFrame) -> DataFrame:
     """Solve for the core alone, and return the report on the result."""
-    solved = solve_core(shards, working_set.core(core_size), batch.fit, batch.penalties, batch.core_solver)
+    solved = solve_core(shards, core, batch.fit, batch.penalties, batch.core_solver)
     return _report(shards, batch, apply_core(shards, solved, batch.fit.n_models, batch.send_gradients, GRADIENTS))
 
 
 def _round_stage(shards: ShardedMatrix, batch: _Batch, working_set: WorkingSet, rounds: int) -> DataFrame:
     """Take accelerated rounds, settle the core, and return the report on the result."""
+    routing = Routing(
+        batch.part_of, shards.num_partitions, listed_only=True, shares_rows=True, separate_tier=_CORE_TIER
+    )
+    exchange, core_suffices = _open_exchange(shards, batch, working_set, routing)
+    with exchange:
+        messages = exchange.opening
+        for done in range(rounds):
+            momentum = 0.0 if done == rounds - 1 else done / (done + 3)
+            messages = exchange.step(messages, partial(batch.advance, 1 if core_suffices else 2, momentum))
+            if (done + 1) % STEPS_PER_JOB == 0:
+                messages = run_chain(messages)
+        return _report(shards, batch, exchange.last_step(messages, batch.settle_core, batch.send_gradients, GRADIENTS))
+
+
+def _conjugate_stage(
+    shards: ShardedMatrix, batch: _Batch, working_set: WorkingSet, stage: int
+) -> tuple[DataFrame, int]:
+    """Take conjugate-gradient steps, and return the report on the result and their number.
+
+    The steps stop on sums over all samples. That may leave a single sample unproven, so later stages aim higher.
+    """
+    routing = Routing(
+        batch.part_of, shards.num_partitions, listed_only=True, separate_tier=_CORE_TIER, diagonal_only=True
+    )
+    method = ConjugateGradients(batch.fit, batch.penalties, batch.tolerance / 10 ** (stage - 1), _CORE_TIER)
+    exchange, _ = _open_exchange(shards, batch, working_set, routing)
+    with exchange:
+        messages, steps = method.run(exchange, restart_after=working_set.size)
+        gradients = exchange.last_step(messages, _hold, batch.send_gradients, GRADIENTS)
+        return _report(shards, batch, gradients), steps
+
+
+def _hold(part: Part, state: State) -> tuple[np.ndarray, np.ndarray]:
+    return state.weights, state.weights
+
+
+def _open_exchange(
+    shards: ShardedMatrix, batch: _Batch, working_set: WorkingSet, routing: Routing
+) -> tuple[Exchange, bool]:
+    """Parts for the core and, unless that suffices, for the other candidates; and whether it suffices."""
     limits = Limits.of(shards.spark)
     # In a round the core hears from every shard, so it shrinks where shards are very many.
     affordable = _VALUES_PER_CELL * limits.cells_per_task // (shards.width * batch.fit.n_models)
@@ -237,18 +318,7 @@ def _round_stage(shards: ShardedMatrix, batch: _Batch, working_set: WorkingSet,
         is_frequent = F.coalesce("is_frequent", F.col("n_cells") >= shards.frequent_from)
         listed = marked.withColumns({"tier": or_zero("tier"), "is_frequent": is_frequent}).select(*listed.columns)
         n_listed = working_set.size
-
-    routing = Routing(
-        batch.part_of, shards.num_partitions, listed_only=True, shares_rows=True, separate_tier=_CORE_TIER
-    )
-    with Exchange(shards, batch.fit, routing, listed, n_listed) as exchange:
-        messages = exchange.opening
-        for done in range(rounds):
-            momentum = 0.0 if done == rounds - 1 else done / (done + 3)
-            messages = exchange.step(messages, partial(batch.advance, 1 if core_suffices else 2, momentum))
-            if (done + 1) % STEPS_PER_JOB == 0:
-                messages = run_chain(messages)
-        return _report(shards, batch, exchange.last_step(messages, batch.settle_core, batch.send_gradients, GRADIENTS))
+    return Exchange(shards, batch.fit, routing, listed, n_listed), core_suffices
 
 
 def _report(shards: ShardedMatrix, batch: _Batch, gradients: DataFrame) -> DataFrame:

@@ -76,6 +76,14 @@ class WorkingSet:
         places = self._places(core_size)
         return self._census.n_groups <= places or self._census.n_active <= _CROWDED * places
 
+    def fits_whole(self, n_features: int) -> bool:
+        """Whether no sample has more candidates than this."""
+        return self._census.n_groups <= self._places(n_features)
+
+    def whole(self) -> DataFrame:
+        """All candidates as a core."""
+        return self.candidates.select("sample", "width", "feature_id", "weights")
+
     def core(self, core_size: int) -> DataFrame:
         """Each sample's best candidates: whole groups, and at most `core_size` features or one group."""
         ranking = Window.partitionBy("sample").orderBy(F.desc("priority"), floor_divide("feature_id", self.group_size))
