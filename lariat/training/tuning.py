@@ -1,21 +1,28 @@
 """Compare solver settings: progress per round, and time to reach a target on the cluster at hand."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import count, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lariat.functions.numeric import or_zero, square
 from lariat.operators.matrix import LabeledMatrix
-from lariat.training.descent import Damping, FeatureBlocks, RunName, objectives
+from lariat.training.certificates import ROUNDING
+from lariat.training.descent import Damping, FeatureBlocks, RunName, Snapshot, objectives
 from lariat.training.estimators import fit
 from lariat.training.packing import ShardedMatrix
 from lariat.training.penalties import ElasticNet
 from lariat.training.schedule import ONE_SWEEP, Schedule
 from lariat.workspace import small_table
 
-_TRIALS = "num_blocks int, local_fraction double, rounds int, elapsed_ms double, objective double, reached boolean"
+_TRIALS = (
+    "num_blocks int, local_fraction double, damping string, rounds int, elapsed_ms double, objective double, "
+    "reached boolean, is_best boolean"
+)
+# A trial that has not lowered its objective in so many checks has arrived at the minimum.
+_PATIENCE = 10
 
 
 def block_count_sweep(
@@ -43,7 +50,8 @@ def target_objective(matrix: LabeledMatrix, penalty: ElasticNet, progress: float
     """The objective that lies a share `progress` of the way from the empty model's to the minimum."""
     empty = matrix.labels.agg(or_zero(F.avg(square("label")) / 2)).first()[0]
     least = fit(matrix, penalty, tolerance=(1 - progress) / 5).settings.get("objective", empty)
-    return empty - progress * (empty - least)
+    # If the empty model is the best, the target must not fall below it by rounding.
+    return (empty - progress * (empty - least)) * (1 + ROUNDING)
 
 
 def tune_by_wall_time(
@@ -52,29 +60,37 @@ def tune_by_wall_time(
     target: float,
     block_counts: Sequence[int],
     local_fractions: Sequence[float],
-    max_rounds: int = 60,
+    dampings: Sequence[Damping] = ("rows", "blocks"),
     check_every: int = 3,
 ) -> DataFrame:
     """Time each combination of settings until its objective is at most `target`.
 
-    A trial is abandoned once it has taken longer than the best so far. Returns a row per trial with
-    its `rounds`, `elapsed_ms`, last `objective`, whether it `reached` the target, and `is_best`.
+    The first trial runs until it gets there; a target below the minimum is an error. Later trials are
+    abandoned once they have taken longer than the best so far, so list the most promising settings first.
+    Returns a row per trial with its `rounds`, `elapsed_ms`, last `objective`, whether it `reached` the
+    target, and `is_best`, which is true for exactly one.
     """
-    trials, best_ms = [], math.inf
-    stops = [*range(check_every, max_rounds, check_every), max_rounds]
+    trials, best, best_ms = [], None, math.inf
     with ShardedMatrix.pack(matrix) as shards:
-        for num_blocks in block_counts:
-            with FeatureBlocks(shards, num_blocks) as blocks:
+        for damping, num_blocks in product(dampings, block_counts):
+            with FeatureBlocks(shards, num_blocks, damping=damping) as blocks:
                 # One untimed round fills the caches, which would otherwise count against the first trial.
                 next(blocks.descend(penalty, Schedule(min(local_fractions)), [1]))
                 for fraction in local_fractions:
-                    for snapshot in blocks.descend(penalty, Schedule(fraction), stops):
-                        objective = sum(row.objective for row in objectives({"trial": [snapshot]}).collect())
-                        reached = objective <= target
-                        if reached or snapshot.elapsed_ms > best_ms:
-                            break
-                    if reached:
-                        best_ms = min(best_ms, snapshot.elapsed_ms)
-                    trials.append((num_blocks, fraction, snapshot.round_no, snapshot.elapsed_ms, objective, reached))
-    is_best = F.col("reached") & (F.col("elapsed_ms") == best_ms)
-    return small_table(shards.spark, trials, _TRIALS).withColumn("is_best", is_best)
+                    snapshots = blocks.descend(penalty, Schedule(fraction), count(check_every, check_every))
+                    rounds, elapsed_ms, objective = _run_trial(snapshots, target, best_ms)
+                    trials.append((num_blocks, fraction, damping, rounds, elapsed_ms, objective, objective <= target))
+                    if objective <= target and elapsed_ms < best_ms:
+                        best, best_ms = trials[-1], elapsed_ms
+    return small_table(shards.spark, [(*trial, trial is best) for trial in trials], _TRIALS)
+
+
+def _run_trial(snapshots: Iterable[Snapshot], target: float, limit_ms: float) -> tuple[int, float, float]:
+    """The round, the time and the objective at which a run reaches the target or overruns the time."""
+    seen = []
+    for snapshot in snapshots:
+        seen.append(sum(row.objective for row in objectives({"trial": [snapshot]}).collect()))
+        if seen[-1] <= target or snapshot.elapsed_ms > limit_ms:
+            return snapshot.round_no, snapshot.elapsed_ms, seen[-1]
+        if math.isinf(limit_ms) and len(seen) > _PATIENCE and not seen[-1] < seen[-1 - _PATIENCE]:
+            raise ValueError(f"the objective stopped falling at {seen[-1]}, above the target {target}")

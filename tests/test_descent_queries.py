@@ -1,20 +1,25 @@
 """Block descent follows the sequential recurrence exactly, however its blocks are stored or cut."""
 
 from fractions import Fraction
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from lariat.plans import descent
 from lariat.sources.tables import Tables
+from lariat.training import tuning
 from lariat.training.descent import FeatureBlocks
+from lariat.training.local_solvers import proximal_gradient
 from lariat.training.packing import ShardedMatrix
 from lariat.training.penalties import ElasticNet
 from lariat.training.runs import RunSettings, train
-from lariat.training.schedule import Schedule
-from tests import brute_force
+from lariat.training.schedule import ONE_SWEEP, Schedule
+from lariat.training.shard import Shard
+from lariat.training.shuffles import Residents
+from tests import brute_force, tiny
 from tests.brute_force import Data, first_rounds
-from tests.support import as_dict, rows_of
+from tests.support import as_dict, given_folder, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -64,14 +69,66 @@ def test_row_damping_sweep(spark, training_dir, data):
     assert expected[-1][-1] < data.objective(first_rounds(15, data, 64, 0.01)[-1], 0.01)
 
 
-def test_with_row_damping_the_parts_of_a_cut_block_move_at_once_and_never_lose_ground(spark, awkward_dir, limits):
+def test_with_row_damping_a_cut_block_follows_the_same_recurrence(spark, awkward_dir, limits):
     data = brute_force.training_matrix(awkward_dir)
-    settings = RunSettings(rounds=4, schedule=Schedule(2.5, "cyclic"), trace_every=1, damping="rows")
+    settings = RunSettings(num_blocks=2, rounds=2, schedule=ONE_SWEEP, trace_every=1, damping="rows")
     with limits(cells_per_task=300):
         model, trace = train(Tables(spark, awkward_dir).matrix(), settings)
+    expected = first_rounds(2, data, 2, 0.01, by_rows=True)
+    np.testing.assert_allclose(data.vector(as_dict(model.coefficients)), expected[-1], atol=1e-10)
     objectives = [objective for _, objective in rows_of(trace, "round", "objective")]
-    assert (np.diff([data.objective(data.vector([]), 0.01), *objectives]) < 0).all()
-    assert objectives[-1] == pytest.approx(data.objective(data.vector(as_dict(model.coefficients)), 0.01))
+    assert objectives == pytest.approx([data.objective(weights, 0.01) for weights in expected])
+
+
+@pytest.mark.parametrize(("damping", "fraction", "cells_per_task"), [("blocks", 0.4, 250), ("rows", 1.5, 500)])
+def test_random_runs_depend_on_neither_the_cut_nor_the_shards(
+    spark, awkward_dir, limits, damping, fraction, cells_per_task
+):
+    def run(capacity: int) -> tuple[int, int, dict]:
+        with (
+            limits(cells_per_task=capacity),
+            ShardedMatrix.pack(Tables(spark, awkward_dir).matrix()) as shards,
+            FeatureBlocks(shards, 2, damping=damping) as blocks,
+        ):
+            (snapshot,) = blocks.descend(ElasticNet(0.01), Schedule(fraction, seed=3), [2])
+        return shards.width, blocks.tiers, as_dict(snapshot.coefficients)
+
+    (few_shards, one_tier, whole), (more_shards, tiers, cut) = run(10**6), run(cells_per_task)
+    assert few_shards < more_shards and one_tier == 1 < tiers
+    assert whole and cut == pytest.approx(whole, rel=0, abs=1e-10)
+
+
+def test_a_custom_solver_is_never_given_a_slice_of_a_block(spark, limits):
+    with limits(cells_per_task=4), pytest.raises(ValueError, match="must see it whole"):
+        train(tiny.matrix_of(spark, tiny.TRAIN), RunSettings(rounds=1), solver=proximal_gradient)
+
+
+def test_the_work_of_a_round_does_not_grow_with_the_tiers(spark, limits):
+    cells, traffic = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counting(residents, rows, task, schema, deliver=Residents.deliver):
+        def counted(payload, inbox):
+            columns = getattr(payload, "columns", payload)
+            cells.add(len(columns.values) if isinstance(columns, Shard) else 0)
+            traffic.add(inbox.nbytes)
+            return task(payload, inbox)
+
+        return deliver(residents, rows, counted, schema)
+
+    def work_of_a_round(shards: ShardedMatrix, capacity: int) -> tuple[int, int, int]:
+        with limits(cells_per_task=capacity), FeatureBlocks(shards, 1) as blocks:
+            snapshots = blocks.descend(ElasticNet(0.001), Schedule(0.1), [1, 2])
+            next(snapshots)
+            cells.value = traffic.value = 0
+            with mock.patch.object(Residents, "deliver", counting):
+                next(snapshots)
+        return blocks.tiers, cells.value, traffic.value
+
+    with ShardedMatrix.pack(Tables(spark, given_folder("sf0.01")).matrix()) as shards:
+        _, whole_cells, whole_bytes = work_of_a_round(shards, 10**6)
+        tiers, cut_cells, cut_bytes = work_of_a_round(shards, 4000)
+    # Each cell is read once for the pulls, once to correct them and once to hand its row's move on.
+    assert tiers >= 8 and cut_cells <= 3 * whole_cells and cut_bytes <= 2 * whole_bytes
 
 
 def test_local_steps_sweep(spark, training_dir, data):
@@ -100,12 +157,24 @@ def test_gradient_steps_as_local_solver(spark, training_dir, data):
 def test_tuning_picks_the_quickest_trial_that_reaches_the_target(spark, training_dir, data):
     trials = descent.tune_solver_by_wall_time(spark, training_dir).collect()
     (best,) = (trial for trial in trials if trial.is_best)
-    assert len({trial[:2] for trial in trials}) == len(trials) == 4
+    assert len({trial[:3] for trial in trials}) == len(trials) == 8
     assert best.elapsed_ms == min(trial.elapsed_ms for trial in trials if trial.reached)
     empty, least = data.objective(data.vector([]), 0.01), brute_force.minimum(data, 0.01)
     assert best.objective - least <= 0.06 * (empty - least)
 
 
+def test_tuning_has_exactly_one_pick_with_very_many_blocks(spark, awkward_dir):
+    matrix = Tables(spark, awkward_dir).matrix()
+    target = tuning.target_objective(matrix, ElasticNet(0.01), progress=0.95)
+    trials = tuning.tune_by_wall_time(matrix, ElasticNet(0.01), target, [50], [3.0]).collect()
+    assert [trial.reached for trial in trials if trial.is_best] == [True]
+
+
+def test_a_target_below_the_minimum_is_an_error(spark):
+    with pytest.raises(ValueError, match="stopped falling"):
+        tuning.tune_by_wall_time(tiny.matrix_of(spark, ["2 1:1"]), ElasticNet(0.5), 0.0, [1], [1.0], check_every=1)
+
+
 @pytest.mark.parametrize("fraction", [None, Fraction(1, 3), Fraction(3, 2)], ids=str)
 def test_blocks_cut_into_parts_give_the_same_rounds(spark, awkward_dir, limits, fraction):
     data, tables = brute_force.training_matrix(awkward_dir), Tables(spark, awkward_dir)
