@@ -1,25 +1,28 @@
 """The largest curvature of each feature block, which sets the step size of a gradient-based local solver."""
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lariat.functions.numeric import or_zero, square
+from lariat.functions.numeric import square
 from lariat.operators.joins import lookup
 from lariat.operators.matrix import LabeledMatrix
 from lariat.sources.block_store import block_of_feature
 from lariat.training.arrays import from_payloads
 from lariat.training.curvature import Curvature
 from lariat.training.descent import FeatureBlocks
+from lariat.training.optimizer import NotConvergedError
 from lariat.training.packing import ShardedMatrix
-from lariat.workspace import pin, small_table, union_all
+from lariat.workspace import pin, pin_columns, scratch_scope, union_all
 
-_FEWEST_STEPS, _MOST_STEPS = 24, 200
+_FEWEST_STEPS, _MOST_STEPS = 24, 1000
+_STEPS_PER_CHECK = 4
+# An estimate has settled once a step raises it by less than this share, or leaves a remainder that small.
 _SETTLED = 1e-7
 _SCHEMA = "block_id int, curvature double"
 
@@ -27,43 +30,38 @@ _SCHEMA = "block_id int, curvature double"
 def block_curvatures(matrix: LabeledMatrix, num_blocks: int) -> DataFrame:
     """Per `block_id`, the largest eigenvalue of its `A'A / n` as `curvature`; 0 for an empty block.
 
-    A block that fits one task is handled there, from its compact form. A larger one is multiplied
-    out with joins instead.
+    A block that fits one task is handled there, from its compact form. All larger ones are multiplied
+    out together, with joins. Both use the Lanczos method; `NotConvergedError` is raised if it does not settle.
     """
     with ShardedMatrix.pack(matrix) as shards, FeatureBlocks(shards, num_blocks) as blocks:
-        parts = blocks.exchange.parts.table
-        found = pin(parts.mapInArrow(partial(_of_parts, num_blocks), _SCHEMA))
-    too_large = found.where(F.col("curvature").isNull()).distinct().collect() if blocks.tiers > 1 else []
-    by_joins = [(row.block_id, _by_joins(matrix, num_blocks, row.block_id)) for row in too_large]
-    zeros = shards.spark.range(num_blocks).selectExpr("int(id) AS block_id", "0d AS curvature")
-    estimates = union_all([zeros, found, small_table(shards.spark, by_joins, _SCHEMA)])
+        found = [pin(blocks.exchange.parts.table.mapInArrow(partial(_of_parts, num_blocks), _SCHEMA))]
+    if blocks.tiers > 1:
+        too_large = found[0].where(F.col("curvature").isNull()).select("block_id").distinct()
+        cells = matrix.cells().select("*", block_of_feature(num_blocks))
+        with scratch_scope(shards.spark):
+            found += _by_joins(lookup(cells, too_large, ["block_id"], "semi"), num_blocks, matrix.labels.count())
+    estimates = union_all([shards.spark.range(num_blocks).selectExpr("int(id) AS block_id", "0d AS curvature"), *found])
     return estimates.groupBy("block_id").agg(F.max("curvature").alias("curvature"))
 
 
-def largest_eigenvalue[Vector](
-    start: Vector,
-    times: Callable[[Vector], Vector],
-    dot: Callable[[Vector, Vector], float],
-    combine: Callable[[list[tuple[float, Vector]]], Vector],
-) -> float:
-    """The Lanczos method for a positive semi-definite matrix, on any representation of vectors."""
-    previous = current = start
-    length = previous_length = math.sqrt(dot(start, start))
-    diagonal, beside, estimate = [], [], 0.0
-    while length and len(diagonal) < _MOST_STEPS:
-        image = times(current)
-        diagonal.append(dot(image, current) / length**2)
-        earlier, estimate = estimate, np.linalg.eigvalsh(np.diag(diagonal) + np.diag(beside, -1))[-1].item()
-        if len(diagonal) >= _FEWEST_STEPS and estimate - earlier <= _SETTLED * estimate:
-            break
-        back = -beside[-1] / previous_length if beside else 0.0
-        terms = [(1 / length, image), (-diagonal[-1] / length, current), (back, previous)]
-        previous, current = current, combine(terms)
-        previous_length, length = length, math.sqrt(dot(current, current))
-        if length <= _SETTLED**2 * estimate:
-            break
-        beside.append(length)
-    return estimate
+def _settled_estimate(diagonal: Sequence[float], beside: Sequence[float]) -> float | None:
+    """The largest eigenvalue of the Lanczos method's tridiagonal matrix, or None if more steps are needed.
+
+    `beside[i]` is the length of what step `i` left over. Once that is nothing, later steps are only rounding noise.
+    """
+
+    def estimate(steps: int) -> float:
+        return np.linalg.eigvalsh(np.diag(diagonal[:steps]) + np.diag(beside[: steps - 1], -1))[-1].item()
+
+    for steps, remainder in enumerate(beside, 1):
+        if remainder <= _SETTLED * max(diagonal[:steps]):
+            return estimate(steps)
+    steps = len(diagonal)
+    if steps >= _FEWEST_STEPS and estimate(steps - 1) >= (1 - _SETTLED) * estimate(steps):
+        return estimate(steps)
+    if steps >= _MOST_STEPS:
+        raise NotConvergedError(f"a block's curvature has not settled after {steps} steps")
+    return None
 
 
 def _of_parts(num_blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,27 +74,53 @@ def _of_parts(num_blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _in_memory(curvature: Curvature) -> float:
-    start = np.random.default_rng(0).standard_normal(curvature.size) * np.sqrt(curvature.sq_norms)
-    return largest_eigenvalue(start, curvature.times, np.dot, lambda terms: sum(c * vector for c, vector in terms))
-
-
-def _by_joins(matrix: LabeledMatrix, num_blocks: int, block_id: int) -> float:
-    """A block's curvature, with vectors held as tables of `feature_id` and `x`."""
-    cells = pin(matrix.cells().where(block_of_feature(num_blocks) == block_id))
-    product = F.sum(F.col("value") * F.col("x")).alias("x")
-    noise = F.xxhash64("feature_id") / 2.0**63
-    start = pin(cells.groupBy("feature_id").agg((noise * F.sqrt(F.sum(square("value")))).alias("x")))
-    n_features = start.count()
-
-    def times(vector: DataFrame) -> DataFrame:
-        by_row = lookup(cells, vector, ["feature_id"], rows=n_features).groupBy("row_id").agg(product)
-        return pin(cells.join(by_row, "row_id").groupBy("feature_id").agg(product))
-
-    def dot(left: DataFrame, right: DataFrame) -> float:
-        return left.join(right.toDF("feature_id", "value"), "feature_id").agg(or_zero(product)).first()[0]
+    remainder = np.random.default_rng(0).standard_normal(curvature.size) * np.sqrt(curvature.sq_norms)
+    current, diagonal, beside = np.zeros(curvature.size), [], []
+    estimate = None if remainder.any() else 0.0
+    while estimate is None:
+        previous, current = current, remainder / np.linalg.norm(remainder)
+        image = curvature.times(current)
+        diagonal.append(image @ current)
+        remainder = image - diagonal[-1] * current - (image @ previous) * previous
+        beside.append(np.linalg.norm(remainder))
+        estimate = _settled_estimate(diagonal, beside)
+    return estimate
 
-    def combine(terms: list[tuple[float, DataFrame]]) -> DataFrame:
-        scaled = union_all(vector.withColumn("value", F.lit(factor)) for factor, vector in terms)
-        return pin(scaled.groupBy("feature_id").agg(product))
 
-    return largest_eigenvalue(start, times, dot, combine) / matrix.labels.count()
+def _by_joins(cells: DataFrame, num_blocks: int, n_examples: int) -> Iterator[DataFrame]:
+    """The curvatures of some blocks as they settle. Their vectors are one table keyed by block and feature."""
+
+    @F.arrow_udf("double")
+    def settled(histories: pa.Array) -> pa.Array:
+        runs = [[[step[name] for step in steps] for name in ("quotient", "length")] for steps in histories.to_pylist()]
+        return pa.array([_settled_estimate(quotients, lengths[1:]) for quotients, lengths in runs], pa.float64())
+
+    cells, keys = pin_columns(cells, "cells"), ["block_id", "feature_id"]
+    start = F.xxhash64("feature_id") / 2.0**63 * F.sqrt(F.sum(square("value")))
+    vectors = pin(cells.groupBy(*keys).agg(start.alias("current"), F.lit(0.0).alias("previous")))
+    n_features, history = vectors.count(), []
+    for step in count(1):
+        scores = lookup(cells, vectors.drop("previous"), keys, rows=n_features).groupBy("block_id", "row_id")
+        scores = scores.agg(F.expr("sum(value * current) AS score"))
+        images = cells.join(scores, ["block_id", "row_id"]).groupBy(*keys).agg(F.expr("sum(value * score) AS image"))
+        vectors = pin_columns(vectors.join(images, keys), "vectors")
+        measures = vectors.groupBy("block_id", F.lit(step).alias("step")).agg(
+            F.expr("sqrt(sum(current * current)) AS length"),
+            F.expr("coalesce(try_divide(sum(image * current), sum(current * current)), 0) AS quotient"),
+            F.expr("sum(image * previous) AS overlap"),
+        )
+        history.append(pin(measures))
+        vectors = lookup(vectors, history[-1], ["block_id"], rows=num_blocks).selectExpr(
+            *keys,
+            "coalesce(try_divide(image - quotient * current - overlap * previous, length), 0) AS current",
+            "coalesce(try_divide(current, length), 0) AS previous",
+        )
+        if step % _STEPS_PER_CHECK == 0:
+            steps = F.sort_array(F.collect_list(F.struct("step", "quotient", "length")))
+            judged = union_all(history).groupBy("block_id").agg(steps.alias("steps")).where(F.size("steps") == step)
+            judged = pin(judged.select("block_id", (settled("steps") / n_examples).alias("curvature")))
+            yield judged
+            unsettled = judged.where(F.col("curvature").isNull())
+            if unsettled.isEmpty():
+                return
+            vectors = lookup(vectors, unsettled, ["block_id"], "semi", rows=num_blocks)

@@ -2,6 +2,7 @@
 
 import pickle
 from dataclasses import astuple, replace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -10,16 +11,17 @@ from pyspark.sql import functions as F
 from lariat.operators.matrix import LabeledMatrix
 from lariat.sources.model_store import COEFFICIENTS_SCHEMA, model_versions
 from lariat.sources.tables import Tables
+from lariat.training import optimizer, spectral
 from lariat.training.descent import FeatureBlocks
-from lariat.training.estimators import fit, fit_lasso, fit_scaled_lasso
-from lariat.training.optimizer import Problem, minimize
+from lariat.training.estimators import fit, fit_lasso, fit_least_squares, fit_scaled_lasso
+from lariat.training.optimizer import NotConvergedError, Problem, minimize
 from lariat.training.packing import ShardedMatrix
 from lariat.training.penalties import ElasticNet
 from lariat.training.requests import fit_requested_runs, requested_models
 from lariat.training.runs import RunSettings, train, train_resumable
 from lariat.training.schedule import ONE_SWEEP, Schedule
 from lariat.training.spectral import block_curvatures
-from lariat.workspace import small_table
+from lariat.workspace import pin, small_table
 from tests import brute_force, tiny
 from tests.support import as_dict, rows_of, stopped_before_a_version_is_complete
 
@@ -143,11 +145,45 @@ def test_gram_matrices_of_many_shards_are_added_up_in_a_tree(spark, awkward_dir,
     assert model.settings["objective"] == pytest.approx(brute_force.minimum(data, 0.05), rel=2e-6)
 
 
-def test_running_out_of_stages_is_reported(spark, awkward_dir, limits, caplog):
-    with limits(core_features=2):
-        solved = minimize(Tables(spark, awkward_dir).matrix(), [Problem(ElasticNet())], max_stages=1)
-    assert rows_of(solved.summary, "converged") == [(False,)]
-    assert "not converged" in caplog.text
+def test_a_model_that_stops_improving_is_neither_returned_nor_stored(spark, matrix, tmp_path):
+    requests = small_table(spark, [(1, 0.2, None)], "run_id long, reg_param double, l1_ratio double")
+    idle_solver = mock.patch.object(optimizer, "solve_precisely", lambda problem, tolerance: problem.weights)
+    with idle_solver, pytest.raises(NotConvergedError, match="stopped improving"):
+        fit_requested_runs(matrix, requests, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
+def test_without_a_penalty_no_dual_bound_is_claimed(matrix):
+    assert fit_least_squares(matrix).settings["dual_bound"] is None
+
+
+def correlated_vectors(spark, n_rows: int, width: int) -> tuple[LabeledMatrix, np.ndarray, np.ndarray]:
+    """Dense columns that share a few strong factors, one repeated and one all zero, and their labels."""
+    rng = np.random.default_rng(0)
+    columns = rng.normal(size=(n_rows, 10)) @ rng.normal(size=(10, width)) + rng.normal(size=(n_rows, width))
+    columns[:, 1], columns[:, 2] = columns[:, 0], 0
+    labels = columns @ rng.normal(size=width) + rng.normal(size=n_rows)
+    rows = zip(range(n_rows), columns.tolist(), labels, strict=True)
+    table = pin(small_table(spark, rows, "row_id long, vector array<double>, label double"))
+    return LabeledMatrix.from_dense(table, "row_id", "vector"), columns, labels
+
+
+@pytest.mark.parametrize(("width", "core_features"), [(768, 512), (60, 16)])
+def test_least_squares_on_vectors_wider_than_the_core(spark, limits, width, core_features):
+    matrix, columns, labels = correlated_vectors(spark, 1500, width)
+    with limits(core_features=core_features):
+        weights = tiny.dense(fit_least_squares(matrix, tolerance=1e-6).coefficients, width)
+    best = np.linalg.lstsq(columns, labels)[0]
+    assert np.sum((labels - columns @ weights) ** 2) <= (1 + 1e-6) * np.sum((labels - columns @ best) ** 2)
+    assert weights[2] == 0
+
+
+def test_lasso_on_vectors_wider_than_the_core(spark):
+    matrix, columns, labels = correlated_vectors(spark, 1500, 768)
+    weights = np.array(tiny.dense(fit_lasso(matrix, 0.01, tolerance=1e-6).coefficients, 768))
+    pulls = columns.T @ (labels - columns @ weights) / len(labels)
+    assert np.count_nonzero(weights) > 512 and np.abs(pulls).max() <= 0.01001
+    np.testing.assert_allclose(pulls[weights != 0], 0.01 * np.sign(weights[weights != 0]), rtol=1e-3)
 
 
 def test_no_part_grows_with_the_frequent_features(spark, limits):
@@ -199,6 +235,19 @@ def test_curvature_of_a_block_too_large_for_one_task(matrix, limits):
     np.testing.assert_allclose(rows_of(block_curvatures(matrix, 4)), [(0, 1.2), (1, 1.2), (2, 0.6), (3, 0)])
 
 
+def test_large_blocks_share_the_passes_that_find_their_curvature(spark, limits):
+    rng = np.random.default_rng(0)
+    columns = rng.normal(1, 1, (40, 36)) * (rng.random((40, 36)) < 0.7) * (np.arange(36) % 6 > 0)
+    cells = [(row, column, columns[row, column]) for row in range(40) for column in range(36)]
+    labels = spark.range(40).selectExpr("id AS row_id", "1d AS label")
+    matrix = LabeledMatrix(labels, small_table(spark, cells, "row_id long, feature_id long, value double"))
+    with limits(cells_per_task=60), mock.patch.object(spectral, "pin_columns", wraps=spectral.pin_columns) as passes:
+        found = rows_of(block_curvatures(matrix, 6))
+    expected = [(block, np.linalg.norm(columns[:, block::6], 2) ** 2 / 40) for block in range(6)]
+    np.testing.assert_allclose(found, expected, rtol=1e-6)
+    assert 6 < passes.call_count < 12
+
+
 def test_training_survives_losing_its_caches_and_restores_the_session(spark, matrix):
     with ShardedMatrix.pack(matrix) as shards, FeatureBlocks(shards, 2) as blocks:
         (expected,) = blocks.descend(ElasticNet(), ONE_SWEEP, [2])
