@@ -20,6 +20,8 @@ from lariat.workspace import pin, save, small_table
 ROUNDING_RESIDUE = 1e-12
 
 _NOT_FINITE = "delta is not finite"
+_REPORT_COLUMNS = ["round_no", "block_id", "feature_id"]
+_REPORTS_SCHEMA = "round_no int, block_id long, feature_id long, delta double"
 _REPORT_KEYS = "array<struct<round_no:int,block_id:bigint>>"
 
 
@@ -48,16 +50,23 @@ def merge_coefficient_updates(coefficients: DataFrame, reports: DataFrame) -> Da
 def merge_latest_round(log: DataFrame, folder: str) -> DataFrame:
     """Bring the `model` table in `folder` up to a log's last round, and return what that round did.
 
-    The table's versions are round numbers, so merging a round again changes nothing. Rows whose delta
-    is not finite go to `quarantine`.
+    Reports are recorded in the table `reports`, so logs may overlap, come again, or bring late rows of
+    earlier rounds. Each delivery with new reports adds two versions of the model: before and after the last
+    round. Merging the same round again changes nothing. Rows whose delta is not finite go to `quarantine`.
     """
     save(log.where(finite_or_null("delta").isNull()).withColumn("reason", F.lit(_NOT_FINITE)), f"{folder}/quarantine")
-    last = log.where(is_finite("delta")).agg(or_zero(F.max("round_no"))).first()[0]
+    recorded = VersionedTable(log.sparkSession, f"{folder}/reports", _REPORTS_SCHEMA, _REPORT_COLUMNS)
+    unseen = pin(usable_reports(log).join(recorded.read(), _REPORT_COLUMNS, "anti"))
+    if not recorded.has(0) or not unseen.isEmpty():
+        recorded.merge(unseen, recorded.next_version())
+    reports, before = recorded.read(), 2 * recorded.latest()
+
+    last = reports.agg(or_zero(F.max("round_no"))).first()[0]
     model = model_versions(log.sparkSession, f"{folder}/model")
-    model.replace(_model_of(log.where(F.col("round_no") < last), ROUNDING_RESIDUE), version=last - 1)
-    merged = merge_coefficient_updates(model.read(as_of=last - 1), log.where(F.col("round_no") == last))
+    model.replace(_model_of(reports.where(F.col("round_no") < last), ROUNDING_RESIDUE), version=before)
+    merged = merge_coefficient_updates(model.read(as_of=before), reports.where(F.col("round_no") == last))
     changed = merged.where(F.col("action").isin("insert", "update")).select("feature_id", "coefficient")
-    model.merge(changed, version=last, delete=merged.where(F.col("action") == "delete"))
+    model.merge(changed, version=before + 1, delete=merged.where(F.col("action") == "delete"))
     return merged
 
 

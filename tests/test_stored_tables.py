@@ -72,6 +72,16 @@ def test_merging_a_round_again(spark, awkward_dir, tmp_path):
     assert quarantined.count() == count_sql(awkward_dir, "weight_deltas WHERE isfinite(delta) IS NOT TRUE")
 
 
+def test_a_late_report_of_an_earlier_round_reaches_the_stored_model(spark, tmp_path):
+    schema = "round_no int, block_id long, feature_id long, delta double"
+    early, late = [(1, 0, 4, 1.0), (2, 0, 4, 0.5)], [(2, 0, 4, 0.5), (2, 1, 9, 5.0), (3, 0, 4, 0.25)]
+    for log in (early, late, early + late):
+        merged = updates.merge_latest_round(small_table(spark, log, schema), str(tmp_path))
+    assert rows_of(merged) == [(4, 1.5, 1.75, "update"), (9, 5.0, 5.0, "keep")]
+    stored = model_versions(spark, f"{tmp_path}/model")
+    assert (as_dict(stored.read()), stored.latest()) == ({4: 1.75, 9: 5.0}, 3)
+
+
 def test_overlapping_residual_logs_count_once(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
     labels, log = tables.matrix().labels, tables.read("residual_deltas")
