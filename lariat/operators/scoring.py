@@ -47,7 +47,7 @@ def feature_residual_dot(matrix: LabeledMatrix, coefficients: DataFrame) -> Data
 
 
 def feature_residual_dot_by_model(matrix: LabeledMatrix, models: ModelSet) -> DataFrame:
-    """`model_id`, `feature_id`, `dot` and `coefficient` for every feature with a cell or a weight."""
+    """`model_id`, `feature_id`, `dot` and `coefficient` for every feature with a cell or a non-zero weight."""
     tables = []
     for wide in models.passes:
         dots = [F.expr(f"sum(value * (label - {name})) AS dot_{name}") for name in wide.columns]
@@ -55,11 +55,13 @@ def feature_residual_dot_by_model(matrix: LabeledMatrix, models: ModelSet) -> Da
             matrix.summed_terms()
             .join(_scores(matrix, wide.weights, wide.size_bound), "row_id")
             .groupBy("feature_id")
-            .agg(F.count("*"), *dots)
+            .agg(F.count("*").alias("n_cells"), *dots)
             .join(wide.weights, "feature_id", "full")
         )
         per_model = wide.unpivot(dot="coalesce(dot_{}, 0)", coefficient="coalesce({}, 0)")
-        tables.append(by_feature.select("feature_id", per_model))
+        # A feature without cells belongs only to the models that give it a weight.
+        own = by_feature.select("feature_id", "n_cells", per_model).where("n_cells IS NOT NULL OR coefficient != 0")
+        tables.append(own.drop("n_cells"))
     return union_all(tables)
 
 
