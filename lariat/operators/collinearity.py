@@ -2,19 +2,21 @@
 
 Short rows hold most cells but few pairs, so their products are summed directly. Long rows would give
 millions of pairs each. What they can add to a cosine is bounded by the two features' norms within
-them, and they are only looked up for the pairs that this bound cannot rule out.
+them. Features that could pass on their long rows alone meet there in tiles, where their products are
+summed. For other pairs the long rows are looked up only if that bound cannot rule them out.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lariat.functions.numeric import or_zero, square
+from lariat.functions.numeric import square
 from lariat.operators.joins import lookup
 from lariat.operators.matrix import LabeledMatrix
 from lariat.workspace import pin
 
 _NEGLIGIBLE_CELL = 1e-12
 _COSINE_DECIMALS = 6
+_ROWS_PER_SLICE = 256
 _PAIR = ["feature_a", "feature_b"]
 
 
@@ -36,19 +38,20 @@ def collinear_features(
     long_reach, long_shared = a.long_norm * b.long_norm, F.least(a.n_long, b.n_long)
     sizes_match = (a.peak * b.mass >= floor) & (b.peak * a.mass >= floor)
     could_pass_alone = (F.col("cell.long_norm") >= floor) & (F.col("cell.n_long") >= min_shared)
-    meetings = _with_product(_pairs_in_short_rows(short)).unionByName(
-        _pairs_by_tiles(long.where(could_pass_alone), short_row), allowMissingColumns=True
-    )
+    in_tiles = _pairs_by_tiles(long.where(could_pass_alone), short_row).withColumn("is_long", F.lit(True))
+    meetings = _with_product(_pairs_in_short_rows(short).withColumn("is_long", F.lit(False)).unionByName(in_tiles))
     candidates = pin(
         meetings.where(sizes_match)
         .groupBy(a.feature_id.alias("feature_a"), b.feature_id.alias("feature_b"))
         .agg(
-            or_zero(F.sum("cosine")).alias("cosine"),
-            or_zero(F.sum("n_shared")).alias("n_shared"),
+            F.sum("cosine").alias("cosine"),
+            F.sum("n_shared").alias("n_shared"),
+            F.max("is_long").alias("is_complete"),
             F.max(long_reach).alias("long_reach"),
             F.max(long_shared).alias("long_shared"),
             F.max(a.n_long <= b.n_long).alias("a_is_rarer"),
         )
+        .withColumn("long_reach", F.when(F.col("is_complete"), 0.0).otherwise(F.col("long_reach")))
         .where(F.abs("cosine") + F.col("long_reach") >= floor)
         .where(F.col("n_shared") + F.col("long_shared") >= min_shared)
     )
@@ -108,14 +111,19 @@ def _pairs_by_tiles(cells: DataFrame, tile_size: int) -> DataFrame:
 
 
 def _products_in_long_rows(candidates: DataFrame, cells: DataFrame) -> DataFrame:
-    """Walk the long rows of each pair's rarer feature and look the other one up there."""
+    """Walk the long rows of each pair's rarer feature and look the other one up there.
+
+    A feature's rows are dealt into slices, so a frequent feature is walked by many tasks.
+    """
     rarer = F.when(F.col("a_is_rarer"), F.col("feature_a")).otherwise(F.col("feature_b"))
     other = F.when(F.col("a_is_rarer"), F.col("feature_b")).otherwise(F.col("feature_a"))
+    all_slices = F.explode(F.sequence(F.lit(0), F.floor(F.col("long_shared") / _ROWS_PER_SLICE)))
+    own_slice = F.pmod(F.xxhash64("row_id"), F.floor(F.col("a.n_long") / _ROWS_PER_SLICE) + 1)
     keyed = cells.select("row_id", "cell.feature_id", "cell")
     met = (
         candidates.where(F.col("long_reach") > 0)
-        .select(*_PAIR, rarer.alias("rarer"), other.alias("other"))
-        .join(keyed.toDF("row_id", "rarer", "a"), "rarer")
+        .select(*_PAIR, rarer.alias("rarer"), other.alias("other"), all_slices.alias("slice"))
+        .join(keyed.toDF("row_id", "rarer", "a").withColumn("slice", own_slice), ["rarer", "slice"])
         .join(keyed.toDF("row_id", "other", "b"), ["row_id", "other"])
     )
     return _with_product(met).select(*_PAIR, "cosine", "n_shared")

@@ -13,7 +13,9 @@ from lariat.operators.blocks import balance_blocks
 from lariat.operators.collinearity import collinear_features
 from lariat.operators.joins import lookup, salted_join, split_join
 from lariat.operators.matrix import LabeledMatrix
-from lariat.operators.numbering import with_row_index, with_total_before
+from lariat.operators.models import ModelSet
+from lariat.operators.numbering import with_row_index, with_slot, with_total_before
+from lariat.operators.scoring import feature_residual_dot_by_model
 from lariat.plans import evaluation, inspection, reshaping
 from lariat.workspace import session_settings, small_table
 from tests import tiny
@@ -81,6 +83,23 @@ def test_running_totals_of_groups_that_span_partitions(spark):
         assert as_dict(totals, "n", "total") == expected
 
 
+def test_slots_run_across_batches_and_partitions_without_another_shuffle(spark, capsys):
+    table = spark.range(900).withColumn("key", F.when(F.col("id") % 2 == 0, 3).otherwise(F.col("id") % 14))
+    with session_settings(spark, NO_AUTOMATIC_HELP | {"spark.sql.execution.arrow.maxRecordsPerBatch": 25}):
+        slotted = with_slot(table, "key", ["id"])
+        rows, plan = rows_of(slotted, "key", "id", "slot"), plan_of(slotted, capsys)
+    keys = [key for key, _, _ in rows]
+    assert [slot for _, _, slot in rows] == [at - keys.index(key) for at, key in enumerate(keys)]
+    assert "Window" not in plan and "hashpartitioning" not in plan
+
+
+def test_a_feature_without_cells_belongs_only_to_the_models_that_weigh_it(spark):
+    catalog = small_table(spark, [(1, -0.1, 1.0), (2, 0.1, 1.0)], "model_id long, reg_param double, l1_ratio double")
+    weights = small_table(spark, [(2, 7, 1.0), (2, 8, 1.0)], "model_id long, feature_id long, coefficient double")
+    dots = feature_residual_dot_by_model(tiny.matrix_of(spark, ["2 1:1"]), ModelSet.from_tables(catalog, weights))
+    assert rows_of(dots, "model_id", "feature_id") == [(1, 0), (2, 0), (2, 7), (2, 8)]
+
+
 def test_floor_division_is_exact_for_large_and_negative_numbers(spark):
     numbers = [-9, -8, -1, 0, 7, 8, 2**62 + 7]
     table = small_table(spark, zip(numbers), "n long")
@@ -116,6 +135,19 @@ def test_no_collinear_pair_is_missed_in_short_or_long_rows(spark, short_row):
     np.testing.assert_allclose(rows_of(found), expected)
 
 
+def test_a_feature_in_very_many_long_rows_keeps_its_collinear_pairs(spark):
+    """Features 0 and 1 have most of their norm in short rows, so their 1500 long rows are looked up in slices."""
+    columns = np.random.default_rng(0).normal(size=(1600, 5))
+    columns[:100] *= [20, 0, 0, 0, 0]
+    columns[:, 1] += columns[:, 0]
+    cells = [(int(row), int(column), columns[row, column]) for row, column in np.argwhere(columns)]
+    labels = spark.range(1600).select(F.col("id").alias("row_id"), F.lit(1.0).alias("label"))
+    matrix = LabeledMatrix(labels, small_table(spark, cells, "row_id long, feature_id long, value double"))
+    first, second = (columns / np.linalg.norm(columns, axis=0)).T[:2]
+    found = collinear_features(matrix, spark.range(5).toDF("feature_id"), 0.5, 10, short_row=2)
+    assert rows_of(found) == [(0, 1, 1600, pytest.approx(first @ second))]
+
+
 @pytest.mark.parametrize(
     "query",
     [evaluation.objective, evaluation.feature_residual_dot, inspection.duality_gap, reshaping.block_load_report],
