@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lariat.functions.numeric import floor_divide, square
+from lariat.operators.joins import lookup
 from lariat.operators.matrix import labeled
 from lariat.operators.scoring import predict, residuals
 from lariat.sources.versioned import VersionedTable
 from lariat.streaming.runner import AppendedTable, new_examples, start_batches, thin_repeats
+from lariat.workspace import pin
 
 _MICROS_PER_HOUR = 3_600_000_000
+_PREDICTIONS_SCHEMA = "row_id long, event_time timestamp, prediction double"
 
 
 class PredictionStream:
@@ -18,8 +21,7 @@ class PredictionStream:
 
     def __init__(self, spark: SparkSession, folder: str, coefficients: DataFrame):
         self.folder, self.coefficients = folder, coefficients
-        schema = "row_id long, event_time timestamp, prediction double"
-        self.predictions = AppendedTable(spark, f"{folder}/predictions", schema)
+        self.predictions = AppendedTable(spark, f"{folder}/predictions", _PREDICTIONS_SCHEMA)
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of raw row-form examples with an `event_time`."""
@@ -70,26 +72,38 @@ class HourlyErrorStream:
 class LateLabelErrorStream:
     """Matches examples with labels given up to `max_delay_hours` after them, appending to the table `errors`.
 
-    Either side may arrive first, by any delay, so both stay in the state store. Examples are scored
-    when a label matches them.
+    Either side may arrive first, by any delay. Each example is scored once into the table `predictions`, and labels
+    that come before their example are kept in `early_labels`. The state store holds only the keys seen so far.
+    Labels look their prediction up, so the labels of one example never have to meet in one task.
     """
 
     def __init__(self, spark: SparkSession, folder: str, coefficients: DataFrame, max_delay_hours: int = 48):
         self.folder, self.coefficients, self.max_delay_hours = folder, coefficients, max_delay_hours
-        schema = "row_id long, labeled_at timestamp, label double, prediction double, residual double"
-        self.errors = AppendedTable(spark, f"{folder}/errors", schema)
+        labels = "row_id long, labeled_at timestamp, label double"
+        self.predictions = AppendedTable(spark, f"{folder}/predictions", _PREDICTIONS_SCHEMA)
+        self.early_labels = AppendedTable(spark, f"{folder}/early_labels", labels)
+        self.errors = AppendedTable(spark, f"{folder}/errors", f"{labels}, prediction double, residual double")
 
     def start(self, feed: DataFrame, late_labels: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on streams of raw examples and of `row_id`, `labeled_at` and `label`."""
         examples = new_examples(feed.where(F.col("event_time").isNotNull()), "event_time").drop("label")
         labels = thin_repeats(labeled(late_labels), ["row_id", "labeled_at", "label"]).dropDuplicates()
-        delay = F.unix_micros("labeled_at") - F.unix_micros("event_time")
-        matches = examples.join(labels, "row_id").where(delay.between(0, self.max_delay_hours * _MICROS_PER_HOUR))
-        return start_batches(matches.drop("event_time"), self._append, f"{self.folder}/checkpoint", every)
+        arrivals = examples.unionByName(labels, allowMissingColumns=True)
+        return start_batches(arrivals, self._match, f"{self.folder}/checkpoint", every)
 
     def read(self) -> DataFrame:
         """`row_id`, `labeled_at`, the late `label`, `prediction` and `residual` of the matches so far."""
         return self.errors.read()
 
-    def _append(self, matches: DataFrame, batch_id: int) -> None:
-        self.errors.append(residuals(matches, self.coefficients), batch_id)
+    def _match(self, arrivals: DataFrame, batch_id: int) -> None:
+        examples = arrivals.where(F.col("label").isNull()).select("row_id", "event_time", "features")
+        labels = arrivals.where(F.col("label").isNotNull()).select("row_id", "labeled_at", "label")
+        scored = pin(predict(examples, self.coefficients))
+        self.predictions.append(scored, batch_id)
+        known = pin(lookup(self.predictions.read(), labels.select("row_id").distinct(), ["row_id"], "semi"))
+        self.early_labels.append(lookup(labels, known, ["row_id"], "anti"), batch_id)
+
+        matches = lookup(labels, known, ["row_id"]).unionByName(lookup(self.early_labels.read(), scored, ["row_id"]))
+        delay = F.unix_micros("labeled_at") - F.unix_micros("event_time")
+        in_time = matches.where(delay.between(0, self.max_delay_hours * _MICROS_PER_HOUR))
+        self.errors.append(in_time.withColumn("residual", F.col("label") - F.col("prediction")), batch_id)

@@ -106,6 +106,22 @@ def test_late_label_errors(spark, awkward_dir, tmp_path, replay, model):
     assert_matches_sql(job.read(), awkward_dir, PREDICTIONS + sql)
 
 
+def test_many_labels_of_one_example_are_spread_and_all_matched(spark, tmp_path, model):
+    labels = spark.range(600).selectExpr("1L AS row_id", "timestamp_seconds(id) AS labeled_at", "double(id) AS label")
+    example = spark.range(1, 2).selectExpr("id AS row_id", "timestamp_seconds(0) AS event_time")
+    job = LateLabelErrorStream(spark, f"{tmp_path}/job", model)
+    for half in range(2):
+        labels.where(f"label % 2 = {half}").write.parquet(f"{tmp_path}/late_labels", mode="append")
+        example.limit(half).write.parquet(f"{tmp_path}/live_examples", mode="append")
+        feeds = [read_feed(spark, f"{tmp_path}/{name}", SCHEMAS[name]) for name in ("live_examples", "late_labels")]
+        with session_settings(spark, {"spark.sql.shuffle.partitions": 4}):
+            query = job.start(*feeds)
+        query.awaitTermination()
+    by_file = [pq.read_metadata(file).num_rows for file in Path(job.errors.path).glob("*/*.parquet")]
+    assert sum(by_file) == job.read().select("label").distinct().count() == 600 and max(by_file) < 300
+    assert {state.operatorName for state in query.lastProgress.stateOperators} == {"dedupe"}
+
+
 def test_feature_statistics(spark, awkward_dir, tmp_path, replay):
     job = FeatureStatisticsStream(spark, f"{tmp_path}/job")
     replay(job, ["live_examples"], (VersionedTable, "mark_complete"))
