@@ -3,9 +3,10 @@
 from lariat.operators.matrix import LabeledMatrix
 from lariat.operators.models import ModelSet
 from lariat.operators.scoring import predict, residuals
-from lariat.sources.libsvm import read_libsvm, write_libsvm
+from lariat.sources.libsvm import load_matrix, read_libsvm, read_libsvm_by_feature, write_libsvm
 from lariat.sources.model_store import load_model
 from lariat.training.estimators import Fit, fit, fit_elastic_net, fit_lasso, fit_ridge
+from lariat.training.optimizer import NotConvergedError
 from lariat.training.penalties import ElasticNet, GroupLasso
 from lariat.training.runs import RunSettings, train
 from lariat.training.schedule import Schedule
@@ -16,15 +17,18 @@ __all__ = [
     "GroupLasso",
     "LabeledMatrix",
     "ModelSet",
+    "NotConvergedError",
     "RunSettings",
     "Schedule",
     "fit",
     "fit_elastic_net",
     "fit_lasso",
     "fit_ridge",
+    "load_matrix",
     "load_model",
     "predict",
     "read_libsvm",
+    "read_libsvm_by_feature",
     "residuals",
     "train",
     "write_libsvm",

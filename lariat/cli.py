@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from lariat import jobs
 from lariat.functions.libsvm import LARGEST_INDEX
-from lariat.sources.libsvm import validate_libsvm
+from lariat.sources.libsvm import read_libsvm_by_feature, validate_libsvm
 from lariat.sources.model_store import load_model
 from lariat.training.optimizer import DEFAULT_TOLERANCE
 from lariat.training.penalties import ElasticNet
@@ -40,6 +40,7 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--train", required=True, help="training file, folder or glob")
         options.add_argument("--reg-param", type=float, default=defaults.penalty.reg_param, help="penalty strength")
         options.add_argument("--l1-ratio", type=float, default=defaults.penalty.l1_ratio, help="1 is lasso, 0 is ridge")
+    train.add_argument("--stored", action="store_true", help="--train is a folder written by the store command")
     train.add_argument("--test", help="held-out file, folder or glob")
     train.add_argument("--num-features", type=int, help="declared number of features, else those in training")
     train.add_argument("--num-blocks", type=int, default=defaults.num_blocks, help="feature blocks")
@@ -55,6 +56,10 @@ def build_parser() -> argparse.ArgumentParser:
     train.add_argument("--trace-every", type=int, default=defaults.trace_every, help="trace period; 0 turns it off")
     fit.add_argument("--tolerance", type=float, default=DEFAULT_TOLERANCE, help="relative gap at which to stop")
 
+    store = command("store", _store)
+    store.add_argument("--train", required=True, help="training file, folder or glob")
+    store.add_argument("--num-blocks", type=int, default=defaults.num_blocks, help="feature blocks")
+
     score = command("score", _score)
     score.add_argument("--model", required=True, help="model folder")
     score.add_argument("--input", required=True, help="file, folder or glob to score")
@@ -76,7 +81,8 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
         options.trace_every,
         options.damping,
     )
-    trace = jobs.train_and_evaluate(spark, options.train, options.output, settings, options.test)
+    job = jobs.train_on_stored_matrix if options.stored else jobs.train_and_evaluate
+    trace = job(spark, options.train, options.output, settings, options.test)
     trace.orderBy("round").show(len(settings.traced_rounds))
 
 
@@ -88,6 +94,11 @@ def _fit(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"{name}: {value}")
 
 
+def _store(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Parse files once into a matrix stored by feature block, for any number of training runs."""
+    read_libsvm_by_feature(spark, options.train, options.output, options.num_blocks)
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score files with a stored model."""
     jobs.score_libsvm(spark, load_model(spark, options.model), options.input, options.output)

@@ -26,6 +26,11 @@ def write_blocks(cells: DataFrame, num_blocks: int, path: str) -> DataFrame:
     return save(grouped_by_block(cells, num_blocks), path, partition_by=["block_id"])
 
 
+def read_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """The cells of all blocks."""
+    return spark.read.schema("row_id long, feature_id long, value double, block_id int").parquet(path)
+
+
 def read_block(spark: SparkSession, path: str, block_id: int) -> DataFrame:
     """The cells of one block; the files of the others are not scanned."""
-    return spark.read.parquet(path).where(F.col("block_id") == block_id)
+    return read_blocks(spark, path).where(F.col("block_id") == block_id)

@@ -1,13 +1,16 @@
 """The commands, from files to output folders."""
 
 import math
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from lariat.cli import build_parser, main
 from lariat.sources.model_store import load_model
-from tests import tiny
-from tests.support import rows_of
+from lariat.workspace import shared_folder
+from tests import brute_force, tiny
+from tests.support import given_folder, rows_of, run_sql
 
 
 @pytest.fixture
@@ -38,6 +41,28 @@ def test_train_writes_trace_model_and_quarantine(spark, files, tmp_path):
     assert rows_of(quarantine, "file_name", "line") == [("train.dat", "1 0:1")]
 
 
+def test_a_hundred_random_rounds_close_most_of_the_gap(spark, tmp_path):
+    folder = given_folder("sf0.001")
+    lines = run_sql(folder, "SELECT coalesce(line, '') FROM train_lines").column(0).to_pylist()
+    (tmp_path / "train.dat").write_text("\n".join(["# all files", *lines]))
+    solver = ["--reg-param=0.001", "--num-blocks=4", "--rounds=100", "--local-fraction=0.1"]
+    main(["train", "--train", f"{tmp_path}/train.dat", "--output", f"{tmp_path}/out", *solver])
+    objectives = [value for _, value in rows_of(spark.read.parquet(f"{tmp_path}/out/trace"), "round", "objective")]
+    data = brute_force.line_matrix(folder, "train")
+    empty, least = data.objective(data.vector([]), 0.001), brute_force.minimum(data, 0.001)
+    assert objectives == sorted(objectives, reverse=True) and 0.7 <= (empty - objectives[-1]) / (empty - least) <= 1
+
+
+def test_a_stored_matrix_trains_like_its_text_with_the_declared_steps(spark, files, tmp_path):
+    solver = ["--reg-param=0.2", "--num-blocks=2", "--rounds=2", "--local-fraction=0.1", "--num-features=70"]
+    main(["store", "--train", files[0], "--output", f"{tmp_path}/matrix", "--num-blocks=2"])
+    main(["train", "--train", f"{tmp_path}/matrix", "--stored", "--output", f"{tmp_path}/stored", *solver])
+    main(["train", "--train", files[0], "--output", f"{tmp_path}/text", *solver])
+    stored, text = (load_model(spark, f"{tmp_path}/{name}/model") for name in ("stored", "text"))
+    assert rows_of(stored.coefficients) == rows_of(text.coefficients) != []
+    assert stored.settings == text.settings and stored.settings["steps_per_block"] == 3
+
+
 def test_too_few_declared_features_are_an_error(files, tmp_path):
     with pytest.raises(ValueError, match="has index 3"):
         main(["train", "--train", files[0], "--output", f"{tmp_path}/out", "--num-features=2"])
@@ -52,6 +77,21 @@ def test_fit_then_score_twice(spark, files, tmp_path):
     assert predictions == [("test.dat", *row) for row in expected]
 
 
+def test_files_of_one_name_stay_apart_and_leave_no_scratch_behind(spark, files, tmp_path):
+    for folder, line in {"x": "1 1:9", "y": "1 1:90"}.items():
+        (tmp_path / "in" / folder).mkdir(parents=True)
+        (tmp_path / "in" / folder / "a.dat").write_text(line)
+    scratch, pattern = Path(urlparse(shared_folder(spark)).path, "lariat"), f"{tmp_path}/in/*/a.dat"
+    before = set(scratch.glob("parsed-lines-*"))
+    main(["fit", "--train", files[0], "--output", f"{tmp_path}/out", "--reg-param=0.6", "--tolerance=1e-9"])
+    main(["score", "--model", f"{tmp_path}/out/model", "--input", pattern, "--output", f"{tmp_path}/out"])
+    main(["validate", "--train", pattern, "--output", f"{tmp_path}/out"])
+    predictions = spark.read.parquet(f"{tmp_path}/out/predictions").collect()
+    assert [row.prediction for row in predictions] == pytest.approx([7, 70])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/report"), "file_name", "n_lines") == [("a.dat", 1)] * 2
+    assert set(scratch.glob("parsed-lines-*")) == before
+
+
 def test_validate(spark, files, tmp_path):
     main(["validate", "--train", files[0], "--output", f"{tmp_path}/out"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/report")) == [("train", "train.dat", 6, 5, 0, 1, 0, 3)]
