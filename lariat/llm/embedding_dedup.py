@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lariat.functions.numeric import is_finite, or_zero
 from lariat.llm.components import smallest_reachable, with_component_minimum
 from lariat.llm.cross_polytope import CrossPolytope, unit_rows
-from lariat.llm.meetings import Meeting, meet_in_buckets
+from lariat.llm.meetings import Meeting, TaskSizes, meet_in_buckets
 from lariat.llm.texts import map_chunks
 from lariat.operators.joins import salted_join
 from lariat.workspace import pin
@@ -36,7 +36,7 @@ class CosineSearch:
             Tables are added as the data grows, so it holds at every size.
         n_probes: buckets that a vector visits per table, its own included.
         bucket_rows: hashes are added until a bucket expects at most so many unrelated vectors.
-        slice_rows: vectors on each side of a task's comparison; it does not change the result.
+        tasks: vectors per task.
         seed: of the rotations.
     """
 
@@ -44,7 +44,7 @@ class CosineSearch:
     recall: float = 0.999
     n_probes: int = 3
     bucket_rows: int = 512
-    slice_rows: int = 2048
+    tasks: TaskSizes = TaskSizes()
     seed: int = 0
 
     def __post_init__(self):
@@ -101,7 +101,7 @@ def _search(distinct: DataFrame, search: CosineSearch) -> DataFrame:
     routed = routed.withColumn("bucket", F.xxhash64("scope", "probe")).drop("probe")
     compare = partial(_verified_links, family=family, threshold=search.threshold)
     n_rows = (n_vectors or 0) * family.n_tables * family.n_probes
-    return meet_in_buckets(routed, n_rows, search.slice_rows, compare, "node long, other long, n_links long")
+    return meet_in_buckets(routed, n_rows, search.tasks, compare, "node long, other long, n_links long")
 
 
 def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

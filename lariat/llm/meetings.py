@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lariat.operators.joins import lookup
@@ -30,20 +30,37 @@ class Meeting:
     is_mirrored: bool
 
 
+@dataclass(frozen=True)
+class TaskSizes:
+    """How the comparisons are dealt out. These sizes never change a result.
+
+    Attributes:
+        cell_rows: the mean number of rows in a cell.
+        slice_rows: about the most rows in a slice.
+    """
+
+    cell_rows: int = 1024
+    slice_rows: int = 8192
+
+    def n_slices(self, n_rows: Column) -> Column:
+        """Each slice costs a copy of the cell, so their number grows with the square root until they are full."""
+        return F.ceil(F.greatest(F.sqrt(n_rows / (2 * self.cell_rows)), n_rows / self.slice_rows))
+
+
 def meet_in_buckets(
-    rows: DataFrame, n_rows: int, slice_rows: int, compare: Callable[[Meeting], pa.Table], returns: str
+    rows: DataFrame, n_rows: int, sizes: TaskSizes, compare: Callable[[Meeting], pa.Table], returns: str
 ) -> DataFrame:
     """Call `compare` on meetings in which any two rows with the same `bucket` face each other exactly once.
 
     `rows` has about `n_rows` rows, each with a `node` that is unique in its bucket, and is read twice.
-    A slice has about `slice_rows` rows at most. Rows of different buckets may face each other too.
+    Rows of different buckets may face each other too.
     """
     ship_package(rows.sparkSession)
-    n_cells = max(1, math.ceil(2 * n_rows / slice_rows))
+    n_cells = max(1, math.ceil(n_rows / sizes.cell_rows))
     placed = rows.withColumn("_cell", F.pmod(F.xxhash64("bucket"), F.lit(n_cells)))
-    sizes = placed.groupBy("_cell").agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
+    overfilled = placed.groupBy("_cell").agg(sizes.n_slices(F.count("*")).alias("_slices")).where("_slices > 1")
     n_slices = F.coalesce("_slices", F.lit(1))
-    sliced = lookup(placed, pin(sizes.where("_slices > 1")), ["_cell"], "left").select(
+    sliced = lookup(placed, pin(overfilled), ["_cell"], "left").select(
         *placed.columns,
         F.pmod(F.xxhash64("node", "_cell"), n_slices).alias("_slice"),
         F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("_partner"),

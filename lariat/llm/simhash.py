@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lariat.llm.components import smallest_reachable, with_component_minimum
-from lariat.llm.meetings import Meeting, meet_in_buckets
+from lariat.llm.meetings import Meeting, TaskSizes, meet_in_buckets
 from lariat.llm.texts import as_bytes, map_chunks, text_or_empty
 from lariat.operators.joins import lookup, salted_join
 from lariat.workspace import pin
@@ -38,17 +38,17 @@ class SimHash:
         radius: fingerprints link if at most so many bits differ.
         seed: of the XXH64 hash of the shingles.
         tile_rows: fingerprints per tile.
-        slice_rows: fingerprints on each side of a task's comparison. Neither size changes the result.
+        tasks: fingerprints per task. Neither these sizes nor that of a tile change the result.
     """
 
     shingle_words: int = 3
     radius: int = 2
     seed: int = 42
     tile_rows: int = 128
-    slice_rows: int = 2048
+    tasks: TaskSizes = TaskSizes(slice_rows=2**16)
 
     def __post_init__(self):
-        if not 0 <= self.radius < _BITS or min(self.shingle_words, self.tile_rows, self.slice_rows) < 1:
+        if not 0 <= self.radius < _BITS or min(self.shingle_words, self.tile_rows) < 1:
             raise ValueError("the radius must be from 0 to 63, and all sizes at least 1")
 
 
@@ -135,7 +135,7 @@ def _with_group_minimum(members: DataFrame, rank: Column, settings: SimHash) ->
     ]
     routed = distinct.select("node", F.explode(F.array(*bands)).alias("bucket"))
     compare = partial(_spanning_links, settings=settings)
-    links = meet_in_buckets(routed, n_bands * distinct.count(), settings.slice_rows, compare, "node long, other long")
+    links = meet_in_buckets(routed, n_bands * distinct.count(), settings.tasks, compare, "node long, other long")
     groups = with_component_minimum(distinct, pin(links), "minimum")
     return salted_join(members, groups, ["node"], n_facts=members.count())
 

@@ -10,6 +10,7 @@ from lariat.llm import queries
 from lariat.llm.components import connected_components
 from lariat.llm.cross_polytope import CrossPolytope, hadamard, unit_rows
 from lariat.llm.embedding_dedup import CosineSearch, near_duplicate_vectors
+from lariat.llm.meetings import TaskSizes
 from lariat.llm.simhash import SimHash, close_pairs, drop_near_duplicates, near_duplicate_groups
 from lariat.workspace import small_table
 from tests.llm.corpus import bag, prose, read_rows, smallest_linked, words_of
@@ -55,7 +56,7 @@ def test_a_large_group_of_near_copies_is_sliced_without_losing_links(spark, limi
     expected = plain_groups(docs, radius=3)
     assert len({value for _, value, _ in expected}) > 100
     with limits(cells_per_task=64):
-        settings = SimHash(radius=3, tile_rows=4, slice_rows=16)
+        settings = SimHash(radius=3, tile_rows=4, tasks=TaskSizes(8, 16))
         groups = near_duplicate_groups(small_table(spark, docs, "doc_id long, text string"), settings).collect()
     assert Counter((doc_id, value % 2**64, first) for doc_id, value, first in groups) == expected
 
@@ -97,7 +98,7 @@ def test_embedding_groups_equal_an_all_pairs_comparison(spark, corpus_dir):
 
 
 def test_sliced_buckets_count_each_link_once(spark, odd_dir):
-    search = CosineSearch(slice_rows=32, bucket_rows=1)
+    search = CosineSearch(tasks=TaskSizes(16, 32), bucket_rows=1)
     groups = near_duplicate_vectors(queries.read_table(spark, odd_dir, "embeddings"), search, within="label")
     assert bag(groups) == plain_vector_groups(read_rows(odd_dir, "embeddings", "vec_id", "embedding", "label"))
 
