@@ -51,9 +51,8 @@ def salted_join(
         return facts.join(table, keys, how)
     hot_keys = F.broadcast(_frequent_keys(facts, keys, broadcast_rows(table)).where("_load > 1"))
     salts = F.coalesce(F.ceil("_load"), F.lit(1))
-    spread = facts.join(hot_keys, keys, "left").select(
-        *facts.columns, F.pmod(F.xxhash64(*facts.columns), salts).alias("_salt")
-    )
+    content = F.xxhash64(*[name for name, kind in facts.dtypes if "map<" not in kind])
+    spread = facts.join(hot_keys, keys, "left").select(*facts.columns, F.pmod(content, salts).alias("_salt"))
     copies = table.join(hot_keys, keys, "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
