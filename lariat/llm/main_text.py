@@ -1,15 +1,18 @@
 """Choose the slots of a wrapper that hold the article, and read each page's text from them."""
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import takewhile
 
 from lariat.llm.html_tokens import HEADINGS
-from lariat.llm.wrappers import SLOT, Block, Node, infer_wrapper
+from lariat.llm.wrappers import SLOT, Block, Node, infer_wrapper, resemble
 
 # Elements that are part of a running text, rather than a place for one.
 _RUNNING_TEXT = HEADINGS | {SLOT, "blockquote", "dd", "dl", "dt", "figcaption", "figure", "li", "ol", "p", "pre", "ul"}
 # Elements that may frame the whole page, whatever their class says.
 _FRAMES = frozenset(["article", "div", "form", "main", "section", "table", "td", "tr"])
+_COMMENTS_HEADING = re.compile(r"(\d+ )?(reader )?(comments?|replies|responses)( \(\d+\))?:?", re.IGNORECASE)
 
 # A text is part of the template if it fills its slot on this share of the pages, and beside so many different stories.
 _TEMPLATE_SHARE, _TEMPLATE_STORIES, _TEMPLATE_STORIES_IN_ARTICLE = 0.8, 2, 4
@@ -55,7 +58,8 @@ class Layout:
 
     def article_blocks(self) -> Iterator[Block]:
         """The varying texts in the article, apart from lists of links, and its headline wherever that stands."""
-        slots = [slot for slot in _open_slots(self.article) if not self._is_link_list(slot)]
+        slots = _open_slots(self._with_neighbours(self.article))
+        slots = [slot for slot in slots if not self._is_link_list(slot) and len(self._articles_around(slot)) < 2]
         for slot in slots:
             yield from self.varying[slot]
         if not any(self.parents[slot].tag == "h1" for slot in slots):
@@ -67,9 +71,12 @@ class Layout:
             yield node
             node = self.parents.get(node)
 
+    def _articles_around(self, node: Node) -> list[Node]:
+        """The `article` elements at or above a node, innermost first. One inside another is a reader's comment."""
+        return [above for above in self._ancestors(node) if above.tag == "article"]
+
     def _without_template(self, slot: Node) -> list[Block]:
-        in_article = any(node.tag == "article" for node in self._ancestors(slot))
-        fewest_stories = _TEMPLATE_STORIES_IN_ARTICLE if in_article else _TEMPLATE_STORIES
+        fewest_stories = _TEMPLATE_STORIES_IN_ARTICLE if self._articles_around(slot) else _TEMPLATE_STORIES
         fewest_pages, pages_of = _TEMPLATE_SHARE * len(set(slot.pages)), defaultdict(set)
         for block in slot.blocks:
             pages_of[block.text].add(block.page)
@@ -81,17 +88,28 @@ class Layout:
         return [block for block in slot.blocks if block.text not in template]
 
     def _densest(self) -> Node:
-        lengths = Counter()
+        lengths, running = Counter(), {child for node in self.wrapper.walk() for child in _running_text(node)}
         for slot, blocks in self.varying.items():
-            holder = next(node for node in self._ancestors(slot) if not _is_running_text(node))
+            holder = next(node for node in self._ancestors(slot) if node not in running)
             lengths[holder] += _prose_length(blocks)
         declared = [node for node in +lengths if {"article", "main"} & {above.tag for above in self._ancestors(node)}]
         return max(declared or lengths, key=lambda node: lengths[node] / _times_per_page(node), default=self.wrapper)
 
     def _widened(self, densest: Node) -> Node:
         """The `article` around the densest element, or else what holds all the sections of which that is one."""
-        declared = next((node for node in self._ancestors(densest) if node.tag == "article"), None)
-        return declared or next(node for node in self._ancestors(densest) if _times_per_page(node) == 1)
+        if declared := self._articles_around(densest):
+            return declared[-1]
+        return next(node for node in self._ancestors(densest) if _times_per_page(node) == 1)
+
+    def _with_neighbours(self, body: Node) -> Node:
+        """If the headline is an earlier sibling of the body: all from there on, and further parts like the body."""
+        siblings = self.parents[body].children if body in self.parents else [body]
+        at = siblings.index(body)
+        headlines = [place for place, node in enumerate(siblings[:at]) if node.tag == "h1"]
+        if not headlines or any(node.tag in ("article", "h1") for node in body.walk()):
+            return body
+        further = takewhile(lambda node: node.signature == body.signature and resemble(node, body), siblings[at + 1 :])
+        return Node("", children=[*siblings[headlines[-1] : at + 1], *further])
 
     def _is_link_list(self, slot: Node) -> bool:
         is_heading = self.parents[slot].tag in HEADINGS
@@ -124,10 +142,16 @@ def _open_slots(node: Node) -> Iterator[Node]:
     if node.signature == SLOT:
         yield node
     for child in node.children:
-        if not child.is_furniture or _frames_the_page(child):
+        if not (child.is_furniture or _is_headed_as_comments(child)) or _frames_the_page(child):
             yield from _open_slots(child)
 
 
+def _is_headed_as_comments(node: Node) -> bool:
+    heading = node.children[0] if node.children else node
+    blocks = heading.children[0].blocks if heading.tag in HEADINGS and heading.children else []
+    return bool(blocks) and heading.tag != "h1" and all(_COMMENTS_HEADING.fullmatch(block.text) for block in blocks)
+
+
 def _frames_the_page(node: Node) -> bool:
     """Whether an element such as `<div class="sidebar-left">` holds the page's main part or a headline with prose."""
     if node.tag not in _FRAMES:
@@ -137,9 +161,12 @@ def _frames_the_page(node: Node) -> bool:
     return any(inner.tag == "main" or (inner.tag == "h1" and has_prose) for inner in below)
 
 
-def _is_running_text(node: Node) -> bool:
-    is_paragraph = all(child.signature == SLOT for child in node.children) and _times_per_page(node) > 1
-    return node.tag in _RUNNING_TEXT or is_paragraph
+def _running_text(node: Node) -> list[Node]:
+    """The children that are part of a running text: by their tag, or as one of several alike that hold only text."""
+    plain = [child for child in node.children if all(inner.signature == SLOT for inner in child.children)]
+    alike = Counter(child.signature for child in plain if child.tag != "td")
+    paragraphs = [child for child in plain if alike[child.signature] > 1 or _times_per_page(child) > 1]
+    return paragraphs + [child for child in node.children if child.tag in _RUNNING_TEXT]
 
 
 def _times_per_page(node: Node) -> float:

@@ -104,7 +104,7 @@ def _generalise(node: Node, other: Node) -> None:
     node.optional |= other.optional
     node.repeated |= other.repeated
     ours, theirs = node.children, other.children
-    if list(map(_kind, ours)) == list(map(_kind, theirs)) and all(map(_resemble, ours, theirs)):
+    if list(map(_kind, ours)) == list(map(_kind, theirs)) and all(map(resemble, ours, theirs)):
         for child, match in zip(ours, theirs, strict=True):
             _generalise(child, match)
         return
@@ -182,7 +182,7 @@ def _fold_repeats(node: Node, mismatched: frozenset[Node] | set[Node] = frozense
         at = places.get(_kind(child))
         if at is not None and child.signature in _LAYOUT_TAGS:
             is_extra = at == len(kept) - 1 and (child in mismatched or kept[at] in mismatched)
-            at = at if (is_extra or len(node.children) > _WIDEST_LAYOUT) and _resemble(kept[at], child) else None
+            at = at if (is_extra or len(node.children) > _WIDEST_LAYOUT) and resemble(kept[at], child) else None
         if at is None:
             places[_kind(child)] = len(kept)
             kept.append(child)
@@ -204,7 +204,8 @@ def _likeness(node: Node, other: Node) -> float:
     return 1 + _overlap(node, other) + (_first_text(node) == _first_text(other))
 
 
-def _resemble(node: Node, other: Node) -> bool:
+def resemble(node: Node, other: Node) -> bool:
+    """Whether two nodes of one kind play the same part. Bare layout elements must show it by their children."""
     return node.signature not in _LAYOUT_TAGS or _overlap(node, other) >= 0.5
 
 

@@ -122,13 +122,17 @@ def test_mismatches_become_slots_options_and_repeats():
         ('<p>See <a href="/x">this</a> page.<button>Like</button><span hidden>no</span></p>', "See this page."),
         ('<p>seen</p><p style="display: none">unseen</p><script>never closed <p>', "seen"),
         ('<article class="has-comments"><h2 id="related-work">Work</h2><p>done', "Work done"),
+        ("<div><h1>T</h1><div>one</div><div>and two</div></div><div><p>end</p></div>", "T one and two"),
+        ("<h1>T</h1><p>a</p><div><p>body<p>text</div><div><p>more</div><div><ul><li>no</div>", "T a body text more"),
+        ("<article><p>story</p><article><p>a much longer reply</p></article></article>", "story"),
+        ("<div><p>story</p><div><h3>2 Comments</h3><p>a much longer reply</p><p>more</p></div></div>", "story"),
         ("<nav>Home</nav><footer>Bye</footer>", ""),
         ("<div>" * 5000 + "deep", "deep"),
         ("&#" + "9" * 5000 + ";", "�"),
     ],
     ids=lambda value: value[:20],
 )
-def test_markup_is_read_like_a_browser_would(page, text):
+def test_single_pages_with_broken_or_telling_markup(page, text):
     assert extracted(page) == [text]
 
 
