@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding with the vocabulary of a `tokenizer.json` file.
 
 The distinct words of a chunk of texts are laid out as one flat array of symbols. In each merge round every word
-joins its lowest-ranked pair; ranks are found by binary search in the sorted keys of all mergeable pairs.
+joins its lowest-ranked pair; ranks are found by binary search in the sorted keys of the pairs. A word falls
+apart wherever no merge can ever cross, so even a very long one takes few rounds.
 """
 
 import json
@@ -19,7 +20,8 @@ from lariat.functions.numeric import as_column
 from lariat.llm.pretokenizer import word_starts
 from lariat.llm.texts import cut_bytes, flat_bytes, map_chunks, text_or_empty
 
-_NO_MERGE = np.iinfo(np.int32).max
+# The ranks of a pair that is no merge, and of one between whose symbols nothing will ever merge.
+_NO_MERGE, _NEVER = 2**30, 2**30 + 1
 _CHUNK_BYTES = 2**21
 
 # Vocabulary files write these bytes as the characters of the same number, and all others as U+0100 onwards.
@@ -36,8 +38,9 @@ class BytePairCodec:
     Attributes:
         spellings: the bytes of each token, by id.
         byte_ids: the id of each single byte.
-        pair_keys: `left id * vocabulary size + right id` of every merge, sorted, and then a key above all others.
-        pair_ranks: the rank of the merge of each key.
+        pair_keys: `left id * vocabulary size + right id` of all pairs that a merge may come to span, sorted,
+            and then a key above all others.
+        pair_ranks: the rank of each key's own merge, if it has one.
         merged_ids: the id that each merge makes, by rank.
         added_ids: tokens that are cut out of a text as they stand, before it is split into words.
     """
@@ -64,13 +67,16 @@ class BytePairCodec:
             spellings[number] = bytes(map(_BYTE_OF.get, token)) if _BYTE_OF.keys() >= set(token) else token.encode()
         for content, number in added.items():
             spellings[number] = content
-        keys = np.array([*(ids[left] * len(spellings) + ids[right] for left, right in merges), len(spellings) ** 2])
+        triples = [(ids[left], ids[right], ids[left + right]) for left, right in merges]
+        ranks = dict.fromkeys([*_spanned_keys(triples, spellings), len(spellings) ** 2], _NO_MERGE)
+        ranks |= {left * len(spellings) + right: rank for rank, (left, right, _) in enumerate(triples)}
+        keys = np.array(list(ranks))
         return cls(
             spellings=pa.array(spellings, pa.large_binary()),
             byte_ids=np.array([ids[character] for character in sorted(_BYTE_OF, key=_BYTE_OF.get)], np.int32),
             pair_keys=np.sort(keys),
-            pair_ranks=np.argsort(keys, kind="stable").astype(np.int32),
-            merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),
+            pair_ranks=np.array(list(ranks.values()), np.int32)[np.argsort(keys)],
+            merged_ids=np.array([merged for _, _, merged in triples], np.int32),
             added_ids=added,
         )
 
@@ -120,9 +126,10 @@ class BytePairCodec:
         ranks, stale = np.full(len(symbols), _NO_MERGE, np.int32), np.flatnonzero(~is_last)
         while len(symbols):
             ranks[stale] = self._ranks(symbols[stale], symbols[stale + 1])
+            is_last |= ranks == _NEVER
             bounds = np.concatenate([[0], np.flatnonzero(is_last) + 1])
             lowest = np.repeat(np.minimum.reduceat(ranks, bounds[:-1]), np.diff(bounds))
-            stays = lowest != _NO_MERGE
+            stays = lowest < _NO_MERGE
             finished = np.flatnonzero(~stays)
             result[place[finished]] = symbols[finished]
 
@@ -142,7 +149,7 @@ class BytePairCodec:
         pairs = pa.array(left.astype(np.int64) * len(self.spellings) + right).dictionary_encode()
         keys = pairs.dictionary.to_numpy()
         found = np.searchsorted(self.pair_keys, keys)
-        return np.where(self.pair_keys[found] == keys, self.pair_ranks[found], _NO_MERGE)[pairs.indices.to_numpy()]
+        return np.where(self.pair_keys[found] == keys, self.pair_ranks[found], _NEVER)[pairs.indices.to_numpy()]
 
 
 def encode(text: str | Column, codec: BytePairCodec) -> Column:
@@ -171,6 +178,16 @@ def with_round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     return docs.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]})
 
 
+def _spanned_keys(merges: list[tuple[int, int, int]], spellings: list[bytes]) -> set[int]:
+    """The keys of all pairs of symbols that can stand on either side of the joint of a merge, before it is made."""
+    size = len(spellings)
+    firsts, lasts = ([(token,) for token in range(size)] for _ in range(2))
+    for left, right, merged in sorted(merges, key=lambda merge: len(spellings[merge[2]])):
+        firsts[merged] = tuple({*firsts[merged], *firsts[left]})
+        lasts[merged] = tuple({*lasts[merged], *lasts[right]})
+    return {last * size + first for left, right, _ in merges for last in lasts[left] for first in firsts[right]}
+
+
 def _without_overlaps(lefts: np.ndarray) -> np.ndarray:
     """Of pairs that follow one another directly, as in `aaaa`, every second one from the left."""
     begins_run = np.diff(lefts, prepend=-2) > 1

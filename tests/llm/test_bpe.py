@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from lariat.llm import bpe, queries
 from lariat.workspace import small_table
-from tests.llm.corpus import bag, read_rows
+from tests.llm.corpus import bag, prose, read_rows
 
 CODEC = queries.corpus_codec()
 TOKENIZER = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
@@ -33,6 +33,11 @@ def test_ids_equal_the_library_and_decode_to_the_text(texts):
     assert CODEC.decode(ids).to_pylist() == texts
 
 
+def test_a_very_long_word_is_encoded_whole():
+    word = "".join(filter(str.isalpha, prose(0, 40_000)))
+    assert CODEC.encode(pa.array([word])).to_pylist() == [TOKENIZER.encode(word, add_special_tokens=False).ids]
+
+
 def test_digests_equal_the_library(spark, corpus_dir):
     expected = Counter()
     for doc_id, text in read_rows(corpus_dir, "documents", "doc_id", "text"):
