@@ -11,12 +11,12 @@ from lariat.llm.wrappers import SLOT, Block, Node, infer_wrapper, resemble
 # Elements that are part of a running text, rather than a place for one.
 _RUNNING_TEXT = HEADINGS | {SLOT, "blockquote", "dd", "dl", "dt", "figcaption", "figure", "li", "ol", "p", "pre", "ul"}
 # Elements that may frame the whole page, whatever their class says.
-_FRAMES = frozenset(["article", "div", "form", "main", "section", "table", "td", "tr"])
+_FRAMES = frozenset(["div", "form", "section", "table", "td", "tr"])
 _COMMENTS_HEADING = re.compile(r"(\d+ )?(reader )?(comments?|replies|responses)( \(\d+\))?:?", re.IGNORECASE)
 
 # A text is part of the template if it fills its slot on this share of the pages, and beside so many different stories.
 _TEMPLATE_SHARE, _TEMPLATE_STORIES, _TEMPLATE_STORIES_IN_ARTICLE = 0.8, 2, 4
-# Pages are copies of one another, and tell nothing about the template, if a smaller share of their text varies.
+# Pages with one headline are copies, and tell nothing about the template, if a smaller share of their text varies.
 _LEAST_VARYING_SHARE = 0.2
 
 
@@ -51,8 +51,9 @@ class Layout:
         slots = list(_open_slots(wrapper))
         self.stories = _stories(slots)
         self.varying = {slot: self._without_template(slot) for slot in slots}
-        all_length = sum(_prose_length(slot.blocks) for slot in slots)
-        if sum(map(_prose_length, self.varying.values())) < _LEAST_VARYING_SHARE * all_length:
+        least_varying = _LEAST_VARYING_SHARE * sum(_prose_length(slot.blocks) for slot in slots)
+        headline_varies = any(_varies(slot) for slot in slots if self.parents[slot].tag == "h1")
+        if not headline_varies and sum(map(_prose_length, self.varying.values())) < least_varying:
             self.varying = {slot: slot.blocks for slot in slots}
         self.article = self._widened(self._densest())
 
@@ -117,15 +118,13 @@ class Layout:
 
     def _headlines(self) -> list[Block]:
         """The texts of an `h1` in the article's own header, or else of the last one before it that varies."""
-        headlines = []
-        for node in self.wrapper.walk():
-            if node is self.article:
-                break
-            if node.tag == "h1" and (len(node.pages) > 1 or any(slot in self.varying for slot in node.children)):
-                texts = (self.varying.get(slot) or self._without_template(slot) for slot in node.children)
-                headlines = [block for blocks in texts for block in blocks] or headlines
-        own = next((node for node in self.article.walk() if node.tag == "h1"), None)
-        return [block for slot in own.children for block in slot.blocks] if own else headlines
+        if own := next((node for node in self.article.walk() if node.tag == "h1"), None):
+            return [block for slot in own.children for block in slot.blocks]
+        by_page = {}
+        for slot in takewhile(lambda node: node is not self.article, self.wrapper.walk()):
+            if slot.signature == SLOT and self.parents[slot].tag == "h1":
+                by_page |= {block.page: block for block in self.varying.get(slot, slot.blocks if _varies(slot) else [])}
+        return list(by_page.values())
 
 
 def _stories(slots: list[Node]) -> dict[int, str]:
@@ -154,11 +153,8 @@ def _is_headed_as_comments(node: Node) -> bool:
 
 def _frames_the_page(node: Node) -> bool:
     """Whether an element such as `<div class="sidebar-left">` holds the page's main part or a headline with prose."""
-    if node.tag not in _FRAMES:
-        return False
-    below = list(node.walk())
-    has_prose = any(inner.tag == "article" or (inner.tag == "p" and inner.repeated) for inner in below)
-    return any(inner.tag == "main" or (inner.tag == "h1" and has_prose) for inner in below)
+    tags = {inner.tag for inner in node.walk() if inner.tag != "p" or inner.repeated}
+    return "main" in tags or {"h1", "article"} <= tags or ({"h1", "p"} <= tags and node.tag in _FRAMES)
 
 
 def _running_text(node: Node) -> list[Node]:
@@ -169,6 +165,10 @@ def _running_text(node: Node) -> list[Node]:
     return paragraphs + [child for child in node.children if child.tag in _RUNNING_TEXT]
 
 
+def _varies(slot: Node) -> bool:
+    return len({block.text for block in slot.blocks}) > 1
+
+
 def _times_per_page(node: Node) -> float:
     return len(node.pages) / len(set(node.pages))
 

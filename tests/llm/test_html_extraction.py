@@ -97,6 +97,11 @@ def test_what_only_the_copies_of_one_page_share_is_not_template():
     assert extracted(*(page for page, _ in cases)) == [article for _, article in cases]
 
 
+def test_a_short_article_is_found_beside_a_long_template():
+    pages = [f"<div><p>{line(0, 500)}</div><div><h1>Story {n}</h1><p>{line(n, 9)}</div>" for n in range(1, 5)]
+    assert extracted(*pages) == [f"Story {n} {line(n, 9)}" for n in range(1, 5)]
+
+
 def test_a_host_may_use_several_templates():
     cases = [page_and_article(template, number) for number in range(8) for template in ("semantic", "opaque", "table")]
     assert extracted(*(page for page, _ in cases)) == [article for _, article in cases]
@@ -126,6 +131,7 @@ def test_mismatches_become_slots_options_and_repeats():
         ("<h1>T</h1><p>a</p><div><p>body<p>text</div><div><p>more</div><div><ul><li>no</div>", "T a body text more"),
         ("<article><p>story</p><article><p>a much longer reply</p></article></article>", "story"),
         ("<div><p>story</p><div><h3>2 Comments</h3><p>a much longer reply</p><p>more</p></div></div>", "story"),
+        ("<nav>never closed<article><h1>T</h1><p>story</article>", "T story"),
         ("<nav>Home</nav><footer>Bye</footer>", ""),
         ("<div>" * 5000 + "deep", "deep"),
         ("&#" + "9" * 5000 + ";", "�"),
