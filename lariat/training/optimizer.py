@@ -5,7 +5,7 @@ working set: the features that have a weight or are close to getting one.
 
 - While the models are sparse, the best of these form a core of bounded size that is solved exactly.
 - Wider ridge and least-squares models take conjugate-gradient steps on all features.
-- Otherwise all of them take accelerated rounds, the core among them. A row's curvature is inflated
+- Otherwise the whole working set takes accelerated rounds, the core included. A row's curvature is inflated
   only by the number of parts that touch it, not by the number of all parts.
 
 After each stage a dual bound over all features tells which models are done. The gradient behind it
