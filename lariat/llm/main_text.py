@@ -15,7 +15,9 @@ _FRAMES = frozenset(["div", "form", "section", "table", "td", "tr"])
 _COMMENTS_HEADING = re.compile(r"(\d+ )?(reader )?(comments?|replies|responses)( \(\d+\))?:?", re.IGNORECASE)
 
 # A text is part of the template if it fills its slot on this share of the pages, and beside so many different stories.
-_TEMPLATE_SHARE, _TEMPLATE_STORIES, _TEMPLATE_STORIES_IN_ARTICLE = 0.8, 2, 4
+_TEMPLATE_SHARE, _TEMPLATE_STORIES = 0.8, 2
+# A plain paragraph or heading of an `article` needs more evidence, since stories can share a passage.
+_TEMPLATE_STORIES_IN_PROSE = 8
 # Pages with one headline are copies, and tell nothing about the template, if a smaller share of their text varies.
 _LEAST_VARYING_SHARE = 0.2
 
@@ -77,7 +79,8 @@ class Layout:
         return [above for above in self._ancestors(node) if above.tag == "article"]
 
     def _without_template(self, slot: Node) -> list[Block]:
-        fewest_stories = _TEMPLATE_STORIES_IN_ARTICLE if self._articles_around(slot) else _TEMPLATE_STORIES
+        is_prose = self.parents[slot].signature in _RUNNING_TEXT and self._articles_around(slot)
+        fewest_stories = _TEMPLATE_STORIES_IN_PROSE if is_prose else _TEMPLATE_STORIES
         fewest_pages, pages_of = _TEMPLATE_SHARE * len(set(slot.pages)), defaultdict(set)
         for block in slot.blocks:
             pages_of[block.text].add(block.page)
@@ -129,7 +132,11 @@ class Layout:
 
 def _stories(slots: list[Node]) -> dict[int, str]:
     """What tells a page from others, but not from its copies: its longest text in the most varied slot."""
-    most_varied = max(slots, key=lambda slot: sum(map(len, {block.text for block in slot.blocks})), default=Node(SLOT))
+
+    def variety(slot: Node) -> int:
+        return sum(sorted(map(len, {block.text for block in slot.blocks}))[:-1])
+
+    most_varied = max(slots, key=variety, default=Node(SLOT))
     uses = Counter(block.text for block in most_varied.blocks)
     common = _TEMPLATE_SHARE * len(set(most_varied.pages))
     ranked = sorted(most_varied.blocks, key=lambda block: (uses[block.text] < common, len(block.text)))
