@@ -126,7 +126,7 @@ def _majority_bits(words: list[bytes], settings: SimHash) -> np.ndarray:
 
 def _with_group_minimum(members: DataFrame, rank: Column, settings: SimHash) -> DataFrame:
     """Add `minimum`, the lowest `rank` in the group of each row's fingerprint, which is its `node`."""
-    distinct = pin(members.groupBy("node").agg(F.min(rank).alias("minimum")))
+    distinct = pin(members.groupBy("node").agg(F.min(rank).alias("own"), F.count("*").alias("n_copies")))
     n_bands = settings.radius + 1
     bounds = pairwise(_BITS * band // n_bands for band in range(n_bands + 1))
     bands = [
@@ -136,8 +136,11 @@ def _with_group_minimum(members: DataFrame, rank: Column, settings: SimHash) ->
     routed = distinct.select("node", F.explode(F.array(*bands)).alias("bucket"))
     compare = partial(_spanning_links, settings=settings)
     links = meet_in_buckets(routed, n_bands * distinct.count(), settings.tasks, compare, "node long, other long")
-    groups = with_component_minimum(distinct, pin(links), "minimum")
-    return salted_join(members, groups, ["node"], n_facts=members.count())
+    groups = with_component_minimum(distinct.withColumn("minimum", F.col("own")), pin(links), "minimum")
+    # Most rows are the first of their group, and need no entry.
+    shared = pin(groups.where("n_copies > 1 OR NOT minimum <=> own").select("node", "minimum"))
+    joined = salted_join(members, shared, ["node"], "left", members.count())
+    return joined.withColumn("minimum", F.coalesce("minimum", rank))
 
 
 def _spanning_links(meeting: Meeting, settings: SimHash) -> pa.Table:
