@@ -2,6 +2,7 @@
 
 A vector is turned by a pseudo-random rotation and hashed to the nearest signed axis. A table's bucket is the
 combination of several such hashes. Besides its home bucket, a vector probes the ones it only just missed.
+The signs of further rotations form a short sketch, which tells most strangers in a bucket apart.
 """
 
 import math
@@ -9,6 +10,10 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
+SKETCH_BITS = 256
+
+# Standard deviations by which sketches may differ more than expected: about one close pair in a million does.
+_SKETCH_MARGIN = 5.3
 _SMALLEST_WIDTH = 64
 _SIGN_FLIPS = 3
 _TRIAL_PAIRS = 2000
@@ -44,22 +49,26 @@ class CrossPolytope:
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """Bucket numbers by vector, table and probe. Probe 0 is the home bucket; tables share no numbers."""
-        width = _width(vectors.shape[1])
-        padded = np.zeros((width, len(vectors)), np.float32)
-        padded[: vectors.shape[1]] = unit_rows(vectors).T
-        random = np.random.default_rng([self.seed, width])
-        signs = random.choice(np.float32([-1, 1]), (self.n_tables, self.n_hashes, _SIGN_FLIPS, width, 1))
+        padded = _padded_columns(vectors)
+        signs = self._signs(0, (self.n_tables, self.n_hashes, _SIGN_FLIPS, len(padded), 1))
         tables = [self._probes(padded, flips) * self.n_tables + table for table, flips in enumerate(signs)]
         return np.stack(tables, axis=1)
 
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """`SKETCH_BITS` packed bits per vector. Two vectors differ in each with a chance of their angle over pi."""
+        padded = _padded_columns(vectors)
+        signs = self._signs(1, (math.ceil(SKETCH_BITS / len(padded)), _SIGN_FLIPS, len(padded), 1))
+        return np.packbits(np.vstack([_rotated(padded, flips) for flips in signs])[:SKETCH_BITS].T > 0, axis=1)
+
+    def _signs(self, stream: int, shape: tuple[int, ...]) -> np.ndarray:
+        return np.random.default_rng([self.seed, stream]).choice(np.float32([-1, 1]), shape)
+
     def _probes(self, columns: np.ndarray, signs: np.ndarray) -> np.ndarray:
         """The buckets of one table with the smallest sum of squared shortfalls against the nearest axes."""
         width, n_vectors = columns.shape
         buckets, costs = np.zeros((n_vectors, 1), np.int64), np.zeros((n_vectors, 1), np.float32)
         for flips in signs:
-            turned = columns
-            for flip in flips:
-                turned = hadamard(turned * flip)
+            turned = _rotated(columns, flips)
             nearness = np.vstack([turned, -turned]).T
             axes = np.argpartition(-nearness, self.n_probes - 1, axis=1)[:, : self.n_probes]
             shortfall = nearness.max(axis=1, keepdims=True) - np.take_along_axis(nearness, axes, axis=1)
@@ -70,6 +79,12 @@ class CrossPolytope:
         return buckets
 
 
+def most_differing_bits(threshold: float) -> float:
+    """How far apart the sketches of two vectors can plausibly be if their cosine reaches the threshold."""
+    chance = math.acos(threshold) / math.pi
+    return SKETCH_BITS * chance + _SKETCH_MARGIN * math.sqrt(SKETCH_BITS * chance * (1 - chance) + 1)
+
+
 def hadamard(columns: np.ndarray) -> np.ndarray:
     """The fast orthonormal Walsh-Hadamard transform of each column; the height must be a power of two."""
     height, result = len(columns), columns
@@ -85,5 +100,17 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def _rotated(columns: np.ndarray, flips: np.ndarray) -> np.ndarray:
+    for flip in flips:
+        columns = hadamard(columns * flip)
+    return columns
+
+
+def _padded_columns(vectors: np.ndarray) -> np.ndarray:
+    padded = np.zeros((_width(vectors.shape[1]), len(vectors)), np.float32)
+    padded[: vectors.shape[1]] = unit_rows(vectors).T
+    return padded
+
+
 def _width(length: int) -> int:
     return max(_SMALLEST_WIDTH, 1 << (length - 1).bit_length())

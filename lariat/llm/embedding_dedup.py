@@ -1,10 +1,11 @@
 """Near-duplicate vectors: candidates from cross-polytope buckets, verified by their exact cosine.
 
-Exact copies are merged before hashing. Pairs are verified in tiles inside the tasks and never become rows:
-a task returns, per vector, how many links it found and one link that keeps its group connected.
+Exact copies are merged before hashing. Buckets first receive only short sketches, and a vector itself travels only
+to the buckets in which its sketch has found a likely partner. Pairs are verified in tiles inside the tasks and never
+become rows: a task returns, per vector, how many links it found and one link that keeps its group connected.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,13 +17,14 @@ from pyspark.sql import functions as F
 
 from lariat.functions.numeric import is_finite, or_zero
 from lariat.llm.components import smallest_reachable, with_component_minimum
-from lariat.llm.cross_polytope import CrossPolytope, unit_rows
+from lariat.llm.cross_polytope import SKETCH_BITS, CrossPolytope, most_differing_bits, unit_rows
 from lariat.llm.meetings import Meeting, TaskSizes, meet_in_buckets
-from lariat.llm.texts import map_chunks
+from lariat.llm.texts import cut_bytes, flat_bytes, map_chunks
 from lariat.operators.joins import salted_join
 from lariat.workspace import pin
 
 _TILE_ROWS = 256
+_LIKELY, _LINKS = "node long, position int", "node long, other long, n_links long"
 _DIGEST = ["digest_high", "digest_low"]
 
 
@@ -64,9 +66,9 @@ def near_duplicate_vectors(
     """
     scope = F.col(within) if within else F.lit(0)
     usable = F.coalesce(scope.isNotNull() & _has_direction(F.col("embedding")), F.lit(False))
-    digests = [F.xxhash64(F.lit(name), scope, "embedding").alias(name) for name in _DIGEST]
-    rows = vectors.select("vec_id", "embedding", scope.alias("scope"), usable.alias("usable"), *digests)
-    members = pin(rows.select("vec_id", "usable", *_DIGEST))
+    digests = [F.xxhash64(F.lit(name), "usable", "scope", "embedding").alias(name) for name in _DIGEST]
+    rows = vectors.select("vec_id", "embedding", scope.alias("scope"), usable.alias("usable")).select("*", *digests)
+    members = pin(rows.select("vec_id", *_DIGEST))
 
     copies = rows.where("usable").groupBy(*_DIGEST, "scope", "embedding")
     distinct = copies.agg(F.min("vec_id").alias("component_id"), F.count("*").alias("n_copies"))
@@ -75,11 +77,12 @@ def near_duplicate_vectors(
     totals = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     groups = with_component_minimum(distinct.drop("scope", "embedding"), links, "component_id")
     groups = groups.join(totals, "node", "left").withColumn("n_links", or_zero("n_links") + F.col("n_copies") - 1)
+    linked = pin(groups.where("n_links > 0").select(*_DIGEST, "n_links", "component_id"))
 
-    linked = salted_join(members.where("usable"), groups, _DIGEST, n_facts=members.count())
-    linked = linked.select("vec_id", "n_links", "component_id")
-    alone = members.where("NOT usable").select("vec_id", F.lit(0), "vec_id")
-    return linked.union(alone).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
+    placed = salted_join(members, linked, _DIGEST, "left", members.count()).select(
+        "vec_id", or_zero("n_links").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
+    )
+    return placed.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
 
 
 def _has_direction(vector: Column) -> Column:
@@ -95,13 +98,22 @@ def _search(distinct: DataFrame, search: CosineSearch) -> DataFrame:
     family = CrossPolytope.sized_for(
         most / search.bucket_rows, length, search.threshold, search.recall, search.n_probes, search.seed
     )
-    probes = map_chunks(F.col("embedding"), partial(_probes, family=family), "array<long>", chunk_size=2**17)
-    hashed = pin(distinct.select("node", "n_copies", "embedding", scope, probes.alias("probes")))
-    routed = hashed.select("*", F.posexplode("probes").alias("position", "probe"))
-    routed = routed.withColumn("bucket", F.xxhash64("scope", "probe")).drop("probe")
-    compare = partial(_verified_links, family=family, threshold=search.threshold)
-    n_rows = (n_vectors or 0) * family.n_tables * family.n_probes
-    return meet_in_buckets(routed, n_rows, search.tasks, compare, "node long, other long, n_links long")
+    hashes = map_chunks(F.col("embedding"), partial(_hashes, family=family), "probes array<long>, sketch binary", 2**17)
+    hashed = pin(distinct.select("node", "n_copies", "embedding", scope, hashes.alias("hashes")))
+    probe = F.col("hashes.probes")[F.col("position")]
+    address = [F.xxhash64("scope", probe).alias("bucket"), "position", "node"]
+
+    n_positions = family.n_tables * family.n_probes
+    everywhere = hashed.withColumn("position", F.explode(F.lit(list(range(n_positions)))))
+    screen = partial(_with_likely_partner, family=family, threshold=search.threshold)
+    n_rows = (n_vectors or 0) * n_positions
+    likely = meet_in_buckets(everywhere.select(*address, "hashes.sketch"), n_rows, search.tasks, screen, _LIKELY)
+    likely = pin(likely.groupBy("node").agg(F.collect_set("position").alias("positions")))
+
+    invited = pin(hashed.join(likely, "node")).withColumn("position", F.explode("positions"))
+    routed = invited.select(*address, "n_copies", "scope", "hashes.probes", "embedding")
+    verify = partial(_verified_links, family=family, threshold=search.threshold)
+    return meet_in_buckets(routed, routed.count(), search.tasks, verify, _LINKS)
 
 
 def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -112,25 +124,43 @@ def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, vectors.take(rows).flatten().to_numpy().reshape(-1, length)
 
 
-def _probes(vectors: pa.Array, family: CrossPolytope) -> pa.Array:
+def _hashes(vectors: pa.Array, family: CrossPolytope) -> pa.Array:
+    """Each vector's buckets, table by table, and its sketch."""
     probes = np.zeros((len(vectors), family.n_tables * family.n_probes), np.int64)
+    sketches = np.zeros((len(vectors), SKETCH_BITS // 8), np.uint8)
     for rows, matrix in _by_length(vectors):
-        probes[rows] = family.buckets(matrix).reshape(len(rows), -1)
-    return pa.FixedSizeListArray.from_arrays(probes.ravel(), probes.shape[1]).cast(pa.list_(pa.int64()))
+        probes[rows], sketches[rows] = family.buckets(matrix).reshape(len(rows), -1), family.sketches(matrix)
+    lists = pa.FixedSizeListArray.from_arrays(probes.ravel(), probes.shape[1]).cast(pa.list_(pa.int64()))
+    packed = cut_bytes(sketches.ravel(), np.arange(len(vectors) + 1) * sketches.shape[1]).cast(pa.binary())
+    return pa.StructArray.from_arrays([lists, packed], ["probes", "sketch"])
+
+
+def _with_likely_partner(meeting: Meeting, family: CrossPolytope, threshold: float) -> pa.Table:
+    """The rows whose sketch is near another's in their bucket."""
+    bits = np.unpackbits(flat_bytes(meeting.rows["sketch"].combine_chunks())[0]).reshape(-1, SKETCH_BITS)
+    signs, is_likely = 2 * bits.astype(np.float32) - 1, np.zeros(len(bits), bool)
+    least_product = SKETCH_BITS - 2 * most_differing_bits(threshold)
+    for guest, host in _close_pairs(meeting, family, [(np.arange(len(signs)), signs)], least_product):
+        is_likely[guest] = is_likely[host] = True
+    return meeting.rows.select(["node", "position"]).filter(is_likely)
 
 
 def _verified_links(meeting: Meeting, family: CrossPolytope, threshold: float) -> pa.Table:
-    node, n_copies, position = (meeting.rows[name].to_numpy() for name in ("node", "n_copies", "position"))
+    columns = ("node", "n_copies", "scope", "position")
+    node, n_copies, scope, position = (meeting.rows[name].to_numpy() for name in columns)
     probes = pc.list_flatten(meeting.rows["probes"]).to_numpy().reshape(-1, family.n_tables, family.n_probes)
     root, n_links = np.arange(len(node)), np.zeros(len(node), np.int64)
-    for guest, host in _close_pairs(meeting, position % family.n_probes == 0, threshold):
+    units = ((rows, unit_rows(matrix)) for rows, matrix in _by_length(meeting.rows["embedding"].combine_chunks()))
+    for guest, host in _close_pairs(meeting, family, units, threshold):
+        comparable = scope[guest] == scope[host]
+        guest, host = guest[comparable], host[comparable]
         # A pair may meet in several tables and both ways round. Only its first meeting counts.
         for table in range(family.n_tables):
             here = position[guest] // family.n_probes
             visits = (probes[guest, table] == probes[host, table, :1]).any(axis=1)
             is_visited = (probes[host, table] == probes[guest, table, :1]).any(axis=1)
             met_before = (table < here) & (visits | is_visited)
-            met_before |= (table == here) & is_visited & (node[guest] >= node[host])
+            met_before |= (table == here) & is_visited & (node[guest] > node[host])
             guest, host = guest[~met_before], host[~met_before]
         np.add.at(n_links, guest, n_copies[host])
         np.add.at(n_links, host, n_copies[guest])
@@ -139,19 +169,23 @@ def _verified_links(meeting: Meeting, family: CrossPolytope, threshold: float) -
     return pa.table({"node": node[linked], "other": node[root[linked]], "n_links": n_links[linked]})
 
 
-def _close_pairs(meeting: Meeting, is_home: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Tile by tile, the pairs of a row that probes a bucket and a row at home in it that reach the threshold."""
-    bucket, scope = meeting.rows["bucket"].to_numpy(), meeting.rows["scope"].to_numpy()
+def _close_pairs(
+    meeting: Meeting, family: CrossPolytope, matrices: Iterable[tuple[np.ndarray, np.ndarray]], least_product: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tile by tile, the pairs of a row that probes a bucket and another at home in it whose product is high enough.
+
+    Each of the `matrices` comes with the ascending positions of its rows; only rows of one matrix are compared.
+    """
+    bucket, is_home = meeting.rows["bucket"].to_numpy(), meeting.rows["position"].to_numpy() % family.n_probes == 0
     left, right = (side[np.argsort(bucket[side])] for side in (meeting.left, meeting.right))
     directions = [(left, right)] if meeting.is_mirrored else [(left, right), (right, left)]
-    for rows, matrix in _by_length(meeting.rows["embedding"].combine_chunks()):
-        units = unit_rows(matrix)
+    for rows, matrix in matrices:
         for probing, visited in directions:
             guests, hosts = probing[np.isin(probing, rows)], visited[np.isin(visited, rows) & is_home[visited]]
             for first in range(0, len(guests), _TILE_ROWS):
                 tile = guests[first : first + _TILE_ROWS]
                 near = hosts[(bucket[hosts] >= bucket[tile[0]]) & (bucket[hosts] <= bucket[tile[-1]])]
-                cosines = units[np.searchsorted(rows, tile)] @ units[np.searchsorted(rows, near)].T
-                is_candidate = (bucket[tile, None] == bucket[near]) & (scope[tile, None] == scope[near])
-                guest, host = np.nonzero(is_candidate & (cosines >= threshold))
+                products = matrix[np.searchsorted(rows, tile)] @ matrix[np.searchsorted(rows, near)].T
+                is_candidate = (bucket[tile, None] == bucket[near]) & (tile[:, None] != near)
+                guest, host = np.nonzero(is_candidate & (products >= least_product))
                 yield tile[guest], near[host]
