@@ -3,6 +3,8 @@
 Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. All but the last return
 the columns of `docs`, extra ones included. An empty table passes through every stage. Null and empty texts
 leave at the first stage; the docstrings say what the others do if they meet any.
+
+The stages that run Python limit the session's Arrow batches to 4 MB, unless the session sets its own limit.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,19 +18,24 @@ from lariat.llm.secret_scan import redact_secrets
 from lariat.llm.simhash import drop_near_duplicates
 from lariat.workspace import pin_columns
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what passes the base rules and the isolation forest, which is calibrated on the folder's labels."""
+    _use_small_batches(spark)
     return drop_low_quality(docs, fit_quality_rules(docs, queries.quality_labels(spark, sf_dir)))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group, that with the smallest id. Texts without words are one group."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, queries.SIMHASH)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with a placeholder for each secret. `n_chars` is the new length, or null for a null text."""
+    _use_small_batches(spark)
     redacted = redact_secrets(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
@@ -40,6 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """`doc_id`, `source`, `n_tokens` and `token_ids` of every row. A null text has no tokens."""
+    _use_small_batches(spark)
     return with_tokens(docs, queries.corpus_codec()).select("doc_id", "source", "n_tokens", "token_ids")
 
 
@@ -58,3 +66,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = pin_columns(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """The operators work on a megabyte or two at a time, so larger batches would only fill buffers outside the heap."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
