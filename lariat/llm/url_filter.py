@@ -44,7 +44,7 @@ def fit_url_model(
     labelled: DataFrame,
     max_training_rows: int = 20_000,
     n_slots: int = 2**18,
-    penalty: float = 1e-4,
+    penalty: float = 1e-5,
     n_steps: int = 200,
     seed: int = 0,
 ) -> UrlModel:
