@@ -114,9 +114,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """Stack one or more tables with the same columns."""
-    return reduce(lambda left, right: left.unionByName(right), tables)
+def union_all(tables: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """Stack one or more tables by column name. With `allow_missing`, columns that a table lacks are null."""
+    return reduce(lambda left, right: left.unionByName(right, allow_missing), tables)
 
 
 @contextmanager
