@@ -20,10 +20,10 @@ _LEAVES = HEADINGS | {"p"}
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # Words in a class, id or role that name page furniture.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright disclaimer footer header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored "
-    "subscribe widget".split()
+    "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs "
+    "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
+    "disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
+    "replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 # Items whose start tag ends all that is open inside the nearest of these containers.
 _CONTAINERS = {
@@ -45,7 +45,7 @@ _MARKUP = re.compile(
     )""",
     re.VERBOSE | re.IGNORECASE | re.DOTALL | re.ASCII,
 )
-_CONTROLS = frozenset("button label select svg".split())
+_CONTROLS = frozenset("audio button canvas label object select svg video".split())
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _LONG_NUMBER = re.compile(r"(?<=&#)0*(\d{1,8})\d*")
 
@@ -80,11 +80,12 @@ class _Stream:
 
     def start_tag(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS or tag == "hr":
+            is_in_button = "button" in self.skipped_tags
             self._end_text()
             self._close_before(tag)
             if tag != "hr" and len(self.open_tags) < _DEEPEST:
                 self.open_tags.append(tag)
-                self.tokens.append(_opening(tag, attributes))
+                self.tokens.append(OPEN_FURNITURE + tag if is_in_button else _opening(tag, attributes))
         elif tag == "br":
             self.pieces.append(" ")
         elif self.skipped_tags:
@@ -139,6 +140,7 @@ def _opening(tag: str, attributes: str) -> str:
     # The id of a heading repeats its text, and names such as `has-sidebar` or `tag-social` describe the article.
     purpose = "" if tag in HEADINGS else re.sub(r"\b(?:has|with|no|tag|category)-\S+", "", names)
     words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", purpose)}
-    is_hidden = "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", ""))
+    is_unseen = re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", values.get("style", ""))
+    is_hidden = is_unseen or "hidden" in values or values.get("aria-hidden") == "true"
     mark = OPEN_FURNITURE if tag in _FURNITURE_TAGS or is_hidden or words & _FURNITURE_WORDS else OPEN
     return ".".join([mark + tag, *(re.sub(r"\d+", "", name) for name in names.split()[:1])])

@@ -1,9 +1,10 @@
 """Choose the slots of a wrapper that hold the article, and read each page's text from them."""
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import takewhile
+from itertools import groupby, takewhile
 
 from lariat.llm.html_tokens import HEADINGS
 from lariat.llm.wrappers import SLOT, Block, Node, infer_wrapper, resemble
@@ -12,7 +13,16 @@ from lariat.llm.wrappers import SLOT, Block, Node, infer_wrapper, resemble
 _RUNNING_TEXT = HEADINGS | {SLOT, "blockquote", "dd", "dl", "dt", "figcaption", "figure", "li", "ol", "p", "pre", "ul"}
 # Elements that may frame the whole page, whatever their class says.
 _FRAMES = frozenset(["div", "form", "section", "table", "td", "tr"])
-_COMMENTS_HEADING = re.compile(r"(\d+ )?(reader )?(comments?|replies|responses)( \(\d+\))?:?", re.IGNORECASE)
+# Headings, in English, German, French and Spanish, of what is appended to an article: comments and further reading.
+_APPENDIX_HEADING = re.compile(
+    r"(\d+ )?((reader )?comments?|replies|responses|(leser)?kommentare?|commentaires?|comentarios?"
+    r"|leave a (comment|reply)|related (articles|posts|stories))( \(\d+\))? ?:?",
+    re.IGNORECASE,
+)
+# Text beside the headline counts so many times over, since a single comment or notice may be longer than the story.
+_HEADLINE_WEIGHT = 4
+# The tokens from the text of one list item to that of the next.
+_ITEM_TOKENS = 3
 
 # A text is part of the template if it fills its slot on this share of the pages, and beside so many different stories.
 _TEMPLATE_SHARE, _TEMPLATE_STORIES = 0.8, 2
@@ -60,11 +70,15 @@ class Layout:
         self.article = self._widened(self._densest())
 
     def article_blocks(self) -> Iterator[Block]:
-        """The varying texts in the article, apart from lists of links, and its headline wherever that stands."""
+        """The varying texts in the article, apart from link lists and appendices, and its headline wherever that is."""
         slots = _open_slots(self._with_neighbours(self.article))
-        slots = [slot for slot in slots if not self._is_link_list(slot) and len(self._articles_around(slot)) < 2]
+        slots = [slot for slot in slots if len(self._articles_around(slot)) < 2]
+        ends = self._appendix_starts(slots)
         for slot in slots:
-            yield from self.varying[slot]
+            links = set(self._listed_links(slot))
+            for block in self.varying[slot]:
+                if block not in links and block.position < ends.get(block.page, math.inf):
+                    yield block
         if not any(self.parents[slot].tag == "h1" for slot in slots):
             yield from self._headlines()
 
@@ -79,6 +93,8 @@ class Layout:
         return [above for above in self._ancestors(node) if above.tag == "article"]
 
     def _without_template(self, slot: Node) -> list[Block]:
+        if self.parents[slot].tag == "th" and self._articles_around(slot):
+            return slot.blocks
         is_prose = self.parents[slot].signature in _RUNNING_TEXT and self._articles_around(slot)
         fewest_stories = _TEMPLATE_STORIES_IN_PROSE if is_prose else _TEMPLATE_STORIES
         fewest_pages, pages_of = _TEMPLATE_SHARE * len(set(slot.pages)), defaultdict(set)
@@ -93,11 +109,25 @@ class Layout:
 
     def _densest(self) -> Node:
         lengths, running = Counter(), {child for node in self.wrapper.walk() for child in _running_text(node)}
+        headed = set()
         for slot, blocks in self.varying.items():
             holder = next(node for node in self._ancestors(slot) if node not in running)
             lengths[holder] += _prose_length(blocks)
-        declared = [node for node in +lengths if {"article", "main"} & {above.tag for above in self._ancestors(node)}]
-        return max(declared or lengths, key=lambda node: lengths[node] / _times_per_page(node), default=self.wrapper)
+            if self.parents[slot].tag == "h1" and _prose_length(blocks):
+                headed.add(holder)
+        candidates = list(filter(self._is_declared, +lengths)) or lengths
+        density = {node: lengths[node] / _times_per_page(node) for node in candidates}
+        weights = {node: each * (_HEADLINE_WEIGHT if node in headed else 1) for node, each in density.items()}
+        # What holds the headline may hold only a lead beside it, and the body further in.
+        story = max(weights, key=weights.get, default=self.wrapper)
+        return max(story.walk(), key=lambda node: density.get(node, 0))
+
+    def _is_declared(self, node: Node) -> bool:
+        """Whether the markup says that a node is content. A row of `article`s without a headline are teasers."""
+        return any(
+            above.tag == "main" or (above.tag == "article" and (not above.repeated or _has_headline(above)))
+            for above in self._ancestors(node)
+        )
 
     def _widened(self, densest: Node) -> Node:
         """The `article` around the densest element, or else what holds all the sections of which that is one."""
@@ -109,15 +139,38 @@ class Layout:
         """If the headline is an earlier sibling of the body: all from there on, and further parts like the body."""
         siblings = self.parents[body].children if body in self.parents else [body]
         at = siblings.index(body)
-        headlines = [place for place, node in enumerate(siblings[:at]) if node.tag == "h1"]
+        in_main = body in self.parents and self.parents[body].tag == "main"
+        headlines = [
+            place for place, node in enumerate(siblings[:at]) if node.tag == "h1" or (in_main and _has_headline(node))
+        ]
         if not headlines or any(node.tag in ("article", "h1") for node in body.walk()):
             return body
         further = takewhile(lambda node: node.signature == body.signature and resemble(node, body), siblings[at + 1 :])
         return Node("", children=[*siblings[headlines[-1] : at + 1], *further])
 
-    def _is_link_list(self, slot: Node) -> bool:
-        is_heading = self.parents[slot].tag in HEADINGS
-        return not is_heading and 2 * _prose_length(slot.blocks) < sum(len(block.text) for block in slot.blocks)
+    def _listed_links(self, slot: Node) -> Iterator[Block]:
+        """The texts of a slot that is mostly links. Lists share a slot, so each is judged on its own."""
+        tag, groups = self.parents[slot].tag, [slot.blocks]
+        if tag == "li":
+            numbered = enumerate(sorted(slot.blocks))
+            runs = groupby(numbered, key=lambda item: (item[1].page, item[1].position - _ITEM_TOKENS * item[0]))
+            groups = [[block for _, block in run] for _, run in runs]
+        for blocks in groups:
+            if tag not in HEADINGS and 2 * _prose_length(blocks) < sum(len(block.text) for block in blocks):
+                yield from blocks
+
+    def _appendix_starts(self, slots: list[Node]) -> dict[int, int]:
+        """By page, the position of a heading such as "Comments" that the article's own paragraphs do not follow."""
+        headings = [block for slot in slots if self.parents[slot].tag in HEADINGS - {"h1"} for block in slot.blocks]
+        starts = {page: at for page, at, text, _ in sorted(headings, reverse=True) if _APPENDIX_HEADING.fullmatch(text)}
+        begun, continued = set(), set()
+        for slot in slots:
+            prose = [block for block in slot.blocks if block.page in starts and not block.is_link]
+            if self.parents[slot].tag not in HEADINGS:
+                before = {block.page for block in prose if block.position < starts[block.page]}
+                begun |= before
+                continued |= before & {block.page for block in prose if block.position > starts[block.page]}
+        return {page: starts[page] for page in begun - continued}
 
     def _headlines(self) -> list[Block]:
         """The texts of an `h1` in the article's own header, or else of the last one before it that varies."""
@@ -143,24 +196,33 @@ def _stories(slots: list[Node]) -> dict[int, str]:
     return {block.page: block.text for block in ranked}
 
 
-def _open_slots(node: Node) -> Iterator[Node]:
-    """The slots at or below a node that are not inside furniture."""
+def _open_slots(node: Node, in_article: bool = False) -> Iterator[Node]:
+    """The slots at or below a node that are not inside furniture, and the headings in an article's own headers."""
     if node.signature == SLOT:
         yield node
+    in_article |= node.tag == "article"
     for child in node.children:
-        if not (child.is_furniture or _is_headed_as_comments(child)) or _frames_the_page(child):
-            yield from _open_slots(child)
+        if not (child.is_furniture or _is_appendix(child)) or _frames_the_page(child):
+            yield from _open_slots(child, in_article)
+        elif in_article and child.tag == "header":
+            for heading in child.children:
+                if heading.tag in HEADINGS - {"h1"} and not heading.is_furniture:
+                    yield from _open_slots(heading)
 
 
-def _is_headed_as_comments(node: Node) -> bool:
+def _is_appendix(node: Node) -> bool:
     heading = node.children[0] if node.children else node
     blocks = heading.children[0].blocks if heading.tag in HEADINGS and heading.children else []
-    return bool(blocks) and heading.tag != "h1" and all(_COMMENTS_HEADING.fullmatch(block.text) for block in blocks)
+    return bool(blocks) and heading.tag != "h1" and all(_APPENDIX_HEADING.fullmatch(block.text) for block in blocks)
+
+
+def _has_headline(node: Node) -> bool:
+    return any(inner.tag == "h1" for inner in node.walk())
 
 
 def _frames_the_page(node: Node) -> bool:
     """Whether an element such as `<div class="sidebar-left">` holds the page's main part or a headline with prose."""
-    tags = {inner.tag for inner in node.walk() if inner.tag != "p" or inner.repeated}
+    tags = {inner.tag for inner in node.walk() if inner.tag != "p" or inner.repeated or node.tag == "form"}
     return "main" in tags or {"h1", "article"} <= tags or ({"h1", "p"} <= tags and node.tag in _FRAMES)
 
 

@@ -40,6 +40,49 @@ TEMPLATES = {
         "<table><tr><td>{menu}<td><h1>{title}</h1>{paragraphs}<td><p>{advert}<tr><td colspan=3>{notice}</table>"
     ),
 }
+# Layouts that mislead a simple choice of the longest text, each with the text that it should give.
+LAYOUTS = {
+    "table with the same column names": (
+        "<article><h1>{title}</h1><p>{first}<table><tr><th>Name<tr><td>{short}</table></article>",
+        "{title} {first} Name {short}",
+    ),
+    "headings in headers": (
+        "<header><h1>Site</h1></header><article><header><h2>{title}</h2><p>{junk}</header><p>{first}"
+        "<section><header><h3>{short}</h3></header><p>{second}</section></article>",
+        "{title} {first} {short} {second}",
+    ),
+    "teasers marked as articles": (
+        "<div class=a><h1>{title}</h1><p>{first}</div><article><p>{junk}</article><article><p>{short}</article>",
+        "{title} {first}",
+    ),
+    "one long comment": (
+        "<div class=a><h1>{title}</h1><p>{first}</div><div class=b><p>{second} {junk} {junk}</div>",
+        "{title} {first}",
+    ),
+    "comments inside the story": (
+        "<div><h1>{title}</h1><p>{first}<h3>2 Kommentare</h3><div class=c><p>{junk}</div><div class=c>{short}</div>",
+        "{title} {first}",
+    ),
+    "a section on comments": (
+        "<article><h1>{title}</h1><p>{first}<h2>{number} comments</h2><p>{second}</article>",
+        "{title} {first} {number} comments {second}",
+    ),
+    "a list and further reading": (
+        "<article><h1>{title}</h1><p>{first}<ul><li>{short}</ul><p>{second}<h3>Related posts</h3>"
+        "<ul><li><a href=1>{junk}</a><li><a href=2>{junk}</a></ul></article>",
+        "{title} {first} {short} {second}",
+    ),
+    "wrapped headline and lead": (
+        "<main><div class=a><h1>{title}</h1></div><div class=b><p>{short}</div><div class=c><p>{first}<p>{second}",
+        "{title} {short} {first} {second}",
+    ),
+    "a form around the page": ("<form><nav>{junk}</nav><div><h1>{title}</h1><p>{first}</div>", "{title} {first}"),
+    "unseen text and controls": (
+        "<article><h1>{title}</h1><p>{first}</p><div aria-hidden=true>{junk}</div><video>{junk}</video>"
+        "<button><div>{short}</div></button><p>{second}</article>",
+        "{title} {first} {second}",
+    ),
+}
 TAG_SOUP = "<div> </div> <p> </p> <li> <td> <nav> <h1> <article> a b <".split()
 
 
@@ -90,6 +133,18 @@ def test_a_lone_page_and_its_copies_keep_their_article(template):
     assert extracted(*[page] * 6) == [article] * 6
 
 
+@pytest.mark.parametrize("n_pages", [1, 2, 10])
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_misleading_layouts(layout, n_pages):
+    page, article = LAYOUTS[layout]
+    sizes = {"title": 3, "short": 5, "junk": 12, "first": 40, "second": 41}
+    fillings = [
+        {"number": number} | {name: line(100 * number + size, size) for name, size in sizes.items()}
+        for number in range(n_pages)
+    ]
+    assert extracted(*map(page.format_map, fillings)) == list(map(article.format_map, fillings))
+
+
 def test_what_only_the_copies_of_one_page_share_is_not_template():
     cases = [page_and_article("semantic", number) for number in range(9)]
     page, article = cases[0]
