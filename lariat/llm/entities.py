@@ -3,6 +3,7 @@
 import ipaddress
 from bisect import bisect
 from collections.abc import Iterator
+from datetime import date
 from typing import NamedTuple
 
 import regex
@@ -26,11 +27,33 @@ GIVEN_NAMES = {
 }
 # Titles that announce a surname.
 TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
+# Small words that join the parts of a name.
+PARTICLES = "al bin da de del della den der di dos du la las le los ten ter van von zu".split()
+# Words that often open a sentence, and so end a name rather than continue it.
+SENTENCE_OPENERS = (
+    "Also An And As At But By Das Der Die El En Er Es Et For From He Her His If Il In It La Le Les Los Of On Or She "
+    "Sie That The Then There They This To Und We When With You"
+).split()
+# Common Chinese family names, and the forms of address that follow a name.
+HAN_SURNAMES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林罗郑"
+HAN_TITLES = "先生 女士 小姐 教授 博士".split()
+# Kinds of street, as they follow its name in English, end it in German, and precede it in French and Spanish.
+STREET_WORDS = {
+    "en": "Avenue Boulevard Drive Lane Road Street".split(),
+    "de": "allee gasse platz straße strasse weg".split(),
+    "fr": "avenue boulevard chemin rue".split(),
+    "es": "Avenida Calle Paseo Plaza".split(),
+}
 
 NAME_POOLS = {name: pool for pool in GIVEN_NAMES.values() for name in pool}
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _HEX_GROUPS = r"[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,7}"
+_CAPITALISED = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}+"
+_PARTICLES = rf"(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
+_STREET = {language: f"(?:{'|'.join(words)})" for language, words in STREET_WORDS.items()}
+_STREET_NAME = rf"{_PARTICLES}{_CAPITALISED}(?:[ -]{_CAPITALISED}){{0,2}}"
+_HOUSE = r"[1-9][0-9]{0,4}[A-Za-z]?"
 # In order of precedence where matches overlap.
 _PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[\w-]{1,63}+\.){1,127}\p{L}{2,}",
@@ -38,24 +61,38 @@ _PATTERNS = {
     "card": r"(?<![\w+])(?:[0-9]{13,19}|[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5}))(?!\w)",
     "ipv4": rf"(?<!\w|[0-9]\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.[0-9])",
     "ipv6": rf"(?<![\w:])(?=[0-9A-Fa-f]{{4}}:){_HEX_GROUPS}(?:::{_HEX_GROUPS})?(?![\w:])",
+    "mac": r"(?<![\w:-])[0-9A-Fa-f]{2}([:-])(?:[0-9A-Fa-f]{2}\1){4}[0-9A-Fa-f]{2}(?![\w:-])",
     "ssn": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!\w|-[0-9])",
     "phone": (
         r"(?<![\w+])(?:(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
+        r"|0[1-9][0-9]{1,3}[ /-][0-9]{3,4}[ -]?[0-9]{3,5}|0[1-9](?:[ .][0-9]{2}){4}"
         r"|\+[1-9](?:[ .()-]{0,2}[0-9]){7,14})(?!\w|[.-][0-9])"
     ),
+    "birth_date": (
+        r"\b(?i:born(?: on)?|dob|date of birth|geboren am|née? le|nacid[oa] el):? \K"
+        r"(?:[12][0-9]{3}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}([./])[0-9]{1,2}\1[12][0-9]{3})(?!\w)"
+    ),
+    "street": (
+        rf"\b(?:{_HOUSE},? (?:{_STREET_NAME} {_STREET['en']}|{_STREET['fr']} {_STREET_NAME})"
+        rf"|(?:{_CAPITALISED}{_STREET['de']}|{_STREET['es']} {_STREET_NAME},?) {_HOUSE})\b"
+    ),
 }
 _COMPILED = {kind: regex.compile(pattern) for kind, pattern in _PATTERNS.items()}
 
-_CAPITALISED = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+_SURNAME = rf"{_PARTICLES}(?!\L<openers>\b)(?P<other>{_CAPITALISED})\b"
 _PERSON = regex.compile(
-    rf"\b(?:(?P<title>\L<titles>)\.? )*(?:(?P<given>\L<given>) )*(?:\p{{Lu}}\. )?(?P<last>{_CAPITALISED})\b",
+    r"\b(?=(?:\L<titles>|\L<given>)\b)(?:(?P<title>\L<titles>)\.? )*(?:(?P<given>\L<given>)[ -])*(?:\p{Lu}\. ){0,2}"
+    rf"{_SURNAME}(?:[ -](?!\L<titles>\b){_SURNAME}){{0,2}}",
     titles=TITLES,
     given=list(NAME_POOLS),
+    openers=SENTENCE_OPENERS,
 )
-_NAME_WORD = regex.compile(r"\b\p{Lu}(?:['’]\p{Lu})?\p{L}+(?:-\p{Lu}\p{L}+)?\b")
+_NAME_WORD = regex.compile(r"\b\p{Lu}(?:['’]\p{Lu})?\p{L}+\b")
+_HAN_TITLE = f"(?={'|'.join(HAN_TITLES)})"
+_HAN_PERSON = regex.compile(rf"[{HAN_SURNAMES}]\p{{Han}}{{0,2}}?{_HAN_TITLE}")
 
 # A cheap pattern that every text with an entity matches.
-TRIGGER = rf"[0-9@]|[A-Fa-f]{{4}}:|({'|'.join([*TITLES, *NAME_POOLS])})\.? "
+TRIGGER = "|".join(["[0-9@]", "[A-Fa-f]{2}[:-][A-Fa-f:]", rf"({'|'.join([*TITLES, *NAME_POOLS])})\.?[ -]", *HAN_TITLES])
 
 
 class Entity(NamedTuple):
@@ -72,7 +109,19 @@ def find_entities(text: str) -> list[Entity]:
     for kind, pattern in _COMPILED.items():
         matches = (Entity(*match.span(), kind) for match in pattern.finditer(text) if _is_valid(kind, match[0]))
         found = _merged(found, matches)
-    return _merged(found, _name_mentions(text))
+    return _merged(_merged(found, _name_mentions(text)), _han_name_mentions(text))
+
+
+def date_fields(mention: str) -> dict[str, str]:
+    """The `year`, `month` and `day` of a numeric date, as written. With slashes the month leads, if it can."""
+    numbers = regex.findall("[0-9]+", mention)
+    order = ("month", "day", "year") if "/" in mention and int(numbers[0]) <= 12 else ("day", "month", "year")
+    return dict(zip(("year", "month", "day") if "-" in mention else order, numbers, strict=True))
+
+
+def parse_date(mention: str) -> date:
+    """The day that a numeric date names. Raises `ValueError` if there is none."""
+    return date(**{field: int(number) for field, number in date_fields(mention).items()})
 
 
 def luhn_sum(digits: str) -> int:
@@ -90,26 +139,34 @@ def _is_valid(kind: str, mention: str) -> bool:
         return luhn_sum("".join(filter(str.isdigit, mention))) == 0
     if kind == "iban":
         return iban_remainder(mention.replace(" ", "")) == 1
-    if kind == "ipv6":
+    if parse := {"ipv6": ipaddress.IPv6Address, "birth_date": parse_date}.get(kind):
         try:
-            ipaddress.IPv6Address(mention)
+            parse(mention)
         except ValueError:
             return False
     return True
 
 
 def _name_mentions(text: str) -> Iterator[Entity]:
-    """A person is a capitalised word after a title or a listed given name. Their names then count everywhere."""
+    """A person is up to three capitalised words after a title or a listed given name. Each then counts everywhere."""
     kinds = {}
     for person in _PERSON.finditer(text):
         if person["title"] or person["given"]:
-            for name in (*person.captures("given"), person["last"]):
+            for name in (*person.captures("given"), *person.captures("other")):
                 kinds[name.lower()] = "given_name" if name in NAME_POOLS else "surname"
     for word in _NAME_WORD.finditer(text) if kinds else ():
         if word[0].lower() in kinds:
             yield Entity(*word.span(), kinds[word[0].lower()])
 
 
+def _han_name_mentions(text: str) -> Iterator[Entity]:
+    """A Chinese name is a listed surname and up to two characters before a title. Full names count everywhere."""
+    if names := set(_HAN_PERSON.findall(text)):
+        longest_first = sorted((name for name in names if len(name) > 1), key=len, reverse=True)
+        for match in regex.finditer("|".join([*longest_first, f"[{HAN_SURNAMES}]{_HAN_TITLE}"]), text):
+            yield Entity(*match.span(), "han_name")
+
+
 def _merged(found: list[Entity], more: Iterator[Entity]) -> list[Entity]:
     """Add to sorted entities those further ones that overlap none of them."""
     starts = [entity.start for entity in found]

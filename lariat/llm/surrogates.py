@@ -9,7 +9,8 @@ entities or another entity's surrogate.
 import string
 import unicodedata
 from collections.abc import Iterator
-from itertools import batched, count
+from datetime import date
+from itertools import batched, chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from lariat.llm.entities import NAME_POOLS, TRIGGER, Entity, find_entities, iban_remainder, luhn_sum
+from lariat.llm.entities import (
+    HAN_SURNAMES,
+    NAME_POOLS,
+    PARTICLES,
+    STREET_WORDS,
+    TRIGGER,
+    Entity,
+    date_fields,
+    find_entities,
+    iban_remainder,
+    luhn_sum,
+    parse_date,
+)
 from lariat.llm.keyed_cycle import KeyedCycle
 from lariat.llm.texts import map_chunks, text_or_empty
 
@@ -43,8 +56,13 @@ _OCTETS = (range(10), range(10, 100), range(100, 256))
 _SYMBOLS_PER_CYCLE = 64
 
 # Surname endings that show gender, and the country codes of one or two digits; all others have three.
+# A national number keeps its trunk prefix 0 and the digit after it.
 _GENDERED_ENDING = regex.compile(r"(?<=...)(?:[ое]ва?|ина?|ск(?:ий|ая)|[οόηήαά]ς|ο[υύ]|sk[ia]|ová|[oe]va?)$|$")
-_COUNTRY_CODE = regex.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|...")
+_COUNTRY_CODE = regex.compile(r"0.|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|...")
+# What shows that a text is a street address: the kind of street and the small words of its name.
+_STREET_FRAME = regex.compile(
+    r"\L<kinds>\b|\b\L<small> ", kinds=[word.lower() for word in chain(*STREET_WORDS.values())], small=PARTICLES
+)
 
 _RESULT = "text string, entities array<struct<start: long, end: long, kind: string>>"
 
@@ -52,8 +70,9 @@ _RESULT = "text string, entities array<struct<start: long, end: long, kind: stri
 def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the personal data in `text`, and add `entities`: the `start`, `end` and `kind` of each surrogate.
 
-    It covers names, e-mail and IP addresses, and phone, card, bank account and social security numbers. Whoever
-    has `key` can undo the replacement, so keep it secret. Positions count code points of the new text from 0.
+    It covers names, dates of birth, street, e-mail, IP and hardware addresses, and phone, card, bank account and
+    social security numbers. Whoever has `key` can undo the replacement, so keep it secret. Positions count code
+    points of the new text from 0.
     Texts without entities, null and empty ones included, stay as they are. Equal texts stay equal.
     """
     if not key:
@@ -113,6 +132,15 @@ class Surrogates:
         if kind == "surname":
             stem = _GENDERED_ENDING.search(value).start()
             return self._respelled(kind, value[:stem], steps) + value[stem:]
+        if kind == "han_name":
+            surname = self.cycle.advance(kind, value[0], [HAN_SURNAMES], steps)[0]
+            return surname + self._respelled(kind, value[1:], steps)
+        if kind == "birth_date":
+            born = date.fromisoformat(value)
+            decade = range(*(date(born.year // 10 * 10 + years, 1, 1).toordinal() for years in (0, 10)))
+            return date.fromordinal(*self.cycle.advance(kind, [born.toordinal()], [decade], steps)).isoformat()
+        if kind == "street":
+            return "".join(self.cycle.advance(kind, value, _street_alphabets(value), steps))
         if kind == "email":
             mailbox, domain, top_level = regex.fullmatch(r"(.*)@(.*)\.(.*)", value).groups()
             return f"{self._respelled(domain, mailbox, steps)}@{self._respelled(kind, domain, steps)}.{top_level}"
@@ -133,9 +161,9 @@ class Surrogates:
 
     def _respelled(self, context: str, value: str, steps: int) -> str:
         """Replace each letter or digit with one of its own sort."""
-        symbols = []
+        symbols, hex_digits = [], _HEX_DIGITS if context in ("ipv6", "mac") else ""
         for piece in batched(value, _SYMBOLS_PER_CYCLE):
-            alphabets = [_HEX_DIGITS if context == "ipv6" and symbol != ":" else _alphabet(symbol) for symbol in piece]
+            alphabets = [hex_digits if symbol in hex_digits else _alphabet(symbol) for symbol in piece]
             symbols += self.cycle.advance(context, piece, alphabets, steps)
         return "".join(symbols)
 
@@ -149,18 +177,32 @@ def _alphabet(character: str) -> str:
     return "".join(other for other in nearby if unicodedata.category(other) == category)
 
 
+def _street_alphabets(address: str) -> list[str]:
+    """What may replace each character of a street address. A house number never starts with 0."""
+    alphabets = [_alphabet(character) for character in address]
+    alphabets[regex.search("[1-9]", address).start()] = string.digits[1:]
+    for match in _STREET_FRAME.finditer(address):
+        alphabets[match.start() : match.end()] = match[0]
+    return alphabets
+
+
 def _canonical(kind: str, mention: str) -> str:
-    """The form that all mentions of an entity share. A phone number without a country code is North American."""
+    """The form that all mentions of an entity share. A phone number is North American unless + or 0 starts it."""
+    if kind == "birth_date":
+        return parse_date(mention).isoformat()
     if kind == "ipv4":
         return ".".join(str(int(octet)) for octet in mention.split("."))
     if kind not in ("phone", "card", "iban"):
         return mention.lower()
     value = "".join(filter(str.isalnum, mention.lower()))
-    return f"1{value[-10:]}" if kind == "phone" and mention[0] != "+" else value
+    return f"1{value[-10:]}" if kind == "phone" and mention[0] not in "+0" else value
 
 
 def _styled_like(mention: str, kind: str, surrogate: str) -> str:
     """A canonical surrogate with the separators and the capitals of a mention."""
+    if kind == "birth_date":
+        new, separator = date_fields(surrogate), regex.search("[-./]", mention)[0]
+        return separator.join(new[field].lstrip("0").zfill(len(old)) for field, old in date_fields(mention).items())
     if kind in ("phone", "card", "iban"):
         symbols = iter(surrogate[-sum(map(str.isalnum, mention)) :])
         surrogate = "".join(next(symbols) if character.isalnum() else character for character in mention)

@@ -3,16 +3,23 @@
 import ipaddress
 import re
 from collections import Counter
+from datetime import date
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from lariat.llm import queries
-from lariat.llm.entities import GIVEN_NAMES, find_entities, iban_remainder, luhn_sum
+from lariat.llm.entities import GIVEN_NAMES, HAN_SURNAMES, TRIGGER, find_entities, iban_remainder, luhn_sum
 from lariat.llm.keyed_cycle import KeyedCycle
 from lariat.llm.surrogates import Surrogates
 from tests.llm.corpus import read_rows
 
 SURROGATES = Surrogates(b"key of the tests")
+FRAGMENTS = (
+    "Dr. |Anna |Hans-|van |İnan|O'Neil| |-|.|@|a.org|12 |0|Elm |Road|weg |rue |Calle |"
+    "born |1/2/1999|030 |555|王|先生|ab:"
+).split("|")
 
 
 def replacements(text: str, surrogates: Surrogates = SURROGATES) -> list[str]:
@@ -36,6 +43,12 @@ def outside(text: str, entities: list) -> list[str]:
         ("phone", "+1 (415) 555-0134"),
         ("phone", "415.555.0134"),
         ("phone", "+49 30 9018204"),
+        ("phone", "020 7946 0958"),
+        ("phone", "01 99 00 53 00"),
+        ("street", "221B Old Baker Street"),
+        ("street", "Lindenweg 14"),
+        ("street", "8 rue de la Paix"),
+        ("street", "Calle Mayor, 10"),
         ("card", "4111111111111111"),
         ("card", "5500-0000-0000-0004"),
         ("iban", "DE89 3704 0044 0532 0130 00"),
@@ -67,6 +80,48 @@ def test_names_keep_gender_and_script_and_their_mentions_agree():
     assert re.fullmatch("[А-Я][а-я]{3}ов", petrov) and petrova == f"{petrov}а" != "Петрова"
 
 
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("Mrs. Zelda Marlow wrote. Marlow left.", "Zelda Marlow Marlow"),
+        ("John Fenwick Hale met Anna van der Berg", "John Fenwick Hale Anna Berg"),
+        ("Juan García López y Hans-Peter Müller", "Juan García López Hans Peter Müller"),
+        ("Dr. J. R. Smith-Jones, or SMITH", "Smith Jones SMITH"),
+        ("Dr. Smith The results came from Jane Hale Mr. Poe", "Smith Jane Hale Poe"),
+        ("请找王伟先生。王伟和王女士在", "王伟 王伟 王"),
+    ],
+)
+def test_every_part_of_a_name_is_replaced(text, names):
+    assert [text[start:end] for start, end, _ in find_entities(text)] == names.split()
+    assert re.search(TRIGGER, text) and not set(replacements(text)) & set(names.split())
+
+
+def test_chinese_names_keep_their_script_and_family():
+    full, again, family = replacements("请找王伟先生。王伟和王女士在")
+    assert full == again and full[0] == family in HAN_SURNAMES and re.fullmatch("[\u4e00-\u9fff]{2}", full)
+
+
+def test_a_date_of_birth_is_one_day_of_its_decade_in_every_format():
+    iso, american, german = replacements("DOB: 1984-02-29, born on 02/29/1984, geboren am 29.2.1984")
+    day = date.fromisoformat(iso)
+    assert day != date(1984, 2, 29) and day.year // 10 == 198
+    assert (american, german) == (f"{day:%m/%d/%Y}", f"{day:%d}.{day.month}.{day.year}")
+
+
+def test_a_hardware_address_stays_hexadecimal():
+    (address,) = replacements("at 00:1A:2B:3C:4D:5E.")
+    assert re.fullmatch("([0-9A-F]{2}:){5}[0-9A-F]{2}", address) and address != "00:1A:2B:3C:4D:5E"
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join))
+def test_any_mix_of_fragments_changes_only_where_entities_are(text):
+    rewritten, placed = SURROGATES.rewrite(text)
+    found = find_entities(text)
+    assert outside(rewritten, placed) == outside(text, found) and (not found or re.search(TRIGGER, text))
+    assert all(text[old.start : old.end] != new for old, new in zip(found, replacements(text), strict=True))
+
+
 def test_spellings_of_one_entity_share_a_surrogate():
     long, short, lower, upper = replacements("+1 (415) 555-0134, 415-555-0134, jo@example.org, JO@EXAMPLE.ORG")
     assert re.sub(r"\D", "", long) == "1" + re.sub(r"\D", "", short) and upper == lower.upper()
@@ -92,7 +147,13 @@ def test_the_cycle_visits_every_value():
 
 @pytest.mark.parametrize(
     "text",
-    ["Order 4111111111111112 of 2024-05-17", "version 1.2.3.4.5 or 999.1.1.1", "at 12:30:45 @home", "The Grand Hotel"],
+    [
+        "Order 4111111111111112 of 2024-05-17",
+        "version 1.2.3.4.5 or 999.1.1.1",
+        "at 12:30:45 @home",
+        "The Grand Hotel",
+        "born on 31/02/1990, 3 miles down the Road",
+    ],
 )
 def test_look_alikes_are_left_alone(text):
     assert SURROGATES.rewrite(text) == (text, [])
