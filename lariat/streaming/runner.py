@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lariat.operators.matrix import tidy_examples
-from lariat.workspace import hadoop_path, session_settings, small_table
+from lariat.workspace import hadoop_path, replacing, session_settings, small_table
 
 # State without a watermark outgrows the heap, so it goes to disk unless the session says otherwise.
 _STATE_DEFAULTS = {
@@ -85,8 +85,8 @@ class AppendedTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write the rows of a batch."""
-        writer = rows.select(*self._empty.columns).write.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.path}/batch_id={batch_id}", mode="overwrite")
+        with replacing(self.spark, f"{self.path}/batch_id={batch_id}") as target:
+            rows.select(*self._empty.columns).write.partitionBy(*self.partition_by).parquet(target)
 
     def read(self) -> DataFrame:
         """All rows so far."""

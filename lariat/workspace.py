@@ -4,6 +4,7 @@ Everything goes below `spark.checkpoint.dir`, so that losing an executor never l
 """
 
 import io
+import posixpath
 import tempfile
 import uuid
 import weakref
@@ -21,6 +22,9 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The names of data files, partition folders, checksums and commit markers in an output folder.
+_WRITTEN_BY_SPARK = "{part-*,*=*,.*.crc,.spark-staging-*,_*}"
+
 _contexts_with_package = weakref.WeakSet()
 _scoped_folders: ContextVar[list[str]] = ContextVar("scratch folders of the innermost scope")
 
@@ -102,11 +106,44 @@ def pin_columns(table: DataFrame, purpose: str, partition_by: Sequence[str] = ()
 
 
 def save(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a job's output as Parquet, in place of an earlier run's, and return the written table."""
-    table.write.partitionBy(*partition_by).parquet(path, mode="overwrite")
+    """Write a job's output as Parquet, `replacing` an earlier run's, and return the written table."""
+    with replacing(table.sparkSession, path) as target:
+        table.write.partitionBy(*partition_by).parquet(target)
     return table.sparkSession.read.schema(table.schema).parquet(path).select(*table.columns)
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """An unused path to write an output to, which is found at `path` once the `with` block has ended.
+
+    Nothing is deleted. An earlier output stays in place until the new one is whole, and is then kept in the
+    folder `_replaced` beside it, which Spark's readers pass over. Anything at `path` that Spark did not write
+    raises `FileExistsError`, so a mistyped path never displaces other files.
+    """
+    location, files = hadoop_path(spark, path)
+    if not files.exists(location):
+        yield path
+        return
+    if not files.getFileStatus(location).isDirectory() or _holds_foreign_files(spark, path):
+        raise FileExistsError(f"{path} exists and is not the output of an earlier run")
+    parent, attempt = location.getParent().toString(), uuid.uuid4().hex
+    incoming, _ = hadoop_path(spark, posixpath.join(parent, f"_incoming-{attempt}"))
+    earlier, _ = hadoop_path(spark, posixpath.join(parent, "_replaced", f"{location.getName()}-{attempt}"))
+    yield incoming.toString()
+    files.mkdirs(earlier.getParent())
+    for source, target in ((location, earlier), (incoming, location)):
+        if not files.rename(source, target):
+            raise OSError(f"could not move {source.toString()} to {target.toString()}")
+    spark.catalog.refreshByPath(path)
+
+
+def _holds_foreign_files(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has entries that Spark does not write. Only their numbers cross from the JVM."""
+    location, files = hadoop_path(spark, folder)
+    written = spark._jvm.org.apache.hadoop.fs.GlobFilter(_WRITTEN_BY_SPARK)
+    return len(files.listStatus(location, written)) < len(files.listStatus(location))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few settings or totals that Spark can join without starting Python workers."""
     fields = StructType.fromDDL(schema)

@@ -3,6 +3,7 @@
 from unittest import mock
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lariat.operators import updates
@@ -11,7 +12,8 @@ from lariat.sources.example_store import ExampleStore, LabelStore
 from lariat.sources.model_store import COEFFICIENTS_SCHEMA, load_model, model_versions, save_model
 from lariat.sources.tables import Tables
 from lariat.sources.versioned import VersionedTable
-from lariat.workspace import shared_folder, small_table
+from lariat.streaming.runner import AppendedTable
+from lariat.workspace import save, shared_folder, small_table
 from tests import brute_force
 from tests.support import as_dict, assert_matches_sql, rows_of, run_sql, stopped_before_a_version_is_complete
 
@@ -54,6 +56,30 @@ def test_many_merges_are_folded_into_a_whole_version(spark, weights, tmp_path):
     assert {name.split("/")[-2].split("_")[1] for name in table.read().inputFiles()} == {"3", "4"}
 
 
+def test_a_replaced_output_is_kept_and_a_failed_write_replaces_nothing(spark, weights, tmp_path):
+    first = save(weights((1, 1.0)), f"{tmp_path}/out")
+    with pytest.raises(PySparkException, match="stopped"):
+        save(first.withColumn("coefficient", F.raise_error("stopped").cast("double")), f"{tmp_path}/out")
+    assert as_dict(save(first.withColumn("coefficient", 2 * F.col("coefficient")), f"{tmp_path}/out")) == {1: 2.0}
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert as_dict(spark.read.parquet(str(earlier))) == {1: 1.0}
+
+
+@pytest.mark.parametrize("name", ["", "notes.txt"])
+def test_an_output_never_displaces_other_files(weights, tmp_path, name):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        save(weights((1, 1.0)), str(tmp_path / name))
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["mine"]
+
+
+def test_a_batch_that_comes_again_counts_once(spark, weights, tmp_path):
+    table = AppendedTable(spark, str(tmp_path), COEFFICIENTS_SCHEMA, partition_by=["feature_id"])
+    for batch_id in (0, 1, 1):
+        table.append(weights((batch_id, 1.0)), batch_id)
+    assert rows_of(table.read()) == [(0, 1.0), (1, 1.0)]
+
+
 def test_a_saved_model_loads_back_unchanged(spark, weights, tmp_path):
     settings = {"reg_param": 0.1 + 0.2, "seed": 2**40, "order": "random", "converged": True}
     save_model(weights((1, 1 / 3), (2, 0.0), (2**40, -1e-300)), settings | {"num_features": None}, str(tmp_path))
