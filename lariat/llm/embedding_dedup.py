@@ -3,6 +3,9 @@
 Exact copies are merged before hashing. Buckets first receive only short sketches, and a vector itself travels only
 to the buckets in which its sketch has found a likely partner. Pairs are verified in tiles inside the tasks and never
 become rows: a task returns, per vector, how many links it found and one link that keeps its group connected.
+
+A crowd of near copies would fill its buckets with pairs. Its members are verified against the crowd's centre
+instead, which proves them all linked, and in the buckets they face only the vectors outside it.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,14 +19,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lariat.functions.numeric import is_finite, or_zero
+from lariat.llm.balls import NO_BALL, Balls
 from lariat.llm.components import smallest_reachable, with_component_minimum
 from lariat.llm.cross_polytope import SKETCH_BITS, CrossPolytope, most_differing_bits, unit_rows
+from lariat.llm.labelled import bounded_sample
 from lariat.llm.meetings import Meeting, TaskSizes, meet_in_buckets
 from lariat.llm.texts import cut_bytes, flat_bytes, map_chunks
-from lariat.operators.joins import salted_join
+from lariat.operators.joins import lookup, salted_join
 from lariat.workspace import pin
 
 _TILE_ROWS = 256
+_FEWEST_FOR_A_CENTRE = 4
+_HASHES = "probes array<long>, sketch binary, ball long"
 _LIKELY, _LINKS = "node long, position int", "node long, other long, n_links long"
 _DIGEST = ["digest_high", "digest_low"]
 
@@ -38,6 +45,8 @@ class CosineSearch:
             Tables are added as the data grows, so it holds at every size.
         n_probes: buckets that a vector visits per table, its own included.
         bucket_rows: hashes are added until a bucket expects at most so many unrelated vectors.
+        crowd_sample_rows: crowds of near copies are located in a sample of at most so many vectors. This only
+            saves comparisons: a crowd that the sample misses is searched like all other vectors.
         tasks: vectors per task.
         seed: of the rotations.
     """
@@ -46,6 +55,7 @@ class CosineSearch:
     recall: float = 0.999
     n_probes: int = 3
     bucket_rows: int = 512
+    crowd_sample_rows: int = 2048
     tasks: TaskSizes = TaskSizes()
     seed: int = 0
 
@@ -93,20 +103,42 @@ def _search(distinct: DataFrame, search: CosineSearch) -> DataFrame:
     """Rows of `node`, `other` and `n_links` whose links connect the groups and whose counts add up per node."""
     scope = F.xxhash64("scope", F.size("embedding")).alias("scope")
     sizes = distinct.groupBy(scope).agg(F.count("*").alias("n"), F.max(F.size("embedding")).alias("length"))
-    n_vectors, largest = sizes.agg(F.sum("n"), F.max(F.struct("n", "length"))).first()
+    n_vectors, largest = sizes.agg(or_zero(F.sum("n")), F.max(F.struct("n", "length"))).first()
     most, length = largest or (0, 1)
     family = CrossPolytope.sized_for(
         most / search.bucket_rows, length, search.threshold, search.recall, search.n_probes, search.seed
     )
-    hashes = map_chunks(F.col("embedding"), partial(_hashes, family=family), "probes array<long>, sketch binary", 2**17)
+    balls = _crowded_balls(distinct, n_vectors, search)
+    hashes = map_chunks(F.col("embedding"), partial(_hashes, family=family, balls=balls), _HASHES, 2**17)
     hashed = pin(distinct.select("node", "n_copies", "embedding", scope, hashes.alias("hashes")))
+    hashed = hashed.withColumn("clique", F.when(F.col("hashes.ball") != NO_BALL, F.xxhash64("scope", "hashes.ball")))
+    links = _bucket_links(hashed, n_vectors, family, search)
+    return links.unionByName(_clique_links(hashed)) if balls.centres else links
+
+
+def _crowded_balls(distinct: DataFrame, n_vectors: int, search: CosineSearch) -> Balls:
+    """Balls around the groups that look large enough to fill a cell on their own."""
+    sample = bounded_sample(distinct.select("embedding"), search.crowd_sample_rows, search.seed)["embedding"]
+    fewest = max(_FEWEST_FOR_A_CENTRE, search.tasks.cell_rows * len(sample) / max(n_vectors, 1))
+    return Balls.around_crowds((matrix for _, matrix in _by_length(sample.combine_chunks())), search.threshold, fewest)
+
+
+def _clique_links(hashed: DataFrame) -> DataFrame:
+    """The links among comparable vectors in one ball, which only have to be counted."""
+    members = hashed.where("clique IS NOT NULL").select("node", "n_copies", "clique")
+    cliques = pin(members.groupBy("clique").agg(F.min("node").alias("other"), F.sum("n_copies").alias("n_members")))
+    return lookup(members, cliques, ["clique"]).selectExpr("node", "other", "n_members - n_copies AS n_links")
+
+
+def _bucket_links(hashed: DataFrame, n_vectors: int, family: CrossPolytope, search: CosineSearch) -> DataFrame:
+    """All other links: between vectors that share a bucket but no clique."""
     probe = F.col("hashes.probes")[F.col("position")]
-    address = [F.xxhash64("scope", probe).alias("bucket"), "position", "node"]
+    address = [F.xxhash64("scope", probe).alias("bucket"), "position", "node", "clique"]
 
     n_positions = family.n_tables * family.n_probes
     everywhere = hashed.withColumn("position", F.explode(F.lit(list(range(n_positions)))))
     screen = partial(_with_likely_partner, family=family, threshold=search.threshold)
-    n_rows = (n_vectors or 0) * n_positions
+    n_rows = n_vectors * n_positions
     likely = meet_in_buckets(everywhere.select(*address, "hashes.sketch"), n_rows, search.tasks, screen, _LIKELY)
     likely = pin(likely.groupBy("node").agg(F.collect_set("position").alias("positions")))
 
@@ -124,15 +156,17 @@ def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, vectors.take(rows).flatten().to_numpy().reshape(-1, length)
 
 
-def _hashes(vectors: pa.Array, family: CrossPolytope) -> pa.Array:
-    """Each vector's buckets, table by table, and its sketch."""
+def _hashes(vectors: pa.Array, family: CrossPolytope, balls: Balls) -> pa.Array:
+    """Each vector's buckets, table by table, its sketch and its ball."""
     probes = np.zeros((len(vectors), family.n_tables * family.n_probes), np.int64)
     sketches = np.zeros((len(vectors), SKETCH_BITS // 8), np.uint8)
+    ball = np.zeros(len(vectors), np.int64)
     for rows, matrix in _by_length(vectors):
+        ball[rows] = balls.numbers(matrix)
         probes[rows], sketches[rows] = family.buckets(matrix).reshape(len(rows), -1), family.sketches(matrix)
     lists = pa.FixedSizeListArray.from_arrays(probes.ravel(), probes.shape[1]).cast(pa.list_(pa.int64()))
     packed = cut_bytes(sketches.ravel(), np.arange(len(vectors) + 1) * sketches.shape[1]).cast(pa.binary())
-    return pa.StructArray.from_arrays([lists, packed], ["probes", "sketch"])
+    return pa.StructArray.from_arrays([lists, packed, ball], ["probes", "sketch", "ball"])
 
 
 def _with_likely_partner(meeting: Meeting, family: CrossPolytope, threshold: float) -> pa.Table:
@@ -175,7 +209,9 @@ def _close_pairs(
     """Tile by tile, the pairs of a row that probes a bucket and another at home in it whose product is high enough.
 
     Each of the `matrices` comes with the ascending positions of its rows; only rows of one matrix are compared.
+    Pairs within a clique are left out.
     """
+    clique = pc.coalesce(meeting.rows["clique"], meeting.rows["node"]).to_numpy()
     bucket, is_home = meeting.rows["bucket"].to_numpy(), meeting.rows["position"].to_numpy() % family.n_probes == 0
     left, right = (side[np.argsort(bucket[side])] for side in (meeting.left, meeting.right))
     directions = [(left, right)] if meeting.is_mirrored else [(left, right), (right, left)]
@@ -186,6 +222,6 @@ def _close_pairs(
                 tile = guests[first : first + _TILE_ROWS]
                 near = hosts[(bucket[hosts] >= bucket[tile[0]]) & (bucket[hosts] <= bucket[tile[-1]])]
                 products = matrix[np.searchsorted(rows, tile)] @ matrix[np.searchsorted(rows, near)].T
-                is_candidate = (bucket[tile, None] == bucket[near]) & (tile[:, None] != near)
+                is_candidate = (bucket[tile, None] == bucket[near]) & (clique[tile, None] != clique[near])
                 guest, host = np.nonzero(is_candidate & (products >= least_product))
                 yield tile[guest], near[host]

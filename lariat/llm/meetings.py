@@ -2,6 +2,8 @@
 
 Buckets are hashed into cells of about equal size, so that small buckets share the cost of a call. A cell that a
 large bucket overfills is cut into slices, and each pair of slices meets separately, anywhere on the cluster.
+Rows that are already known to be linked form a clique. A cell's largest clique gets slices of its own, which meet
+only the rest of the cell, so its cost grows with its size and not with the square.
 """
 
 import math
@@ -13,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lariat.functions.numeric import or_zero
 from lariat.operators.joins import lookup
 from lariat.workspace import pin, ship_package
 
@@ -53,17 +56,18 @@ def meet_in_buckets(
     """Call `compare` on meetings in which any two rows with the same `bucket` face each other exactly once.
 
     `rows` has about `n_rows` rows, each with a `node` that is unique in its bucket, and is read twice.
-    Rows of different buckets may face each other too.
+    Rows of different buckets may face each other too. Rows with the same non-null `clique` may never do so.
     """
     ship_package(rows.sparkSession)
     n_cells = max(1, math.ceil(n_rows / sizes.cell_rows))
     placed = rows.withColumn("_cell", F.pmod(F.xxhash64("bucket"), F.lit(n_cells)))
-    overfilled = placed.groupBy("_cell").agg(sizes.n_slices(F.count("*")).alias("_slices")).where("_slices > 1")
-    n_slices = F.coalesce("_slices", F.lit(1))
-    sliced = lookup(placed, pin(overfilled), ["_cell"], "left").select(
+    in_clique, draw = F.col("clique") == F.col("_clique"), F.xxhash64("node", "_cell")
+    n_mixed = F.greatest("_mixed_slices", F.lit(1))
+    n_partners = F.when(in_clique, n_mixed).otherwise(n_mixed + or_zero("_clique_slices"))
+    sliced = lookup(placed, _overfilled_cells(placed, sizes), ["_cell"], "left").select(
         *placed.columns,
-        F.pmod(F.xxhash64("node", "_cell"), n_slices).alias("_slice"),
-        F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("_partner"),
+        F.when(in_clique, n_mixed + F.pmod(draw, "_clique_slices")).otherwise(F.pmod(draw, n_mixed)).alias("_slice"),
+        F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("_partner"),
     )
     invited = sliced.withColumns({"_low": F.least("_slice", "_partner"), "_high": F.greatest("_slice", "_partner")})
 
@@ -72,3 +76,18 @@ def meet_in_buckets(
         return compare(Meeting(present, np.flatnonzero(own == low), np.flatnonzero(own == high), low == high))
 
     return invited.drop("_partner").groupBy("_cell", "_low", "_high").applyInArrow(meet, returns)
+
+
+def _overfilled_cells(placed: DataFrame, sizes: TaskSizes) -> DataFrame:
+    """For each cell that must be cut: its largest clique, if any, and the slices for that and for the other rows."""
+    clique = F.when(F.col("clique").isNotNull(), F.struct("count", "clique"))
+    counts = placed.groupBy("_cell", "clique").count()
+    cells = counts.groupBy("_cell").agg(F.sum("count").alias("n_rows"), F.max(clique).alias("largest"))
+    return pin(
+        cells.where(sizes.n_slices(F.col("n_rows")) > 1).select(
+            "_cell",
+            F.col("largest.clique").alias("_clique"),
+            sizes.n_slices(F.col("largest.count")).alias("_clique_slices"),
+            sizes.n_slices(F.col("n_rows") - or_zero("largest.count")).alias("_mixed_slices"),
+        )
+    )

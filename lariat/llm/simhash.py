@@ -133,7 +133,8 @@ def _with_group_minimum(members: DataFrame, rank: Column, settings: SimHash) ->
         F.xxhash64(F.lit(first), F.shiftrightunsigned(F.shiftleft("node", first), _BITS - (end - first)))
         for first, end in bounds
     ]
-    routed = distinct.select("node", F.explode(F.array(*bands)).alias("bucket"))
+    no_clique = F.lit(None).cast("long").alias("clique")
+    routed = distinct.select("node", F.explode(F.array(*bands)).alias("bucket"), no_clique)
     compare = partial(_spanning_links, settings=settings)
     links = meet_in_buckets(routed, n_bands * distinct.count(), settings.tasks, compare, "node long, other long")
     groups = with_component_minimum(distinct.withColumn("minimum", F.col("own")), pin(links), "minimum")

@@ -3,14 +3,16 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from lariat.llm import queries
+from lariat.llm.balls import NO_BALL, Balls
 from lariat.llm.components import connected_components
 from lariat.llm.cross_polytope import CrossPolytope, hadamard, unit_rows
 from lariat.llm.embedding_dedup import CosineSearch, near_duplicate_vectors
-from lariat.llm.meetings import TaskSizes
+from lariat.llm.meetings import TaskSizes, meet_in_buckets
 from lariat.llm.simhash import SimHash, close_pairs, drop_near_duplicates, near_duplicate_groups
 from lariat.workspace import small_table
 from tests.llm.corpus import bag, prose, read_rows, smallest_linked, words_of
@@ -103,6 +105,38 @@ def test_sliced_buckets_count_each_link_once(spark, odd_dir):
     assert bag(groups) == plain_vector_groups(read_rows(odd_dir, "embeddings", "vec_id", "embedding", "label"))
 
 
+def test_crowds_with_a_fringe_and_repeats_equal_an_all_pairs_comparison(spark):
+    random = np.random.default_rng(3)
+    centre, aside = unit_rows(random.normal(size=(2, 48)))
+    spreads = random.choice([0.005, 0.02, 0.03], (600, 1), p=[0.7, 0.2, 0.1])
+    crowds = centre + (np.arange(600) % 3 == 0)[:, None] * 0.2 * aside + spreads * random.normal(size=(600, 48))
+    vectors = np.vstack([crowds, crowds[:50], random.normal(size=(200, 48))]).tolist()
+    rows = [(number, vector, number % 2) for number, vector in enumerate(vectors)]
+    table = small_table(spark, rows, "vec_id long, embedding array<double>, label int")
+    search = CosineSearch(recall=1 - 1e-9, crowd_sample_rows=200, tasks=TaskSizes(32, 64))
+    assert bag(near_duplicate_vectors(table, search, within="label")) == plain_vector_groups(rows)
+
+
+def test_a_ball_never_holds_two_vectors_below_the_threshold():
+    balls = Balls.around_crowds([np.array([[1.0, 0.0]] * 4)], threshold=0.93, fewest=4)
+    angles = np.arccos(0.93) / 2 * np.array([-1 - 1e-12, -0.999, 0, 0.999, 1 + 1e-12])
+    assert balls.numbers(np.column_stack([np.cos(angles), np.sin(angles)])).tolist() == [NO_BALL, 0, 0, 0, NO_BALL]
+    assert balls.numbers(np.ones((1, 3))).tolist() == [NO_BALL]
+
+
+@pytest.mark.parametrize("n_others", [0, 10])
+def test_a_clique_is_sent_once_and_faces_only_the_other_rows(spark, n_others):
+    def measure(meeting):
+        n_pairs = 0 if meeting.is_mirrored else len(meeting.left) * len(meeting.right)
+        return pa.table({"n_rows": [len(meeting.rows)], "n_pairs": [n_pairs]})
+
+    rows = spark.range(2000 + n_others).selectExpr("id AS node", "7 AS bucket", "if(id < 2000, 1, NULL) AS clique")
+    meetings = meet_in_buckets(rows, 2000, TaskSizes(16, 50), measure, "n_rows long, n_pairs long").collect()
+    assert sum(meeting.n_pairs for meeting in meetings) == 2000 * n_others
+    assert sum(meeting.n_rows for meeting in meetings) == 2000 + n_others * len(meetings)
+    assert max(meeting.n_rows for meeting in meetings) < 100
+
+
 @pytest.mark.parametrize("bucket_rows", [512, 1])
 def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark, bucket_rows):
     first, aside = map(unit_rows, np.random.default_rng(7).normal(size=(2, 2000, 100)))
