@@ -4,14 +4,15 @@ Equal fingerprints are merged first. The distinct ones are sorted by population
 of tiles is compared by exclusive-or and bit counts, unless their population counts differ by more than the radius.
 
 Population counts alone would leave a constant share of all pairs to compare. So each fingerprint is cut into
-`radius + 1` bands and is sent to one cell per band. Fingerprints within the radius agree on a whole band, which
-puts them in the same cell, and the tiles are formed per cell. No link is lost.
+bands. Fingerprints within the radius agree on all but `radius` of them, so each is sent to one cell per such choice
+of bands, and the tiles are formed per cell. No link is lost. A larger corpus gets more bands and thus longer keys.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice, pairwise, repeat
+from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -92,6 +93,22 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     return kept.select("row.*")
 
 
+def routing_masks(n_prints: int, settings: SimHash) -> list[int]:
+    """Sets of bits, such that any two fingerprints within the radius agree on all bits of one.
+
+    More bands cost more copies of each fingerprint, but fewer strangers share its bits. The cheapest number is
+    taken: at the default settings three 21-bit keys up to two billion fingerprints, and six 32-bit keys beyond.
+    """
+
+    def comparisons(n_bands: int) -> float:
+        key_bits = _BITS * (n_bands - settings.radius) // n_bands
+        return math.comb(n_bands, settings.radius) * (settings.tasks.cell_rows + n_prints / 2**key_bits)
+
+    n_bands = min(range(settings.radius + 1, _BITS + 1), key=comparisons)
+    bands = [2**end - 2**first for first, end in pairwise(_BITS * band // n_bands for band in range(n_bands + 1))]
+    return [sum(agreeing) for agreeing in combinations(bands, n_bands - settings.radius)]
+
+
 def close_pairs(
     left: np.ndarray, right: np.ndarray, radius: int, tile_rows: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -127,16 +144,13 @@ def _majority_bits(words: list[bytes], settings: SimHash) -> np.ndarray:
 def _with_group_minimum(members: DataFrame, rank: Column, settings: SimHash) -> DataFrame:
     """Add `minimum`, the lowest `rank` in the group of each row's fingerprint, which is its `node`."""
     distinct = pin(members.groupBy("node").agg(F.min(rank).alias("own"), F.count("*").alias("n_copies")))
-    n_bands = settings.radius + 1
-    bounds = pairwise(_BITS * band // n_bands for band in range(n_bands + 1))
-    bands = [
-        F.xxhash64(F.lit(first), F.shiftrightunsigned(F.shiftleft("node", first), _BITS - (end - first)))
-        for first, end in bounds
-    ]
+    n_prints = distinct.count()
+    masks = np.array(routing_masks(n_prints, settings), np.uint64).view(np.int64).tolist()
+    buckets = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks]
     no_clique = F.lit(None).cast("long").alias("clique")
-    routed = distinct.select("node", F.explode(F.array(*bands)).alias("bucket"), no_clique)
+    routed = distinct.select("node", F.explode(F.array(*buckets)).alias("bucket"), no_clique)
     compare = partial(_spanning_links, settings=settings)
-    links = meet_in_buckets(routed, n_bands * distinct.count(), settings.tasks, compare, "node long, other long")
+    links = meet_in_buckets(routed, len(masks) * n_prints, settings.tasks, compare, "node long, other long")
     groups = with_component_minimum(distinct.withColumn("minimum", F.col("own")), pin(links), "minimum")
     # Most rows are the first of their group, and need no entry.
     shared = pin(groups.where("n_copies > 1 OR NOT minimum <=> own").select("node", "minimum"))

@@ -1,19 +1,20 @@
 """SimHash groups, embedding groups and the components behind both, against all-pairs comparisons."""
 
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
 
-from lariat.llm import queries
+from lariat.llm import queries, simhash
 from lariat.llm.balls import NO_BALL, Balls
 from lariat.llm.components import connected_components
 from lariat.llm.cross_polytope import CrossPolytope, hadamard, unit_rows
 from lariat.llm.embedding_dedup import CosineSearch, near_duplicate_vectors
 from lariat.llm.meetings import TaskSizes, meet_in_buckets
-from lariat.llm.simhash import SimHash, close_pairs, drop_near_duplicates, near_duplicate_groups
+from lariat.llm.simhash import SimHash, close_pairs, drop_near_duplicates, near_duplicate_groups, routing_masks
 from lariat.workspace import small_table
 from tests.llm.corpus import bag, prose, read_rows, smallest_linked, words_of
 
@@ -53,7 +54,17 @@ def test_simhash_groups_equal_an_all_pairs_comparison(spark, corpus_dir):
     assert bag(queries.simhash_groups(spark, corpus_dir)) == in_hex
 
 
-def test_a_large_group_of_near_copies_is_sliced_without_losing_links(spark, limits):
+@pytest.mark.parametrize(("n_prints", "n_keys", "key_bits"), [(0, 3, 21), (10**9, 3, 21), (10**11, 6, 32)])
+def test_keys_grow_with_the_corpus_and_one_survives_any_two_flips(n_prints, n_keys, key_bits):
+    masks = routing_masks(n_prints, SimHash())
+    assert (len(masks), min(mask.bit_count() for mask in masks)) == (n_keys, key_bits)
+    for one, other in combinations(range(64), 2):
+        assert not all(mask & (1 << one | 1 << other) for mask in masks)
+
+
+@pytest.mark.parametrize("planned_for", [300, 10**11])
+def test_a_large_group_of_near_copies_is_sliced_without_losing_links(spark, limits, monkeypatch, planned_for):
+    monkeypatch.setattr(simhash, "routing_masks", lambda _, settings: routing_masks(planned_for, SimHash(radius=3)))
     docs = [(number, f"{prose(0, 1500)} {prose(number, 40)}") for number in range(300)]
     expected = plain_groups(docs, radius=3)
     assert len({value for _, value, _ in expected}) > 100
