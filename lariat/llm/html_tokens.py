@@ -18,13 +18,17 @@ _BLOCKS = HEADINGS | frozenset(
 )
 _LEAVES = HEADINGS | {"p"}
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-# Words in a class, id or role that name page furniture.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs "
-    "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
-    "disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+# Words in a class, id or role that name adverts, and page furniture of any kind.
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement advertising promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert alertdialog banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo "
+    "cookie cookies copyright dialog disclaimer disqus footer header masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup related replies reply share sharing sidebar social subscribe toolbar "
+    "widget".split()
 )
+# The words for which an inline element is left out. A link or an emphasis with a name like `header` is still text.
+_INLINE = dict.fromkeys("a b em font i mark small strong sub sup u".split(), _ADVERT_WORDS)
+_INLINE |= dict.fromkeys(["ins", "span"], _FURNITURE_WORDS)
 # Items whose start tag ends all that is open inside the nearest of these containers.
 _CONTAINERS = {
     "li": ("ul", "ol", "menu"),
@@ -91,7 +95,7 @@ class _Stream:
         elif self.skipped_tags:
             if tag == self.skipped_tags[0]:
                 self.skipped_tags.append(tag)
-        elif tag in _CONTROLS or (tag in ("span", "ins") and _opening(tag, attributes)[0] == OPEN_FURNITURE):
+        elif tag in _CONTROLS or (tag in _INLINE and _opening(tag, attributes, _INLINE[tag])[0] == OPEN_FURNITURE):
             self.skipped_tags = [] if attributes.endswith("/") else [tag]
         elif tag == "a":
             self.link_depth = len(self.open_tags) if "href" in attributes.lower() else None
@@ -133,7 +137,7 @@ class _Stream:
 
 
 @lru_cache(maxsize=1024)
-def _opening(tag: str, attributes: str) -> str:
+def _opening(tag: str, attributes: str, furniture_words: frozenset[str] = _FURNITURE_WORDS) -> str:
     """The token for a start tag. Its signature is the tag and its first class or its id, without any numbers."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
@@ -142,5 +146,5 @@ def _opening(tag: str, attributes: str) -> str:
     words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", purpose)}
     is_unseen = re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", values.get("style", ""))
     is_hidden = is_unseen or "hidden" in values or values.get("aria-hidden") == "true"
-    mark = OPEN_FURNITURE if tag in _FURNITURE_TAGS or is_hidden or words & _FURNITURE_WORDS else OPEN
+    mark = OPEN_FURNITURE if tag in _FURNITURE_TAGS or is_hidden or words & furniture_words else OPEN
     return ".".join([mark + tag, *(re.sub(r"\d+", "", name) for name in names.split()[:1])])

@@ -188,6 +188,8 @@ def test_mismatches_become_slots_options_and_repeats():
         ("<div><p>story</p><div><h3>2 Comments</h3><p>a much longer reply</p><p>more</p></div></div>", "story"),
         ("<nav>never closed<article><h1>T</h1><p>story</article>", "T story"),
         ("<nav>Home</nav><footer>Bye</footer>", ""),
+        ('<p>Read <a class="sponsored" href="/x">Buy <b>now</b></a>on<small hidden>no</small>.', "Read on."),
+        ('<p>A <strong class="notice">plain</strong> <a class="related" href="/ads">link</a>', "A plain link"),
         ("<div>" * 5000 + "deep", "deep"),
         ("&#" + "9" * 5000 + ";", "�"),
     ],
