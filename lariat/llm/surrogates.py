@@ -10,7 +10,7 @@ import string
 import unicodedata
 from collections.abc import Iterator
 from datetime import date
-from itertools import batched, chain, count
+from itertools import batched, chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +63,7 @@ _COUNTRY_CODE = regex.compile(r"0.|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[
 _STREET_FRAME = regex.compile(
     r"\L<kinds>\b|\b\L<small> ", kinds=[word.lower() for word in chain(*STREET_WORDS.values())], small=PARTICLES
 )
+_LETTERS_OR_DIGITS = regex.compile(r"\p{L}+|\p{N}+")
 
 _RESULT = "text string, entities array<struct<start: long, end: long, kind: string>>"
 
@@ -71,8 +72,8 @@ def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the personal data in `text`, and add `entities`: the `start`, `end` and `kind` of each surrogate.
 
     It covers names, dates of birth, street, e-mail, IP and hardware addresses, and phone, card, bank account and
-    social security numbers. Whoever has `key` can undo the replacement, so keep it secret. Positions count code
-    points of the new text from 0.
+    social security numbers. A name inside an e-mail address gets the same surrogate as outside. Whoever has `key`
+    can undo the replacement, so keep it secret. Positions count code points of the new text from 0.
     Texts without entities, null and empty ones included, stay as they are. Equal texts stay equal.
     """
     if not key:
@@ -130,8 +131,7 @@ class Surrogates:
         if kind == "given_name":
             return self.cycle.advance(kind, [value.capitalize()], [NAME_POOLS[value.capitalize()]], steps)[0].lower()
         if kind == "surname":
-            stem = _GENDERED_ENDING.search(value).start()
-            return self._respelled(kind, value[:stem], steps) + value[stem:]
+            return next(islice(self._surnames_after(value), steps - 1, None))
         if kind == "han_name":
             surname = self.cycle.advance(kind, value[0], [HAN_SURNAMES], steps)[0]
             return surname + self._respelled(kind, value[1:], steps)
@@ -143,7 +143,8 @@ class Surrogates:
             return "".join(self.cycle.advance(kind, value, _street_alphabets(value), steps))
         if kind == "email":
             mailbox, domain, top_level = regex.fullmatch(r"(.*)@(.*)\.(.*)", value).groups()
-            return f"{self._respelled(domain, mailbox, steps)}@{self._respelled(kind, domain, steps)}.{top_level}"
+            mailbox = _LETTERS_OR_DIGITS.sub(lambda part: self._mailbox_part(part[0], domain, steps), mailbox)
+            return f"{mailbox}@{self._respelled(kind, domain, steps)}.{top_level}"
         if kind == "phone":
             code = _COUNTRY_CODE.match(value)[0]
             return code + self._respelled(kind, value[len(code) :], steps)
@@ -159,6 +160,18 @@ class Surrogates:
             return ".".join(map(str, self.cycle.advance(kind, octets, alphabets, steps)))
         return self._respelled(kind, value, steps)
 
+    def _surnames_after(self, surname: str) -> Iterator[str]:
+        """The surnames that follow on a cycle. Those that belong to another one, by ending or list, are passed over."""
+        stem = _GENDERED_ENDING.search(surname).start()
+        respelled = (self._respelled("surname", surname[:stem], steps) + surname[stem:] for steps in count(1))
+        return (option for option in respelled if _name_class(option) == _name_class(surname))
+
+    def _mailbox_part(self, part: str, domain: str, steps: int) -> str:
+        """Words move as the names that they may be, so that an address still matches its owner."""
+        if not part.isalpha():
+            return self._respelled(domain, part, steps)
+        return self._advanced("given_name" if part.capitalize() in NAME_POOLS else "surname", part, steps)
+
     def _respelled(self, context: str, value: str, steps: int) -> str:
         """Replace each letter or digit with one of its own sort."""
         symbols, hex_digits = [], _HEX_DIGITS if context in ("ipv6", "mac") else ""
@@ -168,6 +181,11 @@ class Surrogates:
         return "".join(symbols)
 
 
+def _name_class(name: str) -> tuple[str, bool]:
+    """A name's gendered ending, and whether it is a listed given name."""
+    return _GENDERED_ENDING.search(name)[0], name.capitalize() in NAME_POOLS
+
+
 def _alphabet(character: str) -> str:
     """What may replace a character. Letters of other scripts swap with their unlisted neighbours in Unicode."""
     if character in _ALPHABET_OF or not character.isalnum():
@@ -203,6 +221,9 @@ def _styled_like(mention: str, kind: str, surrogate: str) -> str:
     if kind == "birth_date":
         new, separator = date_fields(surrogate), regex.search("[-./]", mention)[0]
         return separator.join(new[field].lstrip("0").zfill(len(old)) for field, old in date_fields(mention).items())
+    if kind == "email":
+        parts = iter(_LETTERS_OR_DIGITS.findall(mention))
+        return _LETTERS_OR_DIGITS.sub(lambda new: _styled_like(next(parts, ""), "word", new[0]), surrogate)
     if kind in ("phone", "card", "iban"):
         symbols = iter(surrogate[-sum(map(str.isalnum, mention)) :])
         surrogate = "".join(next(symbols) if character.isalnum() else character for character in mention)

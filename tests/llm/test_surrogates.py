@@ -4,6 +4,7 @@ import ipaddress
 import re
 from collections import Counter
 from datetime import date
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -133,6 +134,17 @@ def test_distinct_entities_stay_distinct_across_documents():
     assert len(set(surrogates)) == 1000 and all(map(str.__ne__, addresses, surrogates))
 
 
+def test_an_address_follows_the_name_of_its_owner():
+    given, surname, address = replacements("Anna Keller wrote from Anna.Keller7@example.org")
+    assert re.fullmatch(rf"{given}\.{surname}[0-689]@[a-z]{{7}}\.org", address)
+    assert replacements("anna.keller7@example.org") == [address.lower()]
+
+
+def test_surnames_with_and_without_a_gendered_ending_stay_distinct_across_documents():
+    surnames = ["".join(letters) for letters in product("AEIOU", "aeiou", "aeiou", "aeiou", "lnv")]
+    assert len({replacements(f"Mr {surname}")[0] for surname in surnames}) == len(surnames)
+
+
 @pytest.mark.parametrize("n_names", [3, 6])
 def test_collisions_with_a_documents_own_entities_are_avoided(n_names):
     names = GIVEN_NAMES["greek", "male"][:n_names]
