@@ -5,6 +5,7 @@ the columns of `docs`, extra ones included. An empty table passes through every
 leave at the first stage; the docstrings say what the others do if they meet any.
 
 The stages that run Python limit the session's Arrow batches to 4 MB, unless the session sets its own limit.
+`run` takes that limit back when it ends.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,9 @@ from lariat.llm.mixing import mix, source_sizes
 from lariat.llm.quality_rules import drop_low_quality, fit_quality_rules
 from lariat.llm.secret_scan import redact_secrets
 from lariat.llm.simhash import drop_near_duplicates
-from lariat.workspace import pin_columns
+from lariat.workspace import pin_columns, session_settings
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,12 +64,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written below `spark.checkpoint.dir` and reread."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = pin_columns(stage(spark, docs, sf_dir), name)
+    with session_settings(spark, {_BATCH_SETTING: spark.conf.get(_BATCH_SETTING, _BATCH_BYTES)}):
+        for name, stage in STAGES:
+            docs = pin_columns(stage(spark, docs, sf_dir), name)
     return docs
 
 
 def _use_small_batches(spark: SparkSession) -> None:
     """The operators work on a megabyte or two at a time, so larger batches would only fill buffers outside the heap."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, "4m")
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
