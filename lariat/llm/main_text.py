@@ -26,8 +26,6 @@ _ITEM_TOKENS = 3
 
 # A text is part of the template if it fills its slot on this share of the pages, and beside so many different stories.
 _TEMPLATE_SHARE, _TEMPLATE_STORIES = 0.8, 2
-# A plain paragraph or heading of an `article` needs more evidence, since stories can share a passage.
-_TEMPLATE_STORIES_IN_PROSE = 8
 # Pages with one headline are copies, and tell nothing about the template, if a smaller share of their text varies.
 _LEAST_VARYING_SHARE = 0.2
 
@@ -92,18 +90,21 @@ class Layout:
         """The `article` elements at or above a node, innermost first. One inside another is a reader's comment."""
         return [above for above in self._ancestors(node) if above.tag == "article"]
 
+    def _is_article_prose(self, slot: Node) -> bool:
+        """Whether a slot is the headline or plain running text of an `article`, which stays however often it recurs."""
+        parent = self.parents[slot]
+        return (parent.signature in _RUNNING_TEXT or parent.tag in ("h1", "th")) and bool(self._articles_around(slot))
+
     def _without_template(self, slot: Node) -> list[Block]:
-        if self.parents[slot].tag == "th" and self._articles_around(slot):
+        if self._is_article_prose(slot):
             return slot.blocks
-        is_prose = self.parents[slot].signature in _RUNNING_TEXT and self._articles_around(slot)
-        fewest_stories = _TEMPLATE_STORIES_IN_PROSE if is_prose else _TEMPLATE_STORIES
         fewest_pages, pages_of = _TEMPLATE_SHARE * len(set(slot.pages)), defaultdict(set)
         for block in slot.blocks:
             pages_of[block.text].add(block.page)
         template = {
             text
             for text, pages in pages_of.items()
-            if len(pages) >= fewest_pages and len({self.stories.get(page, page) for page in pages}) >= fewest_stories
+            if len(pages) >= fewest_pages and len({self.stories.get(page, page) for page in pages}) >= _TEMPLATE_STORIES
         }
         return [block for block in slot.blocks if block.text not in template]
 

@@ -152,6 +152,15 @@ def test_what_only_the_copies_of_one_page_share_is_not_template():
     assert extracted(*(page for page, _ in cases)) == [article for _, article in cases]
 
 
+@pytest.mark.parametrize("n_copies", [7, 8, 50])
+@pytest.mark.parametrize("edited_words", [5, 200])
+def test_near_copies_beside_another_page_keep_their_declared_article(n_copies, edited_words):
+    stories = [["Story", line(1, 40), line(2, 40), line(10 + number, edited_words)] for number in range(n_copies)]
+    stories.append(["Another", line(3, 40), line(4, 40), line(5, 40)])
+    pages = ["<article><h1 class=title>{}</h1><p>{}<p>{}<p>{}</article>".format(*story) for story in stories]
+    assert extracted(*pages) == list(map(" ".join, stories))
+
+
 def test_a_short_article_is_found_beside_a_long_template():
     pages = [f"<div><p>{line(0, 500)}</div><div><h1>Story {n}</h1><p>{line(n, 9)}</div>" for n in range(1, 5)]
     assert extracted(*pages) == [f"Story {n} {line(n, 9)}" for n in range(1, 5)]
