@@ -1,12 +1,13 @@
 """The main text of web pages, read through wrappers that are inferred from the pages of the same host.
 
-Pages are reduced to token streams before the one shuffle, which brings each host's pages together. A large host
-is dealt into batches of bounded size. Every batch infers its own wrapper from all of its pages, so no page is
-left out of the inference and no wrapper has to be broadcast.
+A first pass counts hashes of all texts over each whole host, to find those of its templates. In the second, pages
+are reduced to token streams and shuffled once, which brings each host's pages together. A large host is dealt into
+batches of bounded size. Every batch infers its own wrapper from all of its pages, so no page is left out of the
+inference and no wrapper has to be broadcast.
 """
 
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterator
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,12 +17,13 @@ from pyspark.sql.types import StructType
 
 from lariat.functions.numeric import or_zero
 from lariat.llm.html_tokens import tokenize
-from lariat.llm.main_text import main_texts
-from lariat.llm.texts import map_chunks, text_or_empty
+from lariat.llm.main_text import main_texts, outline
+from lariat.llm.templates import OUTLINE, SiteTexts, with_site_texts
+from lariat.llm.texts import text_or_empty
 from lariat.llm.urls import url_host
 from lariat.llm.wrappers import infer_wrapper
 from lariat.operators.joins import lookup
-from lariat.workspace import pin
+from lariat.workspace import pin, pin_columns, scratch_scope, ship_package
 
 _BATCH_CHARACTERS = 2**25
 _ROWS_AT_A_TIME = 64
@@ -32,7 +34,8 @@ def extract_main_text(pages: DataFrame, batch_pages: int = 64) -> DataFrame:
 
     The text is the article's blocks in page order, joined by single spaces, with character references decoded.
     Menus, headers, footers, sidebars, notices, adverts, forms and reader comments are left out. It is empty
-    for a null or empty page and for one without an article. About `batch_pages` pages are aligned together.
+    for a null or empty page and for one without an article. About `batch_pages` pages are aligned together,
+    but whether a text is template is counted over the whole host.
     A page without a host, or alone on its host, is judged by its own structure.
     """
     schema = pages.select("page_id", "url", F.lit(None).cast("string").alias("text")).schema
@@ -40,10 +43,15 @@ def extract_main_text(pages: DataFrame, batch_pages: int = 64) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, streams in _site_batches(batches):
-            texts = zip(rows, main_texts(streams), strict=True)
+            sites = [SiteTexts(set(row["frequent"] or ()), set(row["fixed"] or ())) for row in rows]
+            texts = zip(rows, main_texts(streams, sites), strict=True)
             yield pa.RecordBatch.from_pylist([row | {"text": text} for row, text in texts], arrow_schema)
 
-    extracted = _by_site(pages, batch_pages).mapInArrow(extract, schema)
+    with scratch_scope(pages.sparkSession):
+        hosted = pages.where(url_host("url") != "")
+        outlines = pin_columns(_per_page(hosted, [], _outline_fields, OUTLINE), "outlines")
+        streams = with_site_texts(_streams(pages), outlines)
+    extracted = _by_site(pages, streams, batch_pages).mapInArrow(extract, schema)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -56,32 +64,54 @@ def site_wrappers(pages: DataFrame, batch_pages: int = 64) -> DataFrame:
             wrapper = str(infer_wrapper(enumerate(streams)))
             yield pa.record_batch([[rows[0]["host"]], [len(rows)], [wrapper]], schema.names)
 
-    return _by_site(pages, batch_pages).mapInArrow(describe, schema)
+    return _by_site(pages, _streams(pages), batch_pages).mapInArrow(describe, schema)
 
 
-def _by_site(pages: DataFrame, batch_pages: int) -> DataFrame:
+def _by_site(pages: DataFrame, streams: DataFrame, batch_pages: int) -> DataFrame:
     """The token streams, partitioned and sorted by host and batch. Counting the hosts reads only the URLs."""
     host = url_host("url").alias("host")
     large_hosts = pages.groupBy(host).agg(F.ceil(F.count("*") / batch_pages).alias("n_batches")).where("n_batches > 1")
-    tokens = map_chunks(text_or_empty("html"), _token_lines, "string")
-    streams = pages.select("page_id", "url", host, tokens.alias("tokens"))
     batch = or_zero(F.pmod(F.xxhash64("page_id", "url"), "n_batches"))
     batched = lookup(streams, pin(large_hosts), ["host"], "left").select(*streams.columns, batch.alias("batch"))
     return batched.repartition("host", "batch").sortWithinPartitions("host", "batch", "page_id", "url", "tokens")
 
 
-def _token_lines(pages: pa.Array) -> pa.Array:
-    return pa.array(["\n".join(tokenize(page)) for page in pages.to_pylist()], pa.string())
+def _streams(pages: DataFrame) -> DataFrame:
+    return _per_page(pages, ["page_id", "url", "host"], _stream_fields, "template long, tokens string")
+
+
+def _stream_fields(tokens: list[str], host: str) -> dict:
+    return {"template": outline(tokens, host).template, "tokens": "\n".join(tokens)}
+
+
+def _outline_fields(tokens: list[str], host: str) -> dict:
+    return outline(tokens, host)._asdict()
+
+
+def _per_page(pages: DataFrame, kept: list[str], read: Callable[[list[str], str], dict], fields: str) -> DataFrame:
+    """The `kept` columns of every page, and the `fields` that `read` makes of its tokens and host."""
+    ship_package(pages.sparkSession)
+    source = pages.withColumns({"host": url_host("url"), "html": text_or_empty("html")})
+    schema = StructType([*source.select(*kept).schema, *StructType.fromDDL(fields)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _few_rows(batches):
+            results = [row | read(tokenize(row["html"]), row["host"] or "") for row in rows]
+            yield pa.RecordBatch.from_pylist(results, arrow_schema)
+
+    return source.select(*dict.fromkeys([*kept, "host", "html"])).mapInArrow(visit, schema)
+
+
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    for batch in batches:
+        for first in range(0, len(batch), _ROWS_AT_A_TIME):
+            yield batch.slice(first, _ROWS_AT_A_TIME).to_pylist()
 
 
 def _site_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[dict], list[list[str]]]]:
     """The rows and token streams that are aligned together. Huge or much repeated pages end a batch early."""
-    rows = (
-        row
-        for batch in batches
-        for first in range(0, len(batch), _ROWS_AT_A_TIME)
-        for row in batch.slice(first, _ROWS_AT_A_TIME).to_pylist()
-    )
+    rows = chain.from_iterable(_few_rows(batches))
     for (host, _), site in groupby(rows, key=lambda row: (row["host"], row["batch"])):
         while together := _take(site, _BATCH_CHARACTERS if host else 0):
             yield together, [row["tokens"].split("\n") if row["tokens"] else [] for row in together]

@@ -6,7 +6,18 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import groupby, takewhile
 
+from xxhash import xxh3_64_intdigest
+
 from lariat.llm.html_tokens import HEADINGS
+from lariat.llm.templates import (
+    COPY,
+    LEAST_VARYING_SHARE,
+    TEMPLATE_PAGES,
+    TEMPLATE_SHARE,
+    Outline,
+    SiteTexts,
+    site_texts,
+)
 from lariat.llm.wrappers import SLOT, Block, Node, infer_wrapper, resemble
 
 # Elements that are part of a running text, rather than a place for one.
@@ -24,20 +35,50 @@ _HEADLINE_WEIGHT = 4
 # The tokens from the text of one list item to that of the next.
 _ITEM_TOKENS = 3
 
-# A text is part of the template if it fills its slot on this share of the pages, and beside so many different stories.
-_TEMPLATE_SHARE, _TEMPLATE_STORIES = 0.8, 2
-# Pages with one headline are copies, and tell nothing about the template, if a smaller share of their text varies.
-_LEAST_VARYING_SHARE = 0.2
-
 
-def main_texts(pages: list[list[str]]) -> list[str]:
+def outline(tokens: list[str], host: str = "") -> Outline:
+    """A page as the counts over its host see it. It does not depend on the pages that it is aligned with."""
+    page = infer_wrapper([(0, tokens)])
+    paths, parents = _paths(page), {child: node for node in page.walk() for child in node.children}
+    slots, open_slots = [node for node in paths if node.blocks], set(_open_slots(page))
+    articles = [node for node in page.walk() if node.tag == "article" and not open_slots.isdisjoint(node.walk())]
+    article = next(filter(_has_headline, articles), None)
+    headlines = [slot for slot in (article or page).walk() if slot.blocks and parents[slot].tag == "h1"]
+    headline = next((slot for slot in headlines if article or slot in open_slots), None)
+    if article or not headline:
+        anchor = story = article or next(iter(articles), page)
+    else:
+        anchor = story = parents[headline]
+        while story is not page and len(open_slots.intersection(story.walk())) < 2:
+            story = parents[story]
+    in_story = set(story.walk())
+    weighed = open_slots & in_story if article else open_slots
+    texts = [(slot, block) for slot in slots for block in slot.blocks]
+    return Outline(
+        template=_key(paths[anchor], host),
+        headline=_key(paths[headline], headline.blocks[0].text) if headline else None,
+        keys=[_key(paths[slot], block.text) for slot, block in texts],
+        lengths=[len(block.text) if slot in weighed and not block.is_link else 0 for slot, block in texts],
+        in_story=[slot in in_story for slot, _ in texts],
+    )
+
+
+def main_texts(pages: list[list[str]], sites: list[SiteTexts] | None = None) -> list[str]:
     """The main text of each token stream of one site.
 
+    `sites` has the texts of each page's template. Without it, `pages` are taken to be the whole site.
     Pages that lack the wrapper's article element follow another template, and get a wrapper of their own.
     """
+    if sites is None:
+        sites = site_texts(list(map(outline, pages)))
+    copies = {
+        number
+        for number, site in enumerate(sites)
+        if site.frequent != site.fixed and outline(pages[number]).standing(site.frequent) == COPY
+    }
     texts, waiting = [""] * len(pages), range(len(pages))
     while waiting:
-        layout = Layout(infer_wrapper((number, pages[number]) for number in waiting))
+        layout = Layout(infer_wrapper((number, pages[number]) for number in waiting), sites, copies)
         blocks = defaultdict(list)
         for block in sorted(layout.article_blocks()):
             blocks[block.page].append(block.text)
@@ -53,28 +94,32 @@ class Layout:
 
     Texts that are links, that lie in furniture or that the pages share do not count. The text is averaged over
     the times that an element occurs, so many reader comments do not outweigh one article.
+
+    What these few pages share only helps to find that element. Which of its texts are template is told by `sites`,
+    page by page. The pages in `copies` count as one story.
     """
 
-    def __init__(self, wrapper: Node):
-        self.wrapper = wrapper
+    def __init__(self, wrapper: Node, sites: list[SiteTexts], copies: set[int]):
+        self.wrapper, self.sites, self.paths = wrapper, sites, _paths(wrapper)
         self.parents = {child: node for node in wrapper.walk() for child in node.children}
         slots = list(_open_slots(wrapper))
-        self.stories = _stories(slots)
-        self.varying = {slot: self._without_template(slot) for slot in slots}
-        least_varying = _LEAST_VARYING_SHARE * sum(_prose_length(slot.blocks) for slot in slots)
+        self.stories = _stories(slots) | dict.fromkeys(copies, "")
+        self.content = {slot: self._without_template(slot) for slot in slots}
+        self.varying = {slot: self._unshared(slot) for slot in slots}
+        least_varying = LEAST_VARYING_SHARE * sum(_prose_length(slot.blocks) for slot in slots)
         headline_varies = any(_varies(slot) for slot in slots if self.parents[slot].tag == "h1")
         if not headline_varies and sum(map(_prose_length, self.varying.values())) < least_varying:
             self.varying = {slot: slot.blocks for slot in slots}
         self.article = self._widened(self._densest())
 
     def article_blocks(self) -> Iterator[Block]:
-        """The varying texts in the article, apart from link lists and appendices, and its headline wherever that is."""
+        """The article's texts, apart from template, link lists and appendices, and its headline wherever that is."""
         slots = _open_slots(self._with_neighbours(self.article))
         slots = [slot for slot in slots if len(self._articles_around(slot)) < 2]
         ends = self._appendix_starts(slots)
         for slot in slots:
             links = set(self._listed_links(slot))
-            for block in self.varying[slot]:
+            for block in self.content[slot]:
                 if block not in links and block.position < ends.get(block.page, math.inf):
                     yield block
         if not any(self.parents[slot].tag == "h1" for slot in slots):
@@ -98,15 +143,18 @@ class Layout:
     def _without_template(self, slot: Node) -> list[Block]:
         if self._is_article_prose(slot):
             return slot.blocks
-        fewest_pages, pages_of = _TEMPLATE_SHARE * len(set(slot.pages)), defaultdict(set)
-        for block in slot.blocks:
-            pages_of[block.text].add(block.page)
-        template = {
-            text
-            for text, pages in pages_of.items()
-            if len(pages) >= fewest_pages and len({self.stories.get(page, page) for page in pages}) >= _TEMPLATE_STORIES
-        }
-        return [block for block in slot.blocks if block.text not in template]
+        path = self.paths[slot]
+        return [block for block in slot.blocks if _key(path, block.text) not in self.sites[block.page].fixed]
+
+    def _unshared(self, slot: Node) -> list[Block]:
+        """The texts that show where the article is. A notice on some of the site's pages does not, however long."""
+        if self._is_article_prose(slot):
+            return slot.blocks
+        n_stories, stories_of = len({self.stories.get(page, page) for page in slot.pages}), defaultdict(set)
+        for block in self.content[slot]:
+            stories_of[block.text].add(self.stories.get(block.page, block.page))
+        fewest = max(TEMPLATE_PAGES, TEMPLATE_SHARE * n_stories)
+        return [block for block in self.content[slot] if len(stories_of[block.text]) < fewest]
 
     def _densest(self) -> Node:
         lengths, running = Counter(), {child for node in self.wrapper.walk() for child in _running_text(node)}
@@ -180,10 +228,23 @@ class Layout:
         by_page = {}
         for slot in takewhile(lambda node: node is not self.article, self.wrapper.walk()):
             if slot.signature == SLOT and self.parents[slot].tag == "h1":
-                by_page |= {block.page: block for block in self.varying.get(slot, slot.blocks if _varies(slot) else [])}
+                by_page |= {block.page: block for block in self.content.get(slot, slot.blocks if _varies(slot) else [])}
         return list(by_page.values())
 
 
+def _paths(wrapper: Node) -> dict[Node, int]:
+    """For each node, a hash of the signatures that lead to it. It is the same in every wrapper."""
+    paths = {wrapper: 0}
+    for node in wrapper.walk():
+        for child in node.children:
+            paths[child] = _key(paths[node], child.signature)
+    return paths
+
+
+def _key(path: int, text: str) -> int:
+    return xxh3_64_intdigest(f"{path} {text}".encode()) - 2**63
+
+
 def _stories(slots: list[Node]) -> dict[int, str]:
     """What tells a page from others, but not from its copies: its longest text in the most varied slot."""
 
@@ -192,7 +253,7 @@ def _stories(slots: list[Node]) -> dict[int, str]:
 
     most_varied = max(slots, key=variety, default=Node(SLOT))
     uses = Counter(block.text for block in most_varied.blocks)
-    common = _TEMPLATE_SHARE * len(set(most_varied.pages))
+    common = TEMPLATE_SHARE * len(set(most_varied.pages))
     ranked = sorted(most_varied.blocks, key=lambda block: (uses[block.text] < common, len(block.text)))
     return {block.page: block.text for block in ranked}
 

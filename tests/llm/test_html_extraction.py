@@ -9,10 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lariat.llm import queries
-from lariat.llm.html_extraction import site_wrappers
+from lariat.llm.html_extraction import extract_main_text, site_wrappers
 from lariat.llm.html_tokens import LINK_TEXT, TEXT, tokenize
 from lariat.llm.main_text import main_texts
 from lariat.llm.wrappers import infer_wrapper
+from lariat.workspace import small_table
 from tests.llm.corpus import bag, prose, read_rows
 
 # Sites whose markup says more, less or nothing about which part is the article.
@@ -223,3 +224,28 @@ def test_a_large_host_is_dealt_into_batches(spark, odd_dir):
     batches = wrappers.where("host = 'hot.example.org'").collect()
     assert sum(row.n_pages for row in batches) == 204 and max(row.n_pages for row in batches) < 40
     assert all("(<p> #text </p>)+" in row.wrapper and '"Bye"' in row.wrapper for row in batches)
+
+
+@pytest.mark.parametrize(("batch_pages", "broadcast_bytes"), [(8, 2**27), (64, 200)])
+def test_what_is_template_is_decided_over_the_whole_host(spark, limits, batch_pages, broadcast_bytes):
+    sites = {}
+    for tag in ("article", "div"):
+        frame = f"<{tag}><h1>{{}}</h1><p class=a>{{}}<p class=a>{{}}</p>{{}}<p class=b>Printed daily</{tag}>".format
+        rare, copied, retitled = (sites.setdefault(f"{name}-{tag}.example.org", []) for name in ("a", "b", "c"))
+        for number in range(50):
+            story = f"Story {number}", line(number, 40), line(100 + number, 40)
+            extra = "<h2 class=x>Conclusion</h2><table><tr><td>Yes</table>" * (number < 12)
+            rare.append((frame(*story, extra), " ".join(story) + " Conclusion Yes" * (number < 12)))
+            story = "Story", line(1, 80), line(200 + number, 40)
+            copied.append((frame(*story, "") + f"<div class=c>{line(300 + number, 30)}</div>", " ".join(story)))
+            story = f"Story {number}", line(1, 200), f"Day {number}"
+            retitled.append((frame(*story, "") + f"<div class=c>{line(300 + number, 90)}</div>", " ".join(story)))
+        copied.append(rare[-1])
+        retitled.append(rare[-1])
+    cases = [(f"https://{host}/{at}", *case) for host, site in sites.items() for at, case in enumerate(site)]
+    rows = [(number, url, page) for number, (url, page, _) in enumerate(cases)]
+    with limits(broadcast_bytes=broadcast_bytes):
+        texts = extract_main_text(small_table(spark, rows, "page_id long, url string, html string"), batch_pages)
+    assert {row.url: row.text for row in texts.collect()} == {url: text for url, _, text in cases}
+    for site in sites.values():
+        assert extracted(*(page for page, _ in site)) == [text for _, text in site]
