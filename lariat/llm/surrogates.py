@@ -1,14 +1,13 @@
 """Replace personal data with keyed surrogates of the same kind, format, script and gender.
 
-A surrogate is the next value on a secret cycle through all values of the entity's format. So an entity gets the
-same surrogate in every document, and different entities get different ones, without a table of them and without a
-shuffle. Inside each document a collision check then moves on any surrogate that equals one of the document's real
-entities or another entity's surrogate.
+A surrogate is the next value on a secret cycle through all values of the entity's format. Collisions are resolved
+once, on a table of the corpus's distinct entities: one whose surrogate is a real entity beside it in any text moves on
+to a free value, in all texts. So an entity has one surrogate, and different entities have different ones.
 """
 
 import string
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from datetime import date
 from itertools import batched, chain, count, islice
 
@@ -16,12 +15,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from lariat.llm.collisions import ENTITY, settle
 from lariat.llm.entities import (
+    GIVEN_NAMES,
     HAN_SURNAMES,
     NAME_POOLS,
     PARTICLES,
@@ -36,6 +37,8 @@ from lariat.llm.entities import (
 )
 from lariat.llm.keyed_cycle import KeyedCycle
 from lariat.llm.texts import map_chunks, text_or_empty
+from lariat.operators.joins import lookup
+from lariat.workspace import pin
 
 # Characters that may stand in for one another: digits, and the vowels and the consonants of each script.
 _ALPHABETS = (
@@ -65,6 +68,30 @@ _STREET_FRAME = regex.compile(
 )
 _LETTERS_OR_DIGITS = regex.compile(r"\p{L}+|\p{N}+")
 
+# For names that find no free one in their own list. Each list here is as long as that, and has none of its names.
+SPARE_NAMES = {
+    ("latin", "female"): (
+        "Adriana Agnes Amelia Angela Beatrice Bianca Brigitte Carla Caroline Cecilia Clara Daniela Deborah Diana "
+        "Dorothy Edith Eleanor Esther Fiona Gabriela Gisela Greta Heidi Irene Joanna Judith Leila Louise Lydia Marta "
+        "Melissa Miriam Nadia Naomi Natalie Nicole Nora Paula Rebecca Renate Silvia Teresa Valerie Vera Yvonne Zoe"
+    ).split(),
+    ("latin", "male"): (
+        "Adam Adrian Albert Alfred Alberto Arthur Benjamin Bernard Brian Bruno Dennis Dieter Eduardo Emil Enrique "
+        "Eric Felix Fernando Gabriel Gregory Hassan Hugo Isaac Jacob Jonathan Jorge Julian Kenneth Leonard Marcel "
+        "Nathan Omar Oscar Patrick Pedro Rafael Raymond Samuel Sebastian Simon Timothy Tobias Vincent Walter Xavier"
+    ).split(),
+    ("cyrillic", "female"): "Валентина Галина Дарья Евгения Ксения Лариса Людмила Марина Полина Юлия".split(),
+    ("cyrillic", "male"): "Антон Борис Василий Виктор Григорий Евгений Игорь Максим Олег Юрий".split(),
+    ("greek", "female"): "Αγγελική Αναστασία Δήμητρα Ευαγγελία Ιωάννα Χριστίνα".split(),
+    ("greek", "male"): "Αθανάσιος Αλέξανδρος Αντώνιος Βασίλειος Παναγιώτης Στέφανος".split(),
+}
+_SPARE_HAN_SURNAMES = "梁谢宋唐许韩冯邓曹彭曾肖田董袁潘蒋蔡余杜"
+_SPARE_POOLS = {name: SPARE_NAMES[group] for group, pool in GIVEN_NAMES.items() for name in pool}
+
+# By kind and value, the surrogates that are not the next value on their entity's cycle.
+Moved = Mapping[tuple[str, str], str]
+
+_MENTIONS = "array<struct<kind: string, value: string>>"
 _RESULT = "text string, entities array<struct<start: long, end: long, kind: string>>"
 
 
@@ -75,20 +102,91 @@ def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     social security numbers. A name inside an e-mail address gets the same surrogate as outside. Whoever has `key`
     can undo the replacement, so keep it secret. Positions count code points of the new text from 0.
     Texts without entities, null and empty ones included, stay as they are. Equal texts stay equal.
+
+    Throughout `docs`, which is read twice, entities and surrogates match one to one, and no surrogate is a real
+    entity of its text. An entity that had to move for that may have another surrogate in another corpus.
     """
     if not key:
         raise ValueError("the key must not be empty")
     surrogates, result_type = Surrogates(key), to_arrow_type(StructType.fromDDL(_RESULT))
 
-    def replace(texts: pa.Array) -> pa.Array:
+    def replace(texts: pa.Array, moves: pa.Array) -> pa.Array:
         results = [(None, [])] * len(texts)
         for row in np.flatnonzero(pc.match_substring_regex(texts, TRIGGER)):
-            text, entities = surrogates.rewrite(texts[row].as_py())
+            text, entities = surrogates.rewrite(texts[row].as_py(), _as_moved(moves[row].as_py()))
             results[row] = (text if entities else None, entities)
         return pa.array(results, result_type)
 
-    result = map_chunks(text_or_empty("text"), replace, _RESULT)
-    return docs.withColumns({"text": F.coalesce(result["text"], "text"), "entities": result["entities"]})
+    # Texts with equal keys are checked as one, which can only move an entity needlessly.
+    text_key = F.xxhash64(text_or_empty("text"))
+    found = F.inline(map_chunks(text_or_empty("text"), _mentioned, _MENTIONS))
+    mentions = pin(docs.select(text_key.alias("text_key"), found).distinct())
+    moved = pin(lookup(mentions, _moved_entities(mentions, surrogates), ENTITY))
+    by_text = moved.groupBy(F.col("text_key").alias("_text_key")).agg(_moves().alias("_moves"))
+    informed = lookup(docs.withColumn("_text_key", text_key), by_text, ["_text_key"], "left", rows=moved.count())
+    result = map_chunks(text_or_empty("text"), replace, _RESULT, beside=[F.col("_moves")])
+    replaced = informed.withColumns({"text": F.coalesce(result["text"], "text"), "entities": result["entities"]})
+    return replaced.drop("_text_key", "_moves")
+
+
+def _moved_entities(mentions: DataFrame, surrogates: "Surrogates") -> DataFrame:
+    """`kind`, `value` and `surrogate` where that is not the next value. Names go first, as other entities hold them."""
+
+    def listed(values: pa.Array, *others: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in (values, *others)), strict=True)
+        lists = [list(islice(surrogates.options(kind, value, _as_moved(moves)), n)) for value, kind, moves, n in rows]
+        return pa.array(lists, pa.list_(pa.string()))
+
+    def options(n: Column) -> Column:
+        return map_chunks(F.col("value"), listed, "array<string>", 4096, [F.col("kind"), F.col("moves"), n])
+
+    entities = mentions.select(*ENTITY).distinct()
+    entities = pin(entities.withColumn("names", map_chunks(F.col("value"), _held, _MENTIONS, beside=[F.col("kind")])))
+    no_moves = F.lit(None).cast("array<struct<kind: string, value: string, surrogate: string>>").alias("moves")
+    simple = settle(entities.where("size(names) = 0").select(*ENTITY, no_moves), mentions, options)
+    simple = simple.where("rank > 0").drop("rank")
+
+    held = lookup(entities.select(F.struct(*ENTITY).alias("holder"), F.inline("names")), simple, ENTITY)
+    followers = pin(held.groupBy("holder").agg(_moves().alias("moves")).select("holder.*", "moves"))
+    holders = entities.where("size(names) > 0").select(*ENTITY).join(followers, ENTITY, "left")
+    compound = settle(holders, mentions, options).join(followers, ENTITY, "left").where("rank > 0 OR moves IS NOT NULL")
+    return pin(simple.unionByName(compound.select(*simple.columns)))
+
+
+def _moves() -> Column:
+    return F.collect_list(F.struct(*ENTITY, "surrogate"))
+
+
+def _as_moved(moves: list[dict] | None) -> Moved:
+    return {(move["kind"], move["value"]): move["surrogate"] for move in moves or ()}
+
+
+def _mentioned(texts: pa.Array) -> pa.Array:
+    found = [[]] * len(texts)
+    for row in np.flatnonzero(pc.match_substring_regex(texts, TRIGGER)):
+        text = texts[row].as_py()
+        found[row] = sorted({(kind, _canonical(kind, text[start:end])) for start, end, kind in find_entities(text)})
+    return _entity_lists(found)
+
+
+def _held(values: pa.Array, kinds: pa.Array) -> pa.Array:
+    return _entity_lists(list(map(_names_in, kinds.to_pylist(), values.to_pylist())))
+
+
+def _entity_lists(lists: list[list[tuple[str, str]]]) -> pa.Array:
+    return pa.array(lists, pa.list_(pa.struct(dict.fromkeys(ENTITY, pa.string()))))
+
+
+def _names_in(kind: str, value: str) -> list[tuple[str, str]]:
+    """The names whose surrogates an entity's own must show: the words of a mailbox, or a Chinese family name."""
+    if kind == "email":
+        words = filter(str.isalpha, _LETTERS_OR_DIGITS.findall(value.rpartition("@")[0]))
+        return [(_name_kind(word), word) for word in words]
+    return [(kind, value[0])] if kind == "han_name" and len(value) > 1 else []
+
+
+def _name_kind(word: str) -> str:
+    return "given_name" if word.capitalize() in NAME_POOLS else "surname"
 
 
 class Surrogates:
@@ -97,17 +195,22 @@ class Surrogates:
     def __init__(self, key: bytes):
         self.cycle = KeyedCycle(key)
 
-    def rewrite(self, text: str) -> tuple[str, list[Entity]]:
+    def rewrite(self, text: str, moved: Moved | None = None) -> tuple[str, list[Entity]]:
         """The text with all entities replaced, and where their surrogates are.
 
         Mentions that differ only in case or separators are one entity; each keeps its own case and separators.
+        `moved` tells how the corpus's collisions were resolved. Without it, the text is taken to be the whole corpus.
         """
         entities = find_entities(text)
         values = [_canonical(entity.kind, text[entity.start : entity.end]) for entity in entities]
         chosen, taken = {}, set(values)
         for kind, value in sorted({(entity.kind, value) for entity, value in zip(entities, values, strict=True)}):
-            chosen[kind, value] = next(option for option in self._options(kind, value) if option not in taken)
-            taken.add(chosen[kind, value])
+            options = self.options(kind, value, {})
+            if moved is None:
+                chosen[kind, value] = next(option for option in options if option not in taken)
+                taken.add(chosen[kind, value])
+            else:
+                chosen[kind, value] = moved.get((kind, value)) or next(options)
 
         pieces, placed, copied, length = [], [], 0, 0
         for (start, end, kind), value in zip(entities, values, strict=True):
@@ -118,22 +221,27 @@ class Surrogates:
             copied = end
         return "".join([*pieces, text[copied:]]), placed
 
-    def _options(self, kind: str, value: str) -> Iterator[str]:
-        """Surrogates in order of preference. Should a document use up a whole cycle, numbered ones follow."""
+    def options(self, kind: str, value: str, names: Moved) -> Iterator[str]:
+        """Surrogates in order of preference: the cycle, then spare names, then numbered ones.
+
+        The first one follows the moved `names` that the entity holds.
+        """
         for steps in count(1):
-            if (option := self._advanced(kind, value, steps)) == value:
+            if (option := self._advanced(kind, value, steps, names if steps == 1 else {})) == value:
                 break
             yield option
-        yield from (f"{self._advanced(kind, value, 1)}{number}" for number in count(2))
+        first = self._advanced(kind, value, 1, names)
+        yield from _spares(kind, first)
+        yield from (f"{first}{number}" for number in count(2))
 
-    def _advanced(self, kind: str, value: str, steps: int) -> str:
+    def _advanced(self, kind: str, value: str, steps: int, names: Moved) -> str:
         """A canonical value moved along its cycle. What shows only its type, such as a card's network, stays."""
         if kind == "given_name":
             return self.cycle.advance(kind, [value.capitalize()], [NAME_POOLS[value.capitalize()]], steps)[0].lower()
         if kind == "surname":
             return next(islice(self._surnames_after(value), steps - 1, None))
         if kind == "han_name":
-            surname = self.cycle.advance(kind, value[0], [HAN_SURNAMES], steps)[0]
+            surname = names.get((kind, value[0])) or self.cycle.advance(kind, value[0], [HAN_SURNAMES], steps)[0]
             return surname + self._respelled(kind, value[1:], steps)
         if kind == "birth_date":
             born = date.fromisoformat(value)
@@ -143,7 +251,7 @@ class Surrogates:
             return "".join(self.cycle.advance(kind, value, _street_alphabets(value), steps))
         if kind == "email":
             mailbox, domain, top_level = regex.fullmatch(r"(.*)@(.*)\.(.*)", value).groups()
-            mailbox = _LETTERS_OR_DIGITS.sub(lambda part: self._mailbox_part(part[0], domain, steps), mailbox)
+            mailbox = _LETTERS_OR_DIGITS.sub(lambda part: self._mailbox_part(part[0], domain, steps, names), mailbox)
             return f"{mailbox}@{self._respelled(kind, domain, steps)}.{top_level}"
         if kind == "phone":
             code = _COUNTRY_CODE.match(value)[0]
@@ -166,11 +274,11 @@ class Surrogates:
         respelled = (self._respelled("surname", surname[:stem], steps) + surname[stem:] for steps in count(1))
         return (option for option in respelled if _name_class(option) == _name_class(surname))
 
-    def _mailbox_part(self, part: str, domain: str, steps: int) -> str:
+    def _mailbox_part(self, part: str, domain: str, steps: int, names: Moved) -> str:
         """Words move as the names that they may be, so that an address still matches its owner."""
         if not part.isalpha():
             return self._respelled(domain, part, steps)
-        return self._advanced("given_name" if part.capitalize() in NAME_POOLS else "surname", part, steps)
+        return names.get((_name_kind(part), part)) or self._advanced(_name_kind(part), part, steps, names)
 
     def _respelled(self, context: str, value: str, steps: int) -> str:
         """Replace each letter or digit with one of its own sort."""
@@ -181,6 +289,18 @@ class Surrogates:
         return "".join(symbols)
 
 
+def _spares(kind: str, name: str) -> list[str]:
+    """The spare names of a listed name. Each starts at a place of its own, so that they do not all want the same."""
+    if kind == "given_name":
+        pool, spares = NAME_POOLS[name.capitalize()], _SPARE_POOLS[name.capitalize()]
+    elif kind == "han_name" and len(name) == 1:
+        pool, spares = HAN_SURNAMES, _SPARE_HAN_SURNAMES
+    else:
+        return []
+    at = pool.index(name.capitalize())
+    return [spare.lower() for spare in spares[at:] + spares[:at]]
+
+
 def _name_class(name: str) -> tuple[str, bool]:
     """A name's gendered ending, and whether it is a listed given name."""
     return _GENDERED_ENDING.search(name)[0], name.capitalize() in NAME_POOLS

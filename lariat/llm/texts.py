@@ -1,6 +1,6 @@
 """What a word is, and how columns of texts reach vectorised code in chunks of bounded size."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -26,11 +26,16 @@ def word_count(text: str | Column) -> Column:
 
 
 def map_chunks(
-    column: Column, kernel: Callable[[pa.Array], pa.Array], returns: str, chunk_size: int = CHUNK_SIZE
+    column: Column,
+    kernel: Callable[..., pa.Array],
+    returns: str,
+    chunk_size: int = CHUNK_SIZE,
+    beside: Sequence[Column] = (),
 ) -> Column:
     """Apply `kernel`, which gives one value per row, to a column of strings or lists.
 
     It gets whole values, about `chunk_size` bytes or elements at a time, however large Spark's batches are.
+    The same rows of the columns `beside` are its further arguments.
     """
     ship_package(SparkSession.active())
 
@@ -39,7 +44,15 @@ def map_chunks(
         for batch in batches:
             yield from map(kernel, _chunks(batch, chunk_size))
 
-    return in_chunks(column)
+    @F.arrow_udf(returns)
+    def in_chunks_beside(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch, *others in batches:
+            first = 0
+            for chunk in _chunks(batch, chunk_size):
+                yield kernel(chunk, *(other.slice(first, len(chunk)) for other in others))
+                first += len(chunk)
+
+    return in_chunks_beside(column, *beside) if beside else in_chunks(column)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -4,7 +4,7 @@ import ipaddress
 import re
 from collections import Counter
 from datetime import date
-from itertools import product
+from itertools import combinations, product
 
 import pytest
 from hypothesis import given, settings
@@ -13,7 +13,8 @@ from hypothesis import strategies as st
 from lariat.llm import queries
 from lariat.llm.entities import GIVEN_NAMES, HAN_SURNAMES, TRIGGER, find_entities, iban_remainder, luhn_sum
 from lariat.llm.keyed_cycle import KeyedCycle
-from lariat.llm.surrogates import Surrogates
+from lariat.llm.surrogates import Surrogates, with_surrogates
+from lariat.workspace import small_table
 from tests.llm.corpus import read_rows
 
 SURROGATES = Surrogates(b"key of the tests")
@@ -181,3 +182,21 @@ def test_documents_change_only_where_their_entities_are(spark, corpus_dir):
     for doc_id, text in docs:
         for private in re.findall(r"\b[\w.]+@[\w.]+\w|\(\d+\) [\d-]+|(?:\d+\.){3}\d+", text or ""):
             assert private not in rewritten[doc_id]
+
+
+@pytest.mark.parametrize(("n_together", "broadcast_bytes"), [(2, 1000), (6, 2**27)])
+def test_names_and_surrogates_match_one_to_one_across_documents(spark, limits, n_together, broadcast_bytes):
+    names = GIVEN_NAMES["greek", "female"]
+    groups = [*combinations(names, 1), *combinations(names, n_together), ("Anna",), ("Anna", *replacements("Dr. Anna"))]
+    texts = [", ".join(f"Dr. {name}" for name in group) for group in groups] + ["anna@example.org"]
+    docs = small_table(spark, enumerate(texts), "doc_id long, text string")
+    with limits(broadcast_bytes=broadcast_bytes):
+        *rows, address = with_surrogates(docs, b"key of the tests").orderBy("doc_id").collect()
+    pairs = set()
+    for group, row in zip(groups, rows, strict=True):
+        surrogates = [row.text[start:end] for start, end, _ in row.entities]
+        assert not set(surrogates) & set(group)
+        pairs |= set(zip(group, surrogates, strict=True))
+    assert len(pairs) == len(dict(pairs)) == len(set(dict(pairs).values()))
+    assert all(surrogate.isalpha() for _, surrogate in pairs)
+    assert address.text.startswith(f"{dict(pairs)['Anna'].lower()}@")
