@@ -9,6 +9,7 @@ import pytest
 from lariat.plans import descent
 from lariat.sources.tables import Tables
 from lariat.training import tuning
+from lariat.training import turns
 from lariat.training.descent import FeatureBlocks
 from lariat.training.local_solvers import proximal_gradient
 from lariat.training.packing import ShardedMatrix
@@ -131,6 +132,21 @@ def test_the_work_of_a_round_does_not_grow_with_the_tiers(spark, limits):
     assert tiers >= 8 and cut_cells <= 3 * whole_cells and cut_bytes <= 2 * whole_bytes
 
 
+def test_a_turn_joins_only_its_own_cells_and_a_table_of_their_moves(spark, limits):
+    with (
+        limits(cells_per_task=3),
+        ShardedMatrix.pack(tiny.matrix_of(spark, tiny.TRAIN)) as shards,
+        FeatureBlocks(shards, 1) as blocks,
+        mock.patch.object(turns, "_corrections", wraps=turns._corrections) as joins,
+    ):
+        list(blocks.descend(ElasticNet(0.001), Schedule(1.0, "cyclic"), [1]))
+    tables = [[rows_of(table, "block_id", "row_id") for table in call.args] for call in joins.call_args_list]
+    laps, rest = divmod(len(tables), blocks.tiers)
+    assert blocks.tiers > 1 and rest == 0 and all(moves for cells, moves in tables[1:] if cells)
+    assert sum(len(cells) for cells, _ in tables) == laps * sum(line.count(":") for line in tiny.TRAIN)
+    assert all(len(moves) == len(set(moves) & set(cells)) for cells, moves in tables)
+
+
 def test_local_steps_sweep(spark, training_dir, data):
     expected = []
     for percent in (10, 100, 300):
