@@ -21,8 +21,9 @@ from lariat.llm.texts import as_bytes, map_chunks, starts_character, text_or_emp
 
 @dataclass(frozen=True)
 class SecretRule:
-    """A match is the pattern `context` followed by the pattern `secret`; only the latter is reported.
+    """A match is the pattern `context` followed by the pattern `secret`.
 
+    Only the secret is reported, unless `whole_match` is set.
     The matches of one rule are leftmost, longest and do not overlap. One whose secret has fewer than
     `min_length` characters is dropped, and still uses up its text.
     """
@@ -31,6 +32,7 @@ class SecretRule:
     secret: str
     min_length: int = 1
     context: str = ""
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -103,7 +105,7 @@ class _Locator:
     """The automata that place the matches of one rule."""
 
     def __init__(self, rule: SecretRule):
-        self.min_length = rule.min_length
+        self.min_length, self.whole_match = rule.min_length, rule.whole_match
         self.backward = Automaton.compile([f"({rule.context})({rule.secret})"], backward=True)
         self.context = Automaton.compile([rule.context], anchored=True)
         self.secret = Automaton.compile([rule.secret], anchored=True)
@@ -120,7 +122,7 @@ class _Locator:
             starts = self.context.match_ends(data, match_start)
             used_up, start = max((end, start) for start in starts for end in self.secret.match_ends(data, start)[-1:])
             if len(data[start:used_up].decode(errors="replace")) >= self.min_length:
-                yield start, used_up
+                yield match_start if self.whole_match else start, used_up
 
 
 class _Scanner:

@@ -22,9 +22,9 @@ PLAIN_RULES = [
 ]
 
 
-def plain_spans(text: str | None) -> list[tuple]:
+def plain_spans(text: str | None, whole_match: bool = False) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, pattern, group, shortest in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -39,13 +39,21 @@ def documents(spark, texts: list):
 def test_findings_equal_a_regular_expression_scan(spark, corpus_dir):
     expected = Counter()
     for doc_id, text in read_rows(corpus_dir, "documents", "doc_id", "text"):
-        spans = plain_spans(text)
+        spans = plain_spans(text, whole_match=True)
         listed, kinds = ",".join(":".join(map(str, span)) for span in spans), Counter(span[0] for span in spans)
         digest = hashlib.sha256(listed.encode()).hexdigest()
         expected[doc_id, kinds["assign"], kinds["access"], kinds["hex"], digest, listed] += 1
     assert bag(queries.secret_findings(spark, corpus_dir)) == expected
 
 
+def test_an_assignment_is_reported_from_its_key_word_but_judged_by_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = [f'é Token = "{"ab" * 12}"', "password: short"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = as_dict(queries.secret_findings(spark, str(tmp_path)), "doc_id", "spans")
+    assert found == {0: "assign:2:35,hex:11:35", 1: ""}
+
+
 def test_dense_overlapping_and_very_long_matches(spark):
     draw = random.Random(0)
     pieces = ["token", "PassWD", "api_key", "ſecret", *"=: '\"", "AKIA", "ABCDEFG1", "0a1b2c3d", "é", "\n"]
