@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "broadcast_bytes": "spark.lariat.broadcastBytes",
     "cells_per_task": "spark.lariat.cellsPerTask",
+    "cells_per_shard": "spark.lariat.cellsPerShard",
     "core_features": "spark.lariat.coreFeatures",
     "models_per_pass": "spark.lariat.modelsPerPass",
     "unscreened_cells": "spark.lariat.unscreenedCells",
@@ -23,6 +24,7 @@ class Limits:
     Attributes:
         broadcast_bytes: the largest table that is broadcast, judged by its counted rows and their width.
         cells_per_task: matrix cells that one task works on at a time.
+        cells_per_shard: matrix cells in a row shard. Python holds many working arrays of that length at once.
         core_features: features that the optimizer solves for jointly, through their Gram matrix.
         models_per_pass: models that share one pass over the data.
         unscreened_cells: matrix cells up to which block descent exchanges all features, even those that cannot move.
@@ -30,6 +32,7 @@ class Limits:
 
     broadcast_bytes: int = 128 * 2**20
     cells_per_task: int = 4_000_000
+    cells_per_shard: int = 500_000
     core_features: int = 512
     models_per_pass: int = 20
     unscreened_cells: int = 2_000_000

@@ -26,6 +26,8 @@ from lariat.workspace import pin
 
 # Longer chains take longer to plan, and to redo if an executor is lost.
 STEPS_PER_JOB = 5
+# Merging this many entries of Gram matrices takes about as much memory as working on one cell of a shard.
+_PAIRS_PER_SHARD_CELL = 4
 
 # Each shard puts its `totals` on one of its messages, and each part its `kept` state and `notes` on one of its own.
 MESSAGE = pa.schema(
@@ -196,7 +198,7 @@ class Exchange:
         """Where a Gram matrix from every shard could swamp a task, add them up with an aggregation first."""
         limits = Limits.of(self._matrix.spark)
         most_pairs = self._matrix.width * self._fit.uses_fold.shape[1] * (gram_size or limits.core_features) ** 2 // 2
-        if most_pairs <= 2 * limits.cells_per_task:
+        if most_pairs <= min(2 * limits.cells_per_task, _PAIRS_PER_SHARD_CELL * limits.cells_per_shard):
             return pieces
         lists = [*PAIR_KEYS, "pair_values"]
         summed = (

@@ -84,7 +84,7 @@ class ShardedMatrix:
         values = labels.select("fold").union(matrix.terms.select(F.lit(None)))
         n_values, total_sizes = values.agg(F.count("*"), fold_sizes).first()
         limits = Limits.of(spark)
-        width = _shard_count(n_values, n_models, limits.cells_per_task, spark.sparkContext.defaultParallelism)
+        width = _shard_count(n_values, n_models, limits, spark.sparkContext.defaultParallelism)
         shard = F.expr("int(sample + pmod(xxhash64(bigint(row_id)), width)) AS shard")
         if group_by is None:
             samples, n_samples, only_sample = None, 1, {"sample": F.lit(0), "width": F.lit(width)}
@@ -98,7 +98,7 @@ class ShardedMatrix:
             terms = matrix.summed_terms().join(labels.select("row_id", "sample", "width"), "row_id")
 
         num_partitions = partition_count(spark, width + 2 * (n_samples - 1), width)
-        bundler = partial(_bundle_terms, limits.cells_per_task)
+        bundler = partial(_bundle_terms, min(limits.cells_per_task, limits.cells_per_shard))
         bundles = terms.select(shard, "row_id", "feature_id", "value").mapInArrow(bundler, from_arrow_schema(_BUNDLE))
         labels = labels.select(shard, "sample", "width", "fold_sizes", "row_id", "label", "fold")
         left, right = (side.repartitionById(num_partitions, "shard").groupBy("shard") for side in (labels, bundles))
@@ -160,10 +160,11 @@ class ShardedMatrix:
         self.shards.release()
 
 
-def _shard_count(n_values: int, n_models: int, cells_per_task: int, cores: int) -> int:
+def _shard_count(n_values: int, n_models: int, limits: Limits, cores: int) -> int:
     """Enough shards to bound each task's memory, and to use every core that has work worth a task."""
     load = n_values * math.ceil(n_models / _MODELS_PER_CELL_BUDGET)
-    return max(_FEWEST_SHARDS, math.ceil(load / cells_per_task), min(cores, load // _CELLS_WORTH_A_CORE))
+    for_memory = math.ceil(max(load / limits.cells_per_task, n_values / limits.cells_per_shard))
+    return max(_FEWEST_SHARDS, for_memory, min(cores, load // _CELLS_WORTH_A_CORE))
 
 
 def _number_samples(labels: DataFrame, terms: DataFrame, fold_sizes: Column, values_per_shard: int) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from lariat.operators.matrix import LabeledMatrix
 from lariat.sources.model_store import COEFFICIENTS_SCHEMA
+from lariat.training import exchange
 from lariat.training.descent import FeatureBlocks
 from lariat.training.packing import ShardedMatrix
 from lariat.training.penalties import ElasticNet
@@ -39,6 +40,7 @@ def test_large_blocks_of_a_sparse_model_need_no_turns(spark, wide, limits, dampi
     with (
         limits(unscreened_cells=0, cells_per_task=3000),
         mock.patch.object(Turns, "round", side_effect=AssertionError),
+        mock.patch.object(exchange, "_PAIRS_PER_SHARD_CELL", 0 if damping == "rows" else 4),
     ):
         model, trace = train(wide, settings, start=start)
     assert as_dict(model.coefficients) == pytest.approx(as_dict(expected.coefficients), rel=0, abs=1e-10)
