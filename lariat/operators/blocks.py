@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lariat.functions.numeric import floor_divide, is_finite, or_zero
-from lariat.operators.joins import lookup
+from lariat.limits import Limits
+from lariat.operators.joins import broadcast_rows, fits_broadcast
 from lariat.operators.matrix import LabeledMatrix
 from lariat.operators.numbering import with_slot, with_total_before
 from lariat.sources.block_store import block_of_feature, write_blocks
@@ -15,6 +16,7 @@ from lariat.workspace import pin, pin_columns, small_table
 
 FEWEST_BLOCKS = 4
 EXAMPLES_PER_BLOCK = 100_000
+_SHORT_FEATURES_PER_TASK = 64
 
 
 def default_block_count(matrix: LabeledMatrix) -> int:
@@ -56,10 +58,27 @@ def balance_blocks(matrix: LabeledMatrix, num_blocks: int, path: str) -> DataFra
     block = F.when(F.col("cells_before") < set_apart, own_block).otherwise(len(own_blocks) + stretch)
 
     assignment = pin(features.select("feature_id", "n_cells", block.cast("int").alias("block_id")))
-    write_blocks(lookup(cells, assignment.drop("n_cells"), ["feature_id"]), num_blocks, path)
+    write_blocks(_with_blocks(cells, assignment, total), num_blocks, path)
     return assignment
 
 
+def _with_blocks(cells: DataFrame, assignment: DataFrame, n_cells: int) -> DataFrame:
+    """Give each cell its feature's `block_id`.
+
+    If the assignment is too large to broadcast, that of the long features still is, so their cells never pile up
+    in a task. The others are joined in as many tasks as their number needs.
+    """
+    blocks = assignment.drop("n_cells")
+    if fits_broadcast(blocks):
+        return cells.join(F.broadcast(blocks), "feature_id")
+    capacity = Limits.of(cells.sparkSession).cells_per_shard
+    is_long = F.col("n_cells") > max(capacity // _SHORT_FEATURES_PER_TASK, n_cells // max(1, broadcast_rows(blocks)))
+    long, short = F.broadcast(assignment.where(is_long).drop("n_cells")), assignment.where(~is_long).drop("n_cells")
+    sides = (cells.join(long, "feature_id", "anti"), short)
+    left, right = (side.repartition(math.ceil(n_cells / capacity), "feature_id") for side in sides)
+    return cells.join(long, "feature_id").unionByName(left.join(right, "feature_id"))
+
+
 def block_load_report(matrix: LabeledMatrix, block_counts: Sequence[int]) -> DataFrame:
     """For each `num_blocks` and `block_id`: its `n_features`, `n_cells`, and the `n_rows` that it touches."""
     keys = ["num_blocks", "block_id"]
