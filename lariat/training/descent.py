@@ -58,7 +58,7 @@ logger = logging.getLogger(__name__)
 Damping = Literal["blocks", "rows"]
 RunName = int | float | str
 
-# Every lap of a screened round is replayed on all cells, which no longer pays beyond this many.
+# Every lap of a screened round may have to be replayed on all cells, which no longer pays beyond this many.
 _MOST_SCREENED_LAPS = 64
 
 _REPORTS = pa.schema({"block_id": pa.int32(), "id": pa.int64(), "delta": pa.float64()})

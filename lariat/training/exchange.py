@@ -6,6 +6,7 @@ gradient, already summed per feature. Residuals never leave a shard. The whole s
 the messages, so steps chain into one lazy plan and one checkpoint saves everything.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lariat.limits import Limits
 from lariat.operators.joins import lookup
-from lariat.training.arrays import floats, in_one_list, ints, sum_by, to_lists, to_table
+from lariat.training.arrays import floats, in_one_list, ints, sum_by, to_lists, to_payload, to_table
 from lariat.training.packing import ShardedMatrix
 from lariat.training.parts import PAIR_KEYS, PART, PIECE, Part, Roles, cut_pieces, merge_pieces
 from lariat.training.shard import DataFit, Destinations, Shard
@@ -28,6 +29,8 @@ from lariat.workspace import pin
 STEPS_PER_JOB = 5
 # Merging this many entries of Gram matrices takes about as much memory as working on one cell of a shard.
 _PAIRS_PER_SHARD_CELL = 4
+# A step on one narrowed shard takes less time than starting a task.
+_NARROWED_SHARDS_PER_TASK = 8
 
 # Each shard puts its `totals` on one of its messages, and each part its `kept` state and `notes` on one of its own.
 MESSAGE = pa.schema(
@@ -44,7 +47,7 @@ MESSAGE = pa.schema(
         "notes": pa.list_(pa.float64()),
     }
 )
-_OPENING = pa.schema([*MESSAGE, *PIECE])
+_OPENING = pa.schema([*MESSAGE, *PIECE, pa.field("payload", pa.binary())])
 
 
 @dataclass(frozen=True)
@@ -62,6 +65,7 @@ class Routing:
         diagonal_only: whether parts outside the separate tier need only the diagonal of their curvature.
         damping: if given, maps a shard with all its features to how often each row counts in the curvature.
         gram_size: the most frequent features in a part, if that is known.
+        narrows: whether shards answer from a cached copy without the features that are left out.
     """
 
     part_of: Callable[[Shard, np.ndarray], np.ndarray]
@@ -73,6 +77,7 @@ class Routing:
     diagonal_only: bool = False
     damping: Callable[[Shard], np.ndarray] | None = None
     gram_size: int | None = None
+    narrows: bool = False
 
 
 @dataclass(frozen=True)
@@ -131,7 +136,7 @@ class Inbox:
 
 
 class Exchange:
-    """Shards and parts set up to exchange messages. Use it in a `with` block to release the parts.
+    """Shards and parts set up to exchange messages. Use it in a `with` block to release its caches.
 
     Attributes:
         parts: the table of parts, whose payloads are `Part`s.
@@ -163,9 +168,13 @@ class Exchange:
         if spans is not None:
             pieces = lookup(pieces, spans, ["part"], "left")
         pieces = self._with_few_pairs(pieces, routing.gram_size)
-        num_partitions = partition_count(matrix.spark, routing.n_parts, matrix.width)
+        n_tasks = math.ceil(matrix.width / _NARROWED_SHARDS_PER_TASK) if routing.narrows else matrix.width
+        num_partitions = partition_count(matrix.spark, routing.n_parts, n_tasks)
         self.parts = Residents(gather(pieces, "part", num_partitions, merge_pieces, PART), "part", num_partitions)
-        self.opening = opened.select(*MESSAGE.names)
+        self.opening, self._narrowed = opened.select(*MESSAGE.names), None
+        if routing.narrows:
+            copies = opened.select("shard", "payload").dropna()
+            self._narrowed = Residents(copies, "shard", partition_count(matrix.spark, matrix.num_partitions, n_tasks))
 
     def step(self, messages: DataFrame, update: Update, fit: DataFit | None = None) -> DataFrame:
         """Lazily, the messages after each part has chosen new weights and probes with `update`."""
@@ -174,7 +183,8 @@ class Exchange:
 
     def answer(self, requests: DataFrame, fit: DataFit | None = None) -> DataFrame:
         """Lazily, the pulls at the probes that the parts have sent, under the exchange's own loss or another."""
-        return self._matrix.shards.deliver(requests, partial(_send_pulls, fit or self._fit), MESSAGE)
+        shards = self._narrowed or self._matrix.shards
+        return shards.deliver(requests, partial(_send_pulls, fit or self._fit), MESSAGE)
 
     def last_step(
         self, messages: DataFrame, update: Update, task: Callable[[Shard, np.ndarray], pa.Table], schema: pa.Schema
@@ -193,6 +203,8 @@ class Exchange:
 
     def __exit__(self, *error) -> None:
         self.parts.release()
+        if self._narrowed is not None:
+            self._narrowed.release()
 
     def _with_few_pairs(self, pieces: DataFrame, gram_size: int | None) -> DataFrame:
         """Where a Gram matrix from every shard could swamp a task, add them up with an aggregation first."""
@@ -224,10 +236,12 @@ def _open(routing: Routing, fit: DataFit, shard: Shard, listed: pa.Table) -> pa.
     is_separate = tiers == routing.separate_tier
     teams = destinations.parts % routing.n_teams if routing.n_teams else destinations.parts
     roles = Roles(is_frequent, routing.shares_rows & ~is_separate, routing.diagonal_only & ~is_separate)
+    payload = to_payload(shard) if routing.narrows else [None]
     if damping is not None:
         shard = replace(shard, values=shard.values * np.sqrt(damping)[shard.rows])
     columns = {
         **destinations.addresses(),
+        "payload": payload + [None] * (n_parts - 1),
         "notes": in_one_list(np.empty(0), 0, n_parts),
         "size": np.bincount(destinations.of_feature, minlength=n_parts),
         "totals": in_one_list(totals, shard.shard, n_parts),

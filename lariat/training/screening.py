@@ -1,14 +1,15 @@
 """Rounds of block descent among only the features that may move, with a proof that no other would have.
 
 Under an L1 penalty, a step leaves a zero weight at zero unless the pull on it exceeds the penalty. On large data
-that rules out nearly all features, so the rounds exchange just a watched few, and a block needs only their Gram
-matrix. Afterwards every shard replays the rounds on all its cells, which bounds the pull that any other feature
-met at its place in any lap. If one may have moved, it is watched too and the rounds are taken again. The weights
-are therefore those of rounds on all features.
+that rules out nearly all features, so the rounds read and exchange just a watched few, and a block needs only their
+Gram matrix. Afterwards every shard bounds the pull that any other feature met at its place in any lap: from how
+far the residuals can have moved or, where that is too rough, by replaying the laps. If one may have moved, it is
+watched too and the rounds are taken again. The weights are therefore those of rounds on all features.
 """
 
 import logging
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -35,6 +36,8 @@ logger = logging.getLogger(__name__)
 # As shares of the L1 strength: the pull that shards need not report, the pull from which a feature is worth
 # watching, and the pull from which it must be. The last leaves room for rounding.
 _UNREPORTED, _WORTH_WATCHING, _MAY_MOVE = 0.15, 0.55, 0.99
+# A feature whose pull is known to within this share of the L1 strength is not worth replaying.
+_CLOSE_ENOUGH = 0.1
 # By this share of their size, a feature's residuals may shift together; it only steers what is watched first.
 _LIKELY_SWING = 0.1
 
@@ -89,19 +92,48 @@ class ScreenedRule:
         swing = _LIKELY_SWING * np.abs(residuals).mean() * shard.column_sums(np.sign(shard.values))
         return self._report(shard, ids, pulls - swing, pulls + swing)
 
-    def replay(self, shard: Shard, inbox: pa.Table) -> pa.Table:
-        """The range of a shard's share of the pull that each unwatched feature met along the blocks' paths."""
-        ids, meetings, n_features = ints(inbox, "feature_ids"), self._meetings(shard), len(shard.feature_ids)
-        path = floats(inbox, "vectors").reshape(len(ids), -1) if len(ids) else np.zeros((0, 2))
+    def pulls_on_path(self, shard: Shard, inbox: pa.Table) -> pa.Table:
+        """Bounds on a shard's share of the pull that each unwatched feature met along the blocks' paths."""
+        ids, damping = ints(inbox, "feature_ids"), self.damping(shard)
+        path = floats(inbox, "vectors").reshape(len(ids), -1) if len(ids) else np.zeros((0, 1 + self.laps))
+        watched = shard.only(ids)
+        middle, radius = self._residual_ranges(watched, watched.spread(ids, path), damping)
+        pulls = shard.column_sums(middle.take(shard.rows))
+        doubts = shard.column_sums(np.copysign(radius.take(shard.rows), shard.values))
+        lowest, highest = pulls - doubts, pulls + doubts
+
+        replayed, places = doubts > _CLOSE_ENOUGH * self._unit(shard) / shard.width, shard.feature_ids.searchsorted(ids)
+        replayed[places] = False
+        if replayed.any():
+            replayed[places] = moving = np.diff(path).any(axis=1)
+            residuals = shard.labels - watched.scores(watched.spread(ids, path[:, 0]))
+            few = shard.only(shard.feature_ids[replayed])
+            lowest[replayed], highest[replayed] = self._replay(few, residuals, damping, ids[moving], path[moving])
+        return self._report(shard, ids, lowest, highest)
+
+    def _residual_ranges(self, watched: Shard, path: np.ndarray, damping: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per row, the middle and the radius of a range that holds every residual that any block saw.
+
+        A block sees the residual that the round began with, less its own moves since then times the damping.
+        """
+        starts, sizes = path[:, : -1 : self.laps], replace(watched, values=np.abs(watched.values))
+        low, high = starts.min(axis=1), starts.max(axis=1)
+        own_moves = np.abs(path[:, 1:] - starts.repeat(self.laps, axis=1)).max(axis=1)
+        radius = sizes.scores((high - low) / 2) + damping * sizes.scores(own_moves)
+        return watched.labels - watched.scores((low + high) / 2), radius
+
+    def _replay(
+        self, shard: Shard, residuals: np.ndarray, damping: np.ndarray, ids: np.ndarray, path: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest and the highest pull on each feature while the weights of `ids` follow their path."""
+        meetings, n_features = self._meetings(shard), len(shard.feature_ids)
         # The cells that a row has in a block come together, in the order in which a lap passes their features.
         order = np.argsort(meetings, kind="stable")
         columns, rows, values = shard.per_cell(np.arange(n_features))[order], shard.rows[order], shard.values[order]
         firsts = np.flatnonzero(np.diff(meetings[order], prepend=-1))
         sizes, met_rows = np.diff(firsts, append=len(order)), rows[firsts]
-        damping = self.damping(shard)
         damped = values * damping[rows]
 
-        residuals = shard.labels - shard.scores(shard.spread(ids, path[:, 0]))
         lowest, highest = np.full(n_features, np.inf), np.full(n_features, -np.inf)
         for lap, changes in enumerate(np.diff(path).T):
             if lap % self.laps == 0:
@@ -111,15 +143,18 @@ class ScreenedRule:
             lowest, highest = np.minimum(lowest, pulls), np.maximum(highest, pulls)
             moves = np.diff(moved[firsts], append=moved[-1])
             seen -= moves
-            residuals -= sum_by(met_rows, moves, len(residuals)) / np.maximum(damping, 1)
-        return self._report(shard, ids, lowest, highest)
+            residuals = residuals - sum_by(met_rows, moves, len(residuals)) / np.maximum(damping, 1)
+        return lowest, highest
+
+    def _unit(self, shard: Shard) -> float:
+        return self.penalty.l1_strength * shard.fold_sizes.sum()
 
     def _meetings(self, shard: Shard) -> np.ndarray:
         return shard.rows.astype(np.int64) * self.num_blocks + shard.per_cell(self.block_of(shard))
 
     def _report(self, shard: Shard, watched: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> pa.Table:
         """By how much pulls pass this shard's share of `_UNREPORTED`, upwards and downwards, in L1 strengths."""
-        unit, allowance = self.penalty.l1_strength * shard.fold_sizes.sum(), _UNREPORTED / shard.width
+        unit, allowance = self._unit(shard), _UNREPORTED / shard.width
         rise, fall = highest / unit - allowance, -lowest / unit - allowance
         silent = ((rise <= 0) & (fall <= 0)) | shard.spread(watched, np.ones(len(watched), bool))
         return pa.table([shard.feature_ids[~silent], rise[~silent], fall[~silent]], schema=_PULL_RANGES)
@@ -144,7 +179,7 @@ class Screen:
     ):
         """`places` has every feature's `block_id`, `block_size` and `slot`, and `start` the non-zero coefficients."""
         self._matrix, self._fit, self._rule, self._places, self._most_watched = matrix, fit, rule, places, most_watched
-        self.exchange, self._watched = None, start
+        self.exchange, self._watched, self._caches = None, start, ExitStack()
         ranges = matrix.with_features(start.withColumn("sample", F.lit(0)), None, rule.pulls_at_start, _PULL_RANGES)
         self.widen(_contenders(ranges), start)
 
@@ -154,7 +189,7 @@ class Screen:
             messages = self.exchange.step(messages, partial(self._rule.update, rounds, done))
         messages = run_chain(messages)
         paths = self.exchange.parts.deliver(messages, partial(_send_path, 1 + len(rounds) * self._rule.laps), MESSAGE)
-        contenders = _contenders(run_chain(self._matrix.shards.deliver(paths, self._rule.replay, _PULL_RANGES)))
+        contenders = _contenders(run_chain(self._matrix.shards.deliver(paths, self._rule.pulls_on_path, _PULL_RANGES)))
         return messages, None if contenders.where(F.col("pull") >= _MAY_MOVE).isEmpty() else contenders
 
     def widen(self, contenders: DataFrame, coefficients: DataFrame) -> None:
@@ -172,13 +207,15 @@ class Screen:
         spans = blocks.agg(F.struct("block_size", F.sort_array(F.collect_list("slot")).alias("slots")).alias("span"))
         listed = self._watched.selectExpr("0 AS sample", "feature_id", "0 AS tier", "true AS is_frequent", "weights")
         rule = self._rule
-        routing = Routing(rule.block_of, rule.num_blocks, listed_only=True, damping=rule.damping, gram_size=largest)
-        self.exchange = Exchange(self._matrix, self._fit, routing, listed, n_watched, spans.drop("block_size"))
+        routing = Routing(
+            rule.block_of, rule.num_blocks, listed_only=True, damping=rule.damping, gram_size=largest, narrows=True
+        )
+        exchange = Exchange(self._matrix, self._fit, routing, listed, n_watched, spans.drop("block_size"))
+        self.exchange = self._caches.enter_context(exchange)
 
     def release(self) -> None:
         """Drop the exchange and its cache."""
-        if self.exchange is not None:
-            self.exchange.parts.release()
+        self._caches.close()
         self.exchange = None
 
     def __enter__(self) -> "Screen":

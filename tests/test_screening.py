@@ -3,16 +3,20 @@
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lariat.operators.matrix import LabeledMatrix
 from lariat.sources.model_store import COEFFICIENTS_SCHEMA
 from lariat.training import exchange
+from lariat.training.arrays import to_lists
 from lariat.training.descent import FeatureBlocks
 from lariat.training.packing import ShardedMatrix
 from lariat.training.penalties import ElasticNet
 from lariat.training.runs import RunSettings, train
 from lariat.training.schedule import ONE_SWEEP, Schedule, Span
+from lariat.training.screening import ScreenedRule
+from lariat.training.shard import Shard
 from lariat.training.turns import Turns
 from lariat.workspace import pin, small_table
 from tests import tiny
@@ -55,6 +59,46 @@ def test_a_round_exchanges_only_the_features_that_may_move(wide, limits):
     assert idle.coefficients.isEmpty()
 
 
+def test_rounds_read_the_whole_shards_only_for_their_proof(wide, limits):
+    with limits(unscreened_cells=0), ShardedMatrix.pack(wide) as shards, FeatureBlocks(shards, 2) as blocks:
+        run = blocks.descend(ElasticNet(0.1), ONE_SWEEP, [2, 7])
+        next(run)
+        with mock.patch.object(shards.shards, "deliver", wraps=shards.shards.deliver) as passes:
+            assert not next(run).coefficients.isEmpty()
+    assert passes.call_count == 1
+
+
+@pytest.mark.parametrize("by_rows", [False, True])
+@pytest.mark.parametrize(("stride", "replays"), [(1e-6, 0), (3e-3, 1), (0.3, 1)])
+def test_pull_bounds_hold_in_every_lap_and_need_no_replay_once_the_weights_settle(by_rows, stride, replays):
+    rng, ids, laps = np.random.default_rng(1), np.arange(60), 2
+    dense = rng.normal(size=(200, 60)) * ((rng.random((200, 60)) < 1 / (1 + ids)) | np.eye(200, 60, dtype=bool))
+    (columns, rows), labels = np.nonzero(dense.T), rng.normal(size=200)
+    cells = ids, np.bincount(columns), rows, dense[rows, columns]
+    shard = Shard(0, 0, 1, np.array([200]), labels, np.zeros(200, int), *cells)
+    watched, path = np.array([9, 0, 4, 31, 2]), np.zeros((60, 1 + 3 * laps))
+    path[watched] = rng.normal(size=(5, 1))
+    path[watched[1:]] += stride * rng.normal(size=(4, path.shape[1])).cumsum(axis=1)
+
+    damping = sum(dense[:, block::3].any(axis=1) for block in range(3)) if by_rows else 3
+    met = np.empty((60, 3 * laps))
+    for feature, lap in np.ndindex(met.shape):
+        start, now = path[:, lap - lap % laps], np.where(ids < feature, path[:, lap + 1], path[:, lap])
+        own_moves = (now - start) * (ids % 3 == feature % 3)
+        met[feature, lap] = dense[:, feature] @ (labels - dense @ start - damping * (dense @ own_moves))
+
+    rule = ScreenedRule(3, by_rows, ElasticNet(0.01), Schedule(2.0), 40, laps)
+    with (
+        mock.patch.object(ScreenedRule, "_replay", wraps=rule._replay) as replay,
+        mock.patch.object(ScreenedRule, "_report") as report,
+    ):
+        rule.pulls_on_path(shard, pa.table({"feature_ids": [watched], "vectors": to_lists(path[watched][None])}))
+    *_, lowest, highest = report.call_args.args
+    margins = np.delete([met.min(axis=1) - lowest, highest - met.max(axis=1)], watched, axis=1) / (0.01 * 200)
+    assert -1e-12 <= margins.min() and margins.max() <= 0.2
+    assert replay.call_count == replays
+
+
 @pytest.mark.parametrize("cells_per_task", [1000, 3], ids=["watched", "too many to watch"])
 def test_a_feature_that_is_pulled_only_in_the_middle_of_a_round_moves(spark, limits, cells_per_task):
     matrix = tiny.matrix_of(spark, ["4 1:1", "0 1:1 2:1"])
