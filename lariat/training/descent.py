@@ -35,7 +35,7 @@ from lariat.operators.joins import lookup
 from lariat.operators.matrix import LabeledMatrix
 from lariat.operators.metrics import rmse
 from lariat.operators.models import ModelSet
-from lariat.operators.numbering import with_slot, with_total_before
+from lariat.operators.numbering import with_total_before
 from lariat.operators.scoring import Examples
 from lariat.sources.block_store import block_of_feature
 from lariat.training.arrays import sum_by
@@ -119,7 +119,8 @@ class FeatureBlocks:
             raise ValueError(f"num_blocks must be at least 1, got {num_blocks}")
         self.num_blocks, self._damping, self._by_rows = num_blocks, damping, damping == "rows"
         self._matrix, self._limits, self._caches = matrix, Limits.of(matrix.spark), ExitStack()
-        self._described = pin(_describe_features(matrix, num_blocks, start))
+        self._first_screens: dict[float, Screen] = {}
+        self._described = _describe_features(matrix, num_blocks, start)
         self.features = self._described.select("feature_id")
         self._blocks = self._described.groupBy("block_id").agg(
             F.count("*").alias("block_size"),
@@ -205,8 +206,8 @@ class FeatureBlocks:
 
     @cached_property
     def _places(self) -> DataFrame:
-        slots = pin(with_slot(self._described.select("block_id", "feature_id"), "block_id", ["feature_id"]))
-        return lookup(slots, pin(self._blocks.select("block_id", "block_size")), ["block_id"], rows=self.num_blocks)
+        sizes = pin(self._blocks.select("block_id", "block_size"))
+        return lookup(self._matrix.slots(self.num_blocks), sizes, ["block_id"], rows=self.num_blocks)
 
     def _screen(self, rule: "_BlockRule") -> Screen | None:
         """A screen for a run, if the data is large and few enough features may move for a task to hold their pairs."""
@@ -218,9 +219,12 @@ class FeatureBlocks:
         if census.most_weights > most_watched or laps > _MOST_SCREENED_LAPS or census.has_intercept:
             return None
         screened = ScreenedRule(self.num_blocks, self._by_rows, rule.penalty, rule.schedule, rule.steps, laps)
-        start = self._described.where("coefficient != 0").select("feature_id", "coefficient")
-        start = pin(start.hint("rebalance")) if census.most_weights else start.limit(0)
-        screen = Screen(self._matrix, _ONE_MODEL, screened, self._places, start, most_watched)
+        if (strength := rule.penalty.l1_strength) not in self._first_screens:
+            start = self._described.where("coefficient != 0").select("feature_id", "coefficient")
+            start = pin(start.hint("rebalance")) if census.most_weights else start.limit(0)
+            first = Screen(self._matrix, _ONE_MODEL, screened, self._places, start, most_watched)
+            self._first_screens[strength] = self._caches.enter_context(first)
+        screen = self._first_screens[strength].for_run(screened)
         return self._caches.enter_context(screen) if screen.exchange else None
 
     @cached_property
@@ -367,9 +371,9 @@ def _describe_features(matrix: ShardedMatrix, num_blocks: int, start: DataFrame
     Shards need to be told only about the features that are frequent or have a weight: those with `is_listed`.
     """
     if start is None:
-        features = matrix.features().withColumn("coefficient", F.lit(0.0))
+        features = matrix.feature_sizes.withColumn("coefficient", F.lit(0.0))
     else:
-        features = matrix.features().join(start.select("feature_id", "coefficient"), "feature_id", "left")
+        features = pin(matrix.feature_sizes.join(start.select("feature_id", "coefficient"), "feature_id", "left"))
     limit = matrix.frequent_from
     return features.withColumn("block_id", block_of_feature(num_blocks)).selectExpr(
         "*",

@@ -30,7 +30,7 @@ STEPS_PER_JOB = 5
 # Merging this many entries of Gram matrices takes about as much memory as working on one cell of a shard.
 _PAIRS_PER_SHARD_CELL = 4
 # A step on one narrowed shard takes less time than starting a task.
-_NARROWED_SHARDS_PER_TASK = 8
+_NARROWED_SHARDS_PER_TASK = 16
 
 # Each shard puts its `totals` on one of its messages, and each part its `kept` state and `notes` on one of its own.
 MESSAGE = pa.schema(

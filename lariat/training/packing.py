@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,8 @@ from lariat.functions.numeric import or_zero
 from lariat.limits import Limits
 from lariat.operators.joins import lookup
 from lariat.operators.matrix import LabeledMatrix
-from lariat.operators.numbering import with_total_before
+from lariat.operators.numbering import with_slot, with_total_before
+from lariat.sources.block_store import block_of_feature
 from lariat.training.arrays import floats, ints, ranks, sum_by, to_lists, to_payload, to_table
 from lariat.training.penalties import INTERCEPT
 from lariat.training.shard import Shard
@@ -141,6 +142,18 @@ class ShardedMatrix:
             )
         )
 
+    @cached_property
+    def feature_sizes(self) -> DataFrame:
+        """The checkpointed `sample`, `feature_id`, `n_cells` and `n_shards` of all `features`."""
+        return pin(self.features().select("sample", "feature_id", "n_cells", "n_shards"))
+
+    def slots(self, num_blocks: int) -> DataFrame:
+        """Each `feature_id` with its `block_id` and its `slot` there. They are sorted once per number of blocks."""
+        if num_blocks not in self._slots:
+            features = self.feature_sizes.select(block_of_feature(num_blocks), "feature_id")
+            self._slots[num_blocks] = pin(with_slot(features, "block_id", ["feature_id"]))
+        return self._slots[num_blocks]
+
     def with_features(
         self, table: DataFrame, rows: int | None, task: Callable[[Shard, pa.Table], pa.Table], schema: pa.Schema
     ) -> DataFrame:
@@ -159,6 +172,10 @@ class ShardedMatrix:
     def __exit__(self, *error) -> None:
         self.shards.release()
 
+    @cached_property
+    def _slots(self) -> dict[int, DataFrame]:
+        return {}
+
 
 def _shard_count(n_values: int, n_models: int, limits: Limits, cores: int) -> int:
     """Enough shards to bound each task's memory, and to use every core that has work worth a task."""

@@ -10,6 +10,7 @@ watched too and the rounds are taken again. The weights are therefore those of r
 import logging
 from collections.abc import Sequence
 from contextlib import ExitStack
+from copy import copy
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -40,6 +41,7 @@ _UNREPORTED, _WORTH_WATCHING, _MAY_MOVE = 0.15, 0.55, 0.99
 _CLOSE_ENOUGH = 0.1
 # By this share of their size, a feature's residuals may shift together; it only steers what is watched first.
 _LIKELY_SWING = 0.1
+_MEETING_BUCKETS = 2**22
 
 _PULL_RANGES = pa.schema({"feature_id": pa.int64(), "rise": pa.float64(), "fall": pa.float64()})
 
@@ -97,7 +99,8 @@ class ScreenedRule:
         ids, damping = ints(inbox, "feature_ids"), self.damping(shard)
         path = floats(inbox, "vectors").reshape(len(ids), -1) if len(ids) else np.zeros((0, 1 + self.laps))
         watched = shard.only(ids)
-        middle, radius = self._residual_ranges(watched, watched.spread(ids, path), damping)
+        ids, path = watched.feature_ids, watched.spread(ids, path)
+        middle, radius = self._residual_ranges(watched, path, damping)
         pulls = shard.column_sums(middle.take(shard.rows))
         doubts = shard.column_sums(np.copysign(radius.take(shard.rows), shard.values))
         lowest, highest = pulls - doubts, pulls + doubts
@@ -106,9 +109,8 @@ class ScreenedRule:
         replayed[places] = False
         if replayed.any():
             replayed[places] = moving = np.diff(path).any(axis=1)
-            residuals = shard.labels - watched.scores(watched.spread(ids, path[:, 0]))
             few = shard.only(shard.feature_ids[replayed])
-            lowest[replayed], highest[replayed] = self._replay(few, residuals, damping, ids[moving], path[moving])
+            lowest[replayed], highest[replayed] = self._replay(few, watched, path, moving, damping)
         return self._report(shard, ids, lowest, highest)
 
     def _residual_ranges(self, watched: Shard, path: np.ndarray, damping: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,27 +125,28 @@ class ScreenedRule:
         return watched.labels - watched.scores((low + high) / 2), radius
 
     def _replay(
-        self, shard: Shard, residuals: np.ndarray, damping: np.ndarray, ids: np.ndarray, path: np.ndarray
+        self, shard: Shard, watched: Shard, path: np.ndarray, moving: np.ndarray, damping: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The lowest and the highest pull on each feature while the weights of `ids` follow their path."""
-        meetings, n_features = self._meetings(shard), len(shard.feature_ids)
-        # The cells that a row has in a block come together, in the order in which a lap passes their features.
-        order = np.argsort(meetings, kind="stable")
-        columns, rows, values = shard.per_cell(np.arange(n_features))[order], shard.rows[order], shard.values[order]
+        """The lowest and the highest pull on each unwatched feature of a shard that also has the `moving` ones."""
+        ids, meetings, n_features = watched.feature_ids[moving], self._meetings(shard), len(shard.feature_ids)
+        # Within a round, a move reaches only the cells that its rows have in the same block.
+        cells = _in_mixed_meetings(meetings, shard.per_cell(shard.spread(ids, np.ones(len(ids), bool))))
+        # These come together, in the order in which a lap passes their features.
+        order = cells[np.argsort(meetings[cells], kind="stable")]
+        columns, values = shard.per_cell(np.arange(n_features))[order], shard.values[order]
         firsts = np.flatnonzero(np.diff(meetings[order], prepend=-1))
-        sizes, met_rows = np.diff(firsts, append=len(order)), rows[firsts]
-        damped = values * damping[rows]
+        sizes, damped = np.diff(firsts, append=len(order)), values * damping[shard.rows[order]]
 
         lowest, highest = np.full(n_features, np.inf), np.full(n_features, -np.inf)
-        for lap, changes in enumerate(np.diff(path).T):
+        for lap, changes in enumerate(np.diff(path[moving]).T):
             if lap % self.laps == 0:
-                seen = residuals[met_rows]
+                at_start = shard.column_sums((shard.labels - watched.scores(path[:, lap])).take(shard.rows))
+                shifts = np.zeros(len(firsts))
             moved = np.append(0.0, np.cumsum(damped * shard.spread(ids, changes).take(columns)))
-            pulls = sum_by(columns, values * (np.repeat(seen + moved[firsts], sizes) - moved[:-1]), n_features)
+            seen = np.repeat(shifts + moved[firsts], sizes) - moved[:-1]
+            pulls = at_start + sum_by(columns, values * seen, n_features)
             lowest, highest = np.minimum(lowest, pulls), np.maximum(highest, pulls)
-            moves = np.diff(moved[firsts], append=moved[-1])
-            seen -= moves
-            residuals = residuals - sum_by(met_rows, moves, len(residuals)) / np.maximum(damping, 1)
+            shifts -= np.diff(moved[firsts], append=moved[-1])
         return lowest, highest
 
     def _unit(self, shard: Shard) -> float:
@@ -183,6 +186,12 @@ class Screen:
         ranges = matrix.with_features(start.withColumn("sample", F.lit(0)), None, rule.pulls_at_start, _PULL_RANGES)
         self.widen(_contenders(ranges), start)
 
+    def for_run(self, rule: ScreenedRule) -> "Screen":
+        """A screen for a run with any schedule or L2 strength, which borrows this exchange until it is widened."""
+        screen = copy(self)
+        screen._rule, screen._caches = rule, ExitStack()
+        return screen
+
     def attempt(self, messages: DataFrame, rounds: Sequence[int]) -> tuple[DataFrame, DataFrame | None]:
         """The checkpointed messages after some rounds and, unless they are proven, more features to watch."""
         for done in range(len(rounds)):
@@ -214,7 +223,7 @@ class Screen:
         self.exchange = self._caches.enter_context(exchange)
 
     def release(self) -> None:
-        """Drop the exchange and its cache."""
+        """Drop the exchange and, unless it is borrowed, its cache."""
         self._caches.close()
         self.exchange = None
 
@@ -225,6 +234,14 @@ class Screen:
         self.release()
 
 
+def _in_mixed_meetings(meetings: np.ndarray, is_moving: np.ndarray) -> np.ndarray:
+    """All cells of the meetings that have both moving and other cells, and a few more whose buckets collide."""
+    buckets = meetings & (_MEETING_BUCKETS - 1)
+    has_moving, has_other = np.zeros((2, _MEETING_BUCKETS), bool)
+    has_moving[buckets[is_moving]] = has_other[buckets[~is_moving]] = True
+    return np.flatnonzero((has_moving & has_other).take(buckets))
+
+
 def _send_path(length: int, part: Part, messages: pa.Table) -> pa.Table:
     """Tell each shard the path of its features' weights."""
     inbox, path = Inbox(part, messages, 1), np.zeros((len(part.feature_ids), length))

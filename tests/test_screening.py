@@ -8,7 +8,7 @@ import pytest
 
 from lariat.operators.matrix import LabeledMatrix
 from lariat.sources.model_store import COEFFICIENTS_SCHEMA
-from lariat.training import exchange
+from lariat.training import descent, exchange, packing
 from lariat.training.arrays import to_lists
 from lariat.training.descent import FeatureBlocks
 from lariat.training.packing import ShardedMatrix
@@ -17,6 +17,7 @@ from lariat.training.runs import RunSettings, train
 from lariat.training.schedule import ONE_SWEEP, Schedule, Span
 from lariat.training.screening import ScreenedRule
 from lariat.training.shard import Shard
+from lariat.training.tuning import tune_by_wall_time
 from lariat.training.turns import Turns
 from lariat.workspace import pin, small_table
 from tests import tiny
@@ -107,6 +108,31 @@ def test_a_feature_that_is_pulled_only_in_the_middle_of_a_round_moves(spark, lim
     assert tiny.dense(model.coefficients) == pytest.approx([1.9, -1.7, 0])
 
 
+def test_trials_share_the_work_that_their_settings_do_not_change(spark, limits):
+    matrix = tiny.matrix_of(spark, ["4 1:1", "2 2:1"])
+    with (
+        limits(unscreened_cells=0),
+        mock.patch.object(ShardedMatrix, "features", autospec=True, side_effect=ShardedMatrix.features) as counts,
+        mock.patch.object(packing, "with_slot", wraps=packing.with_slot) as sorts,
+        mock.patch.object(descent, "Screen", wraps=descent.Screen) as screens,
+    ):
+        trials = tune_by_wall_time(matrix, ElasticNet(0.1), 0.6, [2], [3.0, 1.0], check_every=1)
+    assert (counts.call_count, sorts.call_count, screens.call_count) == (1, 1, 2)
+    # Damping by rows reaches the minimum at once, and by blocks each round leaves a quarter of the way.
+    trials = trials.collect()
+    expected = [0.58 + gap / 4**trial.rounds for trial, gap in zip(trials, [0, 0, 4.42, 4.42], strict=True)]
+    assert [trial.objective for trial in trials] == pytest.approx(expected)
+
+
+def test_a_run_that_watches_more_features_leaves_the_next_its_start(spark, limits):
+    matrix = tiny.matrix_of(spark, ["4 1:1", "0 1:1 2:1"])
+    with limits(unscreened_cells=0), ShardedMatrix.pack(matrix) as shards, FeatureBlocks(shards, 1) as blocks:
+        _, widened = blocks.descend(ElasticNet(0.1), Schedule(0.5, "cyclic"), [1, 2])
+        (fresh,) = blocks.descend(ElasticNet(0.2, 0.5), Schedule(0.5, "cyclic"), [1])
+    assert tiny.dense(widened.coefficients) == pytest.approx([1.9, -1.7, 0])
+    assert tiny.dense(fresh.coefficients) == pytest.approx([1.9 / 1.1, 0, 0])
+
+
 @pytest.mark.parametrize("order", ["random", "cyclic"])
 def test_watched_features_get_the_steps_that_they_have_in_the_whole_block(order):
     schedule, size, slots = Schedule(order=order), 2_500_000, np.arange(5, 2_500_000, 9973)
