duality_gap: widen and score the models once

Symptom: duality_gap read 16.1 million rows from tables of 6.8 million, and scanned the model weights four times.
Evidence: The loss and the feature pulls each built their own scores, and the wide weight table was counted and rebuilt for each use; with weights too large to broadcast, the whole scoring join was planned twice.
Fix: Pin the wide weights once, count them as they are written, and give the same scores to both operators.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 872 -> 660 s, shuffle 5.08 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 2.77 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 495 -> 495 MB; at 6 GB of input CPU 3241 -> 2791 s, shuffle 30.62 -> 24.73 GB, spill 0.00 -> 0.00 GB, read 28.99 -> 16.17 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 824 -> 674 s, shuffle 4.22 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 2.77 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 797 -> 797 MB.

@@ -10,7 +10,7 @@ from lariat.functions.numeric import is_finite, or_zero, soft_threshold, square
 from lariat.operators.joins import lookup
 from lariat.operators.matrix import LabeledMatrix, feature_sq_norms, feature_statistics
 from lariat.operators.models import ModelSet, elastic_net_penalty
-from lariat.operators.scoring import feature_residual_dot, feature_residual_dot_by_model, residuals_by_model
+from lariat.operators.scoring import feature_residual_dot, feature_residual_dot_by_model, residuals_by_model, score_passes
 from lariat.workspace import pin, small_table
 
 
@@ -108,8 +108,9 @@ def duality_gap(matrix: LabeledMatrix, models: ModelSet, reg_param: float) -> Da
 
     The dual point is the model's residual vector, scaled until no feature pulls harder than `reg_param`.
     """
+    scored = score_passes(matrix, [wide.pinned() for wide in models.passes])
     errors = (
-        residuals_by_model(matrix, models)
+        residuals_by_model(matrix, models, scored)
         .groupBy("model_id")
         .agg(
             F.count("*").alias("n_examples"),
@@ -117,7 +118,8 @@ def duality_gap(matrix: LabeledMatrix, models: ModelSet, reg_param: float) -> Da
             F.avg(F.col("label") * F.col("residual")).alias("label_dot"),
         )
     )
-    pulls = feature_residual_dot_by_model(matrix, models).groupBy("model_id").agg(F.max(F.abs("dot")).alias("dot"))
+    dots = feature_residual_dot_by_model(matrix, models, scored)
+    pulls = dots.groupBy("model_id").agg(F.max(F.abs("dot")).alias("dot"))
     largest_pull = F.col("dot") / F.col("n_examples")
     scale = F.when(largest_pull > reg_param, reg_param / largest_pull).otherwise(1.0)
     objective = F.col("loss") + reg_param * F.col("l1_norm")

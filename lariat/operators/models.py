@@ -1,7 +1,7 @@
 """Collections of linear models, and what can be said about them without any examples."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import batched, combinations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lariat.functions.numeric import is_finite, or_zero, square
 from lariat.limits import Limits
 from lariat.operators.joins import fits_broadcast
-from lariat.workspace import small_table
+from lariat.workspace import pin_counted, small_table
 
 DEFAULT_REG_PARAM = 0.01
 DEFAULT_L1_RATIO = 1.0
@@ -27,11 +27,18 @@ class SideBySide:
         model_ids: the models.
         weights: the table.
         stacked: the same weights, one per row.
+        pinned_rows: the table's number of rows if it is pinned, otherwise None.
     """
 
     model_ids: Sequence[int]
     weights: DataFrame
     stacked: DataFrame
+    pinned_rows: int | None = None
+
+    @property
+    def is_pinned(self) -> bool:
+        """Whether the table is already computed, so that reading it again repeats no work."""
+        return self.pinned_rows is not None
 
     @property
     def columns(self) -> list[str]:
@@ -41,9 +48,16 @@ class SideBySide:
     @cached_property
     def size_bound(self) -> int:
         """A bound on the table's rows: the number of weights, or the exact count if that is too loose."""
+        if self.is_pinned:
+            return self.pinned_rows
         n_weights = self.stacked.count()
         return n_weights if fits_broadcast(self.weights, n_weights) else self.weights.count()
 
+    def pinned(self) -> "SideBySide":
+        """The same models with the table computed once, for a job that uses it several times."""
+        weights, rows = pin_counted(self.weights)
+        return replace(self, weights=weights, pinned_rows=rows)
+
     def unpivot(self, **templates: str) -> Column:
         """A generator of one row per model: `model_id`, and each SQL template applied to the model's column."""
         fields = {"model_id": f"CAST(array({', '.join(map(str, self.model_ids))}) AS array<bigint>)"}

@@ -4,15 +4,18 @@ A model is a table of `feature_id` and `coefficient` in which an absent feature
 are a `LabeledMatrix`, or a row-form table whose columns other than `features` identify a row.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lariat.operators.joins import fits_broadcast, lookup, split_join
 from lariat.operators.matrix import LabeledMatrix, to_entries
-from lariat.operators.models import ModelSet
+from lariat.operators.models import ModelSet, SideBySide
 from lariat.workspace import pin, union_all
 
 Examples = LabeledMatrix | DataFrame
+ScoredPasses = Sequence[tuple[SideBySide, DataFrame]]
 
 
 def predict(examples: Examples, coefficients: DataFrame) -> DataFrame:
@@ -25,11 +28,21 @@ def residuals(examples: Examples, coefficients: DataFrame) -> DataFrame:
     return _with_residual(predict(examples, coefficients))
 
 
-def residuals_by_model(examples: Examples, models: ModelSet) -> DataFrame:
-    """Like `residuals`, with one row per example and `model_id`."""
+def score_passes(examples: Examples, passes: Sequence[SideBySide]) -> ScoredPasses:
+    """Each group of models, paired with the examples' own columns and a column of predictions per model.
+
+    Operators that are given the same result share the scans and shuffles behind it within one query.
+    """
+    return [(wide, _scores(examples, wide.weights, wide.size_bound, wide.is_pinned)) for wide in passes]
+
+
+def residuals_by_model(examples: Examples, models: ModelSet, scored: ScoredPasses | None = None) -> DataFrame:
+    """Like `residuals`, with one row per example and `model_id`.
+
+    `scored` is the result of `score_passes` for these examples and models, if the caller already has it.
+    """
     tables = []
-    for wide in models.passes:
-        scores = _scores(examples, wide.weights, wide.size_bound)
+    for wide, scores in scored or score_passes(examples, models.passes):
         tables.append(scores.select("*", wide.unpivot(prediction="{}")).drop(*wide.columns))
     return _with_residual(union_all(tables))
 
@@ -46,14 +59,19 @@ def feature_residual_dot(matrix: LabeledMatrix, coefficients: DataFrame) -> Data
     )
 
 
-def feature_residual_dot_by_model(matrix: LabeledMatrix, models: ModelSet) -> DataFrame:
-    """`model_id`, `feature_id`, `dot` and `coefficient` for every feature with a cell or a non-zero weight."""
+def feature_residual_dot_by_model(
+    matrix: LabeledMatrix, models: ModelSet, scored: ScoredPasses | None = None
+) -> DataFrame:
+    """`model_id`, `feature_id`, `dot` and `coefficient` for every feature with a cell or a non-zero weight.
+
+    `scored` is the result of `score_passes` for this matrix and these models, if the caller already has it.
+    """
     tables = []
-    for wide in models.passes:
+    for wide, scores in scored or score_passes(matrix, models.passes):
         dots = [F.expr(f"sum(value * (label - {name})) AS dot_{name}") for name in wide.columns]
         by_feature = (
             matrix.summed_terms()
-            .join(_scores(matrix, wide.weights, wide.size_bound), "row_id")
+            .join(scores, "row_id")
             .groupBy("feature_id")
             .agg(F.count("*").alias("n_cells"), *dots)
             .join(wide.weights, "feature_id", "full")
@@ -82,7 +100,7 @@ def _with_residual(predictions: DataFrame) -> DataFrame:
     return predictions.withColumn("residual", F.col("label") - F.col("prediction"))
 
 
-def _scores(examples: Examples, weights: DataFrame, n_weights: int | None = None) -> DataFrame:
+def _scores(examples: Examples, weights: DataFrame, n_weights: int | None = None, is_pinned: bool = False) -> DataFrame:
     """Each example's own columns and, under the name of each weight column, its product with it."""
     names = [name for name in weights.columns if name != "feature_id"]
     # The count keeps the aggregation valid when there is no model at all.
@@ -93,7 +111,7 @@ def _scores(examples: Examples, weights: DataFrame, n_weights: int | None = None
         if fits_broadcast(weights, n_weights):
             weighted = examples.terms.join(F.broadcast(weights), "feature_id")
         else:
-            weighted = split_join(examples.terms, pin(weights), ["feature_id"])
+            weighted = split_join(examples.terms, weights if is_pinned else pin(weights), ["feature_id"])
         scored = examples.labels.join(weighted.groupBy("row_id").agg(*sums), "row_id", "left")
     else:
         own = examples.drop("features").columns

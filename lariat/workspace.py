@@ -16,7 +16,8 @@ from functools import reduce
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -100,6 +101,13 @@ def pin(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def pin_counted(table: DataFrame) -> tuple[DataFrame, int]:
+    """Like `pin`, with the number of rows. They are counted as they are written, not in another pass."""
+    written = Observation()
+    pinned = pin(table.observe(written, F.count("*").alias("rows")))
+    return pinned, written.get["rows"]
+
+
 def pin_columns(table: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like `pin`, but as Parquet in a `scratch_folder`: for large tables whose readers each need only a part."""
     return save(table, scratch_folder(table.sparkSession, purpose), partition_by)

@@ -48,6 +48,13 @@ def plan_of(table: DataFrame, capsys) -> str:
     return capsys.readouterr().out
 
 
+def executed_plan_of(table: DataFrame, capsys) -> str:
+    """Run a small query and give the plan that it ended with, in which a reused shuffle takes one line."""
+    table.collect()
+    table.explain()
+    return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+
+
 @contextmanager
 def stopped_before_a_version_is_complete():
     """The enclosed code is interrupted after it has written the files of a table version."""

@@ -11,15 +11,16 @@ from lariat.functions.numeric import floor_divide
 from lariat.functions.vectors import VECTOR_TYPE, tidy_vector
 from lariat.operators.blocks import balance_blocks
 from lariat.operators.collinearity import collinear_features
+from lariat.operators.diagnostics import duality_gap
 from lariat.operators.joins import lookup, salted_join, split_join
 from lariat.operators.matrix import LabeledMatrix
 from lariat.operators.models import ModelSet
 from lariat.operators.numbering import with_row_index, with_slot, with_total_before
 from lariat.operators.scoring import feature_residual_dot_by_model
 from lariat.plans import evaluation, inspection, reshaping
-from lariat.workspace import session_settings, small_table
+from lariat.workspace import pin_counted, session_settings, small_table
 from tests import tiny
-from tests.support import as_dict, plan_of, rows_of
+from tests.support import as_dict, executed_plan_of, plan_of, rows_of
 
 NO_AUTOMATIC_HELP = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -100,6 +101,36 @@ def test_a_feature_without_cells_belongs_only_to_the_models_that_weigh_it(spark)
     assert rows_of(dots, "model_id", "feature_id") == [(1, 0), (2, 0), (2, 7), (2, 8)]
 
 
+@pytest.mark.parametrize(("condition", "rows"), [("true", 7), ("key > 7", 0), ("false", 0)])
+def test_rows_are_counted_while_they_are_pinned(spark, condition, rows):
+    pinned, counted = pin_counted(spark.range(100).selectExpr("id % 7 AS key").distinct().where(condition))
+    assert counted == pinned.count() == rows
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "cell_scans"), [(2**20, 2), (10_000, 3)])
+def test_duality_gap_widens_and_scores_the_models_once(spark, awkward_dir, limits, capsys, broadcast_bytes, cell_scans):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        with limits(broadcast_bytes=broadcast_bytes, cells_per_task=20):
+            plan = executed_plan_of(inspection.duality_gap(spark, awkward_dir), capsys)
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert sum("value#" in scan for scan in scans) == cell_scans
+    assert sum("coefficient#" in scan for scan in scans) == 1
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 100])
+def test_duality_gap_with_null_keys_and_repeated_rows(spark, limits, broadcast_bytes):
+    labels = small_table(spark, [(1, 3.0), (1, 3.0), (2, 1.0), (None, 2.0), (3, None)], "row_id long, label double")
+    terms = [(1, 0, 1.0), (1, 0, 1.0), (2, None, 8.0), (None, 0, 5.0), (3, 0, 1.0)]
+    matrix = LabeledMatrix.from_tables(labels, small_table(spark, terms, "row_id long, feature_id long, value double"))
+    catalog = small_table(spark, [(1, 0.1, 1.0), (2, 0.1, 1.0)], "model_id long, reg_param double, l1_ratio double")
+    stacked = [(1, 0, 1.0), (1, 0, 1.0), (1, None, 4.0)]
+    weights = small_table(spark, stacked, "model_id long, feature_id long, coefficient double")
+    with limits(broadcast_bytes=broadcast_bytes):
+        gaps = duality_gap(matrix, ModelSet.from_tables(catalog, weights), reg_param=1.0)
+    expected = [(1, 7 / 8 + 6, 11 / 8 - 7 / 32), (2, 23 / 8, 23 / 12 - 23 / 72)]
+    np.testing.assert_allclose(rows_of(gaps, "model_id", "objective", "dual_bound"), expected)
+
+
 def test_floor_division_is_exact_for_large_and_negative_numbers(spark):
     numbers = [-9, -8, -1, 0, 7, 8, 2**62 + 7]
     table = small_table(spark, zip(numbers), "n long")

@@ -19,6 +19,7 @@ USES_LOOKUPS = [
     "residuals",
     "rmse",
     "optimality_check",
+    "duality_gap",
     "collinear_model_features",
     "unseen_feature_coverage",
     "upsert_examples",
