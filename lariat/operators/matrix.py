transpose: add up repeats in the sort that numbers the slots

Symptom: transpose wrote 220 MB and read 296 MB of shuffle data for 0.05 GB of input.
Evidence: The cells were shuffled three times: by cell to add up repeats (71 MB, removing about 1% of the rows), by example for the positions (72 MB), and by range for the slots (62 MB).
Fix: Join the raw terms to the positions and add up repeats after the range sort, where they are neighbours. This needs no hash table and no new broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 536 -> 394 s, shuffle 2.30 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 2225 -> 1945 s, shuffle 13.74 -> 8.81 GB, spill 0.06 -> 0.06 GB, read 4.27 -> 4.27 GB, longest task 19 -> 28 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 432 -> 490 s, shuffle 1.85 -> 1.41 GB, spill 0.00 -> 0.10 GB, read 0.73 -> 0.73 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 336 -> 907 MB.

@@ -112,8 +112,13 @@ def transpose(matrix: LabeledMatrix) -> DataFrame:
     The vectors stay one row per element, since a frequent feature's is as long as the data.
     """
     positions = extract_labels(matrix.labels).select("row_id", "row_index")
-    elements = matrix.summed_terms().join(positions, "row_id").drop("row_id")
-    return with_slot(elements, "feature_id", ["row_index"]).select("feature_id", "slot", "row_index", "value")
+    # The terms of the transposed matrix, whose rows are the features and whose columns are the positions.
+    terms = matrix.terms.join(positions, "row_id").selectExpr(
+        "feature_id AS row_id", "row_index AS feature_id", "value"
+    )
+    # Sorting for the slots brings the repeats of a cell together, so adding them up there saves a shuffle.
+    elements = with_slot(terms, "row_id", ["feature_id"], lambda ordered: replace(matrix, terms=ordered).summed_terms())
+    return elements.selectExpr("row_id AS feature_id", "slot", "feature_id AS row_index", "value")
 
 
 def feature_statistics(cells: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ The rows are cut into ranges of the order. Each range is numbered on its own and
 the total of the ranges before it.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lariat.functions.numeric import or_zero
-from lariat.workspace import pin, ship_package, small_table
+from lariat.workspace import pin, session_settings, ship_package, small_table
+
+Merge = Callable[[DataFrame], DataFrame]
 
 
 def with_row_index(table: DataFrame, order_by: Sequence[str | Column], name: str = "row_id") -> DataFrame:
@@ -43,13 +45,15 @@ def with_total_before(
     return _with_carry(ranged, F.col("_amount"), within).select(*table.columns, total.alias(name))
 
 
-def with_slot(table: DataFrame, key: str, order_by: Sequence[str | Column]) -> DataFrame:
+def with_slot(table: DataFrame, key: str, order_by: Sequence[str | Column], merge: Merge | None = None) -> DataFrame:
     """Add `slot`, each row's position from 0 among those with its integer `key`, however many they are.
 
     The sorted rows are counted where they lie, so the sort is the only shuffle. Keys must not be null.
+    `merge` may first group the rows by `key` and `order_by`, in that order; the sort serves it too.
     """
     ship_package(table.sparkSession)
-    ranged = pin(_in_ranges(table, [key, *order_by]))
+    order = [key, *order_by]
+    ranged = pin(_in_ranges(table, order)) if merge is None else _pin_merged_ranges(table, order, merge)
     carried = _with_carry(ranged, F.lit(1), [key]).select(*table.columns, F.col("_carry").alias("slot"))
     return carried.mapInArrow(partial(_count_runs, key), carried.schema)
 
@@ -85,6 +89,14 @@ def _with_carry(ranged: DataFrame, amount: Column, within: Sequence[str]) -> Dat
     return ranged.join(F.broadcast(by_range), "_range").withColumn("_carry", or_zero(carry))
 
 
+def _pin_merged_ranges(table: DataFrame, order_by: Sequence[str | Column], merge: Merge) -> DataFrame:
+    """Sort into numbered ranges and merge the rows that tie, which always share a range."""
+    merged = merge(_in_ranges(table, order_by).drop("_range")).sortWithinPartitions(*order_by)
+    # With this setting Spark adds up neighbouring rows, and needs neither a hash table nor the second sort.
+    with session_settings(table.sparkSession, {"spark.sql.execution.replaceHashWithSortAgg": True}):
+        return pin(merged.withColumn("_range", F.spark_partition_id()))
+
+
 def _in_ranges(table: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
     """Sort into numbered ranges. Their bounds are sampled, so the result must be pinned before reuse."""
     ordered = table.repartitionByRange(*order_by).sortWithinPartitions(*order_by)

@@ -2,6 +2,7 @@
 
 import random
 from itertools import accumulate, combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from lariat.functions.numeric import floor_divide
 from lariat.functions.vectors import VECTOR_TYPE, tidy_vector
+from lariat.operators import numbering
 from lariat.operators.blocks import balance_blocks
 from lariat.operators.collinearity import collinear_features
 from lariat.operators.diagnostics import duality_gap
 from lariat.operators.joins import lookup, salted_join, split_join
-from lariat.operators.matrix import LabeledMatrix
+from lariat.operators.matrix import LabeledMatrix, transpose
 from lariat.operators.models import ModelSet
 from lariat.operators.numbering import with_row_index, with_slot, with_total_before
 from lariat.operators.scoring import feature_residual_dot_by_model
@@ -94,6 +96,30 @@ def test_slots_run_across_batches_and_partitions_without_another_shuffle(spark,
     assert "Window" not in plan and "hashpartitioning" not in plan
 
 
+def test_transpose_adds_up_repeats_in_the_sort_that_numbers_the_slots(spark, capsys):
+    labels = spark.range(500).selectExpr("id AS row_id", "1D AS label")
+    terms = spark.range(4000).selectExpr("id div 8 AS row_id", "if(id % 2 = 0, 0, id % 4) AS feature_id", "1D AS value")
+    with session_settings(spark, NO_AUTOMATIC_HELP), mock.patch.object(numbering, "pin", wraps=numbering.pin) as pins:
+        elements = transpose(LabeledMatrix(labels, terms))
+        plan = plan_of(pins.call_args.args[0], capsys)
+        assert largest_partition_share(elements) < 0.3
+    # One shuffle and one sort for each side of the join, and one of each for the slots.
+    assert (plan.count(") Exchange"), plan.count(") Sort ")) == (3, 3)
+    assert "HashAggregate" not in plan
+    assert rows_of(elements) == [(key, at, at, 2.0 if key else 4.0) for key in (0, 1, 3) for at in range(500)]
+
+
+def test_transpose_with_null_keys_repeated_labels_and_no_cells(spark):
+    labeled_rows = [(None, 1.0), (4, 1.0), (4, 2.0), (5, None), (6, 1.0), (7, 1.0)]
+    labels = small_table(spark, labeled_rows, "row_id long, label double")
+    rows = [(4, 9, 1.0), (4, 9, 1.0), (7, 9, 3.0), (7, 9, -3.0), (7, 2, 5.0), (7, 3, None), (5, 9, 1.0), (None, 9, 1.0)]
+    cells = small_table(spark, rows, "row_id long, feature_id long, value double")
+    expected = [(2, 0, 4, 5.0), (9, 0, 1, 2.0), (9, 1, 2, 2.0), (9, 2, 4, 0.0)]
+    assert rows_of(transpose(LabeledMatrix.from_tables(labels, cells))) == expected
+    assert rows_of(transpose(LabeledMatrix(labels, cells.where("value = 5"), has_repeats=False))) == expected[:1]
+    assert rows_of(transpose(LabeledMatrix.from_tables(labels, cells.limit(0)))) == []
+
+
 def test_a_feature_without_cells_belongs_only_to_the_models_that_weigh_it(spark):
     catalog = small_table(spark, [(1, -0.1, 1.0), (2, 0.1, 1.0)], "model_id long, reg_param double, l1_ratio double")
     weights = small_table(spark, [(2, 7, 1.0), (2, 8, 1.0)], "model_id long, feature_id long, coefficient double")
