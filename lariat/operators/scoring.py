@@ -18,9 +18,12 @@ Examples = LabeledMatrix | DataFrame
 ScoredPasses = Sequence[tuple[SideBySide, DataFrame]]
 
 
-def predict(examples: Examples, coefficients: DataFrame) -> DataFrame:
-    """Each example's own columns and its `prediction`, which is 0 if the model knows none of its features."""
-    return _scores(examples, coefficients.select("feature_id", F.col("coefficient").alias("prediction")))
+def predict(examples: Examples, coefficients: DataFrame, n_weights: int | None = None) -> DataFrame:
+    """Each example's own columns and its `prediction`, which is 0 if the model knows none of its features.
+
+    The coefficients are counted unless `n_weights` bounds their number.
+    """
+    return _scores(examples, coefficients.select("feature_id", F.col("coefficient").alias("prediction")), n_weights)
 
 
 def residuals(examples: Examples, coefficients: DataFrame) -> DataFrame:

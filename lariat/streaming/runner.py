@@ -6,6 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lariat.operators.matrix import tidy_examples
@@ -95,6 +96,14 @@ class AppendedTable:
             return self._empty
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self._empty.columns)
 
+    def read_before(self, batch_id: int) -> DataFrame:
+        """The rows of earlier batches. Whatever a stopped attempt at this one has left is not opened."""
+        location, files = hadoop_path(self.spark, self.path)
+        if not files.exists(location):
+            return self._empty
+        batches = self.spark.read.schema(f"{self.schema}, batch_id long").parquet(self.path)
+        return batches.where(F.col("batch_id") < batch_id).select(*self._empty.columns)
+
     @property
     def _empty(self) -> DataFrame:
         return small_table(self.spark, [], self.schema)

@@ -1,5 +1,7 @@
 """Score arriving examples with a fixed model, and follow its errors as labels become known."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from lariat.operators.matrix import labeled
 from lariat.operators.scoring import predict, residuals
 from lariat.sources.versioned import VersionedTable
 from lariat.streaming.runner import AppendedTable, new_examples, start_batches, thin_repeats
-from lariat.workspace import pin
+from lariat.workspace import pin_counted
 
 _MICROS_PER_HOUR = 3_600_000_000
 _PREDICTIONS_SCHEMA = "row_id long, event_time timestamp, prediction double"
@@ -95,15 +97,24 @@ class LateLabelErrorStream:
         """`row_id`, `labeled_at`, the late `label`, `prediction` and `residual` of the matches so far."""
         return self.errors.read()
 
+    @cached_property
+    def _model(self) -> tuple[DataFrame, int]:
+        """The pinned coefficients and their number, which all batches share."""
+        return pin_counted(self.coefficients)
+
     def _match(self, arrivals: DataFrame, batch_id: int) -> None:
         examples = arrivals.where(F.col("label").isNull()).select("row_id", "event_time", "features")
         labels = arrivals.where(F.col("label").isNotNull()).select("row_id", "labeled_at", "label")
-        scored = pin(predict(examples, self.coefficients))
+        coefficients, n_weights = self._model
+        scored, n_scored = pin_counted(predict(examples, coefficients, n_weights))
+        predictions = self.predictions.read_before(batch_id).unionByName(scored)
+        labeled_ids, n_labeled = pin_counted(labels.select("row_id").distinct())
+        known, n_known = pin_counted(lookup(predictions, labeled_ids, ["row_id"], "semi", n_labeled))
+        caught_up = lookup(self.early_labels.read_before(batch_id), scored, ["row_id"], rows=n_scored)
         self.predictions.append(scored, batch_id)
-        known = pin(lookup(self.predictions.read(), labels.select("row_id").distinct(), ["row_id"], "semi"))
-        self.early_labels.append(lookup(labels, known, ["row_id"], "anti"), batch_id)
+        self.early_labels.append(lookup(labels, known, ["row_id"], "anti", n_known), batch_id)
 
-        matches = lookup(labels, known, ["row_id"]).unionByName(lookup(self.early_labels.read(), scored, ["row_id"]))
+        matches = lookup(labels, known, ["row_id"], rows=n_known).unionByName(caught_up)
         delay = F.unix_micros("labeled_at") - F.unix_micros("event_time")
         in_time = matches.where(delay.between(0, self.max_delay_hours * _MICROS_PER_HOUR))
         self.errors.append(in_time.withColumn("residual", F.col("label") - F.col("prediction")), batch_id)

@@ -1,5 +1,6 @@
 """Streaming jobs end with the batch answer, despite shuffled delivery, repeats, a crash and restarts."""
 
+from datetime import timedelta
 from pathlib import Path
 from unittest import mock
 
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lariat.operators import joins
 from lariat.plans.sql import LINES, LIVE, LIVE_PREDICTIONS, MODELS, REPORTS
 from lariat.sources.tables import SCHEMAS, Tables
 from lariat.sources.versioned import VersionedTable
@@ -17,9 +19,10 @@ from lariat.streaming.runner import AppendedTable, read_feed, thin_repeats
 from lariat.streaming.scoring import HourlyErrorStream, LateLabelErrorStream, PredictionStream
 from lariat.streaming.statistics import FeatureStatisticsStream, ModelUpdateStream
 from lariat.training.penalties import ElasticNet
-from lariat.workspace import session_settings
+from lariat.workspace import session_settings, small_table
 from tests import brute_force
-from tests.support import as_dict, assert_matches_sql
+from tests.awkward_tables import MONDAY, write_tables
+from tests.support import as_dict, assert_matches_sql, rows_of
 
 PREDICTIONS = f"WITH {LIVE}, {MODELS}, {LIVE_PREDICTIONS}"
 
@@ -122,6 +125,46 @@ def test_many_labels_of_one_example_are_spread_and_all_matched(spark, tmp_path,
     assert {state.operatorName for state in query.lastProgress.stateOperators} == {"dedupe"}
 
 
+def match_odd_deliveries(spark, folder: Path, coefficients) -> LateLabelErrorStream:
+    """Run a job on early labels, then on examples and labels with repeats and null keys, then on a late label."""
+    soon, too_late = MONDAY + timedelta(hours=48), MONDAY + timedelta(hours=49)
+    examples = [(row_id, MONDAY, MONDAY, None, [(0, 1.0)]) for row_id in (1, 1, None)]
+    examples += [(2, MONDAY, MONDAY, 9.0, None), (3, None, MONDAY, None, [])]
+    deliveries = [
+        {"late_labels": [(1, soon, 3.0), (1, soon, 3.0), (None, soon, 1.0), (3, soon, 1.0)]},
+        {"live_examples": examples, "late_labels": [(1, soon, 3.0), (2, MONDAY, 4.0), (2, soon, None)]},
+        {"late_labels": [(1, soon, 5.0), (1, too_late, 6.0), (None, soon, 2.0)]},
+    ]
+    job = LateLabelErrorStream(spark, f"{folder}/job", coefficients)
+    for number, tables in enumerate(deliveries):
+        Path(folder, f"delivery-{number}").mkdir()
+        write_tables(Path(folder, f"delivery-{number}"), tables)
+        names = ("live_examples", "late_labels")
+        feeds = [read_feed(spark, f"{folder}/delivery-*/{name}.parquet", SCHEMAS[name]) for name in names]
+        with session_settings(spark, {"spark.sql.shuffle.partitions": 2}):
+            job.start(*feeds).awaitTermination()
+    return job
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 64])
+def test_late_labels_with_null_keys_repeats_and_batches_without_examples(spark, tmp_path, limits, broadcast_bytes):
+    coefficients = small_table(spark, [(0, 2.0), (1, 1.0)], "feature_id long, coefficient double")
+    with limits(broadcast_bytes=broadcast_bytes):
+        job = match_odd_deliveries(spark, tmp_path, coefficients)
+    assert rows_of(job.read(), "row_id", "label", "residual") == [(1, 3.0, 1.0), (1, 5.0, 3.0), (2, 4.0, 4.0)]
+    assert rows_of(job.predictions.read(), "row_id", "prediction") == [(1, 2.0), (2, 0.0), (None, 2.0)]
+    assert rows_of(job.early_labels.read(), "row_id", "label") == [(1, 3.0), (3, 1.0), (None, 1.0), (None, 2.0)]
+
+
+def test_late_label_batches_share_one_read_of_the_model_and_run_no_counts_for_lookups(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    weights = spark.sparkContext.parallelize([(0, 2.0)], 1).map(lambda weight: reads.add(1) or weight)
+    with mock.patch.object(joins, "fits_broadcast", wraps=joins.fits_broadcast) as sized:
+        match_odd_deliveries(spark, tmp_path, spark.createDataFrame(weights, "feature_id long, coefficient double"))
+    assert reads.value == 1
+    assert sized.called and all(call.args[1] is not None for call in sized.call_args_list)
+
+
 def test_feature_statistics(spark, awkward_dir, tmp_path, replay):
     job = FeatureStatisticsStream(spark, f"{tmp_path}/job")
     replay(job, ["live_examples"], (VersionedTable, "mark_complete"))
